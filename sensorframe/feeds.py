@@ -46,6 +46,12 @@ class Feed:
     def ranges(self) -> dict[str, tuple[float | None, float | None]]:
         return {m.metric: (m.valid_min, m.valid_max) for m in self.measures}
 
+    @property
+    def hours_schema(self) -> str:
+        """The columns of the feed's hourly table."""
+        measures = "".join(f", `{metric}` double" for metric in self.metrics)
+        return f"device_id bigint, ts timestamp{measures}"
+
     def only(self, *metrics: str) -> "Feed":
         """This feed cut down to some of its measures."""
         kept = tuple(measure for measure in self.measures if measure.metric in metrics)
@@ -142,6 +148,16 @@ STATION = Feed(
 
 STATION_HEALTH = "station_health"
 
+STANDARD_FEEDS = (
+    SOIL_PROBE,
+    SOIL_PROFILE,
+    CHLORINE,
+    WATER_SONDE,
+    WATER_CHANNELS,
+    WEATHER_MAST,
+    STATION,
+)
+
 
 @dataclass(frozen=True)
 class Catalogue:

@@ -34,18 +34,20 @@ def correlations(
 
     It is null where either column is constant, and ``strong`` beyond the limit.
     """
-    pairs = list(combinations(sorted(columns), 2))
-    stacked = ", ".join(f"named_struct('a', `{a}`, 'b', `{b}`)" for a, b in pairs)
+    ordered = sorted(columns)
+    pairs = list(combinations(ordered, 2))
+    places = ", ".join(f"({ordered.index(a)}, {ordered.index(b)})" for a, b in pairs)
     moments = (
-        rows.select(*(finite(name).alias(name) for name in columns))
-        .selectExpr(f"posexplode(array({stacked})) AS (pair, v)")
-        .where("v.a IS NOT NULL AND v.b IS NOT NULL")
+        rows.select(F.array(*map(finite, ordered)).alias("cells"))
+        .selectExpr("cells", f"posexplode(array({places})) AS (pair, place)")
+        .selectExpr("pair", "cells[place.col1] AS a", "cells[place.col2] AS b")
+        .dropna()
         .groupBy("pair")
         .agg(
             F.count("*").alias("n"),
-            F.expr("min(v.a) < max(v.a) AND min(v.b) < max(v.b)").alias("varies"),
-            F.covar_pop("v.a", "v.b").alias("covariance"),
-            (F.stddev_pop("v.a") * F.stddev_pop("v.b")).alias("spread"),
+            F.expr("min(a) < max(a) AND min(b) < max(b)").alias("varies"),
+            F.covar_pop("a", "b").alias("covariance"),
+            (F.stddev_pop("a") * F.stddev_pop("b")).alias("spread"),
         )
     )
     names = rows.sparkSession.range(1).select(

@@ -1,9 +1,10 @@
 """Running NumPy on rows that hold bounded blocks of a series, with Arrow on the way in and out."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import groupby
+from itertools import chain, groupby
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,7 +17,7 @@ Block = dict[str, Any]
 # Output rows, given as columns of equal length.
 Columns = Mapping[str, Sequence]
 
-OUTPUT_BATCH_BYTES = 8 << 20
+VALUES_PER_BATCH, BLOCKS_PER_BATCH = 500_000, 256
 
 
 def deal_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,20 +76,27 @@ def _to_python(column: pa.Array) -> list:
 def _to_batches(
     results: Iterable[tuple[Block, Columns]], schema: StructType
 ) -> Iterator[pa.RecordBatch]:
-    arrow_schema = to_arrow_schema(schema)
-    types = dict(zip(arrow_schema.names, arrow_schema.types))
-    pending, size = [], 0
+    arrow_schema, pending, size = to_arrow_schema(schema), [], 0
     for block, columns in results:
-        made = {name: pa.array(values, types[name]) for name, values in columns.items()}
-        count = len(next(iter(made.values())))
-        arrays = [
-            made[name] if name in made else pa.repeat(pa.scalar(block[name], kind), count)
-            for name, kind in types.items()
-        ]
-        pending.append(pa.RecordBatch.from_arrays(arrays, schema=arrow_schema))
-        size += pending[-1].get_total_buffer_size()
-        if size >= OUTPUT_BATCH_BYTES:
-            yield pa.concat_batches(pending)
+        pending.append((block, columns))
+        size += sum(map(np.size, columns.values()))
+        if size >= VALUES_PER_BATCH or len(pending) >= BLOCKS_PER_BATCH:
+            yield _to_batch(pending, arrow_schema)
             pending, size = [], 0
     if pending:
-        yield pa.concat_batches(pending)
+        yield _to_batch(pending, arrow_schema)
+
+
+def _to_batch(results: Sequence[tuple[Block, Columns]], schema: pa.Schema) -> pa.RecordBatch:
+    blocks, outputs = zip(*results)
+    counts = [len(next(iter(columns.values()))) for columns in outputs]
+    block_of_row = np.repeat(np.arange(len(blocks)), counts)
+
+    def column(field: pa.Field) -> pa.Array:
+        if field.name not in outputs[0]:
+            return pa.array([block[field.name] for block in blocks], field.type).take(block_of_row)
+        pieces = [columns[field.name] for columns in outputs]
+        values = list(chain(*pieces)) if pa.types.is_list(field.type) else np.concatenate(pieces)
+        return pa.array(values, field.type)
+
+    return pa.RecordBatch.from_arrays([column(field) for field in schema], schema=schema)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.functions.times import floor_time, micros, shift
 from sensorframe.operators.series import Series, last_known, next_time
+from sensorframe.workspace import as_lookup
 
 TICK = "_tick"
 TICKS_PER_ARRAY = 8192
@@ -37,7 +38,7 @@ def missing_ticks(rows: DataFrame, series: Series, step: timedelta) -> DataFrame
     Times must be unique within a series.
     """
     times = rows.select(*series.keys, series.time)
-    gappy = times.join(_grids(times, series, step).where("_gappy"), list(series.keys))
+    gappy = times.join(as_lookup(_grids(times, series, step).where("_gappy")), list(series.keys))
     spans = series.annotate(gappy.where(_on_grid(series, step)), _next=next_time())
     ticks = explode_ticks(spans, shift(series.time, step), _end_of_span(step), step)
     return ticks.select(*series.keys, F.col(TICK).alias(series.time))
@@ -53,7 +54,7 @@ def repair_gaps(
     unique within a series.
     """
     gappy, time = F.col("_gappy"), F.col(series.time)
-    graded = rows.join(_grids(rows, series, step), list(series.keys))
+    graded = rows.join(as_lookup(_grids(rows, series, step)), list(series.keys))
     spans = series.annotate(
         graded.where(~gappy | _on_grid(series, step)),
         _next=next_time(),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.operators.dedup import keep_first
 from sensorframe.operators.series import Series, length, next_time, position
+from sensorframe.workspace import as_lookup
 
 
 def number_rows(rows: DataFrame, series: Series) -> DataFrame:
@@ -25,6 +26,15 @@ def last_rows(rows: DataFrame, series: Series, count: int) -> DataFrame:
     return _top(rows, series.keys, [F.desc(name) for name in series.order], count)
 
 
+def mark_tail(rows: DataFrame, series: Series, count: int, name: str) -> DataFrame:
+    """Add a flag for the latest ``count`` rows of each series, without numbering all the others."""
+    place = F.struct(*series.order)
+    tails = last_rows(rows.select(*series.keys, *series.order), series, count)
+    starts = as_lookup(tails.groupBy(*series.keys).agg(F.min(place).alias("_tail")))
+    marked = rows.join(starts, list(series.keys)).withColumn(name, place >= F.col("_tail"))
+    return marked.drop("_tail")
+
+
 def validate(rows: DataFrame, series: Series) -> DataFrame:
     """Keep the first row of each repeated time, as ordered by ``series.ties``.
 
@@ -38,7 +48,7 @@ def validate(rows: DataFrame, series: Series) -> DataFrame:
     steps = numbered.groupBy(*series.keys).agg(
         F.when(F.min(gap) == F.max(gap), F.min(gap) / 1e6).alias("step_seconds")
     )
-    return numbered.drop("_next").join(steps, list(series.keys))
+    return numbered.drop("_next").join(as_lookup(steps), list(series.keys))
 
 
 def all_but_last(count: int) -> Column:

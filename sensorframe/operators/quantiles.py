@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorframe.workspace import as_lookup
+
 LONG_SERIES_ROWS = 100_000
 
 
@@ -45,8 +47,8 @@ def narrow_for_quantiles(
         moved = F.greatest(F.array_min(edge), *reached)
         return F.when(edge.isNull() | value.isNull(), value).otherwise(moved)
 
-    long_rows = rows.join(long_series, list(keys), "left_semi")
-    brackets = long_rows.groupBy(*keys).agg(*map(bracket_edges, measures))
+    long_rows = rows.join(as_lookup(long_series), list(keys), "left_semi")
+    brackets = as_lookup(long_rows.groupBy(*keys).agg(*map(bracket_edges, measures)))
     return rows.join(brackets, list(keys), "left").select(
         *rows.columns, *(narrowed(measure).alias(f"{measure}_narrow") for measure in measures)
     )

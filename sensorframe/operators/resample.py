@@ -23,7 +23,9 @@ def resample(
 
     See ``roll_up`` for the aggregates and ``fill_buckets`` for what empty buckets hold.
     """
-    return fill_buckets(roll_up(rows, keys, rules, step), Series(keys, step=step), rules)
+    # Filling reads the buckets twice, and they are far smaller than the readings behind them.
+    buckets = materialize(roll_up(rows, keys, rules, step))
+    return fill_buckets(buckets, Series(keys, step=step), rules)
 
 
 def roll_up(

@@ -9,14 +9,14 @@ from sensorframe.functions.times import shift, tick_number
 from sensorframe.operators.columns import record, stack_measures
 from sensorframe.operators.quantiles import exact_quantiles, narrow_for_quantiles
 from sensorframe.operators.series import Series
-from sensorframe.workspace import materialize
+from sensorframe.workspace import as_lookup, materialize
 
 # Residuals of a constant series are rounding noise, which must not count as excess.
 NOISE = 1e-9
 
 
 def undecomposable(ticks: DataFrame, keys: Sequence[str], period: int) -> DataFrame:
-    """The series that ``decompose`` cannot take: ``too_short`` for two periods, or ``has_nulls``."""
+    """The series that ``decompose`` skips: ``too_short`` for two periods, or ``has_nulls``."""
     sizes = ticks.groupBy(*keys).agg(
         F.count("*").alias("ticks"), F.count_if(F.isnull("observed")).alias("nulls")
     )
@@ -46,7 +46,7 @@ def decompose(ticks: DataFrame, series: Series, period: int) -> DataFrame:
         (F.col("mean") - F.avg("mean").over(phases)).alias("seasonal"),
         F.count("mean").over(phases).alias("known_phases"),
     ).where(F.col("known_phases") == period)
-    return phased.join(pattern, [*keys, "_phase"]).select(
+    return phased.join(as_lookup(pattern), [*keys, "_phase"]).select(
         *trended.columns, "seasonal", (observed - trend - F.col("seasonal")).alias("residual")
     )
 
@@ -65,7 +65,7 @@ def off_season(
     )
     residuals = {measure: F.col(measure) - F.col(f"{measure}_normal") for measure in measures}
     distances = {f"{measure}_distance": F.abs(residuals[measure]) for measure in measures}
-    compared = phased.join(normals, [*keys, "_phase"], "left").withColumns(distances)
+    compared = phased.join(as_lookup(normals), [*keys, "_phase"]).withColumns(distances)
 
     def threshold(measure: str) -> Column:
         quartiles = exact_quantiles(f"{measure}_distance", levels)
@@ -74,7 +74,7 @@ def off_season(
     narrowed = narrow_for_quantiles(compared, keys, list(distances), levels)
     thresholds = narrowed.groupBy(*keys).agg(*map(threshold, measures))
     readings = stack_measures(
-        compared.join(thresholds, keys),
+        compared.join(as_lookup(thresholds), keys),
         [*keys, series.time],
         measures,
         lambda measure: record(

@@ -52,7 +52,10 @@ class Series:
         if BLOCK in rows.columns:
             return rows
         if self.step:
-            return rows.withColumn(BLOCK, tick_number(self.time, self.step * self.block_steps))
+            number = tick_number(self.time, self.step * self.block_steps)
+            # Were the block nullable, Spark would push a null check down one branch of the join in
+            # ``annotate``, and the two branches could no longer share the work before it.
+            return rows.withColumn(BLOCK, F.coalesce(number, F.lit(0)))
         # Range partitions stay even however rows crowd on a key or an instant. Their bounds come
         # from a sample, so they are written down before two branches of a plan rely on them.
         ranges = rows.repartitionByRange(*self.keys, *self.order)
@@ -63,14 +66,15 @@ class Series:
         blocks, windows, block_keys = self.split(rows), _Windows(self), [*self.keys, BLOCK]
         inherited = {name: f"_inherited_{index}" for index, name in enumerate(columns)}
         summaries = blocks.groupBy(*block_keys).agg(
-            *(running.per_block(windows).alias(inherited[name]) for name, running in columns.items())
+            *(columns[name].per_block(windows).alias(inherited[name]) for name in columns)
         )
         results = {
             name: running.per_row(windows, F.col(inherited[name]))
             for name, running in columns.items()
         }
         kept = dict.fromkeys([*rows.columns, *columns])
-        return blocks.join(summaries, block_keys).select(
+        # The window needs the rows shuffled by block anyway, so a shuffled join comes for free.
+        return blocks.join(summaries.hint("shuffle_hash"), block_keys).select(
             *(results[name].alias(name) if name in results else name for name in kept)
         )
 

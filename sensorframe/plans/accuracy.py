@@ -54,7 +54,7 @@ def accuracy_seasonality(
 def provider_accuracy_comparison(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, scores_dir: str | None = None
 ) -> DataFrame:
-    """Summarise per site by how much the flat provider's daily accuracy exceeds the nested one's."""
+    """Summarise per site the flat provider's daily accuracy minus the nested provider's."""
     scores = _read_scores(spark, data_dir, output_folder(spark, out_dir), scores_dir)
     pairs = side_by_side(*_by_provider(scores), SITE_DAY, "average_accuracy")
     summary = describe(materialize(pairs), ["site_id"], ["difference"])

@@ -9,7 +9,9 @@ _ERROR = "abs(actual_{0} - forecasted_{0}) / nullif(abs(actual_{0}), 0) / 100 AS
 _LEAST = f"least({each('{0}_error', _RANKED)})"
 
 _SCORES = f"""
-days AS (SELECT DISTINCT site_id, provider, {utc("ts")} AS ts, {finite(_INPUTS)} FROM forecast_days),
+days AS (
+    SELECT DISTINCT site_id, provider, {utc("ts")} AS ts, {finite(_INPUTS)} FROM forecast_days
+),
 errors AS (
     SELECT site_id, provider, ts, {each(_ERROR, _RANKED)},
            abs(actual_wind_gust_speed - forecasted_wind_speed)

@@ -1,31 +1,34 @@
-"""Detectors that judge each stored reading by its value: limits, daily cycle and isolation."""
+"""Detectors that assess each stored reading by its value: limits, daily cycle and isolation."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorframe.feeds import Feed
+from sensorframe.feeds import WEATHER_MAST, Feed
 from sensorframe.functions.times import HOUR
 from sensorframe.models.isolation import IsolationForest
 from sensorframe.operators.grid import repair_gaps
 from sensorframe.operators.seasonal import off_season
-from sensorframe.operators.thresholds import beyond_limits, fit_limits
+from sensorframe.operators.thresholds import beyond_limits, fit_limits, select_flagged
+from sensorframe.plans.devices import device_hourly_backfill
 from sensorframe.plans.findings import report_findings
 from sensorframe.plans.inputs import (
     BY_DEVICE,
     DEVICE_HOURS,
     HISTORY_TABLES,
-    complete_hours,
-    for_each_history,
+    complete_histories,
+    for_each,
+    histories,
     raw_messages,
     stored_hours,
 )
 from sensorframe.plans.profiles import HOURS_PER_DAY, value_histogram
+from sensorframe.plans.stations import station_hourly
 from sensorframe.sinks.feed_outputs import HOUR_KEY, hourly_table
 from sensorframe.sinks.files import write_csv
 from sensorframe.sources.device_feeds import FeedDecoder
-from sensorframe.workspace import materialize, output_folder, run_together
+from sensorframe.workspace import as_lookup, materialize, output_folder, run_together
 
 FOREST = IsolationForest(DEVICE_HOURS)
 
@@ -34,9 +37,7 @@ def threshold_anomalies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Repair the gaps in the stored histories, and flag readings near their series' extremes."""
-    flagged = for_each_history(
-        lambda feed: _near_extremes(stored_hours(spark, data_dir, feed), feed)
-    )
+    flagged = for_each(histories(spark, data_dir), _near_extremes)
     return report_findings(flagged, out_dir, "threshold")
 
 
@@ -48,29 +49,38 @@ def ingest_then_detect(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir, decoder = output_folder(spark, out_dir), FeedDecoder(list(HISTORY_TABLES))
     new_hours = materialize(decoder.hours(*raw_messages(spark, data_dir)))
 
-    def merge(feed: Feed) -> DataFrame:
-        history = stored_hours(spark, data_dir, feed)
+    def merge(feed: Feed) -> tuple[Feed, DataFrame]:
         table = hourly_table(spark, out_dir, feed.name)
-        table.seed(history)
+        table.seed(stored_hours(spark, data_dir, feed))
         table.upsert(decoder.wide(new_hours, feed))
-        return table.read(history.schema)
+        return feed, table.read(feed.hours_schema)
 
-    tables = run_together(spark, [partial(merge, feed) for feed in decoder.feeds])
-    merged = dict(zip(decoder.feeds, tables, strict=True))
-    flagged = for_each_history(lambda feed: _near_extremes(merged[feed], feed))
+    merged = dict(run_together(spark, [partial(merge, feed) for feed in decoder.feeds]))
+    flagged = for_each(merged, _near_extremes)
     fresh = new_hours.select("feed", *HOUR_KEY, F.lit(True).alias("fresh"))
     marked = flagged.join(fresh, ["feed", *HOUR_KEY], "left").fillna({"fresh": False})
     return report_findings(marked, out_dir, "threshold")
 
 
+def all_feeds_anomalies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Build the hourly tables of all seven feeds from raw input, and flag extremes in each."""
+    out_dir = output_folder(spark, out_dir)
+    builds = (device_hourly_backfill, station_hourly)
+    run_together(spark, [partial(build, spark, data_dir, out_dir) for build in builds])
+    return threshold_anomalies(spark, data_dir=out_dir, out_dir=out_dir)
+
+
 def seasonal_anomalies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flag stored readings that lie far from their series' normal level for that hour of day."""
-    flagged = for_each_history(
-        lambda feed: off_season(
-            stored_hours(spark, data_dir, feed), DEVICE_HOURS, feed.metrics, HOURS_PER_DAY
-        )
-    )
-    return report_findings(flagged, out_dir, "seasonal")
+    return report_findings(for_each(histories(spark, data_dir), _off_cycle), out_dir, "seasonal")
+
+
+def flagged_mast_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show all measures of the mast hours with a seasonal anomaly, to tell weather from faults."""
+    hours = stored_hours(spark, data_dir, WEATHER_MAST)
+    return select_flagged(hours, _off_cycle(hours, WEATHER_MAST.metrics), HOUR_KEY)
 
 
 def isolation_score_curve(
@@ -91,20 +101,22 @@ def isolation_reading_scores(
 ) -> DataFrame:
     """Score every stored reading with its series' isolation forest, and report the outliers."""
 
-    def score(feed: Feed) -> DataFrame:
-        hours = complete_hours(spark, data_dir, feed)
-        return FOREST.score_readings(hours, feed.metrics, FOREST.draw_pools(hours, feed.metrics))
+    def score(hours: DataFrame, measures: list[str]) -> DataFrame:
+        return FOREST.score_readings(hours, measures, FOREST.draw_pools(hours, measures))
+
+    scored = for_each(complete_histories(spark, data_dir), score)
+    return report_findings(scored, out_dir, "isolation", flag="outlier")
+
 
-    return report_findings(for_each_history(score), out_dir, "isolation", flag="outlier")
+def _near_extremes(hours: DataFrame, measures: list[str]) -> DataFrame:
+    repaired = materialize(repair_gaps(hours, DEVICE_HOURS, HOUR, measures).drop("inserted"))
+    limits = as_lookup(fit_limits(repaired, BY_DEVICE, measures))
+    return beyond_limits(repaired, limits, BY_DEVICE, measures)
 
 
-def _near_extremes(hours: DataFrame, feed: Feed) -> DataFrame:
-    repaired = repair_gaps(hours, DEVICE_HOURS, HOUR, feed.metrics).drop("inserted")
-    limits = fit_limits(repaired, BY_DEVICE, feed.metrics)
-    return beyond_limits(repaired, limits, BY_DEVICE, feed.metrics)
+def _off_cycle(hours: DataFrame, measures: list[str]) -> DataFrame:
+    return off_season(hours, DEVICE_HOURS, measures, HOURS_PER_DAY)
 
 
 def _pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    return for_each_history(
-        lambda feed: FOREST.draw_pools(complete_hours(spark, data_dir, feed), feed.metrics)
-    ).drop("feed")
+    return for_each(complete_histories(spark, data_dir), FOREST.draw_pools).drop("feed")

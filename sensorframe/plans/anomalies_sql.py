@@ -52,3 +52,9 @@ SELECT residuals.*, q3 + 3 * (q3 - q1) AS threshold
 FROM residuals JOIN quartiles USING (device_id, metric)
 WHERE abs(residual) - threshold > 1e-9
 """
+
+FLAGGED_MAST_HOURS = f"""
+WITH {STORED} SELECT * FROM mast SEMI JOIN (
+    FROM ({SEASONAL_ANOMALIES}) WHERE metric NOT LIKE 'soil%'
+) USING (device_id, ts)
+"""

@@ -33,7 +33,8 @@ FROM lines
 VALIDATE_SERIES = f"""
 WITH {_LINES},
 kept AS (
-    SELECT *, (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY site_id ORDER BY ts))) / 1e6 AS gap
+    SELECT *, (epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY site_id ORDER BY ts)) / 1e6
+               AS gap
     FROM (FROM lines QUALIFY line_id = min(line_id) OVER (PARTITION BY site_id, ts))
 )
 SELECT site_id, ts, line_id, row_number() OVER (site ORDER BY ts) AS row_no,

@@ -31,6 +31,7 @@ def daily_sensor_run(
     out_dir: str | None = None,
     as_of: datetime = DEFAULT_RUN,
     lookback_hours: int = 24,
+    database_url: str | None = None,
 ) -> DataFrame:
     """Roll the last day of all seven feeds up to hours, then export and upsert each feed.
 
@@ -58,7 +59,8 @@ def daily_sensor_run(
     (device_rows, device_tables), (station_rows, station_tables) = run_together(
         spark, [roll_up_devices, roll_up_stations]
     )
-    publish_feeds(spark, output_folder(spark, out_dir), device_tables | station_tables)
+    tables = device_tables | station_tables
+    publish_feeds(spark, output_folder(spark, out_dir), tables, database_url)
     return device_rows.unionByName(station_rows)
 
 

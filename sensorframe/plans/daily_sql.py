@@ -15,7 +15,8 @@ days AS (
     FROM usable
 ),
 runs AS (
-    SELECT (day + INTERVAL 5 MINUTE) AT TIME ZONE 'Europe/Athens' AT TIME ZONE 'UTC' AS run FROM days
+    SELECT (day + INTERVAL 5 MINUTE) AT TIME ZONE 'Europe/Athens' AT TIME ZONE 'UTC' AS run
+    FROM days
 ),
 means AS (
     SELECT run, device_id, date_trunc('hour', ts) AS ts,

@@ -1,23 +1,29 @@
 """Inputs that several groups of jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorframe.feeds import SOIL_PROBE, WEATHER_MAST, Feed
+from sensorframe.feeds import SOIL_PROBE, STANDARD_FEEDS, WEATHER_MAST, Feed
 from sensorframe.functions.times import HOUR
 from sensorframe.operators.clean import drop_incomplete_rows, null_non_finite
 from sensorframe.operators.columns import union_all
 from sensorframe.operators.series import Series
+from sensorframe.session import configure
+from sensorframe.sinks.feed_outputs import TABLES, hourly_table
 from sensorframe.sources.tables import read_table, spread
+from sensorframe.workspace import Folder, run_together
 
-# The feeds that have a stored hourly history, and the tables that hold it.
+# The input tables that hold an hourly history, by feed.
 HISTORY_TABLES = {SOIL_PROBE: "soil_hours", WEATHER_MAST: "mast_hours"}
 
 BY_DEVICE = ["device_id"]
 DEVICE_HOURS = Series(BY_DEVICE, step=HOUR)
 
+Histories = Mapping[Feed, DataFrame]
+
 
 def raw_messages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The raw device messages, and the register of devices that gives their feeds."""
@@ -26,17 +32,43 @@ def raw_messages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def stored_hours(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """A feed's stored hourly history, with non-finite values as null."""
+    """The input table with a feed's hourly history, with non-finite values as null."""
     return null_non_finite(read_table(spark, data_dir, HISTORY_TABLES[feed]), feed.metrics)
 
 
-def complete_hours(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """The stored hours in which no measure is missing. Models work on these."""
-    return drop_incomplete_rows(read_table(spark, data_dir, HISTORY_TABLES[feed]), feed.metrics)
+def histories(spark: SparkSession, data_dir: str) -> Histories:
+    """All hourly histories in a folder, with non-finite values as null.
+
+    The folder holds the input tables, or else it is the ``out_dir`` of ingestion jobs, whose
+    stored tables cover up to seven feeds.
+    """
+    found = _find_histories(spark, data_dir)
+    return {feed: null_non_finite(hours, feed.metrics) for feed, hours in found.items()}
+
+
+def complete_histories(spark: SparkSession, data_dir: str) -> Histories:
+    """As ``histories``, with only the hours in which no measure is missing. Models use these."""
+    found = _find_histories(spark, data_dir)
+    return {feed: drop_incomplete_rows(hours, feed.metrics) for feed, hours in found.items()}
+
+
+def for_each(hours: Histories, compute: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+    """Apply a function to each feed's hours and measures; a leading ``feed`` tells rows apart."""
+
+    def labelled(feed: Feed) -> DataFrame:
+        return compute(hours[feed], feed.metrics).select(F.lit(feed.name).alias("feed"), "*")
+
+    spark = next(iter(hours.values())).sparkSession
+    return union_all(run_together(spark, [partial(labelled, feed) for feed in hours]))
 
 
-def for_each_history(compute: Callable[[Feed], DataFrame]) -> DataFrame:
-    """The results for all feeds with a stored history, told apart by a leading ``feed`` column."""
-    return union_all(
-        compute(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in HISTORY_TABLES
-    )
+def _find_histories(spark: SparkSession, data_dir: str) -> Histories:
+    folder = Folder(configure(spark), data_dir)
+    if folder.names("*_hours.*") or not folder.has(TABLES):
+        return {feed: read_table(spark, data_dir, name) for feed, name in HISTORY_TABLES.items()}
+    feeds = [feed for feed in STANDARD_FEEDS if (folder / TABLES).has(feed.name)]
+    if not feeds:
+        raise FileNotFoundError(f"{data_dir} holds no hourly history.")
+    return {
+        feed: hourly_table(spark, data_dir, feed.name).read(feed.hours_schema) for feed in feeds
+    }

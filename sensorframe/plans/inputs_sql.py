@@ -28,7 +28,7 @@ def number(text: str) -> str:
     """The finite decimal that a text spells, or null."""
     value = f"TRY_CAST(trim({text}) AS DOUBLE)"
     decimal = r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"
-    return f"CASE WHEN regexp_full_match({text}, '{decimal}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{decimal}') AND isfinite({value}), {value}, NULL)"
 
 
 def as_series(soil: str, mast: str) -> str:

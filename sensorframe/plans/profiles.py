@@ -13,8 +13,9 @@ from sensorframe.operators.series import Series
 from sensorframe.plans.inputs import (
     BY_DEVICE,
     DEVICE_HOURS,
-    complete_hours,
-    for_each_history,
+    complete_histories,
+    for_each,
+    histories,
     stored_hours,
 )
 
@@ -23,37 +24,38 @@ HOURS_PER_DAY = 24
 
 def series_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every stored series: count, mean, deviation, extremes and exact quartiles."""
-    return for_each_history(
-        lambda feed: describe(stored_hours(spark, data_dir, feed), BY_DEVICE, feed.metrics)
+    return for_each(
+        histories(spark, data_dir), lambda hours, measures: describe(hours, BY_DEVICE, measures)
     ).drop("feed", "row_count")
 
 
 def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every stored series' time span, size, null counts and value range."""
-    extents = for_each_history(
-        lambda feed: extent(stored_hours(spark, data_dir, feed), BY_DEVICE, feed.metrics)
+    extents = for_each(
+        histories(spark, data_dir), lambda hours, measures: extent(hours, BY_DEVICE, measures)
     )
     return rename_columns(extents.drop("feed"), {"total_nulls": "device_nulls"})
 
 
 def value_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Give the value distribution of every stored series, over the rows that models see."""
-    return for_each_history(
-        lambda feed: histogram(complete_hours(spark, data_dir, feed), BY_DEVICE, feed.metrics, bins)
+    return for_each(
+        complete_histories(spark, data_dir),
+        lambda hours, measures: histogram(hours, BY_DEVICE, measures, bins),
     ).drop("feed")
 
 
 def fleet_quantile_approx(spark: SparkSession, data_dir: str, level: float = 0.01) -> DataFrame:
     """Estimate a low threshold for each measure over all devices, and count the values below it."""
-    return for_each_history(
-        lambda feed: pooled_quantile(stored_hours(spark, data_dir, feed), feed.metrics, level)
+    return for_each(
+        histories(spark, data_dir), lambda hours, measures: pooled_quantile(hours, measures, level)
     ).drop("feed")
 
 
 def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the hours that each device lacks between its first stored hour and its last."""
-    return for_each_history(
-        lambda feed: missing_ticks(stored_hours(spark, data_dir, feed), DEVICE_HOURS, HOUR)
+    return for_each(
+        histories(spark, data_dir), lambda hours, _: missing_ticks(hours, DEVICE_HOURS, HOUR)
     )
 
 
@@ -69,10 +71,9 @@ def daily_cycle_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Gaps are first bridged with the last value.
     """
-    values = for_each_history(
-        lambda feed: stack_measures(
-            stored_hours(spark, data_dir, feed), ["device_id", "ts"], feed.metrics
-        )
+    values = for_each(
+        histories(spark, data_dir),
+        lambda hours, measures: stack_measures(hours, ["device_id", "ts"], measures),
     )
     series = Series(["device_id", "metric"], step=HOUR)
     known = values.drop("feed").where("value IS NOT NULL").withColumnRenamed("value", "observed")

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from sensorframe.feeds import WATER_CHANNELS, WEATHER_MAST
 from sensorframe.functions.angles import circular_mean
 from sensorframe.functions.times import DAY
+from sensorframe.operators.align import pivot_channels
 from sensorframe.operators.columns import lead_with, record, rename_columns, stack_measures
 from sensorframe.operators.fill import interpolate, with_neighbours
 from sensorframe.operators.profile import describe_approx
-from sensorframe.operators.resample import roll_up, sample_asof
+from sensorframe.operators.resample import densify, roll_up, sample_asof
 from sensorframe.operators.series import Series
-from sensorframe.plans.inputs import BY_DEVICE, raw_messages
+from sensorframe.plans.inputs import BY_DEVICE, DEVICE_HOURS, raw_messages
 from sensorframe.sources.device_feeds import DEVICE, FeedDecoder, valid_readings
 from sensorframe.sources.tables import read_catalogue
+from sensorframe.workspace import materialize
 
 RAW_SERIES = Series(BY_DEVICE)
 
@@ -47,11 +49,9 @@ def channel_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the signed, unchecked values of the water channels side by side per instant."""
     decoder = FeedDecoder([WATER_CHANNELS])
     signed = decoder.latest(*raw_messages(spark, data_dir)).where("has_value")
-    return (
-        decoder.wide(signed, WATER_CHANNELS)
-        .groupBy("device_id", "ts")
-        .agg(*(F.avg(metric).alias(metric) for metric in WATER_CHANNELS.metrics))
-    )
+    codes = {measure.metric: measure.raw_key for measure in WATER_CHANNELS.measures}
+    values = signed.withColumn("value", F.coalesce(*decoder.slots))
+    return pivot_channels(values, ["device_id", "ts"], "channel", codes)
 
 
 def raw_describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +105,12 @@ def circular_wind_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return rename_columns(hours, ["device_id", "ts", "direction", "peak_gust", "mean_speed"])
 
 
+def unfilled_mast_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the masts' full hourly grid with only measured values, to show what filling makes up."""
+    readings = valid_readings(*raw_messages(spark, data_dir), WEATHER_MAST)
+    return densify(materialize(roll_up(readings, BY_DEVICE, WEATHER_MAST.rules)), DEVICE_HOURS)
+
+
 def _all_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     decoder = FeedDecoder(read_catalogue(spark, data_dir).device_feeds)
     return decoder.readings(*raw_messages(spark, data_dir))

@@ -1,6 +1,6 @@
 """What the jobs on raw readings return, as DuckDB SQL."""
 
-from sensorframe.plans.inputs_sql import MESSAGES
+from sensorframe.plans.inputs_sql import MAST, MESSAGES, each
 
 DEVICE_READINGS = f"""
 WITH {MESSAGES} SELECT feed, device_id, ts, metric, raw_value, value FROM readings
@@ -55,7 +55,9 @@ FROM mast {_BOTH_WAYS}
 
 INTERPOLATE_RAW_READINGS = f"""
 WITH {_MAST_READINGS},
-numbered AS (SELECT *, row_number() OVER (PARTITION BY device_id, metric ORDER BY ts) AS k FROM mast),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY device_id, metric ORDER BY ts) AS k FROM mast
+),
 neighbours AS (
     SELECT *, last_value(value IGNORE NULLS) OVER earlier AS a,
            last_value(value IGNORE NULLS) OVER later AS b,
@@ -96,3 +98,18 @@ SELECT device_id, ts,
        peak_gust, mean_speed
 FROM hours
 """
+
+UNFILLED_MAST_HOURS = f"""
+WITH {_MAST_READINGS},
+occupied AS (
+    SELECT device_id, date_trunc('hour', ts) AS ts, metric,
+           if(metric = 'precipitation', sum(value), avg(value)) AS value
+    FROM mast GROUP BY 1, 2, 3
+),
+grid AS (
+    SELECT device_id, unnest(generate_series(min(ts), max(ts), INTERVAL 1 HOUR)) AS ts
+    FROM occupied GROUP BY device_id
+)
+SELECT device_id, ts, {each("max(value) FILTER (metric = '{0}') AS {0}", MAST)}
+FROM grid LEFT JOIN occupied USING (device_id, ts) GROUP BY device_id, ts
+"""

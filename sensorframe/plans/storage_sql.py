@@ -4,7 +4,9 @@ from sensorframe.plans.inputs_sql import STORED, finite, utc
 
 SOIL_HOURS_AFTER_BATCHES = f"""
 WITH {STORED},
-rejected AS (SELECT batch_id FROM soil_batches GROUP BY batch_id, device_id, ts HAVING count(*) > 1),
+rejected AS (
+    SELECT batch_id FROM soil_batches GROUP BY batch_id, device_id, ts HAVING count(*) > 1
+),
 changes AS (
     SELECT batch_id, device_id, {utc("ts")} AS ts, {finite(["soil_moisture", "soil_temperature"])}
     FROM soil_batches ANTI JOIN rejected USING (batch_id)
@@ -30,7 +32,8 @@ FROM soil
 
 LATEST_HOURS = f"""
 WITH {STORED}
-SELECT device_id, ts, row_number() OVER (PARTITION BY device_id ORDER BY ts DESC)::INTEGER AS recency,
+SELECT device_id, ts,
+       row_number() OVER (PARTITION BY device_id ORDER BY ts DESC)::INTEGER AS recency,
        soil_bulk_ec, soil_moisture, soil_temperature
 FROM soil QUALIFY recency <= 10
 """

@@ -14,13 +14,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from sensorframe.operators.clean import drop_incomplete_rows
 from sensorframe.operators.columns import stack_measures
 from sensorframe.operators.thresholds import fit_limits
-from sensorframe.plans.inputs import BY_DEVICE, HISTORY_TABLES, for_each_history, stored_hours
+from sensorframe.plans.inputs import BY_DEVICE, HISTORY_TABLES, for_each, stored_hours
 from sensorframe.plans.sequences import (
     NEXT_VALUE_DETECTOR,
     load_next_value_models,
     sequence_model_fit,
 )
-from sensorframe.sinks.table import StoredTable
 from sensorframe.sources.device_feeds import FeedDecoder
 from sensorframe.sources.tables import read_catalogue, read_table
 from sensorframe.streaming import hourly
@@ -28,7 +27,7 @@ from sensorframe.streaming.alerts import ThresholdAlerts
 from sensorframe.streaming.forecasts import NewestForecasts
 from sensorframe.streaming.landing import catch_up, read_landed, replay
 from sensorframe.streaming.scoring import score_stream
-from sensorframe.workspace import Folder, materialize, output_folder
+from sensorframe.workspace import Folder, as_lookup, output_folder
 
 REPLAY_INCREMENTS = 3
 
@@ -60,16 +59,11 @@ def stream_hourly_watermarked(
 ) -> DataFrame:
     """As ``stream_hourly`` from bounded state, for feeds whose lateness has a known limit."""
     folder = _folder(spark, out_dir, "watermarked_totals")
-    table = StoredTable(spark, f"{folder.path}/hours", hourly.TOTALS_KEY)
     devices, decoder = _devices_and_decoder(spark, data_dir)
-
-    def writer(messages: DataFrame) -> DataStreamWriter:
-        lateness = timedelta(hours=lateness_hours)
-        updates = hourly.watermarked_totals(messages, devices, decoder, lateness).writeStream
-        return updates.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
-
-    _follow(folder, data_dir, landing_dir, ["device_messages"], writer)
-    return table.read(hourly.TOTALS_SCHEMA)
+    lateness = timedelta(hours=lateness_hours)
+    totals = hourly.WatermarkedTotals(folder.path, devices, decoder, lateness)
+    _follow(folder, data_dir, landing_dir, ["device_messages"], totals.writer)
+    return totals.read()
 
 
 def stream_hourly_upsert(
@@ -108,7 +102,7 @@ def stream_threshold_alerts(
     """Raise one alert for each incoming reading that passes the limits of its stored history."""
     folder, catalogue = _folder(spark, out_dir, "alerts"), read_catalogue(spark, data_dir)
     limits = {
-        catalogue.feed(feed.name).only(*feed.metrics): materialize(
+        catalogue.feed(feed.name).only(*feed.metrics): as_lookup(
             fit_limits(stored_hours(spark, data_dir, feed), BY_DEVICE, feed.metrics)
         )
         for feed in HISTORY_TABLES
@@ -131,13 +125,11 @@ def stream_sequence_scoring(
         sequence_model_fit(spark, data_dir, out_dir)
         models = load_next_value_models(spark, out_dir)
 
+    def complete_values(hours: DataFrame, measures: list[str]) -> DataFrame:
+        return stack_measures(drop_incomplete_rows(hours, measures), ["device_id", "ts"], measures)
+
     def writer(*streams: DataFrame) -> DataStreamWriter:
-        hours = dict(zip(HISTORY_TABLES, streams, strict=True))
-        values = for_each_history(
-            lambda feed: stack_measures(
-                drop_incomplete_rows(hours[feed], feed.metrics), ["device_id", "ts"], feed.metrics
-            )
-        )
+        values = for_each(dict(zip(HISTORY_TABLES, streams, strict=True)), complete_values)
         scores = score_stream(values, models, NEXT_VALUE_DETECTOR)
         return scores.writeStream.format("parquet").option("path", f"{folder.path}/scores")
 

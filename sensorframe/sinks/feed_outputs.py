@@ -5,16 +5,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorframe.sinks.database import DatabaseTable
 from sensorframe.sinks.files import write_csv, write_json
 from sensorframe.sinks.table import StoredTable
 from sensorframe.workspace import materialize, run_together
 
 HOUR_KEY = ["device_id", "ts"]
+TABLES = "tables"
 
 
 def hourly_table(spark: SparkSession, out_dir: str, feed: str) -> StoredTable:
     """A feed's stored hourly table, with one column per measure."""
-    return StoredTable(spark, f"{out_dir}/tables/{feed}", HOUR_KEY)
+    return StoredTable(spark, f"{out_dir}/{TABLES}/{feed}", HOUR_KEY)
 
 
 def publish_feed(hours: DataFrame, out_dir: str, feed: str) -> DataFrame:
@@ -25,12 +27,24 @@ def publish_feed(hours: DataFrame, out_dir: str, feed: str) -> DataFrame:
     return hours
 
 
-def publish_feeds(spark: SparkSession, out_dir: str, hours: Mapping[str, DataFrame]) -> None:
+def publish_feeds(
+    spark: SparkSession,
+    out_dir: str,
+    hours: Mapping[str, DataFrame],
+    database_url: str | None = None,
+) -> None:
     """Export and upsert the hours of each named feed. Pass frames that are cheap to read again.
 
-    Leave out a feed without hours, so that its earlier exports stay.
+    Leave out a feed without hours, so that its earlier exports stay. With a JDBC URL, each feed is
+    also upserted into the database table of its name.
     """
-    actions = []
+
+    def upsert_into_database() -> None:
+        # In turn, because databases lock their catalogue while tables are created and dropped.
+        for feed, rows in hours.items():
+            DatabaseTable(spark, database_url, feed, rows.schema, HOUR_KEY).upsert(rows)
+
+    actions = [upsert_into_database] if database_url else []
     for feed, rows in hours.items():
         actions += [
             partial(hourly_table(spark, out_dir, feed).upsert, rows),

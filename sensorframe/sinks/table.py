@@ -17,6 +17,11 @@ _STAGES = "_stages"
 _STAGED, _PUBLISHED, _SEEDED = "_STAGED", "_PUBLISHED", "_SEEDED"
 
 
+def days_of(rows: DataFrame, time: str) -> list[date]:
+    """The UTC days that the rows fall on. The calendar bounds this list, however many rows."""
+    return [day for (day,) in rows.select(utc_date(time)).distinct().collect()]
+
+
 class StoredTable:
     """An ordinary Parquet folder, partitioned by the UTC ``day`` of a time column.
 
@@ -34,6 +39,10 @@ class StoredTable:
         self.keys = list(keys)
         self.time = time
 
+    def exists(self) -> bool:
+        """Whether the table holds any day."""
+        return bool(self._partitions())
+
     def read(self, schema: StructType | str, days: Iterable[date] | None = None) -> DataFrame:
         """The declared columns of all rows, or of some days. An absent table reads as empty."""
         stored = self._partitions()
@@ -59,11 +68,11 @@ class StoredTable:
     def insert_new(self, batch: DataFrame) -> None:
         """Append the rows whose key is not stored yet. Nothing is rewritten."""
         self._publish_interrupted()
-        if not self._partitions():
+        if not self.exists():
             self.append(batch)
             return
         with cached(batch):
-            stored = self.read(batch.select(*self.keys).schema, self.days_of(batch))
+            stored = self.read(batch.select(*self.keys).schema, days_of(batch, self.time))
             self.append(batch.join(stored, self.keys, "left_anti").select(*batch.columns))
 
     def upsert(self, batch: DataFrame, recency: Sequence[str] = ()) -> None:
@@ -80,7 +89,7 @@ class StoredTable:
         schema = self.spark.read.parquet(f"{self.folder.path}/{partitions[-1]}").schema
         check_columns(batch.columns, schema.names, self.keys)
         with cached(batch), (self.folder / _STAGES).scratch() as stage:
-            days = self.days_of(batch)
+            days = days_of(batch, self.time)
             if not days:
                 return
             stored = self.read(schema, days)
@@ -92,10 +101,6 @@ class StoredTable:
             stage.mark(_STAGED)
             self._publish(stage, self.spark.read.schema(schema).parquet(stage.path))
 
-    def days_of(self, rows: DataFrame) -> list[date]:
-        """The days that the rows fall on. The calendar bounds this list, however many rows."""
-        return [day for (day,) in rows.select(utc_date(self.time)).distinct().collect()]
-
     def _partitions(self) -> list[str]:
         return self.folder.names(f"{DAY}=*")
 

@@ -1,9 +1,8 @@
 """Decoding the messages of any number of device feeds in one pass."""
 
-import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +11,13 @@ from sensorframe.feeds import Feed, Measure
 from sensorframe.functions.numbers import apply_sign, parse_number, within
 from sensorframe.functions.times import HOUR
 from sensorframe.operators.clean import mask_out_of_range
-from sensorframe.operators.columns import stack_measures
+from sensorframe.operators.columns import record, stack_measures
 from sensorframe.operators.dedup import keep_last
 from sensorframe.operators.resample import fill_buckets, roll_up
 from sensorframe.operators.series import Series
-from sensorframe.sources.documents import field
+from sensorframe.sources.documents import as_string, field, number_text
 from sensorframe.sources.messages import channel_of, usable_messages, with_feed
+from sensorframe.workspace import materialize
 
 DEVICE = ["device_id", "feed"]
 
@@ -33,11 +33,13 @@ class FeedDecoder:
     and ``long`` give the measures their names back.
 
     With ``strict``, a measure that is neither absent nor a number is an error instead of a null.
+    Without ``signed``, channel values ignore their sign, as in tables that were built that way.
     """
 
-    def __init__(self, feeds: Sequence[Feed], strict: bool = False):
+    def __init__(self, feeds: Sequence[Feed], strict: bool = False, signed: bool = True):
         self.feeds = list(feeds)
         self.strict = strict
+        self.signed = signed
         self._slots = {feed.name: _assign_slots(feed) for feed in feeds}
         self.slots = sorted({"mean_0"}.union(*self._slots.values()))
         self.rules = {slot: slot.partition("_")[0] for slot in self.slots}
@@ -50,24 +52,24 @@ class FeedDecoder:
         """
         register = devices.where(F.col("feed").isin(list(self._slots)))
         channelled = [feed.name for feed in self.feeds if feed.channelled]
-        plain = F.col("channel").isNull()
+        has_channels, plain = F.col("feed").isin(channelled), F.isnull("channel")
         texts = usable_messages(with_feed(messages, register)).select(
             *DEVICE,
             F.col("arrived_at").alias("ts"),
             "seq",
             channel_of(channelled).alias("channel"),
-            *(
-                _by_feed({name: field("document", key) for name in channelled}).alias(key)
-                for key in ("sign", "value")
-            ),
+            F.when(has_channels, as_string(field("document", "sign"))).alias("sign"),
+            F.when(has_channels, number_text(field("document", "value"))).alias("value"),
             *(self._slot_text(slot).alias(slot) for slot in self.slots),
         )
-        signed = apply_sign(parse_number(F.col("value"), self.strict), F.col("sign"))
-        records = texts.withColumn("value", signed).where(~plain | ~F.col("feed").isin(channelled))
-        measures = self._measures()
+        sign = F.col("sign") if self.signed else F.lit("+")
+        signed = apply_sign(parse_number(F.col("value"), self.strict), sign)
+        records = texts.withColumn("value", signed).where(~plain | ~has_channels)
 
         def number(slot: str) -> Column:
-            on_channel = F.col("channel") == measures[slot]["raw_key"]
+            measures = self._in_slot(slot, channelled=True)
+            codes = {name: F.lit(m.raw_key) for name, m in measures.items()}
+            on_channel = F.col("channel") == _by_feed(codes)
             own_key = parse_number(F.col(slot), self.strict)
             return F.when(plain, own_key).when(on_channel, F.col("value")).alias(slot)
 
@@ -80,20 +82,20 @@ class FeedDecoder:
 
     def validate(self, rows: DataFrame) -> DataFrame:
         """Null the slots that lie outside their measure's valid range."""
-        measures = self._measures()
+        measures = self._measures
         ranges = {
             slot: (measures[slot]["valid_min"], measures[slot]["valid_max"]) for slot in self.slots
         }
         return mask_out_of_range(rows, ranges)
 
     def readings(self, messages: DataFrame, devices: DataFrame) -> DataFrame:
-        """One row per reading of the latest messages: its ``raw_value`` and checked ``value``."""
+        """One row per reading of the latest messages: ``raw_value``, ``value``, ``valid_min``."""
         stacked = stack_measures(
             self.latest(messages, devices), [*DEVICE, "ts", "channel"], self.slots
         )
         measure, value = F.col("measure"), F.col("value")
         return (
-            stacked.withColumn("measure", self._measures()[F.col("metric")])
+            stacked.withColumn("measure", self._measures[F.col("metric")])
             .where("measure.raw_key = coalesce(channel, measure.raw_key)")
             .select(
                 "feed",
@@ -109,7 +111,7 @@ class FeedDecoder:
     def hours(self, messages: DataFrame, devices: DataFrame) -> DataFrame:
         """Validated, gap-filled hourly slots, from each device's first message to its last."""
         valid = self.validate(self.latest(messages, devices).where("has_value"))
-        return self.fill(roll_up(valid, DEVICE, self.rules))
+        return self.fill(materialize(roll_up(valid, DEVICE, self.rules)))
 
     def fill(self, buckets: DataFrame) -> DataFrame:
         """Fill the gaps between occupied hours, and drop the hours left without any value."""
@@ -131,7 +133,7 @@ class FeedDecoder:
 
     def name_metrics(self, stacked: DataFrame) -> DataFrame:
         """Replace the slot names in ``metric``, and drop the slots that a row's feed lacks."""
-        name = self._measures()[F.col("metric")]["metric"]
+        name = self._measures[F.col("metric")]["metric"]
         return stacked.withColumn("metric", name).where(F.isnotnull("metric"))
 
     def to_map(self, rows: DataFrame) -> DataFrame:
@@ -140,28 +142,38 @@ class FeedDecoder:
             name: F.map_from_arrays(F.lit([m.metric for m in slots.values()]), F.array(*slots))
             for name, slots in self._slots.items()
         }
-        by_metric = _by_feed(maps, "map<string, double>")
+        by_metric = _by_feed(maps, f"map<string, {dict(rows.dtypes)[self.slots[0]]}>")
         return rows.withColumn("by_metric", by_metric).drop(*self.slots)
 
     def from_map(self, rows: DataFrame) -> DataFrame:
         """The inverse of ``to_map``."""
-        measures, by_metric = self._measures(), F.col("by_metric")
+        measures, by_metric = self._measures, F.col("by_metric")
         slots = {slot: by_metric[measures[slot]["metric"]] for slot in self.slots}
         return rows.withColumns(slots).drop("by_metric")
 
+    def _in_slot(self, slot: str, channelled: bool) -> dict[str, Measure]:
+        """The measure in a slot by feed name, for the feeds with channels or those without."""
+        feeds = (feed.name for feed in self.feeds if feed.channelled == channelled)
+        return {name: self._slots[name][slot] for name in feeds if slot in self._slots[name]}
+
     def _slot_text(self, slot: str) -> Column:
-        return _by_feed(
-            {
-                feed.name: field("document", self._slots[feed.name][slot].raw_key)
-                for feed in self.feeds
-                if slot in self._slots[feed.name] and not feed.channelled
-            }
-        )
+        measures = self._in_slot(slot, channelled=False)
+        values = {name: field("document", m.raw_key) for name, m in measures.items()}
+        return number_text(_by_feed(values, "variant"))
 
+    @cached_property
     def _measures(self) -> Column:
         """The measure behind each slot of the row's feed, looked up in one constant."""
-        constant = F.lit(json.dumps(self._slots, default=asdict))
-        return F.from_json(constant, f"map<string, map<string, {_MEASURE_TYPE}>>")[F.col("feed")]
+
+        def constant(measure: Measure) -> Column:
+            names = ("metric", "raw_key", "valid_min", "valid_max")
+            return record(**{name: F.lit(getattr(measure, name)) for name in names})
+
+        by_feed = {
+            name: F.map_from_arrays(F.lit(list(slots)), F.array(*map(constant, slots.values())))
+            for name, slots in self._slots.items()
+        }
+        return _by_feed(by_feed, f"map<string, {_MEASURE_TYPE}>")
 
 
 def valid_readings(messages: DataFrame, devices: DataFrame, feed: Feed) -> DataFrame:

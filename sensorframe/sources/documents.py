@@ -8,6 +8,18 @@ from sensorframe.session import configure
 
 _END = "end of document"
 
+# The JSON type behind each type that a variant can report.
+_KINDS = {
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Parse a text column into the variant ``document``: null unless it is JSON as a whole."""
@@ -20,21 +32,26 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     return compute_once(rows.withColumn("_listed", listed), "document", document).drop("_listed")
 
 
-def field(document: Column | str, path: str, kind: str = "string") -> Column:
+def field(document: Column | str, path: str, kind: str = "variant") -> Column:
     """The value at a dotted path as the given type, or null. The empty path is the whole value."""
     steps = [f"['{key}']" if '"' in key else f'["{key}"]' for key in path.split(".") if key]
     return F.try_variant_get(document, "$" + "".join(steps), kind)
 
 
-def typed_field(document: Column | str, path: str, kind: str) -> Column:
-    """As ``field``, but only a JSON string counts as ``string`` and an integer as ``bigint``."""
-    is_kind = F.schema_of_variant(field(document, path, "variant")) == kind.upper()
-    return F.when(is_kind, field(document, path, kind))
+def number_text(value: Column) -> Column:
+    """Text for ``parse_number`` from a JSON value, so that bare and quoted numbers read alike."""
+    # This is much cheaper than casting the variant to a string.
+    return F.replace(F.to_json(value), F.lit('"'))
+
+
+def as_string(value: Column) -> Column:
+    """The text of a JSON string; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def has_field(document: Column | str, path: str) -> Column:
-    """Whether the path exists, even if it holds JSON null."""
-    return field(document, path, "variant").isNotNull()
+def as_integer(value: Column) -> Column:
+    """The value of a JSON integer; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
 
 
 def is_object(document: Column | str) -> Column:
@@ -49,6 +66,5 @@ def members(document: Column | str) -> Column:
 
 def kind_of(document: Column | str) -> Column:
     """The JSON type: ``number``, ``string``, ``boolean``, ``null``, ``array`` or ``object``."""
-    name = F.lower(F.regexp_substr(F.schema_of_variant(document), F.lit("[A-Z]+")))
-    numbers_as_one = F.regexp_replace(name, "bigint|decimal|double", "number")
-    return F.replace(numbers_as_one, F.lit("void"), F.lit("null"))
+    spark_type = F.substring_index(F.substring_index(F.schema_of_variant(document), "<", 1), "(", 1)
+    return F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))[spark_type]

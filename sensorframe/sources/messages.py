@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from sensorframe.functions.numbers import parse_number
 from sensorframe.operators.dedup import keep_last
 from sensorframe.sources.documents import (
+    as_string,
     field,
     is_object,
     kind_of,
     members,
-    typed_field,
+    number_text,
     with_document,
 )
 
 CHANNEL_FIELDS = ("channel", "sign", "value")
 
+# A dot, plain or escaped, before a closing quote that a colon follows.
+_DOTTED_KEY = r'(?:\.|\\u002[eE])(?:[^."\\]++|\\.)*+"\s*:'
+
 
 def usable_messages(messages: DataFrame) -> DataFrame:
     """The messages with a time and a JSON object, adding ``payload_text`` and its ``document``."""
@@ -50,7 +54,7 @@ def with_feed(messages: DataFrame, devices: DataFrame, how: str = "inner") -> Da
 def channel_of(channelled_feeds: Sequence[str]) -> Column:
     """The channel of a usable message; null in feeds without channels."""
     return F.when(
-        F.col("feed").isin(list(channelled_feeds)), typed_field("document", "channel", "string")
+        F.col("feed").isin(list(channelled_feeds)), as_string(field("document", "channel"))
     )
 
 
@@ -77,28 +81,36 @@ def flatten_payloads(messages: DataFrame) -> DataFrame:
     whole. A payload's own ``timestamp`` is left out, since the time of arrival replaces it.
     """
     keep = [name for name in messages.columns if name != "payload"]
-    parents = (
-        usable_messages(messages.distinct())
-        .select(*keep, "payload_text", F.explode(members("document")).alias("key", "parent"))
-        .where(F.col("key") != "timestamp")
-    )
-    leaves = parents.select("*", F.explode_outer(members("parent")).alias("child_key", "child"))
-    name, value = F.concat_ws(".", "key", "child_key"), F.coalesce("child", "parent")
-    # Only a dotted name can arise twice, as "a.b" and as "b" within "a". The later key counts.
+    # A name can arise twice only where a key holds a dot: as "a.b", and as "b" within "a". The
+    # later key counts. Only those rare messages need their fields grouped by name.
+    has_dotted_key = F.col("payload.objectjson").rlike(_DOTTED_KEY)
+    plain = _fields(messages.where(~has_dotted_key), keep)
     from_end = F.array_position(F.reverse(F.json_object_keys("payload_text")), F.col("key"))
-    fields = leaves.where(F.isnotnull("child_key") | ~is_object("parent")).select(
-        *keep,
-        name.alias("field"),
-        F.when(name.contains("."), -from_end).otherwise(0).alias("place"),
-        kind_of(value).alias("kind"),
-        field(value, "").alias("text"),
-    )
-    return keep_last(fields, [*keep, "field"], ["place"]).select(
+    dotted = _fields(messages.where(has_dotted_key), [*keep, (-from_end).alias("place")])
+    fields = plain.unionByName(keep_last(dotted, ["seq", "field"], ["place"]).drop("place"))
+    return fields.select(
         *keep,
         "field",
         "kind",
         parse_number(F.col("text")).alias("number_value"),
-        F.when(F.col("kind") == "string", F.col("text")).alias("text_value"),
+        "text_value",
+    )
+
+
+def _fields(messages: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
+    leaves = (
+        usable_messages(messages.distinct())
+        .select("*", F.explode(members("document")).alias("key", "parent"))
+        .select("*", F.explode_outer(members("parent")).alias("child_key", "child"))
+        .where((F.col("key") != "timestamp") & (F.isnotnull("child_key") | ~is_object("parent")))
+    )
+    value = F.coalesce("child", "parent")
+    return leaves.select(
+        *keep,
+        F.concat_ws(".", "key", "child_key").alias("field"),
+        kind_of(value).alias("kind"),
+        number_text(value).alias("text"),
+        as_string(value).alias("text_value"),
     )
 
 

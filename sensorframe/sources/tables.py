@@ -52,8 +52,8 @@ SCHEMAS = {
         "site_id bigint, provider string, ts timestamp, "
         f"{_doubles(DAILY_WEATHER, 'actual_')}, {_doubles(DAILY_WEATHER, 'forecasted_')}"
     ),
-    "soil_hours": f"device_id bigint, ts timestamp, {_doubles(SOIL_PROBE.metrics)}",
-    "mast_hours": f"device_id bigint, ts timestamp, {_doubles(WEATHER_MAST.metrics)}",
+    "soil_hours": SOIL_PROBE.hours_schema,
+    "mast_hours": WEATHER_MAST.hours_schema,
     "soil_batches": (
         "batch_id bigint, device_id bigint, ts timestamp, soil_moisture double, "
         "soil_temperature double"

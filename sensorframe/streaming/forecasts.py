@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from sensorframe.operators.columns import stack_measures, union_all
 from sensorframe.sinks.forecast_table import ForecastTable
 from sensorframe.sources.forecasts import PROVIDERS, rejected_responses, screen
+from sensorframe.sources.tables import spread
 from sensorframe.workspace import cached, run_together
 
 
@@ -26,7 +27,7 @@ class NewestForecasts:
     def absorb(self, increment: DataFrame, number: int) -> None:
         """Upsert one increment and report its rejects. Doing so again changes nothing."""
         rejects = f"{self.folder}/rejected_responses/increment={number}"
-        with cached(screen(increment)) as screened:
+        with cached(screen(spread(increment, "response_id"))) as screened:
             refreshes = [partial(table.refresh, screened) for table in self.tables]
             report = partial(rejected_responses(screened).write.parquet, rejects, "overwrite")
             run_together(self.spark, [*refreshes, report])

@@ -18,18 +18,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sensorframe.feeds import STATION, Feed
 from sensorframe.functions.times import HOUR, floor_time
-from sensorframe.operators.columns import record, stack_measures
+from sensorframe.operators.columns import record
 from sensorframe.operators.resample import fill_buckets, roll_up
 from sensorframe.operators.series import Series
-from sensorframe.sinks.table import StoredTable
+from sensorframe.sinks.table import StoredTable, days_of
 from sensorframe.sources.device_feeds import DEVICE, FeedDecoder
 from sensorframe.sources.station_xml import latest_readings, reported_rows
-from sensorframe.workspace import cached
+from sensorframe.workspace import as_lookup, materialize, run_together
 
-TOTALS_KEY = ["device_id", "ts", "metric"]
-TOTALS_SCHEMA = (
-    "feed string, device_id bigint, ts timestamp, metric string, readings bigint, value double"
-)
+_DEVICE_HOUR = "device_id bigint, feed string, ts timestamp"
 
 
 class _LoggedHours(ABC):
@@ -45,12 +42,17 @@ class _LoggedHours(ABC):
     def absorb(self, increment: DataFrame) -> None:
         """Log one increment, and upsert the hours that it touches."""
         hour = floor_time(self.log.time, HOUR).alias("hour")
-        with cached(self._to_log(increment)) as new:
-            self.log.append(new)
-            logged = self.log.read(new.schema, self.log.days_of(new))
-            touched = new.select("device_id", hour).distinct()
-            affected = logged.select("*", hour).join(touched, ["device_id", "hour"], "left_semi")
-            self.hours.upsert(self._to_hours(affected.drop("hour")))
+        new = self._to_log(increment)
+        touched, _ = run_together(
+            new.sparkSession,
+            [
+                partial(as_lookup, new.select("device_id", hour).distinct()),
+                partial(self.log.append, new),
+            ],
+        )
+        logged = self.log.read(new.schema, days_of(touched, "hour"))
+        affected = logged.select("*", hour).join(touched, ["device_id", "hour"], "left_semi")
+        self.hours.upsert(self._to_hours(affected.drop("hour")))
 
     @abstractmethod
     def _to_log(self, increment: DataFrame) -> DataFrame:
@@ -62,8 +64,8 @@ class _LoggedHours(ABC):
 
 
 class _MessageHours(_LoggedHours):
-    def __init__(self, folder: str, devices: DataFrame, decoder: FeedDecoder, keys: list[str]):
-        super().__init__(devices.sparkSession, folder, "arrived_at", keys)
+    def __init__(self, folder: str, devices: DataFrame, decoder: FeedDecoder):
+        super().__init__(devices.sparkSession, folder, "arrived_at", [*DEVICE, "ts"])
         self.devices = devices
         self.decoder = decoder
 
@@ -74,29 +76,21 @@ class _MessageHours(_LoggedHours):
 class HourlyTotals(_MessageHours):
     """Unfilled means, sums and counts per measure, in which every distinct message counts."""
 
-    def __init__(self, folder: str, devices: DataFrame, decoder: FeedDecoder):
-        super().__init__(folder, devices, decoder, TOTALS_KEY)
-
     def read(self) -> DataFrame:
-        return self.hours.read(TOTALS_SCHEMA)
+        return _read_totals(self.hours)
 
     def _to_hours(self, logged: DataFrame) -> DataFrame:
         valid = self.decoder.validate(self.decoder.decode(logged, self.devices).distinct())
-        return _stack_totals(roll_up(valid, DEVICE, _counting(self.decoder)), self.decoder)
+        return self.decoder.to_map(roll_up(valid, DEVICE, _counting(self.decoder)))
 
 
 class DeviceHours(_MessageHours):
     """The gap-filled hours of the device feeds, always equal to a rebuild from all messages."""
 
-    def __init__(self, folder: str, devices: DataFrame, decoder: FeedDecoder):
-        super().__init__(folder, devices, decoder, [*DEVICE, "ts"])
-
     def read(self) -> DataFrame:
-        stored = self.hours.read(
-            "device_id bigint, feed string, ts timestamp, has_value boolean, "
-            "by_metric map<string, double>"
-        )
-        return self.decoder.long(self.decoder.fill(self.decoder.from_map(stored.where("has_value"))))
+        schema = f"{_DEVICE_HOUR}, has_value boolean, by_metric map<string, double>"
+        occupied = self.decoder.from_map(self.hours.read(schema).where("has_value"))
+        return self.decoder.long(self.decoder.fill(occupied))
 
     def _to_hours(self, logged: DataFrame) -> DataFrame:
         # An hour whose messages were all superseded by valueless ones is stored as void.
@@ -113,33 +107,42 @@ class StationHours(_LoggedHours):
         self.feed = feed
 
     def read(self) -> DataFrame:
-        measures = ", ".join(f"{metric} double" for metric in self.feed.metrics)
-        stored = self.hours.read(f"device_id bigint, ts timestamp, {measures}")
+        stored = self.hours.read(self.feed.hours_schema)
         return fill_buckets(stored, Series(["device_id"], step=HOUR), self.feed.rules)
 
     def _to_log(self, increment: DataFrame) -> DataFrame:
-        return reported_rows(increment, self.feed)
+        return materialize(reported_rows(increment, self.feed))
 
     def _to_hours(self, logged: DataFrame) -> DataFrame:
         return roll_up(latest_readings(logged, self.feed), ["device_id"], self.feed.rules)
 
 
-def watermarked_totals(
-    messages: DataFrame, devices: DataFrame, decoder: FeedDecoder, lateness: timedelta
-) -> DataFrame:
-    """The rows of ``HourlyTotals`` as a stream of updates, kept in Spark's state store.
+class WatermarkedTotals:
+    """The rows of ``HourlyTotals``, computed in Spark's state store instead of from a log.
 
-    No log is read back, so an increment costs only its own size. In return, a message that lags
-    the newest one by more than ``lateness`` may be ignored; that is what bounds the state.
+    An increment then costs only its own size. In return, a message that lags the newest one by
+    more than ``lateness`` may be ignored; that is what bounds the state.
     """
-    recent = decoder.decode(messages, devices).withWatermark(
-        "ts", f"{lateness.total_seconds():.0f} seconds"
-    )
-    valid = decoder.validate(recent.dropDuplicates(["seq", "ts"]))
-    hours = valid.groupBy(*DEVICE, F.window("ts", "1 hour")).agg(
-        *(rule(F.col(slot)).alias(slot) for slot, rule in _counting(decoder).items())
-    )
-    return _stack_totals(hours.withColumn("ts", F.col("window.start")), decoder)
+
+    def __init__(self, folder: str, devices: DataFrame, decoder: FeedDecoder, lateness: timedelta):
+        self.hours = StoredTable(devices.sparkSession, f"{folder}/hours", [*DEVICE, "ts"])
+        self.devices = devices
+        self.decoder = decoder
+        self.lateness = lateness
+
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        decoded = self.decoder.decode(messages, self.devices)
+        recent = decoded.withWatermark("ts", f"{self.lateness.total_seconds():.0f} seconds")
+        valid = self.decoder.validate(recent.dropDuplicates(["seq", "ts"]))
+        windows = valid.groupBy(*DEVICE, F.window("ts", "1 hour")).agg(
+            *(rule(F.col(slot)).alias(slot) for slot, rule in _counting(self.decoder).items())
+        )
+        updates = self.decoder.to_map(windows.withColumn("ts", F.col("window.start")))
+        writer = updates.drop("window").writeStream.outputMode("update")
+        return writer.foreachBatch(lambda changed, _: self.hours.upsert(changed))
+
+    def read(self) -> DataFrame:
+        return _read_totals(self.hours)
 
 
 def _counting(decoder: FeedDecoder) -> dict[str, Callable[[Column], Column]]:
@@ -149,6 +152,11 @@ def _counting(decoder: FeedDecoder) -> dict[str, Callable[[Column], Column]]:
     return {slot: partial(counted, rule) for slot, rule in decoder.rules.items()}
 
 
-def _stack_totals(hours: DataFrame, decoder: FeedDecoder) -> DataFrame:
-    stacked = stack_measures(hours, ["feed", "device_id", "ts"], decoder.slots, F.col)
-    return decoder.name_metrics(stacked.where("readings > 0"))
+def _read_totals(hours: StoredTable) -> DataFrame:
+    totals = "map<string, struct<readings: bigint, value: double>>"
+    return (
+        hours.read(f"{_DEVICE_HOUR}, by_metric {totals}")
+        .select("*", F.explode("by_metric").alias("metric", "total"))
+        .select("feed", "device_id", "ts", "metric", "total.*")
+        .where("readings > 0")
+    )

@@ -49,6 +49,9 @@ def score_stream(values: DataFrame, models: DataFrame, detector: SequenceDetecto
         )
     )
     blocks = extended.select(
-        *keys, F.lit(0).alias("start"), F.transform("micros", F.timestamp_micros).alias("ts"), "value"
+        *keys,
+        F.lit(0).alias("start"),
+        F.transform("micros", F.timestamp_micros).alias("ts"),
+        "value",
     )
     return detector.score(blocks, models)

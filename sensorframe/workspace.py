@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorframe.session import is_local
 
 CONCURRENT_ACTIONS = 8
+MAX_BROADCAST_CELLS = 2_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +42,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_lookup(summary: DataFrame) -> DataFrame:
+    """Prepare a per-series summary of fixed width for a join back onto the rows of its series.
+
+    A summary grows with the number of series, so it is computed and measured first. If it is small
+    it is broadcast, and the rows are not shuffled at all. Otherwise the join is a sort-merge join,
+    in which adaptive execution splits a hot series over many tasks.
+    """
+    summary = materialize(summary)
+    is_small = summary.count() * len(summary.columns) <= MAX_BROADCAST_CELLS
+    return summary.hint("broadcast" if is_small else "merge")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions read them."""

@@ -4,9 +4,11 @@ import json
 
 import pyarrow as pa
 import pytest
+from pyspark.sql.types import StructType
 
 from sensorframe.feeds import CHLORINE, SOIL_PROBE, STATION
 from sensorframe.plans import daily, daily_sql
+from sensorframe.sinks.database import DatabaseTable, embedded_database
 from sensorframe.sinks.table import StoredTable
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of
@@ -62,6 +64,15 @@ def test_a_run_without_input_leaves_earlier_output(spark, soil_tables, tmp_path)
     assert set(out.rglob("*")) == written
 
 
+def test_a_run_can_also_upsert_into_a_database(spark, soil_tables):
+    data_dir = soil_tables(moisture(1, "2023-10-31 12:30", 1))
+    with embedded_database(spark) as url:
+        daily.daily_sensor_run(spark, data_dir, database_url=url)
+        schema = StructType.fromDDL(SOIL_PROBE.hours_schema)
+        stored = DatabaseTable(spark, url, SOIL_PROBE.name, schema, ["device_id", "ts"]).read()
+        assert rows_of(stored) == [(1, utc("2023-10-31 12:00"), None, 1, None)]
+
+
 def test_run_times_follow_the_local_clock():
     assert daily.run_at_or_after(utc("2023-10-28 21:05")) == utc("2023-10-28 21:05")
     assert daily.run_at_or_after(utc("2023-10-28 21:05:01")) == utc("2023-10-29 22:05")

@@ -28,7 +28,7 @@ def evaluate(spark):
 
 def test_only_finite_decimals_are_numbers(evaluate):
     numbers = {"1": 1, " -2.5 ": -2.5, "+007": 7, "1e3": 1000, "2.E-1": 0.2, ".5": 0.5}
-    others = ["", "NaN", "Infinity", "inf", "1e999", "12,5", "1d", "0x1p3", "true", "--------", None]
+    others = ["", None, *"NaN Infinity inf 1e999 12,5 1d 0x1p3 true --------".split()]
     assert evaluate(parse_number, [*numbers, *others], "string") == [
         *numbers.values(),
         *[None] * len(others),
@@ -58,7 +58,8 @@ def test_bounds_are_inclusive_and_may_be_open(evaluate, low, high, kept):
 
 
 def test_signs(evaluate):
-    signed = evaluate(lambda sign: apply_sign(F.lit(2.0), sign), ["-", "+", "", " ", None], "string")
+    signs = ["-", "+", "", " ", None]
+    signed = evaluate(lambda sign: apply_sign(F.lit(2.0), sign), signs, "string")
     assert signed == [-2, 2, 2, None, None]
 
 
@@ -75,7 +76,8 @@ def test_circular_mean(spark):
 
 
 def test_ticks_before_and_after_the_epoch(evaluate):
-    moments = [utc("1969-12-31 23:59:59.999999"), utc("2023-10-29 01:00"), utc("2023-10-29 01:00:01")]
+    texts = ["1969-12-31 23:59:59.999999", "2023-10-29 01:00", "2023-10-29 01:00:01"]
+    moments = [utc(text) for text in texts]
     floors = evaluate(lambda x: times.floor_time(x, times.HOUR), moments, "timestamp")
     ceilings = evaluate(lambda x: times.ceil_time(x, times.HOUR), moments, "timestamp")
     assert floors == [utc("1969-12-31 23:00"), moments[1], moments[1]]
@@ -89,7 +91,9 @@ def test_wall_clocks_agree_with_the_zone_database(evaluate, day):
     clock = [datetime.fromisoformat(day) + timedelta(minutes=20 * n) for n in range(24)]
     moments = [reading.replace(tzinfo=UTC) for reading in clock]
     shown = [moment.astimezone(ATHENS) for moment in moments]
-    assert evaluate(times.wall_clock, moments, "timestamp") == [t.replace(tzinfo=None) for t in shown]
+    assert evaluate(times.wall_clock, moments, "timestamp") == [
+        t.replace(tzinfo=None) for t in shown
+    ]
     assert evaluate(times.offset_minutes, moments, "timestamp") == [
         t.utcoffset() // timedelta(minutes=1) for t in shown
     ]
@@ -100,7 +104,8 @@ def test_wall_clocks_agree_with_the_zone_database(evaluate, day):
 
 
 def test_text_has_six_decimals_or_none(evaluate):
-    moments = [utc("2023-10-01 07:00"), utc("2023-10-01 07:00:00.5"), utc("1969-01-01 00:00:00.00002")]
+    texts = ["2023-10-01 07:00", "2023-10-01 07:00:00.5", "1969-01-01 00:00:00.00002"]
+    moments = [utc(text) for text in texts]
     assert evaluate(times.iso_text, moments, "timestamp") == [t.isoformat() for t in moments]
 
 

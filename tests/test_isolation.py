@@ -60,7 +60,8 @@ def test_scores_agree_with_a_plain_forest(rows, values):
     scored = to_pandas(FOREST.score_readings(rows, ["x"], FOREST.draw_pools(rows, ["x"])))
     assert scored.groupby("id").size().to_dict() == {key: len(values[key]) for key in range(1, 6)}
     for key, part in scored.groupby("id"):
-        np.testing.assert_allclose(part.score, plain_scores(values[key], part.value.values), atol=0.05)
+        expected = plain_scores(values[key], part.value.values)
+        np.testing.assert_allclose(part.score, expected, atol=0.05)
     assert scored.loc[scored[scored.id == 1].score.idxmin()].value == 15
     assert (scored[scored.id >= 4].score == 0).all()
     assert (scored.outlier == (scored.score < 0)).all()
@@ -116,9 +117,10 @@ def test_jobs_cover_every_series_of_the_stored_tables(spark, data_dir, sql, tmp_
     series = stored.to_pandas().groupby(["device_id", "metric"]).value
     for number, (key, points) in enumerate(curve.groupby(["device_id", "metric"])):
         known = series.get_group(key).to_numpy()
-        np.testing.assert_allclose(points.x, np.linspace(min(known), max(known), len(known)), atol=1e-9)
+        x = np.linspace(min(known), max(known), len(known))
+        np.testing.assert_allclose(points.x, x, atol=1e-9)
         if number % 12 == 0:
-            np.testing.assert_allclose(points.score, plain_scores(known, points.x.values), atol=0.06)
+            np.testing.assert_allclose(points.score, plain_scores(known, x), atol=0.06)
     histograms = spark.read.csv(f"{tmp_path}/csv/histograms", header=True)
     assert histograms.count() == sql(profiles_sql.VALUE_HISTOGRAM).num_rows
 

@@ -43,7 +43,7 @@ def fitted(spark, data_dir, tmp_path_factory) -> tuple[str, pd.DataFrame]:
     return out_dir, to_pandas(sequences.sequence_model_fit(spark, data_dir, out_dir))
 
 
-def test_saved_models_score_every_row_without_training(spark, data_dir, fitted, samples, monkeypatch):
+def test_saved_models_score_without_training(spark, data_dir, fitted, samples, monkeypatch):
     out_dir, report = fitted
     monkeypatch.delattr(Trainer, "train")
     scored = to_pandas(sequences.sequence_saved_model_scoring(spark, data_dir, out_dir))
@@ -80,7 +80,8 @@ def test_saved_models_score_every_row_without_training(spark, data_dir, fitted,
 def test_fresh_and_streamed_scores_agree(spark, data_dir, fitted, samples):
     fresh = sequences.sequence_anomalies(spark, data_dir)
     assert fresh.count() == samples.is_test.sum()
-    assert_same_rows(streams.stream_sequence_scoring(spark, data_dir, fitted[0]), fresh, tolerance=0)
+    streamed = streams.stream_sequence_scoring(spark, data_dir, fitted[0])
+    assert_same_rows(streamed, fresh, tolerance=0)
 
 
 def test_each_series_stops_by_itself(spark, data_dir, fitted, tmp_path):
@@ -99,10 +100,19 @@ def test_each_series_stops_by_itself(spark, data_dir, fitted, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/models/least_absolute_error").count() == curves.ngroups
 
 
+def test_a_prediction_error_flags_a_spike_in_its_own_hour(spark, tmp_path):
+    noise = np.random.default_rng(0).normal(0, 0.05, 300)
+    soil = [(1, at(i), 5.0, 5.0, np.sin(i / 4) + noise[i] + 3 * (i == 290)) for i in range(300)]
+    data_dir = write_tables(tmp_path, soil_hours=soil, mast_hours=[])
+    flagged = sequences.prediction_error_anomalies(spark, data_dir).where("anomaly")
+    assert rows_of(flagged, "metric", "ts")[0] == ("soil_temperature", at(290))
+
+
 def test_autoencoders_are_saved_and_flag_a_planted_jump(spark, tmp_path):
     soil = [(1, at(i), 5.0, np.sin(i / 4), np.cos(i / 4) + 9 * (i >= 110)) for i in range(120)]
     data_dir = write_tables(tmp_path, soil_hours=soil, mast_hours=[(2, at(), *[1.0] * 8)])
-    scored = to_pandas(sequences.recurrent_autoencoder_anomalies(spark, data_dir, f"{tmp_path}/out"))
+    out_dir = f"{tmp_path}/out"
+    scored = to_pandas(sequences.recurrent_autoencoder_anomalies(spark, data_dir, out_dir))
     flags = scored.groupby("metric").anomaly
     assert flags.size().tolist() == [24] * 3
     assert flags.get_group("soil_temperature")[-8:].all() and not flags.any()["soil_bulk_ec"]
@@ -136,7 +146,8 @@ def test_temperature_forecasts(spark, data_dir, held_out_windows, tmp_path, job,
     errors = (forecasts.prediction - forecasts.truth).abs()
     assert errors.mean() < 0.7 * np.abs(truths.T - held_out_windows.latest.to_numpy()).mean()
 
-    report = spark.read.csv(f"{tmp_path}/reports/{name}_forecast_errors", header=True, inferSchema=True)
+    path = f"{tmp_path}/reports/{name}_forecast_errors"
+    report = spark.read.csv(path, header=True, inferSchema=True)
     best = to_pandas(report).groupby("site_id").validation_mae.min()
     np.testing.assert_allclose(best, errors.groupby(forecasts.site_id).mean(), rtol=1e-4)
 
@@ -153,7 +164,8 @@ def test_a_site_needs_one_whole_training_sample(spark, tmp_path):
     sizes = (989, 990, 992)
     lines = [(n * 1000 + i, n, at(i), 1000.0, 7.0, 1200.0) for n in sizes for i in range(n)]
     data_dir = write_tables(tmp_path, climate_log=lines)
-    for job, sites in ((climate.temperature_forecast, sizes[1:]), (climate.single_step_forecast, sizes[2:])):
+    trainable = {climate.temperature_forecast: sizes[1:], climate.single_step_forecast: sizes[2:]}
+    for job, sites in trainable.items():
         forecasts = job(spark, data_dir).select("site_id", "prediction").distinct()
         assert rows_of(forecasts) == [(site, 7.0) for site in sites]
 
@@ -167,7 +179,8 @@ def complete_samples(sql) -> pd.DataFrame:
 def test_pruning_follows_information_and_conflicts(spark, data_dir, sql):
     strong = sql(f"FROM ({effluent_sql.FEATURE_CORRELATIONS}) WHERE strong").to_pandas()
     conflicts = set(map(frozenset, zip(strong.column_a, strong.column_b)))
-    ranked = sql(f"FROM ({effluent_sql.FEATURE_MUTUAL_INFORMATION}) ORDER BY information DESC, feature")
+    information = effluent_sql.FEATURE_MUTUAL_INFORMATION
+    ranked = sql(f"FROM ({information}) ORDER BY information DESC, feature")
     kept, expected = [], []
     for feature in ranked["feature"].to_pylist():
         rival = next((other for other in kept if {feature, other} in conflicts), None)
@@ -190,7 +203,7 @@ def test_selected_features_vary_and_do_not_conflict(spark, data_dir, complete_sa
     assert result[~result.selected][["importance", "importance_rank"]].isna().all(axis=None)
 
 
-def test_the_forest_predicts_held_out_samples_it_never_saw(spark, data_dir, complete_samples, tmp_path):
+def test_the_forest_predicts_samples_that_it_never_saw(spark, data_dir, complete_samples, tmp_path):
     sites = complete_samples.groupby("site_id")
     validates = sites.cumcount(ascending=False) < np.ceil(sites.sample_id.transform("size") / 5)
     training, validation = complete_samples[~validates], complete_samples[validates]
@@ -198,7 +211,8 @@ def test_the_forest_predicts_held_out_samples_it_never_saw(spark, data_dir, comp
     result = to_pandas(effluent.forest_regression(spark, data_dir, f"{tmp_path}/out"))
     assert result.sample_id.tolist() == sorted(validation.sample_id)
     assert result.prediction.between(training.lab_cod.min(), training.lab_cod.max()).all()
-    misses = [np.linalg.norm(result.truth - guess) for guess in (result.prediction, training.lab_cod.mean())]
+    guesses = (result.prediction, training.lab_cod.mean())
+    misses = [np.linalg.norm(result.truth - guess) for guess in guesses]
     assert misses[0] < 0.6 * misses[1]
     report = spark.read.csv(f"{tmp_path}/out/reports/latest_predictions", header=True)
     assert report.count() == validation.groupby("site_id").size().clip(upper=10).sum()

@@ -4,11 +4,20 @@ import pandas as pd
 import pytest
 
 from sensorframe.feeds import STATION
-from sensorframe.plans import comparisons, forecasts_sql, readings_sql, stations, streams
+from sensorframe.plans import (
+    anomalies,
+    comparisons,
+    devices_sql,
+    forecasts_sql,
+    readings_sql,
+    stations,
+    streams,
+)
 from sensorframe.sources.station_csv import history_rows, read_export_files, timed_lines
+from sensorframe.sources.station_xml import reported_rows, station_hours
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import at, read_rows, utc, write_tables
+from tests.support.tables import at, frame, read_rows, utc, write_tables
 
 HEADER = ";".join(["Date", "Time", *by_hand.EXPORT_COLUMNS])
 
@@ -31,9 +40,13 @@ ONE_VALUE = node(("20231028T12:00:00", 1))
 AWKWARD_BODIES = [
     response(node(("20231029T02:50:00", 1), ("+600", 2), ("+3600", 3), ("+0", 4), ("-60", "n/a"))),
     response(node(("20231029T03:30:00", " 5 ")), "<node/>", node(("20231029T03:00:00", 61))),
-    response(node(("20231029T02:50:00", "NaN"), ("+?", 7), ("+60", 8)), node(("20231332T00:00:00", 1))),
+    response(
+        node(("20231029T02:50:00", "NaN"), ("+?", 7), ("+60", 8)), node(("20231332T00:00:00", 1))
+    ),
     response('<node><error msg=" a &amp; b "/><error msg="second"/></node><node><error/></node>'),
-    response(node(("20231028T24:00:00", 1)), node(("2023-10-28 12:00:00", 1)), "<node><v>1</v></node>"),
+    response(
+        node(("20231028T24:00:00", 1)), node(("2023-10-28 12:00:00", 1)), "<node><v>1</v></node>"
+    ),
     response(ONE_VALUE.replace("node", "Node"), ONE_VALUE.replace("v", "V"), ONE_VALUE),
     response(f"<group>{ONE_VALUE}</group>", node(("20231028T12:00:00", "<![CDATA[1e1]]>"))),
     response(*[ONE_VALUE] * 30),
@@ -52,7 +65,7 @@ AWKWARD_BODIES = [
 AWKWARD_FILES = [
     export(
         HEADER,
-        *(f"2022-10-30;{time}:00;1;2;3;4" for time in "02:30 03:00 03:30 03:00 03:30 04:00".split()),
+        *(f"2022-10-30;0{time}:00;1;2;3;4" for time in "2:30 3:00 3:30 3:00 3:30 4:00".split()),
         "2023-10-29;03:10:00;12.3*;* 1;;12.3*",
         "",
         "2022-03-27;03:30:00;1;1;1;1",
@@ -62,7 +75,13 @@ AWKWARD_FILES = [
         "2022-02-04;00:00:00;1,5",
         "Σύνολο",
     ),
-    export(HEADER, "2022-10-30;02:30:00;;;;", "2022-10-30;03:30:00;5", "2022-10-30;03:30:00;6", end="\n"),
+    export(
+        HEADER,
+        "2022-10-30;02:30:00;;;;",
+        "2022-10-30;03:30:00;5",
+        "2022-10-30;03:30:00;6",
+        end="\n",
+    ),
     export(HEADER, "2022-11-01;00:00:00;1;1;1;1", "2022-11-01;01:00:00;1;1;1;1;"),
     export("Time;Date;Υγρασία", "00:00:00;2022-11-02;1") + b"\xff",
     export(HEADER.replace("Date", "date"), "2022-11-03;00:00:00;1;1;1;1"),
@@ -79,7 +98,8 @@ def tables(data_dir, tmp_path_factory) -> str:
         name: [tuple(row.values()) for row in read_rows(data_dir, name)]
         for name in ("feed_measures", "station_responses", "station_exports")
     }
-    given["station_responses"] += [(n, 1, at(n // 2), body) for n, body in enumerate(AWKWARD_BODIES)]
+    bodies = enumerate(AWKWARD_BODIES)
+    given["station_responses"] += [(n, 1, at(n // 2), body) for n, body in bodies]
     given["station_responses"].append((99, 2, at(), response(node(("20230326T03:30:00", 1)))))
     given["station_exports"] += [(n, 1, at(), content) for n, content in enumerate(AWKWARD_FILES)]
     return write_tables(tmp_path_factory.mktemp("stations"), **given)
@@ -117,13 +137,14 @@ def test_hours(spark, tables, values, job):
 def test_alignment_by_time(spark, tables, values):
     last = values[values.node < 15].drop_duplicates(["response_id", "node", "ts"], keep="last")
     wide = last.pivot(index=["response_id", "device_id", "ts"], columns="node", values="value")
-    assert_same_rows(stations.station_align_by_time(spark, tables), by_hand.tuples(wide.reset_index()))
+    expected = by_hand.tuples(wide.reset_index())
+    assert_same_rows(stations.station_align_by_time(spark, tables), expected)
 
 
 def test_alignment_by_position_pads_with_zeros(spark, tables, values):
     expected = []
     for key, rows in values[values.node < 15].groupby(["response_id", "device_id"]):
-        cells = {(n, k): value for n, k, value in by_hand.tuples(rows[["node", "value_no", "value"]])}
+        cells = {(n, k): x for n, k, x in by_hand.tuples(rows[["node", "value_no", "value"]])}
         for k, ts in enumerate(sorted(set(rows.ts))):
             expected.append((*key, ts, *(cells.get((n, k), 0.0) for n in range(15))))
     assert_same_rows(stations.station_align_by_position(spark, tables), expected)
@@ -158,7 +179,8 @@ def test_history_load_writes_table_export_and_reports(spark, tables, tmp_path):
         ("7", "no_file"),
     ]
     dropped = spark.read.csv(f"{tmp_path}/reports/dropped_export_lines", header=True)
-    assert rows_of(dropped.where("export_id = '0'"), "status") == [("skipped",)] + [("unreadable",)] * 4
+    statuses = dropped.where("export_id = '0'").groupBy("status").count()
+    assert rows_of(statuses) == [("skipped", 1), ("unreadable", 4)]
 
 
 def test_history_load_takes_another_separator(spark, tmp_path):
@@ -170,7 +192,8 @@ def test_history_load_takes_another_separator(spark, tmp_path):
 
 def test_export_files_are_read_from_folders(spark, tmp_path):
     (tmp_path / "device_id=7").mkdir()
-    (tmp_path / "device_id=7" / "old.csv").write_bytes(export(HEADER, "2022-01-01;02:00:00;1;2;3;4"))
+    content = export(HEADER, "2022-01-01;02:00:00;1;2;3;4")
+    (tmp_path / "device_id=7" / "old.csv").write_bytes(content)
     history = history_rows(timed_lines(read_export_files(spark, str(tmp_path))))
     assert rows_of(history) == [(7, utc("2022-01-01"), 1.0, 2.0, 3.0, 4.0)]
 
@@ -178,7 +201,8 @@ def test_export_files_are_read_from_folders(spark, tmp_path):
 @pytest.fixture(scope="module")
 def observations(data_dir, sql) -> pd.DataFrame:
     """The sample stations' unfilled hourly air temperatures, with their sites."""
-    readings = by_hand.valid_readings(by_hand.timed_values(read_rows(data_dir, "station_responses")))
+    timed = by_hand.timed_values(read_rows(data_dir, "station_responses"))
+    readings = by_hand.valid_readings(timed)
     readings["ts"] = readings.ts.dt.floor("h").dt.tz_localize(None)
     means = readings.groupby(["device_id", "ts"])[STATION.metrics[2]].mean().dropna()
     sites = sql("SELECT device_id, site_id FROM devices WHERE site_id IS NOT NULL").to_pandas()
@@ -190,7 +214,7 @@ def test_forecast_error_by_lead_equals_forming_all_pairs(spark, data_dir, sql, o
         "flat": forecasts_sql.FLAT_FORECAST_ENTRIES,
         "nested": forecasts_sql.NESTED_FORECAST_ENTRIES,
     }
-    entries = pd.concat(sql(text).to_pandas().assign(provider=name) for name, text in archives.items())
+    entries = pd.concat(sql(archives[name]).to_pandas().assign(provider=name) for name in archives)
     pairs = entries.dropna(subset="temp").merge(observations, on=["site_id", "ts"])
     pairs["lead"] = (pairs.ts - pairs.fetched_at.dt.floor("h")) // pd.Timedelta(hours=1)
     errors = (pairs.temp - pairs.observed).groupby([pairs.provider, pairs.lead])
@@ -209,3 +233,22 @@ def test_mast_station_comparison(spark, data_dir, sql, observations):
     expected = errors.agg(["count", "mean", lambda e: e.abs().mean(), lambda e: e.abs().max()])
     result = comparisons.mast_station_comparison(spark, data_dir)
     assert_same_rows(result, by_hand.tuples(expected.reset_index()))
+
+
+def test_detection_covers_the_stored_tables_of_all_seven_feeds(spark, data_dir, sql):
+    station = by_hand.station_hours(by_hand.timed_values(read_rows(data_dir, "station_responses")))
+    station["ts"] = station.ts.dt.tz_localize(None)
+    others = sql(devices_sql.DEVICE_HOURLY_BACKFILL).to_pandas()
+    stacked = station.melt(["device_id", "ts"], var_name="metric")
+    hours = pd.concat([stacked, others], ignore_index=True)
+    series = hours.groupby(["device_id", "metric"]).value
+    limited = hours.assign(low=series.transform("min") * 1.01, high=series.transform("max") * 0.99)
+    result = anomalies.all_feeds_anomalies(spark, data_dir)
+    flagged = limited.query("value < low | value > high")
+    assert_same_rows(result, by_hand.tuples(flagged[result.columns]))
+
+
+def test_empty_instants_can_be_kept_from_extending_the_hours(spark):
+    body = response(node(("20231028T12:00:00", 1), ("+7200", "n/a")))
+    reported = reported_rows(frame(spark, [(1, 1, at(), body)], "station_responses"))
+    assert [station_hours(reported, drop_empty=drop).count() for drop in (False, True)] == [3, 1]

@@ -129,7 +129,8 @@ def test_exports_put_the_time_first_and_replace_earlier_output(spark, tmp_path):
 
 
 def test_findings_are_written_apart_by_feed_and_metric(spark, tmp_path):
-    write_flagged(frame(spark, [("f", "m", at())], "feed string, metric string, ts timestamp"), str(tmp_path))
+    flagged = frame(spark, [("f", "m", at())], "feed string, metric string, ts timestamp")
+    write_flagged(flagged, str(tmp_path))
     assert lines_in(tmp_path / "feed=f" / "metric=m") == ["ts", "2023-10-01 00:00:00+00:00"]
 
 
@@ -165,7 +166,8 @@ def test_staged_batches_with_an_unknown_column_are_refused(spark, tmp_path):
 
 
 def test_a_batch_with_a_repeated_key_is_rejected_whole_and_reported(spark, tmp_path):
-    batches = [(2, 1, at(0), 2.0), (1, 1, at(0), 9.0), (3, 1, at(0), 7.0), *[(3, 1, at(1), 7.0)] * 2]
+    batches = [(2, 1, at(0), 2.0), (1, 1, at(0), 9.0)]
+    batches += [(3, 1, at(0), 7.0), (3, 1, at(1), 7.0), (3, 1, at(1), 7.0)]
     data_dir = write_tables(tmp_path, soil_hours=[(1, at(), 1.0, 1.0, 1.0)], soil_batches=batches)
     for _ in range(2):
         merged = storage.hourly_table_upsert(spark, data_dir, f"{tmp_path}/out")

@@ -63,7 +63,8 @@ def test_totals_count_each_message_once_despite_copies_and_a_failure(spark, tmp_
 
 def test_the_watermark_admits_only_bounded_lateness(spark, tmp_path):
     site = Site(spark, tmp_path)
-    for rows in ([moisture(1, 10, 10)], [moisture(1, 10, 10), moisture(2, 9, 1), moisture(3, 0, 1)]):
+    first = moisture(1, 10, 10)
+    for rows in ([first], [first, moisture(2, 9, 1), moisture(3, 0, 1)]):
         site.land("device_messages", *rows)
         totals = site.run(streams.stream_hourly_watermarked, lateness_hours=2)
     assert rows_of(totals, "ts", "readings") == [(at(9), 1), (at(10), 1)]

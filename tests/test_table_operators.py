@@ -93,8 +93,9 @@ def test_limits_are_multiples_of_the_extremes(spark):
 
 
 def test_select_flagged(spark):
-    flags = frame(spark, [(0, True), (1, False), (2, None)], "id bigint, anomaly boolean")
-    assert rows_of(select_flagged(spark.range(4), flags, ["id"])) == [(0,)]
+    listed = [(0, True), (0, True), (1, False), (2, None)]
+    flags = frame(spark, listed, "id bigint, anomaly boolean")
+    assert rows_of(select_flagged(spark.range(4), flags.where("anomaly"), ["id"])) == [(0,)]
 
 
 def test_histogram_closes_the_last_bin_and_widens_a_constant(spark):
