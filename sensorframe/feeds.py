@@ -59,8 +59,6 @@ class Feed:
 
 
 # The standard feeds: the keys that the devices send, and the ranges that their sensors can measure.
-SOIL_DEPTHS_CM = (5, 15, 25)
-
 SOIL_PROBE = Feed(
     "soil_probe",
     (
@@ -73,9 +71,15 @@ SOIL_PROBE = Feed(
 SOIL_PROFILE = Feed(
     "soil_profile",
     (
-        *(Measure(f"soil_moisture{d}", f"soil-moisture{d}-%", None, 100) for d in SOIL_DEPTHS_CM),
-        *(Measure(f"soil_temperature{d}", f"soil-temperature{d}-C") for d in SOIL_DEPTHS_CM),
-        *(Measure(f"soil_salinity{d}", f"soil-salinity{d}-dS/m") for d in SOIL_DEPTHS_CM),
+        Measure("soil_moisture5", "soil-moisture5-%", None, 100),
+        Measure("soil_moisture15", "soil-moisture15-%", None, 100),
+        Measure("soil_moisture25", "soil-moisture25-%", None, 100),
+        Measure("soil_temperature5", "soil-temperature5-C"),
+        Measure("soil_temperature15", "soil-temperature15-C"),
+        Measure("soil_temperature25", "soil-temperature25-C"),
+        Measure("soil_salinity5", "soil-salinity5-dS/m"),
+        Measure("soil_salinity15", "soil-salinity15-dS/m"),
+        Measure("soil_salinity25", "soil-salinity25-dS/m"),
     ),
 )
 

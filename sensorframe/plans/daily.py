@@ -119,8 +119,8 @@ def run_at_or_after(moment: datetime) -> datetime:
 def _due_runs(messages: DataFrame, finished: Folder, until: datetime | None) -> list[datetime]:
     """The next runs to make. Days without any message are passed over."""
     earliest = datetime.min.replace(tzinfo=UTC)
-    if markers := finished.names():
-        last_run = datetime.strptime(markers[-1], _RUN_MARKER)
+    if marker := max(finished.names(), default=None):
+        last_run = datetime.strptime(marker, _RUN_MARKER)
         earliest = run_at_or_after(last_run + timedelta.resolution)
         messages = look_back(messages, earliest, DAY, "arrived_at")
     span = messages.agg(F.unix_micros(F.min("arrived_at")), F.unix_micros(F.max("arrived_at")))

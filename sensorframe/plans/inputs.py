@@ -64,7 +64,7 @@ def for_each(hours: Histories, compute: Callable[[DataFrame, list[str]], DataFra
 
 def _find_histories(spark: SparkSession, data_dir: str) -> Histories:
     folder = Folder(configure(spark), data_dir)
-    if folder.names("*_hours.*") or not folder.has(TABLES):
+    if any(folder.names("*_hours.*")) or not folder.has(TABLES):
         return {feed: read_table(spark, data_dir, name) for feed, name in HISTORY_TABLES.items()}
     feeds = [feed for feed in STANDARD_FEEDS if (folder / TABLES).has(feed.name)]
     if not feeds:

@@ -24,7 +24,7 @@ RAW_SERIES = Series(BY_DEVICE)
 
 def device_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode all device feeds into one long table, with each reading before and after its check."""
-    return _all_readings(spark, data_dir).drop("valid_min")
+    return _all_readings(spark, data_dir).drop("valid_min", "valid_max")
 
 
 def range_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:

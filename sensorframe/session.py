@@ -18,6 +18,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM does not compile methods larger than this, which decoding many feeds can produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs that repeat a plan per day, increment or epoch then compile it only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,6 +1,6 @@
 """Keyed Parquet tables that can be upserted."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,15 +41,16 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether the table holds any day."""
-        return bool(self._partitions())
+        return any(self._partitions())
 
     def read(self, schema: StructType | str, days: Iterable[date] | None = None) -> DataFrame:
         """The declared columns of all rows, or of some days. An absent table reads as empty."""
-        stored = self._partitions()
-        if days is not None:
-            stored = sorted({f"{DAY}={day}" for day in days}.intersection(stored))
-        paths = [f"{self.folder.path}/{name}" for name in stored]
-        return self.spark.read.schema(schema).parquet(*paths)
+        if days is None:
+            paths = [self.folder.path] if self.exists() else []
+        else:
+            names = (f"{DAY}={day}" for day in days)
+            paths = [f"{self.folder.path}/{name}" for name in names if self.folder.has(name)]
+        return self.spark.read.schema(schema).parquet(*paths).drop(DAY)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -82,11 +83,11 @@ class StoredTable:
         stays; batches may then come in any order. An empty or refused batch changes nothing.
         """
         self._publish_interrupted()
-        partitions = self._partitions()
-        if not partitions:
+        some_day = next(self._partitions(), None)
+        if some_day is None:
             self.append(require_unique(batch, self.keys))
             return
-        schema = self.spark.read.parquet(f"{self.folder.path}/{partitions[-1]}").schema
+        schema = self.spark.read.parquet(f"{self.folder.path}/{some_day}").schema
         check_columns(batch.columns, schema.names, self.keys)
         with cached(batch), (self.folder / _STAGES).scratch() as stage:
             days = days_of(batch, self.time)
@@ -101,7 +102,7 @@ class StoredTable:
             stage.mark(_STAGED)
             self._publish(stage, self.spark.read.schema(schema).parquet(stage.path))
 
-    def _partitions(self) -> list[str]:
+    def _partitions(self) -> Iterator[str]:
         return self.folder.names(f"{DAY}=*")
 
     def _publish_interrupted(self) -> None:

@@ -51,30 +51,7 @@ class FeedDecoder:
         signed value; it then still supersedes earlier messages.
         """
         register = devices.where(F.col("feed").isin(list(self._slots)))
-        channelled = [feed.name for feed in self.feeds if feed.channelled]
-        has_channels, plain = F.col("feed").isin(channelled), F.isnull("channel")
-        texts = usable_messages(with_feed(messages, register)).select(
-            *DEVICE,
-            F.col("arrived_at").alias("ts"),
-            "seq",
-            channel_of(channelled).alias("channel"),
-            F.when(has_channels, as_string(field("document", "sign"))).alias("sign"),
-            F.when(has_channels, number_text(field("document", "value"))).alias("value"),
-            *(self._slot_text(slot).alias(slot) for slot in self.slots),
-        )
-        sign = F.col("sign") if self.signed else F.lit("+")
-        signed = apply_sign(parse_number(F.col("value"), self.strict), sign)
-        records = texts.withColumn("value", signed).where(~plain | ~has_channels)
-
-        def number(slot: str) -> Column:
-            measures = self._in_slot(slot, channelled=True)
-            codes = {name: F.lit(m.raw_key) for name, m in measures.items()}
-            on_channel = F.col("channel") == _by_feed(codes)
-            own_key = parse_number(F.col(slot), self.strict)
-            return F.when(plain, own_key).when(on_channel, F.col("value")).alias(slot)
-
-        has_value = (plain | F.isnotnull("value")).alias("has_value")
-        return records.select(*DEVICE, "ts", "channel", "seq", has_value, *map(number, self.slots))
+        return self._to_numbers(self._pick_texts(usable_messages(with_feed(messages, register))))
 
     def latest(self, messages: DataFrame, devices: DataFrame) -> DataFrame:
         """As ``decode``, keeping only the message read last per device, instant and channel."""
@@ -82,14 +59,15 @@ class FeedDecoder:
 
     def validate(self, rows: DataFrame) -> DataFrame:
         """Null the slots that lie outside their measure's valid range."""
-        measures = self._measures
         ranges = {
-            slot: (measures[slot]["valid_min"], measures[slot]["valid_max"]) for slot in self.slots
+            slot: (F.col(f"measures.{slot}.valid_min"), F.col(f"measures.{slot}.valid_max"))
+            for slot in self.slots
         }
-        return mask_out_of_range(rows, ranges)
+        described = rows.withColumn("measures", self._measures)
+        return mask_out_of_range(described, ranges).drop("measures")
 
     def readings(self, messages: DataFrame, devices: DataFrame) -> DataFrame:
-        """One row per reading of the latest messages: ``raw_value``, ``value``, ``valid_min``."""
+        """One row per reading of the latest messages, before and after its range check."""
         stacked = stack_measures(
             self.latest(messages, devices), [*DEVICE, "ts", "channel"], self.slots
         )
@@ -105,6 +83,7 @@ class FeedDecoder:
                 value.alias("raw_value"),
                 within(value, measure["valid_min"], measure["valid_max"]).alias("value"),
                 "measure.valid_min",
+                "measure.valid_max",
             )
         )
 
@@ -147,20 +126,52 @@ class FeedDecoder:
 
     def from_map(self, rows: DataFrame) -> DataFrame:
         """The inverse of ``to_map``."""
-        measures, by_metric = self._measures, F.col("by_metric")
-        slots = {slot: by_metric[measures[slot]["metric"]] for slot in self.slots}
-        return rows.withColumns(slots).drop("by_metric")
+        slots = {slot: F.expr(f"by_metric[measures.{slot}.metric]") for slot in self.slots}
+        described = rows.withColumn("measures", self._measures)
+        return described.withColumns(slots).drop("by_metric", "measures")
+
+    def _pick_texts(self, usable: DataFrame) -> DataFrame:
+        """Take from each payload the text of every slot, or else its channel, sign and value."""
+        channelled = [feed.name for feed in self.feeds if feed.channelled]
+        has_channels = F.col("feed").isin(channelled)
+
+        def text(slot: str) -> Column:
+            measures = self._in_slot(slot, channelled=False)
+            values = {name: field("document", m.raw_key) for name, m in measures.items()}
+            return number_text(_by_feed(values, "variant")).alias(slot)
+
+        return usable.select(
+            *DEVICE,
+            F.col("arrived_at").alias("ts"),
+            "seq",
+            channel_of(channelled).alias("channel"),
+            F.when(has_channels, as_string(field("document", "sign"))).alias("sign"),
+            F.when(has_channels, number_text(field("document", "value"))).alias("value"),
+            *map(text, self.slots),
+        ).where(~has_channels | F.isnotnull("channel"))
+
+    def _to_numbers(self, texts: DataFrame) -> DataFrame:
+        """Parse the slots, and put a channel message's signed value into its channel's slot."""
+        no_channel = F.isnull("channel")
+        sign = F.col("sign") if self.signed else F.lit("+")
+        signed = apply_sign(parse_number(F.col("value"), self.strict), sign)
+
+        def number(slot: str) -> Column:
+            measures = self._in_slot(slot, channelled=True)
+            code = _by_feed({name: F.lit(m.raw_key) for name, m in measures.items()})
+            parsed = F.when(no_channel, parse_number(F.col(slot), self.strict))
+            return parsed.when(F.col("channel") == code, F.col("signed")).alias(slot)
+
+        has_value = (no_channel | F.isnotnull("signed")).alias("has_value")
+        return texts.withColumn("signed", signed).select(
+            *DEVICE, "ts", "channel", "seq", has_value, *map(number, self.slots)
+        )
 
     def _in_slot(self, slot: str, channelled: bool) -> dict[str, Measure]:
         """The measure in a slot by feed name, for the feeds with channels or those without."""
         feeds = (feed.name for feed in self.feeds if feed.channelled == channelled)
         return {name: self._slots[name][slot] for name in feeds if slot in self._slots[name]}
 
-    def _slot_text(self, slot: str) -> Column:
-        measures = self._in_slot(slot, channelled=False)
-        values = {name: field("document", m.raw_key) for name, m in measures.items()}
-        return number_text(_by_feed(values, "variant"))
-
     @cached_property
     def _measures(self) -> Column:
         """The measure behind each slot of the row's feed, looked up in one constant."""

@@ -19,8 +19,9 @@ def score_stream(values: DataFrame, models: DataFrame, detector: SequenceDetecto
 
     ``values`` has the detector's keys, ``ts`` and ``value``, and each series must arrive in time
     order across increments; a row no later than one already seen is ignored. The state of a series
-    is its last window. Training rows before that window are dropped ahead of the shuffle, so a
-    task sees only a series' new hours, however long its history.
+    is its last window, so scores begin once the stream has brought a full one. Rows before the
+    last training window are dropped ahead of the shuffle, so a task sees only a series' new hours,
+    however long its history.
     """
     keys, steps = list(detector.keys), detector.steps
 

@@ -90,10 +90,10 @@ class Folder:
         """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._hadoop_path(self.path, name))
 
-    def names(self, pattern: str = "*") -> list[str]:
-        """The sorted names that match a glob pattern; none if the folder is absent."""
+    def names(self, pattern: str = "*") -> Iterator[str]:
+        """The names that match a glob pattern; none if the folder is absent."""
         matches = self._files.globStatus(self._hadoop_path(self.path, pattern)) or []
-        return sorted(match.getPath().getName() for match in matches)
+        return (match.getPath().getName() for match in matches)
 
     def mark(self, name: str) -> None:
         """Leave an empty marker file."""

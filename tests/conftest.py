@@ -7,7 +7,7 @@ from sensorframe.session import build_session
 from tests.support.tables import connect, roughen
 
 SETTINGS = {
-    "spark.driver.memory": "6g",
+    "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "4",
     # Half an hour off the full hours and with summer time, to expose any use of the session's zone.
     "spark.sql.session.timeZone": "America/St_Johns",

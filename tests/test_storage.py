@@ -117,6 +117,21 @@ def test_database_upserts_are_all_or_nothing(spark):
         assert rows_of(catalogue, "TABLENAME") == [("hours",)]
 
 
+def test_a_database_upsert_survives_tasks_that_insert_twice(spark, monkeypatch):
+    insert = DatabaseTable._insert
+
+    def insert_twice(self, rows, table):
+        insert(self, rows.union(rows), table)
+
+    monkeypatch.setattr(DatabaseTable, "_insert", insert_twice)
+    stored = frame(spark, STORED, SCHEMA)
+    with embedded_database(spark) as url:
+        table = DatabaseTable(spark, url, "hours", stored.schema, ["id", "ts"])
+        table.upsert(stored)
+        table.upsert(frame(spark, BATCH, PARTIAL))
+        assert rows_of(table.read()) == MERGED
+
+
 def test_exports_put_the_time_first_and_replace_earlier_output(spark, tmp_path):
     rows = frame(spark, [(1, at(7), 0.5, None)], SCHEMA)
     for _ in range(2):
