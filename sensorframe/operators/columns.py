@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,16 +41,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def record(**fields: Column) -> Column:
+def record(**fields: Column | str) -> Column:
     """A struct with the given fields."""
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.named_struct(*chain(*((F.lit(name), value) for name, value in fields.items())))
 
 
 def stack_measures(
     rows: DataFrame,
     keep: Sequence[str],
     measures: Sequence[str],
-    fields: Callable[[str], Column] = lambda measure: record(value=F.col(measure)),
+    fields: Callable[[str], Column] = lambda measure: record(value=measure),
 ) -> DataFrame:
     """Turn a wide frame long: one row per input row and measure, named in ``metric``.
 
@@ -64,7 +65,7 @@ def summarize_measures(
     rows: DataFrame, keys: Sequence[str], measures: Sequence[str], fields: Callable[[str], Column]
 ) -> DataFrame:
     """One row per series and measure, holding the struct of aggregates that ``fields`` gives."""
-    summaries = rows.groupBy(*keys).agg(*(fields(measure).alias(measure) for measure in measures))
+    summaries = rows.groupBy(*keys).agg(*map(fields, measures)).toDF(*keys, *measures)
     return stack_measures(summaries, keys, measures, F.col)
 
 

@@ -26,7 +26,7 @@ def _keep(
     groups = rows.groupBy(*keys)
     if len(order) == 1:
         # Without structs in its buffer, the aggregate can hash instead of sort.
-        chosen = groups.agg(*(pick(name, order[0]).alias(name) for name in others))
+        chosen = groups.agg(*(pick(name, order[0]) for name in others)).toDF(*keys, *others)
     else:
         whole_row = pick(F.struct(*others), F.struct(*order))
         chosen = groups.agg(whole_row.alias("_row")).select(*keys, "_row.*")

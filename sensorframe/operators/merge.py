@@ -26,20 +26,17 @@ def merge_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     both = stored.withColumn("_new", F.lit(False)).unionByName(
         batch.withColumn("_new", F.lit(True)), allowMissingColumns=True
     )
-    chosen = [
-        (F.max_by if name in batch.columns else F.min_by)(name, "_new").alias(name)
-        for name in stored.columns
-        if name not in keys
-    ]
-    merged = both.groupBy(*keys).agg(F.count_if("_new").alias("_copies"), *chosen)
+    values = [name for name in stored.columns if name not in keys]
+    chosen = [(F.max_by if name in batch.columns else F.min_by)(name, "_new") for name in values]
+    merged = both.groupBy(*keys).agg(F.count_if("_new"), *chosen).toDF(*keys, "_copies", *values)
     return merged.where(_single_copy(keys)).select(*stored.columns)
 
 
 def require_unique(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch unchanged. Computing the result fails if the batch holds a key twice."""
-    values = [F.first(name).alias(name) for name in batch.columns if name not in keys]
-    counted = batch.groupBy(*keys).agg(F.count("*").alias("_copies"), *values)
-    return counted.where(_single_copy(keys)).select(*batch.columns)
+    values = [name for name in batch.columns if name not in keys]
+    counted = batch.groupBy(*keys).agg(F.count("*"), *map(F.first, values))
+    return counted.toDF(*keys, "_copies", *values).where(_single_copy(keys)).select(*batch.columns)
 
 
 def conflicting_batches(staged: DataFrame, keys: Sequence[str], batch_id: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,11 +38,10 @@ def roll_up(
     """
 
     def aggregate(name: str, rule: Rule) -> Column:
-        return F.call_function(rule, F.col(name)) if isinstance(rule, str) else rule(F.col(name))
+        return F.call_function(rule, name) if isinstance(rule, str) else rule(F.col(name))
 
-    return rows.groupBy(*keys, floor_time("ts", step).alias("ts")).agg(
-        *(aggregate(name, rule).alias(name) for name, rule in rules.items())
-    )
+    buckets = rows.groupBy(*keys, floor_time("ts", step))
+    return buckets.agg(*starmap(aggregate, rules.items())).toDF(*keys, "ts", *rules)
 
 
 def densify(buckets: DataFrame, series: Series) -> DataFrame:

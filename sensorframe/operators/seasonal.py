@@ -77,11 +77,7 @@ def off_season(
         compared.join(as_lookup(thresholds), keys),
         [*keys, series.time],
         measures,
-        lambda measure: record(
-            value=F.col(measure),
-            residual=residuals[measure],
-            threshold=F.col(f"{measure}_threshold"),
-        ),
+        lambda name: record(value=name, residual=residuals[name], threshold=f"{name}_threshold"),
     )
     return readings.where(F.abs("residual") - F.col("threshold") > NOISE)
 

@@ -64,19 +64,19 @@ class Series:
     def annotate(self, rows: DataFrame, /, **columns: "Running") -> DataFrame:
         """Add or replace columns with window functions over whole series."""
         blocks, windows, block_keys = self.split(rows), _Windows(self), [*self.keys, BLOCK]
-        inherited = {name: f"_inherited_{index}" for index, name in enumerate(columns)}
-        summaries = blocks.groupBy(*block_keys).agg(
-            *(columns[name].per_block(windows).alias(inherited[name]) for name in columns)
+        inherited = [f"_inherited_{index}" for index in range(len(columns))]
+        summaries = (
+            blocks.groupBy(*block_keys)
+            .agg(*(running.per_block(windows) for running in columns.values()))
+            .toDF(*block_keys, *inherited)
         )
-        results = {
-            name: running.per_row(windows, F.col(inherited[name]))
-            for name, running in columns.items()
+        results = {name: name for name in rows.columns} | {
+            name: running.per_row(windows, F.col(source))
+            for (name, running), source in zip(columns.items(), inherited, strict=True)
         }
-        kept = dict.fromkeys([*rows.columns, *columns])
         # The window needs the rows shuffled by block anyway, so a shuffled join comes for free.
-        return blocks.join(summaries.hint("shuffle_hash"), block_keys).select(
-            *(results[name].alias(name) if name in results else name for name in kept)
-        )
+        joined = blocks.join(summaries.hint("shuffle_hash"), block_keys)
+        return joined.select(*results.values()).toDF(*results)
 
 
 class _Windows:

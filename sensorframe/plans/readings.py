@@ -70,9 +70,7 @@ def fill_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _long(
         with_neighbours(readings, RAW_SERIES, metrics),
         metrics,
-        lambda name: record(
-            value=F.col(name), backward=F.col(f"{name}_backward"), forward=F.col(f"{name}_forward")
-        ),
+        lambda name: record(value=name, backward=f"{name}_backward", forward=f"{name}_forward"),
     )
 
 
@@ -82,7 +80,7 @@ def interpolate_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _long(
         interpolate(readings, RAW_SERIES, metrics),
         metrics,
-        lambda name: record(value=F.col(name), filled=F.col(f"{name}_filled")),
+        lambda name: record(value=name, filled=f"{name}_filled"),
     )
 
 
@@ -92,7 +90,7 @@ def midnight_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     midnights = _long(
         sample_asof(readings, RAW_SERIES, DAY),
         metrics,
-        lambda name: record(source_ts=F.col("source_ts"), value=F.col(name)),
+        lambda name: record(source_ts="source_ts", value=name),
     )
     return rename_columns(midnights, {"ts": "midnight"})
 

@@ -7,6 +7,7 @@ the stored tables of ``data_dir`` in a few increments, stopping and resuming aft
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -159,9 +160,12 @@ def _follow(
     """Run the stream that ``writer`` makes of the tables, over landed files or a replay."""
     spark, replayed = folder.spark, folder / "replay"
 
+    @cache
+    def stream() -> DataStreamWriter:
+        return writer(*(read_landed(spark, landing_dir or replayed.path, name) for name in tables))
+
     def consume() -> None:
-        streams = [read_landed(spark, landing_dir or replayed.path, name) for name in tables]
-        catch_up(writer(*streams), f"{folder.path}/checkpoint")
+        catch_up(stream(), f"{folder.path}/checkpoint")
 
     if landing_dir:
         consume()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe.functions.times import utc_text
-from sensorframe.operators.columns import quoted
+from sensorframe.operators.columns import lead_with
 
 
 def write_csv(rows: DataFrame, path: str, apart_by: Sequence[str] = ()) -> None:
@@ -14,13 +14,10 @@ def write_csv(rows: DataFrame, path: str, apart_by: Sequence[str] = ()) -> None:
 
     The columns in ``apart_by`` become folder names.
     """
-    kinds = dict(rows.dtypes)
-    cells = rows.select(
-        *(
-            utc_text(quoted(name)).alias(name) if kinds[name] == "timestamp" else quoted(name)
-            for name in time_first(rows.columns)
-        )
-    )
+    instants = [name for name, kind in rows.dtypes if kind == "timestamp"]
+    cells = rows.withColumns({name: utc_text(name) for name in instants})
+    if "ts" in instants:
+        cells = lead_with(cells, "ts")
     cells.write.partitionBy(*apart_by).csv(
         path,
         mode="overwrite",
@@ -32,8 +29,7 @@ def write_csv(rows: DataFrame, path: str, apart_by: Sequence[str] = ()) -> None:
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Write one JSON record per line, with ``ts`` as the text ``timestamp`` and explicit nulls."""
-    others = [quoted(name) for name in rows.columns if name != "ts"]
-    records = rows.select(utc_text("ts").alias("timestamp"), *others)
+    records = rows.select(utc_text("ts").alias("timestamp"), "*").drop("ts")
     records.write.json(path, mode="overwrite", ignoreNullFields=False)
 
 
@@ -43,11 +39,6 @@ def write_flagged(flagged: DataFrame, path: str) -> None:
     write_csv(flagged.hint("rebalance", *apart_by), path, apart_by)
 
 
-def time_first(columns: Sequence[str]) -> list[str]:
-    """The order in which ``write_csv`` writes these columns."""
-    return sorted(columns, key=lambda name: name != "ts")
-
-
 def json_record(*fields: Column | str) -> Column:
     """The fields as the text of one JSON object, with explicit nulls."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

@@ -60,7 +60,7 @@ class FeedDecoder:
     def validate(self, rows: DataFrame) -> DataFrame:
         """Null the slots that lie outside their measure's valid range."""
         ranges = {
-            slot: (F.col(f"measures.{slot}.valid_min"), F.col(f"measures.{slot}.valid_max"))
+            slot: (F.expr(f"measures.{slot}.valid_min"), F.expr(f"measures.{slot}.valid_max"))
             for slot in self.slots
         }
         described = rows.withColumn("measures", self._measures)
@@ -103,8 +103,8 @@ class FeedDecoder:
         self, rows: DataFrame, feed: Feed, keep: Sequence[str] = ("device_id", "ts")
     ) -> DataFrame:
         """The rows of one feed, with one named column per measure."""
-        named = [F.col(slot).alias(m.metric) for slot, m in self._slots[feed.name].items()]
-        return rows.where(F.col("feed") == feed.name).select(*keep, *named)
+        own = rows.where(self._is_feed[feed.name]).select(*keep, *self._slots[feed.name])
+        return own.toDF(*keep, *feed.metrics)
 
     def long(self, rows: DataFrame) -> DataFrame:
         """One row per feed, device, time and ``metric``, null values included."""
@@ -121,7 +121,7 @@ class FeedDecoder:
             name: F.map_from_arrays(F.lit([m.metric for m in slots.values()]), F.array(*slots))
             for name, slots in self._slots.items()
         }
-        by_metric = _by_feed(maps, f"map<string, {dict(rows.dtypes)[self.slots[0]]}>")
+        by_metric = self._by_feed(maps, f"map<string, {dict(rows.dtypes)[self.slots[0]]}>")
         return rows.withColumn("by_metric", by_metric).drop(*self.slots)
 
     def from_map(self, rows: DataFrame) -> DataFrame:
@@ -138,7 +138,7 @@ class FeedDecoder:
         def text(slot: str) -> Column:
             measures = self._in_slot(slot, channelled=False)
             values = {name: field("document", m.raw_key) for name, m in measures.items()}
-            return number_text(_by_feed(values, "variant")).alias(slot)
+            return number_text(self._by_feed(values, "variant")).alias(slot)
 
         return usable.select(
             *DEVICE,
@@ -158,7 +158,7 @@ class FeedDecoder:
 
         def number(slot: str) -> Column:
             measures = self._in_slot(slot, channelled=True)
-            code = _by_feed({name: F.lit(m.raw_key) for name, m in measures.items()})
+            code = self._by_feed({name: F.lit(m.raw_key) for name, m in measures.items()})
             parsed = F.when(no_channel, parse_number(F.col(slot), self.strict))
             return parsed.when(F.col("channel") == code, F.col("signed")).alias(slot)
 
@@ -172,6 +172,15 @@ class FeedDecoder:
         feeds = (feed.name for feed in self.feeds if feed.channelled == channelled)
         return {name: self._slots[name][slot] for name in feeds if slot in self._slots[name]}
 
+    def _by_feed(self, choices: Mapping[str, Column], kind: str = "string") -> Column:
+        """The choice for the row's feed, or a null of the given type."""
+        cases = [F.when(self._is_feed[name], choice) for name, choice in choices.items()]
+        return F.coalesce(*cases, F.expr(f"CAST(NULL AS {kind})"))
+
+    @cached_property
+    def _is_feed(self) -> dict[str, Column]:
+        return {feed.name: F.col("feed") == feed.name for feed in self.feeds}
+
     @cached_property
     def _measures(self) -> Column:
         """The measure behind each slot of the row's feed, looked up in one constant."""
@@ -184,7 +193,7 @@ class FeedDecoder:
             name: F.map_from_arrays(F.lit(list(slots)), F.array(*map(constant, slots.values())))
             for name, slots in self._slots.items()
         }
-        return _by_feed(by_feed, f"map<string, {_MEASURE_TYPE}>")
+        return self._by_feed(by_feed, f"map<string, {_MEASURE_TYPE}>")
 
 
 def valid_readings(messages: DataFrame, devices: DataFrame, feed: Feed) -> DataFrame:
@@ -205,9 +214,3 @@ def _assign_slots(feed: Feed) -> dict[str, Measure]:
         slots[f"{rule}_{taken[rule]}"] = measure
         taken[rule] += 1
     return slots
-
-
-def _by_feed(choices: Mapping[str, Column], kind: str = "string") -> Column:
-    feed = F.col("feed")
-    cases = [F.when(feed == name, choice) for name, choice in choices.items()]
-    return F.coalesce(*cases, F.lit(None).cast(kind))

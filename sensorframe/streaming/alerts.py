@@ -31,12 +31,9 @@ class ThresholdAlerts:
         self.limits = limits
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.writeStream.foreachBatch(lambda increment, _: self.absorb(increment))
-
-    def absorb(self, increment: DataFrame) -> None:
-        """Append the alerts of one increment that are not in the table yet."""
-        alerts = union_all(self._alerts(increment, feed) for feed in self.limits)
-        self.table.insert_new(alerts.distinct())
+        """Append those alerts of each increment that are not in the table yet."""
+        alerts = union_all(self._alerts(messages, feed) for feed in self.limits)
+        return alerts.writeStream.foreachBatch(lambda new, _: self.table.insert_new(new.distinct()))
 
     def read(self) -> DataFrame:
         return self.table.read(SCHEMA)
