@@ -1,19 +1,21 @@
 """Tree ensembles from MLlib, set up so that a rerun gives the same model."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorframe.operators.scaling import fit_standard, scaled
 from sensorframe.workspace import materialize
 
 ROWS_PER_PARTITION = 500_000
 MIN_PARTITIONS = 8
+LABEL_STEPS = 4096
 SEED = 42
 
 
@@ -33,7 +35,7 @@ def boosted_importances(
     """Each feature's share of the gain in boosted trees. Without any gain, all share alike."""
     if not features:
         return {}
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    vectors = rows.select(label, array_to_vector(F.array(*features)).alias("features"))
     booster = GBTRegressor(labelCol=label, maxIter=trees, maxDepth=depth, stepSize=0.3, seed=SEED)
     shares = booster.fit(vectors).featureImportances.toArray()
     if not shares.any():
@@ -43,12 +45,19 @@ def boosted_importances(
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest on standardised features, or the mean label where there are no features."""
+    """A random forest on standardised features, or the mean label where there are no features.
 
-    pipeline: PipelineModel | None
+    Small nodes often tie between features, and a cluster adds up their statistics in any order. So
+    that rounding cannot break those ties, the label is learnt as a whole number of fine steps,
+    whose sums are exact, and the scaler is kept in single precision.
+    """
+
+    features: Sequence[str]
+    scaler: Mapping[str, float]
     low: float | None
     mean: float | None
     high: float | None
+    trees: RandomForestRegressionModel | None = None
 
     @classmethod
     def fit(
@@ -59,28 +68,34 @@ class Forest:
         trees: int = 100,
         depth: int = 8,
     ) -> "Forest":
-        labels = training.agg(F.min(label), F.avg(label), F.max(label)).first()
-        if not features:
-            return cls(None, *labels)
-        stages = [
-            VectorAssembler(inputCols=list(features), outputCol="unscaled"),
-            StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-            RandomForestRegressor(
-                labelCol=label,
-                numTrees=trees,
-                maxDepth=depth,
-                minInstancesPerNode=5,
-                featureSubsetStrategy="all",
-                seed=SEED,
-            ),
-        ]
-        return cls(Pipeline(stages=stages).fit(training), *labels)
+        """Fit to rows from ``in_fixed_order`` that have no missing values."""
+        low, mean, high = training.agg(F.min(label), F.avg(label), F.max(label)).first()
+        if not features or low == high:
+            return cls([], {}, low, mean, high)
+        fitted = fit_standard(training, [], features).first().asDict()
+        scaler = {name: float(np.float32(value)) for name, value in fitted.items()}
+        forest = cls(features, scaler, low, mean, high)
+        steps = F.rint((F.col(label) - low) / (high - low) * LABEL_STEPS)
+        regressor = RandomForestRegressor(
+            numTrees=trees,
+            maxDepth=depth,
+            minInstancesPerNode=5,
+            featureSubsetStrategy="all",
+            seed=SEED,
+        )
+        examples = forest._with_vectors(training).select("features", steps.alias("label"))
+        return replace(forest, trees=regressor.fit(examples))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction`` that lies within the range of the training labels."""
-        if self.pipeline:
-            predicted = self.pipeline.transform(rows)
-        else:
-            predicted = rows.withColumn("prediction", F.lit(self.mean).cast("double"))
-        bounded = F.greatest(F.least("prediction", F.lit(self.high)), F.lit(self.low))
+        predicted, prediction = rows, F.lit(self.mean).cast("double")
+        if self.trees is not None:
+            predicted = self.trees.transform(self._with_vectors(rows))
+            prediction = F.col("prediction") / LABEL_STEPS * (self.high - self.low) + self.low
+        bounded = F.greatest(F.least(prediction, F.lit(self.high)), F.lit(self.low))
         return predicted.select(*rows.columns, bounded.alias("prediction"))
+
+    def _with_vectors(self, rows: DataFrame) -> DataFrame:
+        constants = {name: F.lit(value) for name, value in self.scaler.items()}
+        vector = array_to_vector(F.array(*map(scaled, self.features)))
+        return rows.withColumns(constants).withColumn("features", vector)

@@ -48,9 +48,11 @@ def error_summary(
     formed: once both sides are ordered by value, an estimate's errors follow from the count and
     the sum of the truths below it and of all truths.
     """
-    both = estimates.selectExpr(*on, *by, "value", "0 AS truths", "0D AS mass").unionByName(
-        truths.selectExpr(*on, "value", "1 AS truths", "value AS mass"), allowMissingColumns=True
+    guessed = estimates.groupBy(*on, *by, "value").agg(F.count("*").alias("estimates"))
+    observed = truths.groupBy(*on, "value").agg(
+        F.count("*").alias("truths"), F.sum("value").alias("mass")
     )
+    both = guessed.unionByName(observed, allowMissingColumns=True).fillna(0, ["truths", "mass"])
     ranked = Series(on, time="value", ties=["truths", *by]).annotate(
         both,
         n=total("truths"),
@@ -58,14 +60,14 @@ def error_summary(
         all_mass=total("mass"),
         mass_below=running_total("mass"),
     )
-    over = "value * n_below - mass_below"
-    under = "(all_mass - mass_below) - value * (n - n_below)"
-    return (
-        ranked.where("truths = 0 AND n > 0")
-        .groupBy(*by)
-        .agg(
-            F.sum("n").alias("pairs"),
-            F.expr("sum(value * n - all_mass) / sum(n)").alias("bias"),
-            F.expr(f"sum(({over}) + ({under})) / sum(n)").alias("mae"),
-        )
+    misses = ranked.where("estimates > 0 AND n > 0").selectExpr(
+        *by,
+        "estimates * n AS pairs",
+        "estimates * (value * n_below - mass_below) AS excess",
+        "estimates * (all_mass - mass_below - value * (n - n_below)) AS shortfall",
+    )
+    return misses.groupBy(*by).agg(
+        F.sum("pairs").alias("pairs"),
+        F.expr("sum(excess - shortfall) / sum(pairs)").alias("bias"),
+        F.expr("sum(excess + shortfall) / sum(pairs)").alias("mae"),
     )

@@ -21,8 +21,9 @@ def narrow_for_quantiles(
 
     Spark's exact ``percentile`` keeps each distinct value of a group in memory. For a long series,
     a sketch therefore first brackets every wanted level, and the values outside all brackets are
-    moved onto a bracket's edge. That keeps their order, so the quantiles stay exact, while a series
-    of ``n`` rows is left with a few times ``sqrt(n)`` distinct values. Short series are copied.
+    moved onto a bracket's edge. That keeps their order, so the quantiles stay exact, while only the
+    values inside the brackets stay distinct: under 0.1% per level in a series of a billion rows.
+    Short series are copied.
     """
     long_series = rows.groupBy(*keys).count().where(F.col("count") > long_series_rows)
     longest = long_series.agg(F.max("count")).first()[0]

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorframe.sinks.files import write_csv
+from sensorframe.sinks.files import write_csv, write_parquet
 from sensorframe.sinks.forecast_table import ForecastTable
 from sensorframe.sources.forecasts import (
     FLAT,
@@ -46,9 +46,7 @@ def nested_forecast_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set aside the responses that fail validation, with their bodies, and say why."""
     path = f"{output_folder(spark, out_dir)}/quarantine/forecast_responses"
-    rejected = rejected_responses(screen(_responses(spark, data_dir)))
-    rejected.write.parquet(path, mode="overwrite")
-    quarantined = spark.read.schema(rejected.schema).parquet(path)
+    quarantined = write_parquet(rejected_responses(screen(_responses(spark, data_dir))), path)
     return quarantined.select("response_id", "site_id", "provider", "reason", "message")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.feeds import WATER_CHANNELS
 from sensorframe.plans.inputs import raw_messages
+from sensorframe.sinks.files import write_parquet
 from sensorframe.sources.messages import (
     CHANNEL_FIELDS,
     flatten_payloads,
@@ -20,8 +21,7 @@ def message_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Set aside the messages that ingestion cannot use, in one folder per reason."""
     path = f"{output_folder(spark, out_dir)}/quarantine/messages"
     unusable = unusable_messages(*raw_messages(spark, data_dir))
-    unusable.hint("rebalance", "reason").write.parquet(path, "overwrite", partitionBy="reason")
-    return spark.read.schema(unusable.schema).parquet(path).select(*unusable.columns)
+    return write_parquet(unusable.hint("rebalance", "reason"), path, apart_by=["reason"])
 
 
 def latest_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""CSV and JSON exports. Each is a folder of part files, and replaces the export before it."""
+"""CSV, JSON and Parquet exports. Each is a folder of part files, and replaces the one before."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from sensorframe.functions.times import utc_text
@@ -18,9 +18,8 @@ def write_csv(rows: DataFrame, path: str, apart_by: Sequence[str] = ()) -> None:
     cells = rows.withColumns({name: utc_text(name) for name in instants})
     if "ts" in instants:
         cells = lead_with(cells, "ts")
-    cells.write.partitionBy(*apart_by).csv(
+    _replacing(cells, apart_by).csv(
         path,
-        mode="overwrite",
         header=True,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -30,7 +29,13 @@ def write_csv(rows: DataFrame, path: str, apart_by: Sequence[str] = ()) -> None:
 def write_json(rows: DataFrame, path: str) -> None:
     """Write one JSON record per line, with ``ts`` as the text ``timestamp`` and explicit nulls."""
     records = rows.select(utc_text("ts").alias("timestamp"), "*").drop("ts")
-    records.write.json(path, mode="overwrite", ignoreNullFields=False)
+    _replacing(records).json(path, ignoreNullFields=False)
+
+
+def write_parquet(rows: DataFrame, path: str, apart_by: Sequence[str] = ()) -> DataFrame:
+    """Write Parquet, and return the rows as read from there so that nothing is computed twice."""
+    _replacing(rows, apart_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_flagged(flagged: DataFrame, path: str) -> None:
@@ -42,3 +47,8 @@ def write_flagged(flagged: DataFrame, path: str) -> None:
 def json_record(*fields: Column | str) -> Column:
     """The fields as the text of one JSON object, with explicit nulls."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def _replacing(rows: DataFrame, apart_by: Sequence[str] = ()) -> DataFrameWriter:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*apart_by)

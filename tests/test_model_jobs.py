@@ -221,3 +221,13 @@ def test_the_forest_predicts_samples_that_it_never_saw(spark, data_dir, complete
     other_dir = write_tables(tmp_path, effluent_samples=list(relabelled.itertuples(index=False)))
     again = to_pandas(effluent.forest_regression(spark, other_dir))
     np.testing.assert_allclose(again.prediction, result.prediction, rtol=1e-9)
+
+
+def test_a_constant_label_is_predicted_and_shares_importance_alike(spark, tmp_path):
+    rows = [(i, 1, at(days=i).date(), float(i), float(i % 2), *[1.0] * 11, 7.0) for i in range(10)]
+    data_dir = write_tables(tmp_path, effluent_samples=rows)
+    assert rows_of(effluent.forest_regression(spark, data_dir), "prediction") == [(7.0,), (7.0,)]
+    assert rows_of(effluent.feature_selection(spark, data_dir).where("selected")) == [
+        ("inflow", True, 0.5, 1),
+        ("pump_hours", True, 0.5, 2),
+    ]

@@ -3,11 +3,12 @@
 import json
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from sensorframe.plans import devices, inputs_sql, storage
+from sensorframe.plans import climate, devices, forecasts, inputs_sql, messages, storage
 from sensorframe.sinks.database import DatabaseTable, embedded_database
 from sensorframe.sinks.files import write_csv, write_flagged, write_json
 from sensorframe.sinks.table import StoredTable
@@ -190,6 +191,22 @@ def test_a_batch_with_a_repeated_key_is_rejected_whole_and_reported(spark, tmp_p
     assert "3,1" in lines_in(tmp_path / "out" / "reports" / "rejected_batches")
 
 
+def test_each_published_file_is_in_site_and_time_order(spark, data_dir, tmp_path):
+    climate.ordered_local_time_table(spark, data_dir, str(tmp_path))
+    assert len(files_in(tmp_path)) > 1
+    for path in files_in(tmp_path):
+        order = pd.read_parquet(path).set_index(["site_id", "ts", "line_id"]).index
+        assert order.is_monotonic_increasing
+
+
+def test_quarantines_keep_the_rejected_text(spark, data_dir, tmp_path):
+    reasons = rows_of(messages.message_quarantine(spark, data_dir, str(tmp_path)), "reason")
+    folders = {path.name for path in (tmp_path / "quarantine" / "messages").glob("reason=*")}
+    assert folders == {f"reason={reason}" for (reason,) in reasons}
+    forecasts.forecast_rejects(spark, data_dir, str(tmp_path))
+    assert pd.read_parquet(tmp_path / "quarantine" / "forecast_responses").body.notna().any()
+
+
 def test_preview_records_parse_back_to_their_rows(spark, data_dir, sql):
     preview = storage.stored_table_preview(spark, data_dir)
     expected = sql(f"""
