@@ -165,7 +165,7 @@ def _follow(
         return writer(*(read_landed(spark, landing_dir or replayed.path, name) for name in tables))
 
     def consume() -> None:
-        catch_up(stream(), f"{folder.path}/checkpoint")
+        catch_up(spark, stream(), f"{folder.path}/checkpoint")
 
     if landing_dir:
         consume()

@@ -1,7 +1,12 @@
 """Spark session set-up."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 REQUIRED_SETTINGS = {
     # A join on series keys must split a hot key, even where that costs the next step a shuffle.
     "spark.sql.adaptive.enabled": "true",
@@ -52,7 +57,21 @@ def is_local(spark: SparkSession) -> bool:
 def task_count(spark: SparkSession) -> int:
     """How many tasks a step should get whose cost lies in computing rather than in bytes.
 
-    Adaptive execution sizes tasks by their bytes, and would run such a step on too few cores.
+    Adaptive execution sizes tasks by their bytes, and would run such a step on too few cores. It
+    does not merge these tasks either, so a single machine gets no more of them than it has cores.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change one setting of a session for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

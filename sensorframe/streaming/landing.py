@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sensorframe.functions.numbers import bin_number
 from sensorframe.operators.columns import union_all
-from sensorframe.session import configure
+from sensorframe.session import SHUFFLE_PARTITIONS, configure, setting, task_count
 from sensorframe.sources.tables import SCHEMAS
 from sensorframe.workspace import Folder
 
@@ -23,10 +23,12 @@ def read_landed(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{landing_dir}/{name}")
 
 
-def catch_up(writer: DataStreamWriter, checkpoint_dir: str) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str) -> None:
     """Resume a stream from its checkpoint, process all that has landed since, and stop."""
     writer = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
-    query = writer.start()
+    # A stream takes its number of state stores from this setting, and opens each per increment.
+    with setting(spark, SHUFFLE_PARTITIONS, task_count(spark)):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
