@@ -43,7 +43,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type=_instant if kind is datetime else kind,
-            default=parameter.default,
+            default="now" if isinstance(parameter.default, datetime) else parameter.default,
             help="default: %(default)s",
         )
 

@@ -76,3 +76,12 @@ def compute_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     never pushes a filter through the generator that produces the column.
     """
     return rows.withColumn(name, F.explode(F.array(expression)))
+
+
+def compile_apart(rows: DataFrame) -> DataFrame:
+    """The same rows, with the steps before and after this one in separate generated methods.
+
+    Spark fuses consecutive projections into one method, and the JVM leaves a method of more than
+    8000 bytes to its interpreter. A generator that reads all columns starts a new one.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))

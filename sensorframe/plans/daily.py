@@ -19,9 +19,11 @@ from sensorframe.sources.tables import read_catalogue, read_table
 from sensorframe.workspace import Folder, materialize, output_folder, run_together
 
 RUN_TIME = time(0, 5, tzinfo=ZoneInfo(LOCAL_ZONE))
-DEFAULT_RUN = datetime(2023, 10, 31, 22, 5, tzinfo=UTC)
 RUNS_PER_SITTING = 7
 
+# A call without a run time is repeatable: it makes this run. The command line passes the present.
+DEFAULT_RUN = datetime(2023, 10, 31, 22, 5, tzinfo=UTC)
+
 _RUN_MARKER = "%Y%m%dT%H%M%z"
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -21,7 +22,7 @@ PREFERRED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The JVM does not compile methods larger than this, which decoding many feeds can produce.
+    # The JVM does not compile larger methods, which feeds with very many measures can produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs that repeat a plan per day, increment or epoch then compile it only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -30,6 +31,8 @@ PREFERRED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTING_LOCK = RLock()
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -68,10 +71,11 @@ def task_count(spark: SparkSession) -> int:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change one setting of a session for a while."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    """Change one setting of a session for a moment, one thread at a time."""
+    with _SETTING_LOCK:
+        before = spark.conf.get(name)
+        spark.conf.set(name, str(value))
+        try:
+            yield
+        finally:
+            spark.conf.set(name, before)

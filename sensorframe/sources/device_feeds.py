@@ -11,7 +11,7 @@ from sensorframe.feeds import Feed, Measure
 from sensorframe.functions.numbers import apply_sign, parse_number, within
 from sensorframe.functions.times import HOUR
 from sensorframe.operators.clean import mask_out_of_range
-from sensorframe.operators.columns import record, stack_measures
+from sensorframe.operators.columns import compile_apart, record, stack_measures
 from sensorframe.operators.dedup import keep_last
 from sensorframe.operators.resample import fill_buckets, roll_up
 from sensorframe.operators.series import Series
@@ -51,7 +51,8 @@ class FeedDecoder:
         signed value; it then still supersedes earlier messages.
         """
         register = devices.where(F.col("feed").isin(list(self._slots)))
-        return self._to_numbers(self._pick_texts(usable_messages(with_feed(messages, register))))
+        texts = self._pick_texts(usable_messages(with_feed(messages, register)))
+        return self._to_numbers(compile_apart(texts))
 
     def latest(self, messages: DataFrame, devices: DataFrame) -> DataFrame:
         """As ``decode``, keeping only the message read last per device, instant and channel."""

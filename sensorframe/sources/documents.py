@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sensorframe.operators.columns import compute_once
 from sensorframe.session import configure
 
-_END = "end of document"
+_END = "end_of_document"
 
 # The JSON type behind each type that a variant can report.
 _KINDS = {
@@ -26,8 +26,8 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     configure(rows.sparkSession)
     # Spark's parser stops after the first value and ignores whatever follows. Inside an array, the
     # marker is in second place only if the text was exactly one value.
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',"{_END}"]')))
-    whole = F.try_variant_get("_listed", "$[1]", "string") == _END
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(f',{{"{_END}":0}}]')))
+    whole = F.try_variant_get("_listed", f"$[1].{_END}", "variant").isNotNull()
     document = F.when(whole, F.try_variant_get("_listed", "$[0]", "variant"))
     return compute_once(rows.withColumn("_listed", listed), "document", document).drop("_listed")
 

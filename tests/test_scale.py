@@ -4,7 +4,6 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sensorframe import workspace
 from sensorframe.feeds import SOIL_PROBE
@@ -19,6 +18,7 @@ from sensorframe.operators.series import Series
 from sensorframe.operators.windows import cut_sliding_windows
 from sensorframe.plans import forecasts, messages, profiles, readings, stations, storage
 from sensorframe.plans.inputs import raw_messages
+from sensorframe.session import setting
 from sensorframe.sources.device_feeds import valid_readings
 from tests.support.tables import at
 
@@ -38,12 +38,10 @@ def largest_share(rows: DataFrame) -> float:
 
 @pytest.fixture
 def one_series(spark) -> DataFrame:
-    return spark.range(100_000).select(
-        F.col("id").cast("boolean").isNull().cast("int").alias("key"),
-        F.timestamp_seconds(F.col("id") * 3600).alias("ts"),
-        "id",
-        F.sin("id").alias("observed"),
-    ).transform(workspace.materialize)
+    rows = spark.range(100_000).selectExpr(
+        "1 AS key", "timestamp_seconds(id * 3600) AS ts", "id", "sin(id) AS observed"
+    )
+    return workspace.materialize(rows)
 
 
 @pytest.mark.parametrize(
@@ -87,6 +85,14 @@ def test_documents_are_parsed_once_and_in_the_jvm(spark, data_dir, capsys, job,
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+@pytest.mark.parametrize("job", [readings.device_readings, forecasts.nested_forecast_entries])
+def test_decoders_stay_small_enough_for_the_jvm_to_compile(spark, data_dir, capsys, job):
+    rows = job(spark, data_dir)
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        rows.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_station_values_are_decoded_and_aligned_after_a_single_shuffle(spark, data_dir, capsys):
     plan = plan_of(stations.station_align_by_time(spark, data_dir), capsys)
     assert len(re.findall(r"\) Exchange", plan)) == 1

@@ -45,6 +45,7 @@ def test_every_job_is_a_command_with_typed_options():
     options = parser.parse_args(words)
     assert options.job is daily.daily_sensor_run
     assert (options.as_of, options.lookback_hours) == (utc("2024-01-01 22:05"), 48)
+    assert parser.parse_args(words[:2]).as_of > daily.DEFAULT_RUN
 
 
 def test_a_command_saves_its_result(spark, data_dir, tmp_path, monkeypatch):
