@@ -34,7 +34,7 @@ class Series:
         ties: Further columns that order rows of equal time.
         step: The spacing of the rows, for hourly or daily tables. The calendar then bounds a
             block, and cutting is free. Leave it out for raw rows of unknown density.
-        block_steps: How many steps make a block.
+        block_steps: How many steps make a block, or how many rows if there is no step.
     """
 
     keys: Sequence[str]
@@ -58,8 +58,10 @@ class Series:
             return rows.withColumn(BLOCK, F.coalesce(number, F.lit(0)))
         # Range partitions stay even however rows crowd on a key or an instant. Their bounds come
         # from a sample, so they are written down before two branches of a plan rely on them.
-        ranges = rows.repartitionByRange(*self.keys, *self.order)
-        return materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
+        order = [*self.keys, *self.order]
+        ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        number = F.expr(f"monotonically_increasing_id() div {self.block_steps}")
+        return materialize(ranges.withColumn(BLOCK, number))
 
     def annotate(self, rows: DataFrame, /, **columns: "Running") -> DataFrame:
         """Add or replace columns with window functions over whole series."""
