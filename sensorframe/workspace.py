@@ -7,12 +7,14 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sensorframe.session import is_local
+from sensorframe.session import is_local, setting
 
 CONCURRENT_ACTIONS = 8
 MAX_BROADCAST_CELLS = 2_000_000
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +44,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def end_phase(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows``, and have Spark release the shuffles that led to them at once.
+
+    A job of several heavy phases then needs disk for its largest phase, not for their sum.
+    """
+    with setting(rows.sparkSession, RELEASE_SHUFFLES, "true"):
+        return materialize(rows)
+
+
 def as_lookup(summary: DataFrame) -> DataFrame:
     """Prepare a per-series summary of fixed width for a join back onto the rows of its series.
 
@@ -49,9 +60,17 @@ def as_lookup(summary: DataFrame) -> DataFrame:
     it is broadcast, and the rows are not shuffled at all. Otherwise the join is a sort-merge join,
     in which adaptive execution splits a hot series over many tasks.
     """
-    summary = materialize(summary)
-    is_small = summary.count() * len(summary.columns) <= MAX_BROADCAST_CELLS
-    return summary.hint("broadcast" if is_small else "merge")
+    return sized_for_join(materialize(summary))
+
+
+def sized_for_join(stored: DataFrame, elements: Column | None = None) -> DataFrame:
+    """Measure a materialized table, and mark it for a broadcast only if it is small.
+
+    ``elements`` is the number of values that a row holds in arrays.
+    """
+    width = F.lit(len(stored.columns))
+    cells = stored.agg(F.sum(width if elements is None else width + elements)).first()[0]
+    return stored.hint("broadcast" if (cells or 0) <= MAX_BROADCAST_CELLS else "merge")
 
 
 @contextmanager
@@ -95,6 +114,10 @@ class Folder:
         matches = self._files.globStatus(self._hadoop_path(self.path, pattern)) or []
         return (match.getPath().getName() for match in matches)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def mark(self, name: str) -> None:
         """Leave an empty marker file."""
         self._files.create(self._hadoop_path(self.path, name)).close()
