@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.functions.binding import let
 from sensorframe.llm.corpus import edit_texts, identified, whole_text
-from sensorframe.workspace import end_phase, materialize, sized_for_join
+from sensorframe.workspace import as_lookup, end_phase, materialize, sized_for_join
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[*#$%&|<>]"
@@ -172,7 +172,7 @@ def _boilerplate(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
         lines.groupBy("host", "line")
         .agg(F.countDistinct("text_id").alias("n_texts"))
         .where(F.col("n_texts") > rules.max_line_docs)
-        .join(host_sizes, "host")
+        .join(as_lookup(host_sizes), "host")
         .where(F.col("n_texts") > rules.max_line_share * F.col("host_texts"))
     )
     edit = F.struct(F.collect_list("number").alias("lines"), F.sum("n_words").alias("n_words"))
