@@ -3,8 +3,8 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from sensorframe.plans.inputs import raw_forecasts, screened_forecasts
 from sensorframe.sinks.files import write_csv, write_parquet
 from sensorframe.sinks.forecast_table import ForecastTable
 from sensorframe.sources.forecasts import (
@@ -15,7 +15,6 @@ from sensorframe.sources.forecasts import (
     rejected_responses,
     screen,
 )
-from sensorframe.sources.tables import read_table, spread
 from sensorframe.workspace import cached, output_folder, run_together
 
 
@@ -35,24 +34,24 @@ def nested_forecast_refresh(
 
 def flat_forecast_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every hourly entry of the flat provider's accepted responses."""
-    return accepted_entries(_screened(spark, data_dir, FLAT), FLAT)
+    return accepted_entries(screened_forecasts(spark, data_dir, FLAT), FLAT)
 
 
 def nested_forecast_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every hourly entry of the nested provider's accepted responses."""
-    return accepted_entries(_screened(spark, data_dir, NESTED), NESTED)
+    return accepted_entries(screened_forecasts(spark, data_dir, NESTED), NESTED)
 
 
 def forecast_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set aside the responses that fail validation, with their bodies, and say why."""
     path = f"{output_folder(spark, out_dir)}/quarantine/forecast_responses"
-    quarantined = write_parquet(rejected_responses(screen(_responses(spark, data_dir))), path)
+    quarantined = write_parquet(rejected_responses(screen(raw_forecasts(spark, data_dir))), path)
     return quarantined.select("response_id", "site_id", "provider", "reason", "message")
 
 
 def _refresh(spark: SparkSession, data_dir: str, out_dir: str, provider: Provider) -> DataFrame:
     table = ForecastTable(spark, out_dir, provider)
-    with cached(_screened(spark, data_dir, provider).drop("body")) as screened:
+    with cached(screened_forecasts(spark, data_dir, provider).drop("body")) as screened:
         report = f"{out_dir}/reports/rejected_{provider.name}_responses"
         writes = [
             partial(table.refresh, screened),
@@ -60,12 +59,3 @@ def _refresh(spark: SparkSession, data_dir: str, out_dir: str, provider: Provide
         ]
         run_together(spark, writes)
     return table.read().drop("response_id")
-
-
-def _screened(spark: SparkSession, data_dir: str, provider: Provider) -> DataFrame:
-    responses = _responses(spark, data_dir).where(F.col("provider") == provider.name)
-    return screen(responses, [provider])
-
-
-def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "forecast_responses"), "response_id")

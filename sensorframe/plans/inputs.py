@@ -13,11 +13,15 @@ from sensorframe.operators.columns import union_all
 from sensorframe.operators.series import Series
 from sensorframe.session import configure
 from sensorframe.sinks.feed_outputs import TABLES, hourly_table
+from sensorframe.sinks.files import write_csv
+from sensorframe.sources import station_csv
+from sensorframe.sources.forecasts import Provider, screen
 from sensorframe.sources.tables import read_table, spread
-from sensorframe.workspace import Folder, run_together
+from sensorframe.workspace import Folder, materialize, run_together
 
 # The input tables that hold an hourly history, by feed.
 HISTORY_TABLES = {SOIL_PROBE: "soil_hours", WEATHER_MAST: "mast_hours"}
+STATION_HISTORY = "station_history"
 
 BY_DEVICE = ["device_id"]
 DEVICE_HOURS = Series(BY_DEVICE, step=HOUR)
@@ -31,6 +35,41 @@ def raw_messages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return messages, read_table(spark, data_dir, "devices")
 
 
+def raw_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations' XML responses."""
+    return spread(read_table(spark, data_dir, "station_responses"), "response_id")
+
+
+def raw_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON responses of all forecast providers."""
+    return spread(read_table(spark, data_dir, "forecast_responses"), "response_id")
+
+
+def screened_forecasts(spark: SparkSession, data_dir: str, provider: Provider) -> DataFrame:
+    """One provider's responses, each with its entries or the reason to reject it."""
+    responses = raw_forecasts(spark, data_dir).where(F.col("provider") == provider.name)
+    return screen(responses, [provider])
+
+
+def parsed_exports(spark: SparkSession, data_dir: str, separator: str) -> DataFrame:
+    """The stations' old CSV exports, decoded."""
+    exports = spread(read_table(spark, data_dir, "station_exports"), "export_id")
+    return station_csv.parse_exports(exports, station_csv.ExportFormat(separator))
+
+
+def load_history(spark: SparkSession, data_dir: str, out_dir: str, separator: str) -> DataFrame:
+    """The station history in the old exports. Rejected files and dropped lines are reported."""
+    parsed = parsed_exports(spark, data_dir, separator)
+    rejected, lines = station_csv.rejected_files(parsed), station_csv.timed_lines(parsed)
+    dropped = lines.where("reason IS NULL AND ts IS NULL").select("export_id", "line_no", "status")
+    actions = [
+        partial(materialize, station_csv.history_rows(lines)),
+        partial(write_csv, rejected, f"{out_dir}/reports/rejected_exports"),
+        partial(write_csv, dropped, f"{out_dir}/reports/dropped_export_lines"),
+    ]
+    return run_together(spark, actions)[0]
+
+
 def stored_hours(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The input table with a feed's hourly history, with non-finite values as null."""
     return null_non_finite(read_table(spark, data_dir, HISTORY_TABLES[feed]), feed.metrics)
