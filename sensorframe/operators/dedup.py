@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorframe.workspace import as_lookup
+
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in ``order``. Rows that tie must be copies."""
@@ -19,6 +21,17 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return _keep(rows, keys, order, F.min_by)
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Each row once, where rows that share ``key`` are copies.
+
+    The repeated keys are found from that column alone. As long as they are few enough for a
+    broadcast, only the repeated rows are shuffled.
+    """
+    repeated = as_lookup(rows.groupBy(key).count().where("count > 1").select(key))
+    single, copies = (rows.join(repeated, key, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copies.distinct())
+
+
 def _keep(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
 ) -> DataFrame:

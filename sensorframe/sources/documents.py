@@ -1,12 +1,15 @@
 """Strict JSON parsing into variants, and typed access to their fields."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe.operators.columns import compute_once
 from sensorframe.session import configure
 
-_END = "end_of_document"
+# Drawn anew in each process, so that no text can bring this key itself.
+_END = f"end_{secrets.token_hex(8)}"
 
 # The JSON type behind each type that a variant can report.
 _KINDS = {

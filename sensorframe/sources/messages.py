@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe.functions.numbers import parse_number
-from sensorframe.operators.dedup import keep_last
+from sensorframe.operators.dedup import drop_copies
 from sensorframe.sources.documents import (
     as_string,
     field,
@@ -19,9 +19,6 @@ from sensorframe.sources.documents import (
 
 CHANNEL_FIELDS = ("channel", "sign", "value")
 
-# A dot, plain or escaped, before a closing quote that a colon follows.
-_DOTTED_KEY = r'(?:\.|\\u002[eE])(?:[^."\\]++|\\.)*+"\s*:'
-
 
 def usable_messages(messages: DataFrame) -> DataFrame:
     """The messages with a time and a JSON object, adding ``payload_text`` and its ``document``."""
@@ -81,37 +78,41 @@ def flatten_payloads(messages: DataFrame) -> DataFrame:
     whole. A payload's own ``timestamp`` is left out, since the time of arrival replaces it.
     """
     keep = [name for name in messages.columns if name != "payload"]
-    # A name can arise twice only where a key holds a dot: as "a.b", and as "b" within "a". The
-    # later key counts. Only those rare messages need their fields grouped by name.
-    has_dotted_key = F.col("payload.objectjson").rlike(_DOTTED_KEY)
-    plain = _fields(messages.where(~has_dotted_key), keep)
-    from_end = F.array_position(F.reverse(F.json_object_keys("payload_text")), F.col("key"))
-    dotted = _fields(messages.where(has_dotted_key), [*keep, (-from_end).alias("place")])
-    fields = plain.unionByName(keep_last(dotted, ["seq", "field"], ["place"]).drop("place"))
-    return fields.select(
-        *keep,
-        "field",
-        "kind",
-        parse_number(F.col("text")).alias("number_value"),
-        "text_value",
-    )
-
-
-def _fields(messages: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
+    has_dotted_key = F.array_join(F.map_keys("members"), "").contains(".")
     leaves = (
-        usable_messages(messages.distinct())
-        .select("*", F.explode(members("document")).alias("key", "parent"))
+        usable_messages(drop_copies(messages, "seq"))
+        .withColumn("members", members("document"))
+        .withColumn("rivals", F.when(has_dotted_key, F.json_object_keys("payload_text")))
+        .select("*", F.explode("members").alias("key", "parent"))
         .select("*", F.explode_outer(members("parent")).alias("child_key", "child"))
         .where((F.col("key") != "timestamp") & (F.isnotnull("child_key") | ~is_object("parent")))
+        .withColumn("field", F.concat_ws(".", "key", "child_key"))
     )
     value = F.coalesce("child", "parent")
-    return leaves.select(
+    fields = leaves.where(F.isnull("rivals") | ~_is_named_again()).select(
         *keep,
-        F.concat_ws(".", "key", "child_key").alias("field"),
+        "field",
         kind_of(value).alias("kind"),
-        number_text(value).alias("text"),
+        number_text(value).alias("number_value"),
         as_string(value).alias("text_value"),
     )
+    return fields.withColumn("number_value", parse_number(F.col("number_value")))
+
+
+def _is_named_again() -> Column:
+    """Whether a later key among the ``rivals`` gives the same field, which then counts.
+
+    That can only happen where a key holds a dot: as ``a.b``, and as ``b`` within ``a``.
+    """
+    name, backwards = F.col("field"), F.reverse(F.array_remove("rivals", "timestamp"))
+
+    def gives_the_name(key: Column) -> Column:
+        children = members(F.col("members")[key])
+        names = F.transform(F.map_keys(children), lambda child: F.concat_ws(".", key, child))
+        return F.coalesce(F.array_contains(names, name), key == name)
+
+    n_later = F.greatest(F.array_position(backwards, F.col("key")).cast("int") - 1, F.lit(0))
+    return F.exists(F.slice(backwards, 1, n_later), gives_the_name)
 
 
 def _parsed(messages: DataFrame) -> DataFrame:

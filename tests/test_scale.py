@@ -19,6 +19,7 @@ from sensorframe.operators.windows import cut_sliding_windows
 from sensorframe.plans import forecasts, messages, profiles, readings, stations, storage
 from sensorframe.plans.inputs import raw_messages
 from sensorframe.session import setting
+from sensorframe.sources import station_csv
 from sensorframe.sources.device_feeds import valid_readings
 from tests.support.tables import at
 
@@ -98,6 +99,47 @@ def test_station_values_are_decoded_and_aligned_after_a_single_shuffle(spark, da
     assert len(re.findall(r"\) Exchange", plan)) == 1
 
 
+@pytest.fixture
+def many_splits(spark):
+    """Tables are read in as many splits as large ones are."""
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4k"):
+        yield
+
+
+def shuffled_columns(plan: str) -> list[set[str]]:
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def test_large_station_input_is_reduced_where_it_is_read(spark, data_dir, many_splits, capsys):
+    plan = plan_of(stations.station_readings(spark, data_dir), capsys)
+    assert not re.search("Exchange|Window|Sort", plan) and plan.count("from_xml") == 1
+    plan = plan_of(stations.station_align_by_time(spark, data_dir), capsys)
+    (shuffled,) = shuffled_columns(plan)
+    assert "Window" not in plan and not shuffled & {"body", "value_no"}
+
+
+def test_large_exports_are_decoded_once_where_they_are_read(
+    spark, data_dir, many_splits, capsys, monkeypatch
+):
+    def explained(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows, capsys))
+        return workspace.materialize(rows)
+
+    plans = []
+    monkeypatch.setattr(station_csv, "materialize", explained)
+    resolving = plan_of(stations.export_times_to_utc(spark, data_dir), capsys)
+    (decoding,) = plans
+    assert not re.search("Exchange|Window", decoding) and "file_bytes" not in resolving
+    assert re.search(r"Exchange .*\n.*(\n.*)?Filter", resolving)
+
+
+def test_only_repeated_messages_are_shuffled_to_flatten_them(spark, data_dir, many_splits, capsys):
+    plan = plan_of(messages.payload_fields(spark, data_dir), capsys)
+    assert len(shuffled_columns(plan)) == 1
+    assert re.search(r"(?s)LeftAnti.*- Exchange .*BroadcastHashJoin LeftSemi", plan.split("\n\n")[0])
+
+
 def test_the_look_back_reaches_the_scan(spark, data_dir, capsys):
     sent, devices = raw_messages(spark, data_dir)
     recent = valid_readings(look_back(sent, at(), DAY, "arrived_at"), devices, SOIL_PROBE)
