@@ -20,11 +20,16 @@ def before_midnight(
     rows: DataFrame, as_of: datetime, span: timedelta, zone: str = LOCAL_ZONE, column: str = "ts"
 ) -> DataFrame:
     """Keep the rows of the ``span`` that ends just before the last local midnight."""
-    today = _in_utc(as_of).astimezone(ZoneInfo(zone)).date()
-    midnight = _in_utc(datetime.combine(today, time(), ZoneInfo(zone)))
+    midnight = last_midnight(as_of, zone)
     return rows.where((F.col(column) >= midnight - span) & (F.col(column) < midnight))
 
 
+def last_midnight(as_of: datetime, zone: str = LOCAL_ZONE) -> datetime:
+    """The instant, in UTC, at which the local day of ``as_of`` began."""
+    today = _in_utc(as_of).astimezone(ZoneInfo(zone)).date()
+    return _in_utc(datetime.combine(today, time(), ZoneInfo(zone)))
+
+
 def null_non_finite(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Turn NaN and infinities into nulls, which aggregates skip."""
     return rows.withColumns({measure: finite(measure) for measure in measures})

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from sensorframe.feeds import SOIL_PROBE, STATION
 from sensorframe.functions.times import DAY, LOCAL_ZONE, shift
-from sensorframe.operators.clean import before_midnight, drop_empty_rows, look_back
+from sensorframe.operators.clean import before_midnight, drop_empty_rows, last_midnight, look_back
 from sensorframe.operators.columns import stack_measures
 from sensorframe.operators.resample import resample
-from sensorframe.plans.inputs import raw_messages, stored_hours
+from sensorframe.plans.inputs import raw_messages, raw_responses, stored_hours
 from sensorframe.sinks.feed_outputs import hourly_table, publish_feeds
 from sensorframe.sources.device_feeds import FeedDecoder, valid_readings
-from sensorframe.sources.station_xml import reported_rows, station_hours
+from sensorframe.sources.station_index import ResponseIndex
+from sensorframe.sources.station_xml import station_hours
 from sensorframe.sources.tables import read_catalogue, read_table
 from sensorframe.workspace import Folder, materialize, output_folder, run_together
 
@@ -40,8 +41,11 @@ def daily_sensor_run(
     Devices count from ``lookback_hours`` before ``as_of`` on, and stations for that many hours up
     to the last local midnight. A feed without input keeps its earlier output, and a run can be
     repeated at any point. Returns what was written, as one row per feed, device, hour and metric.
+
+    Runs that share an ``out_dir`` remember which instants each station response covers, so a run
+    parses only the new responses and those of its own day.
     """
-    span = timedelta(hours=lookback_hours)
+    out_dir, span = output_folder(spark, out_dir), timedelta(hours=lookback_hours)
     messages, devices = raw_messages(spark, data_dir)
     decoder = FeedDecoder(read_catalogue(spark, data_dir).device_feeds)
 
@@ -52,7 +56,8 @@ def daily_sensor_run(
         return decoder.long(hours), tables
 
     def roll_up_stations() -> tuple[DataFrame, dict[str, DataFrame]]:
-        reported = reported_rows(read_table(spark, data_dir, "station_responses"))
+        index, end = ResponseIndex(spark, f"{out_dir}/indexes/responses"), last_midnight(as_of)
+        reported = index.reported_around(raw_responses(spark, data_dir), end - span, end)
         hours = materialize(station_hours(before_midnight(reported, as_of, span)))
         labelled = hours.withColumn("feed", F.lit(STATION.name))
         rows = stack_measures(labelled, ["feed", "device_id", "ts"], STATION.metrics)
@@ -61,8 +66,7 @@ def daily_sensor_run(
     (device_rows, device_tables), (station_rows, station_tables) = run_together(
         spark, [roll_up_devices, roll_up_stations]
     )
-    tables = device_tables | station_tables
-    publish_feeds(spark, output_folder(spark, out_dir), tables, database_url)
+    publish_feeds(spark, out_dir, device_tables | station_tables, database_url)
     return device_rows.unionByName(station_rows)
 
 
@@ -71,9 +75,10 @@ def daily_runs_resumed(
 ) -> DataFrame:
     """Bring the stored soil probe table up to date by making every daily run that is due.
 
-    The table starts as the stored history. Runs go on up to ``until``, or else to the one that
-    covers the last message. They are made in sittings, each of which starts from nothing but the
+    The table starts as the stored history. Runs go on up to ``until``, or else to the last one
+    that sees a message. They are made in sittings, each of which starts from nothing but the
     table and the record of finished runs, so the job can be stopped anywhere and started again.
+    A run is finished only once a later message has arrived; until then it is made again each time.
     """
     out_dir = output_folder(spark, out_dir)
     history = stored_hours(spark, data_dir, SOIL_PROBE)
@@ -87,28 +92,29 @@ def daily_runs_resumed(
 def make_due_runs(
     spark: SparkSession, data_dir: str, out_dir: str, until: datetime | None = None
 ) -> list[datetime]:
-    """One sitting: decode the messages of the next due runs once, then upsert run after run."""
+    """One sitting: decode the messages of the next due runs once, then upsert run after run.
+
+    Returns those of the runs that are now finished.
+    """
     finished = Folder(spark, f"{out_dir}/finished_runs/{SOIL_PROBE.name}")
-    runs = _due_runs(read_table(spark, data_dir, "device_messages"), finished, until)
-    if not runs:
-        return runs
+    closed, still_open = _due_runs(read_table(spark, data_dir, "device_messages"), finished, until)
+    if not (runs := closed + still_open):
+        return []
 
     messages, devices = raw_messages(spark, data_dir)
     feed = read_catalogue(spark, data_dir).feed(SOIL_PROBE.name).only(*SOIL_PROBE.metrics)
     seen = look_back(messages, runs[0], DAY, "arrived_at").where(F.col("arrived_at") <= runs[-1])
-    by_run = (
-        valid_readings(seen, devices, feed)
-        .withColumn("run", F.explode(F.lit(runs)))
-        .where((F.col("ts") > shift("run", -DAY)) & (F.col("ts") <= F.col("run")))
-    )
+    seeing = F.filter(F.lit(runs), lambda run: (F.col("ts") <= run) & (run < shift("ts", DAY)))
+    by_run = valid_readings(seen, devices, feed).withColumn("run", F.explode(seeing))
     filled = resample(by_run, ["device_id", "run"], feed.rules)
     hours = materialize(drop_empty_rows(filled, feed.metrics))
 
     table = hourly_table(spark, out_dir, SOIL_PROBE.name)
     for run in runs:
         table.upsert(hours.where(F.col("run") == run).drop("run"))
-        finished.mark(run.strftime(_RUN_MARKER))
-    return runs
+        if run in closed:
+            finished.mark(run.strftime(_RUN_MARKER))
+    return closed
 
 
 def run_at_or_after(moment: datetime) -> datetime:
@@ -118,8 +124,13 @@ def run_at_or_after(moment: datetime) -> datetime:
     return next(run for run in runs if run >= moment)
 
 
-def _due_runs(messages: DataFrame, finished: Folder, until: datetime | None) -> list[datetime]:
-    """The next runs to make. Days without any message are passed over."""
+def _due_runs(
+    messages: DataFrame, finished: Folder, until: datetime | None
+) -> tuple[list[datetime], list[datetime]]:
+    """The next runs: those that a later message has closed, and those that are still open.
+
+    Days without any message are passed over.
+    """
     earliest = datetime.min.replace(tzinfo=UTC)
     if marker := max(finished.names(), default=None):
         last_run = datetime.strptime(marker, _RUN_MARKER)
@@ -128,12 +139,11 @@ def _due_runs(messages: DataFrame, finished: Folder, until: datetime | None) ->
     span = messages.agg(F.unix_micros(F.min("arrived_at")), F.unix_micros(F.max("arrived_at")))
     arrivals = [micros for micros in span.first() if micros is not None]
     if not arrivals:
-        return []
-    epoch = datetime.fromtimestamp(0, UTC)
-    first, last = (run_at_or_after(epoch + timedelta(microseconds=at)) for at in arrivals)
+        return [], []
+    first, last = (datetime.fromtimestamp(0, UTC) + timedelta(microseconds=at) for at in arrivals)
 
-    runs, run = [], max(first, earliest)
-    while run <= min(last, until or last) and len(runs) < RUNS_PER_SITTING:
-        runs.append(run)
+    closed, still_open, run = [], [], max(run_at_or_after(first), earliest)
+    while run - DAY < last and run <= (until or run) and len(closed) < RUNS_PER_SITTING:
+        (closed if run < last else still_open).append(run)
         run = run_at_or_after(run + timedelta.resolution)
-    return runs
+    return closed, still_open

@@ -73,6 +73,37 @@ def test_a_run_can_also_upsert_into_a_database(spark, soil_tables):
         assert rows_of(stored) == [(1, utc("2023-10-31 12:00"), None, 1, None)]
 
 
+def test_a_later_run_parses_only_new_responses_and_those_of_its_day(spark, soil_tables, tmp_path):
+    def response(number: int, fetched: int, day: int, value: int) -> tuple:
+        body = f'<response><node><v t="202310{day}T12:00:00">{value}</v></node></response>'
+        return number, number % 10, utc(f"2023-10-{fetched} 20:00"), body
+
+    def winds(day: int, *responses: tuple) -> list[tuple]:
+        write_tables(tmp_path / "in", station_responses=list(responses))
+        hours = daily.daily_sensor_run(spark, data_dir, out_dir, utc(f"2023-10-{day} 21:05"))
+        return rows_of(hours.where("metric = 'wind_speed_100_hz'"), "device_id", "value")
+
+    data_dir, out_dir = soil_tables(), f"{tmp_path}/out"
+    of_the_day = [response(2, 21, 21, 2), response(3, 21, 21, 3)]
+    assert winds(20, response(1, 25, 20, 1), *of_the_day) == [(1, 1)]
+    # The first response is swapped for one of the next day, which would show if it were parsed.
+    swapped, refetch = response(1, 25, 21, 99), response(13, 30, 21, 4)
+    assert winds(21, swapped, *of_the_day, refetch) == [(2, 2), (3, 4)]
+
+
+def test_a_resumed_run_sees_what_has_landed_in_its_window_since(spark, soil_tables, tmp_path):
+    first, out = moisture(1, "2023-10-10 01:00", 1), f"{tmp_path}/out"
+    daily.daily_runs_resumed(spark, soil_tables(first), out)
+    later = moisture(2, "2023-10-10 02:00", 2), moisture(3, "2023-10-11 01:00", 3)
+    resumed = daily.daily_runs_resumed(spark, soil_tables(first, *later), out)
+    assert rows_of(resumed, "soil_moisture") == [(1,), (2,), (3,), (5,)]
+
+
+def test_the_last_run_is_the_last_that_sees_a_message(spark, soil_tables):
+    data_dir = soil_tables(moisture(1, "2023-03-25 21:00", 1), moisture(2, "2023-03-25 21:30", 3))
+    assert rows_of(daily.daily_runs_resumed(spark, data_dir), "soil_moisture") == [(3,), (5,)]
+
+
 def test_run_times_follow_the_local_clock():
     assert daily.run_at_or_after(utc("2023-10-28 21:05")) == utc("2023-10-28 21:05")
     assert daily.run_at_or_after(utc("2023-10-28 21:05:01")) == utc("2023-10-29 22:05")
