@@ -1,23 +1,63 @@
-"""Jobs that hold other sources of air temperature against the station at the same site."""
+"""Jobs that hold forecasts and masts against the station at the same site."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.feeds import STATION, WEATHER_MAST
-from sensorframe.functions.times import HOUR, tick_number
+from sensorframe.functions.times import DAY, HOUR, floor_time, tick_number
 from sensorframe.operators.align import error_summary
 from sensorframe.operators.columns import union_all
 from sensorframe.operators.resample import roll_up
 from sensorframe.plans.forecasts import flat_forecast_entries, nested_forecast_entries
-from sensorframe.plans.inputs import BY_DEVICE, raw_messages
+from sensorframe.plans.inputs import BY_DEVICE, raw_messages, raw_responses, screened_forecasts
+from sensorframe.sinks.files import write_csv
 from sensorframe.sources.device_feeds import valid_readings
-from sensorframe.sources.forecasts import FLAT, NESTED
-from sensorframe.sources.station_xml import latest_readings, reported_rows
-from sensorframe.sources.tables import read_table
+from sensorframe.sources.forecasts import FLAT, NESTED, PROVIDERS, newest_entries
+from sensorframe.sources.station_xml import latest_readings, reported_rows, station_hours
+from sensorframe.sources.tables import DAILY_WEATHER, read_table
+from sensorframe.workspace import materialize, output_folder
 
-TEMPERATURE = "air_temperature"
+TEMPERATURE, WIND = "air_temperature", "wind_speed_100_hz"
 SITE_HOUR = ["site_id", "ts"]
 
+# What turns each source's wind speeds into km/h.
+KMH_PER_UNIT = {STATION.name: 3.6, FLAT.name: 3.6, NESTED.name: 1.0}
+
+
+def forecast_days_from_feeds(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Build and export the daily observed and forecast weather that accuracy scoring reads.
+
+    A UTC day covers the ``hours`` that both a provider's newest forecast and the site's stations
+    have. The strongest hourly wind stands in for the observed gust. Winds are in km/h.
+    """
+    forecasts = union_all(
+        newest_entries(screened_forecasts(spark, data_dir, provider), provider).select(
+            *SITE_HOUR,
+            F.lit(provider.name).alias("provider"),
+            "temp",
+            (F.col("wind_gust") * KMH_PER_UNIT[provider.name]).alias("gust"),
+            (F.col("wind_speed") * KMH_PER_UNIT[provider.name]).alias("wind"),
+        )
+        for provider in PROVIDERS
+    )
+
+    def weather(prefix: str, temperature: str, gust: str, wind: str) -> list[Column]:
+        summaries = F.max(temperature), F.min(temperature), F.max(gust), F.avg(wind)
+        named = zip(summaries, DAILY_WEATHER, strict=True)
+        return [summary.alias(f"{prefix}_{name}") for summary, name in named]
+
+    matches = forecasts.join(_site_weather(spark, data_dir), SITE_HOUR)
+    days = matches.groupBy("site_id", "provider", floor_time("ts", DAY).alias("ts")).agg(
+        F.count("*").alias("hours"),
+        *weather("actual", TEMPERATURE, WIND, WIND),
+        *weather("forecasted", "temp", "gust", "wind"),
+    )
+    days = materialize(days)
+    write_csv(days, f"{output_folder(spark, out_dir)}/csv/forecast_days", apart_by=["provider"])
+    return days
+
 
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how each provider's temperature error grows with the hours that it looks ahead."""
@@ -57,13 +97,26 @@ def mast_station_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _site_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap-filled hourly temperature and wind of each site, averaged over its stations."""
+    hours = station_hours(reported_rows(raw_responses(spark, data_dir)))
+    placed = hours.join(_sites(read_table(spark, data_dir, "devices")), BY_DEVICE)
+    return placed.groupBy(*SITE_HOUR).agg(
+        F.avg(TEMPERATURE).alias(TEMPERATURE),
+        (F.avg(WIND) * KMH_PER_UNIT[STATION.name]).alias(WIND),
+    )
+
+
+def _sites(devices: DataFrame) -> DataFrame:
+    return devices.select("device_id", "site_id").where(F.isnotnull("site_id"))
+
+
 def _station_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = STATION.only(TEMPERATURE)
-    reported = reported_rows(read_table(spark, data_dir, "station_responses"), feed)
+    reported = reported_rows(raw_responses(spark, data_dir), feed)
     return _hourly_at_site(latest_readings(reported, feed), read_table(spark, data_dir, "devices"))
 
 
 def _hourly_at_site(readings: DataFrame, devices: DataFrame) -> DataFrame:
     values = readings.withColumnRenamed(TEMPERATURE, "value").where(F.isnotnull("value"))
-    sites = devices.select("device_id", "site_id").where(F.isnotnull("site_id"))
-    return roll_up(values, BY_DEVICE, {"value": "mean"}).join(sites, BY_DEVICE)
+    return roll_up(values, BY_DEVICE, {"value": "mean"}).join(_sites(devices), BY_DEVICE)

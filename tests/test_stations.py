@@ -13,7 +13,12 @@ from sensorframe.plans import (
     stations,
     streams,
 )
-from sensorframe.sources.station_csv import history_rows, read_export_files, timed_lines
+from sensorframe.sources.station_csv import (
+    history_rows,
+    parse_exports,
+    read_export_files,
+    timed_lines,
+)
 from sensorframe.sources.station_xml import reported_rows, station_hours
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of
@@ -50,6 +55,9 @@ AWKWARD_BODIES = [
     response(ONE_VALUE.replace("node", "Node"), ONE_VALUE.replace("v", "V"), ONE_VALUE),
     response(f"<group>{ONE_VALUE}</group>", node(("20231028T12:00:00", "<![CDATA[1e1]]>"))),
     response(*[ONE_VALUE] * 30),
+    response(ONE_VALUE.replace("t=", "T="), ONE_VALUE.replace('">', """" s='T=' T = "+1">""")),
+    response('<node><error MSG="loud"/></node><node><error Msg="no" msg="T=5" MSG="no"/></node>'),
+    response(node(("20231027T00:00:00", 0), *((f"+{step % 7}", step) for step in range(5000)))),
     f'<?xml version="1.0"?>\n<!-- hello -->{response(ONE_VALUE)}\n<!-- bye -->\n',
     f"<answer>{ONE_VALUE}</answer>",
     response(ONE_VALUE) + " and more",
@@ -194,7 +202,7 @@ def test_export_files_are_read_from_folders(spark, tmp_path):
     (tmp_path / "device_id=7").mkdir()
     content = export(HEADER, "2022-01-01;02:00:00;1;2;3;4")
     (tmp_path / "device_id=7" / "old.csv").write_bytes(content)
-    history = history_rows(timed_lines(read_export_files(spark, str(tmp_path))))
+    history = history_rows(timed_lines(parse_exports(read_export_files(spark, str(tmp_path)))))
     assert rows_of(history) == [(7, utc("2022-01-01"), 1.0, 2.0, 3.0, 4.0)]
 
 
@@ -222,6 +230,28 @@ def test_forecast_error_by_lead_equals_forming_all_pairs(spark, data_dir, sql, o
     assert_same_rows(comparisons.forecast_error_by_lead(spark, data_dir), by_hand.tuples(expected))
 
 
+def test_forecast_days_summarise_the_hours_that_both_sides_have(spark, data_dir, sql, tmp_path):
+    hours = by_hand.station_hours(by_hand.timed_values(read_rows(data_dir, "station_responses")))
+    hours = hours.assign(ts=hours.ts.dt.tz_localize(None), wind=hours.wind_speed_100_hz * 3.6)
+    sites = sql("SELECT device_id, site_id FROM devices WHERE site_id IS NOT NULL").to_pandas()
+    observed = hours.merge(sites).groupby(["site_id", "ts"])[["air_temperature", "wind"]].mean()
+    forecasts = sql(f"""
+        SELECT site_id, 'flat' AS provider, ts, temp, wind_gust * 3.6 AS gust,
+               wind_speed * 3.6 AS speed FROM ({forecasts_sql.FLAT_FORECAST_REFRESH})
+        UNION ALL SELECT site_id, 'nested', ts, temp, wind_gust, wind_speed
+        FROM ({forecasts_sql.NESTED_FORECAST_REFRESH})
+    """)
+    pairs = forecasts.to_pandas().merge(observed.reset_index())
+    rules = {"ts": "size", "air_temperature": ["max", "min"], "wind": ["max", "mean"]}
+    rules |= {"temp": ["max", "min"], "gust": "max", "speed": "mean"}
+    days = pairs.groupby(["site_id", "provider", pairs.ts.dt.floor("D").rename("day")]).agg(rules)
+
+    result = comparisons.forecast_days_from_feeds(spark, data_dir, str(tmp_path))
+    assert_same_rows(result, by_hand.tuples(days.reset_index()))
+    exported = spark.read.csv(f"{tmp_path}/csv/forecast_days/provider=flat", header=True)
+    assert 0 < exported.count() == result.where("provider = 'flat'").count()
+
+
 def test_mast_station_comparison(spark, data_dir, sql, observations):
     masts = sql(f"""
         SELECT device_id AS mast_id, site_id, date_trunc('hour', ts) AS ts, avg(value) AS value
