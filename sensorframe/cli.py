@@ -4,7 +4,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from typing import get_args
+from typing import get_args, get_origin
 
 from sensorframe.plans.registry import Job, all_jobs
 from sensorframe.session import build_session
@@ -35,11 +35,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
-    command.add_argument("data_dir", help="the folder of the input tables")
     command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     command.add_argument("--save-to", help="a new Parquet folder for the result")
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+    for parameter in list(inspect.signature(job).parameters.values())[1:]:
         kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
+        if parameter.default is parameter.empty:
+            is_list = get_origin(parameter.annotation) is Sequence
+            command.add_argument(parameter.name, type=kind, nargs="+" if is_list else None)
+            continue
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type=_instant if kind is datetime else kind,

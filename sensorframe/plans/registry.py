@@ -11,6 +11,7 @@ from sensorframe.plans import (
     climate,
     comparisons,
     daily,
+    databases,
     devices,
     effluent,
     forecasts,
@@ -33,6 +34,7 @@ JOB_MODULES = (
     stations,
     forecasts,
     storage,
+    databases,
     streams,
     profiles,
     comparisons,

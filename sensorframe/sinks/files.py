@@ -38,9 +38,9 @@ def write_parquet(rows: DataFrame, path: str, apart_by: Sequence[str] = ()) -> D
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def write_flagged(flagged: DataFrame, path: str) -> None:
-    """Write a detector's findings as CSV, in one folder per feed and metric."""
-    apart_by = ["feed", "metric"]
+def write_flagged(flagged: DataFrame, path: str, source: str = "feed") -> None:
+    """Write a detector's findings as CSV, in one folder per ``source`` and metric."""
+    apart_by = [source, "metric"]
     write_csv(flagged.hint("rebalance", *apart_by), path, apart_by)
 
 
