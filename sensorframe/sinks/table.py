@@ -1,9 +1,9 @@
 """Keyed Parquet tables that can be upserted."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from datetime import date
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorframe.functions.times import utc_date
@@ -17,43 +17,60 @@ _STAGES = "_stages"
 _STAGED, _PUBLISHED, _SEEDED = "_STAGED", "_PUBLISHED", "_SEEDED"
 
 
-def days_of(rows: DataFrame, time: str) -> list[date]:
-    """The UTC days that the rows fall on. The calendar bounds this list, however many rows."""
-    return [day for (day,) in rows.select(utc_date(time)).distinct().collect()]
-
-
 class StoredTable:
     """An ordinary Parquet folder, partitioned by the UTC ``day`` of a time column.
 
-    An upsert reads and rewrites only the days that its batch touches, so the time column must be
-    one of the keys. Overwriting a partition is not atomic, so the merged days are first written to
-    a stage. If a run stops while publishing them, the next write publishes that stage again before
-    it does anything else, and no row is lost. A table takes one writer at a time.
+    With several ``buckets``, each day is divided further by a hash of the first key. That number is
+    fixed for the life of the table.
+
+    An upsert reads and rewrites only the partitions that its batch touches, so the time column must
+    be one of the keys. Overwriting a partition is not atomic, so the merged rows are first written
+    to a stage. If a run stops while publishing them, readers take those partitions from the stage
+    and the next write publishes it again, so no row is lost. A table takes one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], time: str = "ts"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        time: str = "ts",
+        buckets: int = 1,
+    ):
         if time not in keys:
             raise ValueError(f"The keys {list(keys)} must include the time column {time}.")
         self.spark = spark
         self.folder = Folder(spark, path)
         self.keys = list(keys)
-        self.time = time
+        self._levels = {DAY: utc_date(time)}
+        if buckets > 1:
+            self._levels[f"bucket_of_{buckets}"] = F.pmod(F.xxhash64(keys[0]), F.lit(buckets))
+        if self.exists() and self._some_partition() is None:
+            raise ValueError(f"The table {path} is not divided into {buckets} buckets.")
 
     def exists(self) -> bool:
         """Whether the table holds any day."""
-        return any(self._partitions())
-
-    def read(self, schema: StructType | str, days: Iterable[date] | None = None) -> DataFrame:
-        """The declared columns of all rows, or of some days. An absent table reads as empty."""
-        if days is None:
-            paths = [self.folder.path] if self.exists() else []
-        else:
-            names = (f"{DAY}={day}" for day in days)
-            paths = [f"{self.folder.path}/{name}" for name in names if self.folder.has(name)]
-        return self.spark.read.schema(schema).parquet(*paths).drop(DAY)
+        return any(self.folder.names(f"{DAY}=*"))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that the rows fall in. Calendar and buckets bound this list."""
+        return [name for (name,) in rows.select(self._partition()).distinct().collect()]
+
+    def read(self, schema: StructType | str, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The declared columns of all rows, or of some partitions. An absent table is empty."""
+        rows = self._read_published(schema, partitions)
+        for stage in self._interrupted():
+            whole = self.spark.read.parquet(stage.path)
+            staged = self.partitions_of(whole)
+            names = self._all_partitions() if partitions is None else partitions
+            rest = self._read_published(schema, [name for name in names if name not in staged])
+            wanted = whole if partitions is None else whole.where(self._partition().isin(*names))
+            rows = rest.unionByName(wanted.to(rest.schema))
+        return rows
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
+        self._publish_interrupted()
         self._write(rows, "overwrite", "static")
 
     def seed(self, rows: DataFrame) -> None:
@@ -73,7 +90,7 @@ class StoredTable:
             self.append(batch)
             return
         with cached(batch):
-            stored = self.read(batch.select(*self.keys).schema, days_of(batch, self.time))
+            stored = self.read(batch.select(*self.keys).schema, self.partitions_of(batch))
             self.append(batch.join(stored, self.keys, "left_anti").select(*batch.columns))
 
     def upsert(self, batch: DataFrame, recency: Sequence[str] = ()) -> None:
@@ -83,17 +100,16 @@ class StoredTable:
         stays; batches may then come in any order. An empty or refused batch changes nothing.
         """
         self._publish_interrupted()
-        some_day = next(self._partitions(), None)
-        if some_day is None:
+        if not self.exists():
             self.append(require_unique(batch, self.keys))
             return
-        schema = self.spark.read.parquet(f"{self.folder.path}/{some_day}").schema
+        schema = self.spark.read.parquet(f"{self.folder.path}/{self._some_partition()}").schema
         check_columns(batch.columns, schema.names, self.keys)
         with cached(batch), (self.folder / _STAGES).scratch() as stage:
-            days = days_of(batch, self.time)
-            if not days:
+            touched = self.partitions_of(batch)
+            if not touched:
                 return
-            stored = self.read(schema, days)
+            stored = self._read_published(schema, touched)
             if recency:
                 merged = keep_last(stored.unionByName(batch), self.keys, recency)
             else:
@@ -102,21 +118,45 @@ class StoredTable:
             stage.mark(_STAGED)
             self._publish(stage, self.spark.read.schema(schema).parquet(stage.path))
 
-    def _partitions(self) -> Iterator[str]:
-        return self.folder.names(f"{DAY}=*")
+    def _partition(self) -> Column:
+        """The folder of a row, relative to the table."""
+        levels = (F.concat(F.lit(f"{name}="), value) for name, value in self._levels.items())
+        return F.concat_ws("/", *levels)
+
+    def _all_partitions(self) -> Iterator[str]:
+        _, *bucket = self._levels
+        for day in self.folder.names(f"{DAY}=*"):
+            if bucket:
+                yield from (f"{day}/{name}" for name in (self.folder / day).names(f"{bucket[0]}=*"))
+            elif not any((self.folder / day).names("*=*")):
+                yield day
+
+    def _some_partition(self) -> str | None:
+        return next(self._all_partitions(), None)
+
+    def _read_published(self, schema: StructType | str, names: Sequence[str] | None) -> DataFrame:
+        if names is None:
+            paths = [self.folder.path] if self.exists() else []
+        else:
+            paths = [f"{self.folder.path}/{name}" for name in names if self.folder.has(name)]
+        return self.spark.read.schema(schema).parquet(*paths).drop(*self._levels)
+
+    def _interrupted(self) -> list[Folder]:
+        """The complete stage that was not published, if any. There is never more than one."""
+        stages = (self.folder / _STAGES / name for name in (self.folder / _STAGES).names())
+        return [stage for stage in stages if stage.has(_STAGED) and not stage.has(_PUBLISHED)]
 
     def _publish_interrupted(self) -> None:
-        stages = self.folder / _STAGES
-        for stage in (stages / name for name in stages.names()):
-            if stage.has(_STAGED) and not stage.has(_PUBLISHED):
-                self._publish(stage, self.spark.read.parquet(stage.path))
+        for stage in self._interrupted():
+            self._publish(stage, self.spark.read.parquet(stage.path))
 
     def _publish(self, stage: Folder, rows: DataFrame) -> None:
         self._write(rows, "overwrite", "dynamic")
         stage.mark(_PUBLISHED)
 
     def _write(self, rows: DataFrame, mode: str, scope: str = "static") -> None:
-        # Rebalancing gives a small day one file and splits a large one over many tasks.
-        by_day = rows.withColumn(DAY, utc_date(self.time)).hint("rebalance", DAY)
-        writer = by_day.sortWithinPartitions(DAY, *self.keys).write.partitionBy(DAY)
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        levels = list(self._levels)
+        placed = rows.withColumns(self._levels).hint("rebalance", *levels)
+        writer = placed.sortWithinPartitions(*levels, *self.keys).write.partitionBy(*levels)
         writer.option("partitionOverwriteMode", scope).parquet(self.folder.path, mode)

@@ -56,7 +56,7 @@ class FeedDecoder:
 
     def latest(self, messages: DataFrame, devices: DataFrame) -> DataFrame:
         """As ``decode``, keeping only the message read last per device, instant and channel."""
-        return keep_last(self.decode(messages, devices), [*DEVICE, "ts", "channel"], ["seq"])
+        return read_last(self.decode(messages, devices))
 
     def validate(self, rows: DataFrame) -> DataFrame:
         """Null the slots that lie outside their measure's valid range."""
@@ -100,6 +100,10 @@ class FeedDecoder:
         with_sums = [feed.name for feed in self.feeds if "sum" in feed.rules.values()]
         return filled.where(F.col("feed").isin(with_sums) | F.coalesce(*means).isNotNull())
 
+    def metrics_by_slot(self, feed: Feed) -> dict[str, str]:
+        """The name of the measure in each slot that a feed uses."""
+        return {slot: measure.metric for slot, measure in self._slots[feed.name].items()}
+
     def wide(
         self, rows: DataFrame, feed: Feed, keep: Sequence[str] = ("device_id", "ts")
     ) -> DataFrame:
@@ -197,6 +201,11 @@ class FeedDecoder:
         return self._by_feed(by_feed, f"map<string, {_MEASURE_TYPE}>")
 
 
+def read_last(decoded: DataFrame) -> DataFrame:
+    """Of decoded messages, the one read last per device, instant and channel."""
+    return keep_last(decoded, [*DEVICE, "ts", "channel"], ["seq"])
+
+
 def valid_readings(messages: DataFrame, devices: DataFrame, feed: Feed) -> DataFrame:
     """One feed's latest messages as rows of named, validated measures at their own times."""
     decoder = FeedDecoder([feed])

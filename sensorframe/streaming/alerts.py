@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,7 +10,8 @@ from sensorframe.feeds import Feed
 from sensorframe.operators.columns import union_all
 from sensorframe.operators.thresholds import beyond_limits
 from sensorframe.sinks.table import StoredTable
-from sensorframe.sources.device_feeds import FeedDecoder
+from sensorframe.sources.device_feeds import DEVICE, FeedDecoder
+from sensorframe.workspace import as_lookup
 
 SCHEMA = (
     "seq bigint, device_id bigint, metric string, ts timestamp, value double, low double, "
@@ -28,19 +29,27 @@ class ThresholdAlerts:
     def __init__(self, path: str, limits: Mapping[Feed, DataFrame]):
         spark = next(iter(limits.values())).sparkSession
         self.table = StoredTable(spark, path, ["ts", "seq", "metric"])
-        self.limits = limits
+        self.decoder = FeedDecoder(list(limits))
+        self.limits = as_lookup(union_all(self._by_slot(feed, limits[feed]) for feed in limits))
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Append those alerts of each increment that are not in the table yet."""
-        alerts = union_all(self._alerts(messages, feed) for feed in self.limits)
+        valid = self.decoder.validate(self.decoder.decode(messages, self.limits.select(*DEVICE)))
+        readings = valid.select("seq", *DEVICE, "ts", *self.decoder.slots)
+        beyond = beyond_limits(readings, self.limits, DEVICE, self.decoder.slots)
+        alerts = self.decoder.name_metrics(beyond).drop("feed")
         return alerts.writeStream.foreachBatch(lambda new, _: self.table.insert_new(new.distinct()))
 
     def read(self) -> DataFrame:
         return self.table.read(SCHEMA)
 
-    def _alerts(self, messages: DataFrame, feed: Feed) -> DataFrame:
-        decoder, limits = FeedDecoder([feed]), self.limits[feed]
-        watched = limits.select("device_id", F.lit(feed.name).alias("feed"))
-        valid = decoder.validate(decoder.decode(messages, watched))
-        readings = decoder.wide(valid, feed, keep=["seq", "device_id", "ts"])
-        return beyond_limits(readings, limits, ["device_id"], feed.metrics)
+    def _by_slot(self, feed: Feed, limits: DataFrame) -> DataFrame:
+        """A feed's limits under the names of the decoder's slots, so one scan serves all feeds."""
+        metrics = self.decoder.metrics_by_slot(feed)
+
+        def limit(slot: str, side: str) -> Column:
+            value = F.col(f"{metrics[slot]}_{side}") if slot in metrics else F.lit(None)
+            return value.cast("double").alias(f"{slot}_{side}")
+
+        sides = (limit(slot, side) for slot in self.decoder.slots for side in ("low", "high"))
+        return limits.select("device_id", F.lit(feed.name).alias("feed"), *sides)

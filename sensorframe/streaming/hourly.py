@@ -1,15 +1,15 @@
 """Hourly tables that follow a stream.
 
 A late or revised reading can change an hour of any age, and a state store would have to remember
-every reading for that. So the readings go to a log that is partitioned by day, and each increment
-recomputes the hours that it touches from there. The roll-ups ignore copies, which makes an
-increment that is delivered twice harmless. Filling a gap needs later hours, so the stored hours
-are unfilled and readers fill them.
+every reading for that. So each message is decoded once and its numbers go to a log, and an
+increment recomputes the hours that it touches from there. Log and table are partitioned by day and
+by a bucket of devices, so a late message costs one bucket of its day. The roll-ups ignore copies,
+which makes an increment that is delivered twice harmless. Filling a gap needs later hours, so the
+stored hours are unfilled and readers fill them.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,9 +21,10 @@ from sensorframe.functions.times import HOUR, floor_time
 from sensorframe.operators.columns import record
 from sensorframe.operators.resample import fill_buckets, roll_up
 from sensorframe.operators.series import Series
-from sensorframe.sinks.table import StoredTable, days_of
-from sensorframe.sources.device_feeds import DEVICE, FeedDecoder
+from sensorframe.sinks.table import StoredTable
+from sensorframe.sources.device_feeds import DEVICE, FeedDecoder, read_last
 from sensorframe.sources.station_xml import latest_readings, reported_rows
+from sensorframe.sources.tables import spread
 from sensorframe.workspace import as_lookup, materialize, run_together
 
 _DEVICE_HOUR = "device_id bigint, feed string, ts timestamp"
@@ -32,25 +33,23 @@ _DEVICE_HOUR = "device_id bigint, feed string, ts timestamp"
 class _LoggedHours(ABC):
     """A table of hours, and the log that they are recomputed from."""
 
-    def __init__(self, spark: SparkSession, folder: str, time: str, keys: list[str]):
-        self.log = StoredTable(spark, f"{folder}/log", ["device_id", time], time)
-        self.hours = StoredTable(spark, f"{folder}/hours", keys)
+    def __init__(self, spark: SparkSession, folder: str, keys: list[str], buckets: int):
+        self.log = StoredTable(spark, f"{folder}/log", keys, buckets=buckets)
+        self.hours = StoredTable(spark, f"{folder}/hours", keys, buckets=buckets)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(lambda increment, _: self.absorb(increment))
 
     def absorb(self, increment: DataFrame) -> None:
         """Log one increment, and upsert the hours that it touches."""
-        hour = floor_time(self.log.time, HOUR).alias("hour")
-        new = self._to_log(increment)
-        touched, _ = run_together(
-            new.sparkSession,
-            [
-                partial(as_lookup, new.select("device_id", hour).distinct()),
-                partial(self.log.append, new),
-            ],
-        )
-        logged = self.log.read(new.schema, days_of(touched, "hour"))
+        hour, new = floor_time("ts", HOUR).alias("hour"), materialize(self._to_log(increment))
+        actions = [
+            partial(as_lookup, new.select("device_id", hour).distinct()),
+            partial(self.log.partitions_of, new),
+            partial(self.log.append, new),
+        ]
+        touched, partitions, _ = run_together(new.sparkSession, actions)
+        logged = self.log.read(new.schema, partitions)
         affected = logged.select("*", hour).join(touched, ["device_id", "hour"], "left_semi")
         self.hours.upsert(self._to_hours(affected.drop("hour")))
 
@@ -64,23 +63,29 @@ class _LoggedHours(ABC):
 
 
 class _MessageHours(_LoggedHours):
-    def __init__(self, folder: str, devices: DataFrame, decoder: FeedDecoder):
-        super().__init__(devices.sparkSession, folder, "arrived_at", [*DEVICE, "ts"])
+    def __init__(self, folder: str, devices: DataFrame, decoder: FeedDecoder, buckets: int):
+        super().__init__(devices.sparkSession, folder, [*DEVICE, "ts"], buckets)
         self.devices = devices
         self.decoder = decoder
 
     def _to_log(self, increment: DataFrame) -> DataFrame:
-        return increment.where(F.isnotnull("arrived_at"))
+        return self.decoder.to_map(self.decoder.decode(spread(increment, "seq"), self.devices))
 
 
 class HourlyTotals(_MessageHours):
     """Unfilled means, sums and counts per measure, in which every distinct message counts."""
 
     def read(self) -> DataFrame:
-        return _read_totals(self.hours)
+        totals = "map<string, struct<readings: bigint, value: double>>"
+        return (
+            self.hours.read(f"{_DEVICE_HOUR}, by_metric {totals}")
+            .select("*", F.explode("by_metric").alias("metric", "total"))
+            .select("feed", "device_id", "ts", "metric", "total.*")
+            .where("readings > 0")
+        )
 
     def _to_hours(self, logged: DataFrame) -> DataFrame:
-        valid = self.decoder.validate(self.decoder.decode(logged, self.devices).distinct())
+        valid = self.decoder.validate(self.decoder.from_map(logged).distinct())
         return self.decoder.to_map(roll_up(valid, DEVICE, _counting(self.decoder)))
 
 
@@ -94,7 +99,7 @@ class DeviceHours(_MessageHours):
 
     def _to_hours(self, logged: DataFrame) -> DataFrame:
         # An hour whose messages were all superseded by valueless ones is stored as void.
-        valid = self.decoder.validate(self.decoder.latest(logged, self.devices))
+        valid = self.decoder.validate(read_last(self.decoder.from_map(logged)))
         rules = self.decoder.rules | {"has_value": "bool_or"}
         return self.decoder.to_map(roll_up(valid, DEVICE, rules))
 
@@ -102,8 +107,8 @@ class DeviceHours(_MessageHours):
 class StationHours(_LoggedHours):
     """The gap-filled hours of the stations, in which a refetch revises what came before."""
 
-    def __init__(self, spark: SparkSession, folder: str, feed: Feed = STATION):
-        super().__init__(spark, folder, "ts", ["device_id", "ts"])
+    def __init__(self, spark: SparkSession, folder: str, buckets: int, feed: Feed = STATION):
+        super().__init__(spark, folder, ["device_id", "ts"], buckets)
         self.feed = feed
 
     def read(self) -> DataFrame:
@@ -111,52 +116,14 @@ class StationHours(_LoggedHours):
         return fill_buckets(stored, Series(["device_id"], step=HOUR), self.feed.rules)
 
     def _to_log(self, increment: DataFrame) -> DataFrame:
-        return materialize(reported_rows(increment, self.feed))
+        return reported_rows(spread(increment, "response_id"), self.feed)
 
     def _to_hours(self, logged: DataFrame) -> DataFrame:
         return roll_up(latest_readings(logged, self.feed), ["device_id"], self.feed.rules)
 
 
-class WatermarkedTotals:
-    """The rows of ``HourlyTotals``, computed in Spark's state store instead of from a log.
-
-    An increment then costs only its own size. In return, a message that lags the newest one by
-    more than ``lateness`` may be ignored; that is what bounds the state.
-    """
-
-    def __init__(self, folder: str, devices: DataFrame, decoder: FeedDecoder, lateness: timedelta):
-        self.hours = StoredTable(devices.sparkSession, f"{folder}/hours", [*DEVICE, "ts"])
-        self.devices = devices
-        self.decoder = decoder
-        self.lateness = lateness
-
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        decoded = self.decoder.decode(messages, self.devices)
-        recent = decoded.withWatermark("ts", f"{self.lateness.total_seconds():.0f} seconds")
-        valid = self.decoder.validate(recent.dropDuplicates(["seq", "ts"]))
-        windows = valid.groupBy(*DEVICE, F.window("ts", "1 hour")).agg(
-            *(rule(F.col(slot)).alias(slot) for slot, rule in _counting(self.decoder).items())
-        )
-        updates = self.decoder.to_map(windows.withColumn("ts", F.col("window.start")))
-        writer = updates.drop("window").writeStream.outputMode("update")
-        return writer.foreachBatch(lambda changed, _: self.hours.upsert(changed))
-
-    def read(self) -> DataFrame:
-        return _read_totals(self.hours)
-
-
 def _counting(decoder: FeedDecoder) -> dict[str, Callable[[Column], Column]]:
     def counted(rule: str, value: Column) -> Column:
         return record(readings=F.count(value), value=F.call_function(rule, value))
 
     return {slot: partial(counted, rule) for slot, rule in decoder.rules.items()}
-
-
-def _read_totals(hours: StoredTable) -> DataFrame:
-    totals = "map<string, struct<readings: bigint, value: double>>"
-    return (
-        hours.read(f"{_DEVICE_HOUR}, by_metric {totals}")
-        .select("*", F.explode("by_metric").alias("metric", "total"))
-        .select("feed", "device_id", "ts", "metric", "total.*")
-        .where("readings > 0")
-    )

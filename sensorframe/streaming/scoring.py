@@ -10,6 +10,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from sensorframe.models.sequence import SequenceDetector
+from sensorframe.workspace import as_lookup
+
+JOIN_SALTS = 16
 
 _WINDOW = "micros array<bigint>, value array<double>"
 
@@ -20,8 +23,8 @@ def score_stream(values: DataFrame, models: DataFrame, detector: SequenceDetecto
     ``values`` has the detector's keys, ``ts`` and ``value``, and each series must arrive in time
     order across increments; a row no later than one already seen is ignored. The state of a series
     is its last window, so scores begin once the stream has brought a full one. Rows before the
-    last training window are dropped ahead of the shuffle, so a task sees only a series' new hours,
-    however long its history.
+    last training window are dropped first, so the task of a series sees only its new hours, however
+    long its history.
     """
     keys, steps = list(detector.keys), detector.steps
 
@@ -38,9 +41,7 @@ def score_stream(values: DataFrame, models: DataFrame, detector: SequenceDetecto
         if len(times) > steps:
             yield pd.DataFrame([(*key, times, seen)], columns=[*keys, "micros", "value"])
 
-    needed = values.join(models.select(*keys, "last_window_from"), keys).where(
-        F.col("ts") >= F.col("last_window_from")
-    )
+    needed = _since_last_window(values, models, keys)
     schema = StructType([*(values.schema[key] for key in keys), *StructType.fromDDL(_WINDOW)])
     extended = (
         needed.select(*keys, F.unix_micros("ts").alias("micros"), "value")
@@ -56,3 +57,17 @@ def score_stream(values: DataFrame, models: DataFrame, detector: SequenceDetecto
         "value",
     )
     return detector.score(blocks, models)
+
+
+def _since_last_window(values: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows from their series' last training window on.
+
+    What precedes the earliest such window never reaches the join. Spark splits no hot key in a
+    stateful stream, so the join is salted.
+    """
+    earliest = models.agg(F.unix_micros(F.min("last_window_from"))).first()[0]
+    recent = values.where(F.col("ts") >= F.timestamp_micros(F.lit(earliest)))
+    salted = recent.withColumn("salt", F.pmod(F.hash("ts"), F.lit(JOIN_SALTS)))
+    salts = F.explode(F.lit(list(range(JOIN_SALTS)))).alias("salt")
+    starts = as_lookup(models.select(*keys, "last_window_from", salts))
+    return salted.join(starts, [*keys, "salt"]).where(F.col("ts") >= F.col("last_window_from"))

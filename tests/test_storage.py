@@ -70,7 +70,9 @@ def test_a_stop_while_publishing_loses_no_row(spark, table, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(StoredTable, "_write", lose_rows_and_stop)
         table.upsert(frame(spark, BATCH, PARTIAL))
-    assert STORED[0] not in rows_of(table.read(SCHEMA))
+    assert STORED[0] not in rows_of(spark.read.parquet(table.folder.path).drop("day"))
+    assert rows_of(table.read(SCHEMA)) == MERGED
+    assert rows_of(table.read(PARTIAL, ["day=2023-10-03"])) == [BATCH[1]]
 
     table.upsert(frame(spark, BATCH, PARTIAL))
     assert rows_of(table.read(SCHEMA)) == MERGED
@@ -83,7 +85,7 @@ def test_a_stop_while_publishing_loses_no_row(spark, table, monkeypatch):
 
 def test_with_recency_an_older_batch_does_not_win(spark, table):
     table.upsert(frame(spark, [(1, at(0), 0.0, 0.0), (2, at(0), 5.0, None)], SCHEMA), recency=["a"])
-    assert rows_of(table.read(SCHEMA, [at().date()])) == [STORED[0], (2, at(0), 5.0, None)]
+    assert rows_of(table.read(SCHEMA, ["day=2023-10-01"])) == [STORED[0], (2, at(0), 5.0, None)]
 
 
 def test_seeding_completes_a_partial_load_and_happens_once(spark, table):
@@ -97,6 +99,18 @@ def test_replacing_drops_all_earlier_days(spark, table):
     assert rows_of(table.read(SCHEMA), "id") == [(9,)]
 
 
+def test_a_table_keeps_its_number_of_buckets(spark, tmp_path):
+    def opened(buckets: int) -> StoredTable:
+        return StoredTable(spark, str(tmp_path), ["id", "ts"], buckets=buckets)
+
+    opened(5).upsert(frame(spark, STORED, SCHEMA))
+    opened(5).upsert(frame(spark, BATCH, PARTIAL))
+    assert rows_of(opened(5).read(SCHEMA)) == MERGED
+    for other in (1, 6):
+        with pytest.raises(ValueError, match="buckets"):
+            opened(other)
+
+
 def test_an_absent_table_reads_as_empty(spark, tmp_path):
     assert StoredTable(spark, f"{tmp_path}/absent", ["id", "ts"]).read(SCHEMA).isEmpty()
 

@@ -61,13 +61,18 @@ def test_totals_count_each_message_once_despite_copies_and_a_failure(spark, tmp_
     assert rows_of(totals, "ts", "readings", "value") == [(at(0), 2, 15), (at(5000), 1, 1)]
 
 
-def test_the_watermark_admits_only_bounded_lateness(spark, tmp_path):
-    site = Site(spark, tmp_path)
-    first = moisture(1, 10, 10)
-    for rows in ([first], [first, moisture(2, 9, 1), moisture(3, 0, 1)]):
-        site.land("device_messages", *rows)
-        totals = site.run(streams.stream_hourly_watermarked, lateness_hours=2)
-    assert rows_of(totals, "ts", "readings") == [(at(9), 1), (at(10), 1)]
+def test_a_very_late_message_counts_and_rewrites_only_its_bucket_of_its_day(spark, tmp_path):
+    site, table = Site(spark, tmp_path), tmp_path / "out" / "streams" / "hourly_totals" / "hours"
+    far_future = moisture(3, 500_000, 1)
+    site.land("device_messages", moisture(1, 0, 10), acidity(2, 0, 7), far_future)
+    site.run(streams.stream_hourly, buckets=64)
+    before = set(table.rglob("part-*"))
+
+    site.land("device_messages", moisture(4, 0.5, 20))
+    totals = site.run(streams.stream_hourly, buckets=64)
+    assert rows_of(totals, "ts", "value") == [(at(0), 7), (at(0), 15), (at(500_000), 1)]
+    assert len(before) == 3 and len(before - set(table.rglob("part-*"))) == 1
+    assert "payload" not in spark.read.parquet(str(table.parent / "log")).columns
 
 
 def test_late_and_revised_messages_reshape_the_filled_hours(spark, tmp_path):
