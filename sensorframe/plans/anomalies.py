@@ -59,7 +59,7 @@ def ingest_then_detect(spark: SparkSession, data_dir: str, out_dir: str | None =
     flagged = for_each(merged, _near_extremes)
     fresh = new_hours.select("feed", *HOUR_KEY, F.lit(True).alias("fresh"))
     marked = flagged.join(fresh, ["feed", *HOUR_KEY], "left").fillna({"fresh": False})
-    return report_findings(marked, out_dir, "threshold")
+    return report_findings(marked, out_dir, "ingested")
 
 
 def all_feeds_anomalies(
@@ -69,7 +69,8 @@ def all_feeds_anomalies(
     out_dir = output_folder(spark, out_dir)
     builds = (device_hourly_backfill, station_hourly)
     run_together(spark, [partial(build, spark, data_dir, out_dir) for build in builds])
-    return threshold_anomalies(spark, data_dir=out_dir, out_dir=out_dir)
+    flagged = for_each(histories(spark, out_dir), _near_extremes)
+    return report_findings(flagged, out_dir, "all_feeds")
 
 
 def seasonal_anomalies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,24 +3,23 @@
 In production, pass the ``landing_dir`` under which new Parquet files arrive, one folder per table,
 and run the job as often as its output should be fresh. Without a ``landing_dir``, the job replays
 the stored tables of ``data_dir`` in a few increments, stopping and resuming after each.
+
+The hourly jobs divide each day of their tables into ``buckets`` of devices. Choose so many that one
+holds a few hundred megabytes of a day, and keep that number for the life of ``out_dir``.
 """
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from sensorframe.models.sequence import WINDOW
 from sensorframe.operators.clean import drop_incomplete_rows
 from sensorframe.operators.columns import stack_measures
 from sensorframe.operators.thresholds import fit_limits
 from sensorframe.plans.inputs import BY_DEVICE, HISTORY_TABLES, for_each, stored_hours
-from sensorframe.plans.sequences import (
-    NEXT_VALUE_DETECTOR,
-    load_next_value_models,
-    sequence_model_fit,
-)
+from sensorframe.plans.sequences import next_value_models, sequence_model_fit
 from sensorframe.sources.device_feeds import FeedDecoder
 from sensorframe.sources.tables import read_catalogue, read_table
 from sensorframe.streaming import hourly
@@ -28,9 +27,10 @@ from sensorframe.streaming.alerts import ThresholdAlerts
 from sensorframe.streaming.forecasts import NewestForecasts
 from sensorframe.streaming.landing import catch_up, read_landed, replay
 from sensorframe.streaming.scoring import score_stream
-from sensorframe.workspace import Folder, as_lookup, output_folder
+from sensorframe.workspace import Folder, output_folder
 
 REPLAY_INCREMENTS = 3
+DEVICE_BUCKETS = 4
 
 # The order in which the rows of each table arrive.
 ARRIVAL_ORDER = {
@@ -42,47 +42,43 @@ ARRIVAL_ORDER = {
 
 
 def stream_hourly(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    landing_dir: str | None = None,
+    buckets: int = DEVICE_BUCKETS,
 ) -> DataFrame:
     """Keep unfilled hourly means and totals of all device feeds, however late messages come."""
     folder = _folder(spark, out_dir, "hourly_totals")
-    totals = hourly.HourlyTotals(folder.path, *_devices_and_decoder(spark, data_dir))
+    totals = hourly.HourlyTotals(folder.path, *_devices_and_decoder(spark, data_dir), buckets)
     _follow(folder, data_dir, landing_dir, ["device_messages"], totals.writer)
     return totals.read()
 
 
-def stream_hourly_watermarked(
+def stream_hourly_upsert(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     landing_dir: str | None = None,
-    lateness_hours: int = 96,
-) -> DataFrame:
-    """As ``stream_hourly`` from bounded state, for feeds whose lateness has a known limit."""
-    folder = _folder(spark, out_dir, "watermarked_totals")
-    devices, decoder = _devices_and_decoder(spark, data_dir)
-    lateness = timedelta(hours=lateness_hours)
-    totals = hourly.WatermarkedTotals(folder.path, devices, decoder, lateness)
-    _follow(folder, data_dir, landing_dir, ["device_messages"], totals.writer)
-    return totals.read()
-
-
-def stream_hourly_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
+    buckets: int = DEVICE_BUCKETS,
 ) -> DataFrame:
     """Fold each increment of messages into a gap-filled hourly table equal to a full rebuild."""
     folder = _folder(spark, out_dir, "device_hours")
-    hours = hourly.DeviceHours(folder.path, *_devices_and_decoder(spark, data_dir))
+    hours = hourly.DeviceHours(folder.path, *_devices_and_decoder(spark, data_dir), buckets)
     _follow(folder, data_dir, landing_dir, ["device_messages"], hours.writer)
     return hours.read()
 
 
 def stream_station_hourly(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    landing_dir: str | None = None,
+    buckets: int = DEVICE_BUCKETS,
 ) -> DataFrame:
     """Keep the stations' hourly table current as responses and revised refetches land."""
     folder = _folder(spark, out_dir, "station_hours")
-    hours = hourly.StationHours(spark, folder.path)
+    hours = hourly.StationHours(spark, folder.path, buckets)
     _follow(folder, data_dir, landing_dir, ["station_responses"], hours.writer)
     return hours.read()
 
@@ -103,8 +99,8 @@ def stream_threshold_alerts(
     """Raise one alert for each incoming reading that passes the limits of its stored history."""
     folder, catalogue = _folder(spark, out_dir, "alerts"), read_catalogue(spark, data_dir)
     limits = {
-        catalogue.feed(feed.name).only(*feed.metrics): as_lookup(
-            fit_limits(stored_hours(spark, data_dir, feed), BY_DEVICE, feed.metrics)
+        catalogue.feed(feed.name).only(*feed.metrics): fit_limits(
+            stored_hours(spark, data_dir, feed), BY_DEVICE, feed.metrics
         )
         for feed in HISTORY_TABLES
     }
@@ -114,7 +110,11 @@ def stream_threshold_alerts(
 
 
 def stream_sequence_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    landing_dir: str | None = None,
+    window: int = WINDOW,
 ) -> DataFrame:
     """Score hourly rows as they arrive with the saved next-value models, each row once.
 
@@ -122,16 +122,17 @@ def stream_sequence_scoring(
     """
     out_dir = output_folder(spark, out_dir)
     folder = _folder(spark, out_dir, "sequence_scores")
-    if not (models := load_next_value_models(spark, out_dir)):
-        sequence_model_fit(spark, data_dir, out_dir)
-        models = load_next_value_models(spark, out_dir)
+    store = next_value_models(spark, out_dir, window)
+    if not (models := store.load()):
+        sequence_model_fit(spark, data_dir, out_dir, window)
+        models = store.load()
 
     def complete_values(hours: DataFrame, measures: list[str]) -> DataFrame:
         return stack_measures(drop_incomplete_rows(hours, measures), ["device_id", "ts"], measures)
 
     def writer(*streams: DataFrame) -> DataStreamWriter:
         values = for_each(dict(zip(HISTORY_TABLES, streams, strict=True)), complete_values)
-        scores = score_stream(values, models, NEXT_VALUE_DETECTOR)
+        scores = score_stream(values, models, store.detector)
         return scores.writeStream.format("parquet").option("path", f"{folder.path}/scores")
 
     _follow(folder, data_dir, landing_dir, list(HISTORY_TABLES.values()), writer)
