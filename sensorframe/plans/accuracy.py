@@ -35,28 +35,36 @@ def forecast_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def accuracy_seasonality(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, scores_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    scores_dir: str | None = None,
+    column: str = "average_accuracy",
 ) -> DataFrame:
-    """Split each provider's daily average accuracy into trend, weekly pattern and residual.
+    """Split one ``column`` of each provider's daily scores into trend, weekly pattern and residual.
 
     Series of under two weeks or with nulls are refused and reported.
     """
     out_dir, series = output_folder(spark, out_dir), Series(SITE_PROVIDER, step=DAY)
-    averages = _read_scores(spark, data_dir, out_dir, scores_dir).select(
-        *SITE_PROVIDER, "ts", F.col("average_accuracy").alias("observed")
+    observed = _read_scores(spark, data_dir, out_dir, scores_dir).select(
+        *SITE_PROVIDER, "ts", F.col(column).alias("observed")
     )
-    days = materialize(sample_asof(averages, series, DAY))
+    days = materialize(sample_asof(observed, series, DAY))
     refused = undecomposable(days, SITE_PROVIDER, DAYS_PER_WEEK)
     write_csv(refused, f"{out_dir}/reports/refused_accuracy_series")
     return decompose(days, series, DAYS_PER_WEEK)
 
 
 def provider_accuracy_comparison(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, scores_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    scores_dir: str | None = None,
+    column: str = "average_accuracy",
 ) -> DataFrame:
-    """Summarise per site the flat provider's daily accuracy minus the nested provider's."""
+    """Summarise per site one ``column`` of the flat provider's daily scores minus the nested's."""
     scores = _read_scores(spark, data_dir, output_folder(spark, out_dir), scores_dir)
-    pairs = side_by_side(*_by_provider(scores), SITE_DAY, "average_accuracy")
+    pairs = side_by_side(*_by_provider(scores), SITE_DAY, column)
     summary = describe(materialize(pairs), ["site_id"], ["difference"])
     return rename_columns(summary.drop("metric"), {"row_count": "pairs"})
 
