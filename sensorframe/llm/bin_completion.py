@@ -76,7 +76,7 @@ def _best_fit(counts: Counter, capacity: int) -> list[Bin]:
 
 
 class _Stock:
-    """The items that are not packed yet. Bit ``s`` of ``sizes`` is set if one has the size ``s``."""
+    """The items not packed yet. Bit ``s`` of ``sizes`` is set if one has the size ``s``."""
 
     def __init__(self, counts: Counter, capacity: int, max_steps: int):
         self.counts = [counts[size] for size in range(capacity + 1)]

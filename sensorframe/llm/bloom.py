@@ -29,7 +29,7 @@ def build_part(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def probe_levels(
     keys: np.ndarray, cells: np.ndarray, bounds: np.ndarray, parts: np.ndarray
 ) -> np.ndarray:
-    """The level of each key, or 0. Part ``p`` of the filter is ``cells[bounds[p]:bounds[p + 1]]``."""
+    """The level of each key, or 0. Part ``p`` is ``cells[bounds[p] : bounds[p + 1]]``."""
     firsts = bounds[parts]
     sizes = bounds[parts + 1] - firsts
     levels, present = np.zeros(len(keys), np.int8), np.flatnonzero(sizes)

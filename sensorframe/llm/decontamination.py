@@ -143,7 +143,8 @@ def _corpus_counts(texts: DataFrame, shingles: np.ndarray, widths: np.ndarray) -
         wanted = pd.Index(shared.value)
         counts = np.zeros(len(wanted), np.int64)
         for batch in text_slices(batches):
-            _, found = _find_shingles(split_words(batch["data"], LETTERS_AND_DIGITS), wanted, widths)
+            words = split_words(batch["data"], LETTERS_AND_DIGITS)
+            _, found = _find_shingles(words, wanted, widths)
             np.add.at(counts, found, 1)
         seen = np.flatnonzero(counts)
         yield pa.record_batch([seen, counts[seen]], ["shingle", "n"])

@@ -81,8 +81,13 @@ def scan_licenses(
 
     scanned = byte_texts(identified(docs)).mapInArrow(scan, from_arrow_schema(_SCANNED))
     first = F.get("notices", 0)
-    coverage = F.coalesce(first["coverage"], F.lit(0.0)).alias("coverage")
-    return scanned.select("doc_id", "n_words", first["license"].alias("license"), coverage, "notices")
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        first["license"].alias("license"),
+        F.coalesce(first["coverage"], F.lit(0.0)).alias("coverage"),
+        "notices",
+    )
 
 
 class _Matcher:

@@ -31,10 +31,10 @@ def cut_pieces(
 ) -> DataFrame:
     """Encode each document, add ``end_id``, and cut it into pieces of at most ``context`` tokens.
 
-    Returns ``doc_id``, the ``piece`` from 0, its ``start`` and ``length`` in tokens, and its ``ids``
-    as little-endian 32-bit integers. Only the first piece of a document may be short. A null or
-    empty text is one piece with the end id alone. The package's docstring has the rules for ids,
-    long texts, other columns and empty tables.
+    Returns ``doc_id``, the ``piece`` from 0, its ``start`` and ``length`` in tokens, and its
+    ``ids`` as little-endian 32-bit integers. Only the first piece of a document may be short. A
+    null or empty text is one piece with the end id alone. The package's docstring has the rules for
+    ids, long texts, other columns and empty tables.
     """
 
     def cut(doc_ids: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:

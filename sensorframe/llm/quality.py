@@ -74,7 +74,7 @@ def judge_quality(
 def apply_quality_rules(
     docs: DataFrame, rules: QualityRules | None = None, host: str = "source"
 ) -> DataFrame:
-    """The documents that ``judge_quality`` keeps, with all their columns, less their boilerplate."""
+    """The documents that ``judge_quality`` keeps, with all columns, less their boilerplate."""
     docs, rules = identified(docs), rules or QualityRules()
 
     def is_kept(text: Column, edit: Column) -> Column:

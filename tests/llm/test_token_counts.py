@@ -1,4 +1,5 @@
 import math
+from bisect import bisect_right
 from itertools import pairwise
 
 import pyarrow as pa
@@ -51,7 +52,7 @@ def test_the_histogram_answers_what_the_lengths_themselves_do(spark):
 
     columns = "length", "n_docs", "truncated_tokens", "quantile", "total_docs", "total_tokens"
     assert sorted(histogram.select(*columns).collect()) == [
-        (n, lengths.count(n), kept(n), sum(other <= n for other in lengths) / 100, 100, sum(lengths))
+        (n, lengths.count(n), kept(n), bisect_right(lengths, n) / 100, 100, sum(lengths))
         for n in sorted(set(lengths))
     ]
     limits = [*range(80), lengths[-1] - 1, lengths[-1], 10**10]
