@@ -2,6 +2,10 @@
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder
 of the input tables. All but the last return documents. This file belongs to ``sensorframe.llm``.
+
+Every stage leaves out rows without a ``doc_id``, takes rows that repeat one as a single document,
+works on whole texts of any length, and gives an empty table for an empty one. Other columns pass
+through unchanged, whatever their names, except that ``n_chars`` follows an edited text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +21,39 @@ from sensorframe.workspace import output_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip boilerplate lines, and drop short, repetitive and depleted documents."""
+    """Strip boilerplate lines, and drop short, repetitive and depleted documents.
+
+    Null and empty texts are short. Documents with a null ``source`` count as one host.
+    """
     return apply_quality_rules(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies: that with the smallest id.
+
+    Null and empty texts are copies of nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the long strings that still occur twice."""
+    """Cut out the long strings that still occur twice, and drop the documents that this empties.
+
+    Null and empty texts stay as they are.
+    """
     return remove_repeats(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark."""
+    """Drop the documents that quote the benchmark. Null and empty texts stay."""
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents, and give each piece, with its token ids, a place in a sequence."""
+    """Encode the documents, and give each piece, with its token ids, a place in a sequence.
+
+    A null or empty text is one piece with the end id alone. No other column is carried on.
+    """
     return pack_pieces(cut_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
