@@ -49,8 +49,10 @@ def end_phase(rows: DataFrame) -> DataFrame:
 
     A job of several heavy phases then needs disk for its largest phase, not for their sum.
     """
+    # Spark reads this setting when a DataFrame is made, not when it is computed.
     with setting(rows.sparkSession, RELEASE_SHUFFLES, "true"):
-        return materialize(rows)
+        releasing = rows.select("*")
+    return materialize(releasing)
 
 
 def as_lookup(summary: DataFrame) -> DataFrame:
