@@ -7,6 +7,7 @@ aggregation and a join that adaptive execution can split, so no task gathers a c
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorframe.llm.corpus import join_back
 from sensorframe.workspace import end_phase
 
 
@@ -40,11 +41,12 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point the larger neighbours of each node to the least of it and its neighbours."""
     least = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    joined = join_back(edges, least, "root", "left")
+    return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours to the least of them."""
     both_ends = F.explode(F.array("node", "root")).alias("node")
-    joined = edges.join(_least_neighbours(edges), "node")
+    joined = join_back(edges, _least_neighbours(edges), "node")
     return joined.select(both_ends, F.col("least").alias("root"))

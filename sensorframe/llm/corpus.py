@@ -62,13 +62,22 @@ def total_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
 
 
+def join_back(rows: DataFrame, summary: DataFrame, on: str | list, how: str = "inner") -> DataFrame:
+    """Join an aggregate of any size to rows in which a key may be hot.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, which an
+    aggregate does not until it has been stored.
+    """
+    return rows.join(end_phase(summary).hint("merge"), on, how)
+
+
 def exact_copies(docs: DataFrame) -> DataFrame:
     """The documents whose text is not unique: ``doc_id``, the ``first_id`` and ``n_copies``."""
-    digests = docs.select("doc_id", text_digest().alias("digest"))
+    digests = end_phase(docs.select("doc_id", text_digest().alias("digest")))
     groups = digests.groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies")
     )
-    return end_phase(digests.join(groups.where("n_copies > 1"), "digest").drop("digest"))
+    return end_phase(join_back(digests, groups.where("n_copies > 1"), "digest").drop("digest"))
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -26,7 +26,14 @@ from pyspark.sql import functions as F
 from sensorframe.llm.arrays import list_array, runs, text_slices
 from sensorframe.llm.buckets import Buckets, Records, reduce_buckets
 from sensorframe.llm.components import smallest_reachable
-from sensorframe.llm.corpus import byte_texts, exact_copies, identified, total_bytes, without
+from sensorframe.llm.corpus import (
+    byte_texts,
+    exact_copies,
+    identified,
+    join_back,
+    total_bytes,
+    without,
+)
 from sensorframe.llm.jaccard_tiles import LINKS_SCHEMA, link_tile
 from sensorframe.llm.words import NOT_SPACE, split_words
 from sensorframe.workspace import end_phase, sized_for_join
@@ -76,7 +83,7 @@ def near_duplicate_classes(
 
     roots = smallest_reachable(links.select("doc_id", "root")).toDF("first_id", "root")
     degrees = links.groupBy("doc_id").sum("n_links").toDF("first_id", "degree")
-    return sizes.join(degrees.join(roots, "first_id", "left"), "first_id", "left").select(
+    return join_back(sizes, degrees.join(roots, "first_id", "left"), "first_id", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "first_id").alias("component_id"),
@@ -171,7 +178,7 @@ def _rarest_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     counts = entries.groupBy("shingle").count().where("count > 1")
     rarity = F.shiftleft((F.log2("count") * 256).cast("long"), 48)
     token = rarity + F.shiftrightunsigned("shingle", 16)
-    tokens = entries.join(counts, "shingle").select("doc_id", "size", token.alias("token"))
+    tokens = join_back(entries, counts, "shingle").select("doc_id", "size", token.alias("token"))
     shared = tokens.repartition("doc_id").groupBy("doc_id", "size")
     shared = shared.agg(F.collect_list("token").alias("tokens"))
     length = F.size("tokens") - _least_overlap("size", threshold) + 1
@@ -188,25 +195,25 @@ def _blocks(prefixes: DataFrame, block_entries: int) -> DataFrame:
     rows = prefixes.withColumn("weight", F.col("size") + ROW_WEIGHT)
     tokens = rows.select("doc_id", "weight", F.explode("prefix").alias("token"))
     leaders = tokens.groupBy("token").agg(F.min("doc_id").alias("leader"))
-    rows = tokens.join(leaders, "token").groupBy("doc_id", "weight")
+    rows = join_back(tokens, leaders, "token").groupBy("doc_id", "weight")
     rows = end_phase(rows.agg(F.min("leader").alias("leader")))
 
     n_blocks = 1 + 2 * (rows.agg(F.sum("weight")).first()[0] or 0) // block_entries
     parts = rows.groupBy("leader").agg(F.ceil(F.sum("weight") / block_entries).alias("n_parts"))
     part = F.pmod(F.xxhash64("doc_id"), F.col("n_parts"))
     block = F.pmod(F.pmod(F.xxhash64("leader"), F.lit(n_blocks)) + part, F.lit(n_blocks))
-    return rows.join(parts, "leader").select("doc_id", block.alias("block"))
+    return join_back(rows, parts, "leader").select("doc_id", block.alias("block"))
 
 
 def _wanted_tiles(prefixes: DataFrame, blocks: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each row with its ``block`` and every ``other`` block, or its own, that may hold a partner."""
+    """Each row with its ``block`` and each ``other``, or the same, that may hold a partner."""
     rows = prefixes.join(blocks, "doc_id")
     tokens = rows.select("doc_id", "size", "block", F.explode("prefix").alias("token"))
     holders = tokens.groupBy("token", F.col("block").alias("other")).agg(
         F.min("size").alias("smallest"), F.max("size").alias("largest")
     )
     return (
-        tokens.join(holders, "token")
+        join_back(tokens, holders, "token")
         .where(F.col("largest") >= _least_overlap("size", threshold))
         .where(F.col("size") >= _least_overlap("smallest", threshold))
         .select("doc_id", "block", "other")
