@@ -133,8 +133,16 @@ def prune_correlated(
 def select_features(
     complete: DataFrame, features: Sequence[str], label: str, limit: float = CORRELATION_LIMIT
 ) -> list[str]:
-    """The features that vary and survive pruning, by name. The rows must have no missing values."""
-    varies = complete.agg(*(F.min(name) < F.max(name) for name in features)).first()
+    """The features that vary and survive pruning, by name. The rows must have no missing values.
+
+    For measuring information, the outer hundredths of the labels join the first and the last bin.
+    One wild label would otherwise squeeze all others into a single bin.
+    """
+    *varies, ends = complete.agg(
+        *(F.min(name) < F.max(name) for name in features), F.percentile_approx(label, [0.01, 0.99])
+    ).first()
     varying = [feature for feature, flag in zip(features, varies, strict=True) if flag]
-    decisions = prune_correlated(complete, varying, label, limit)
+    low, high = map(F.lit, ends or (None, None))
+    tamed = complete.withColumn(label, F.least(F.greatest(label, low), high))
+    decisions = prune_correlated(tamed, varying, label, limit)
     return sorted(decision.feature for decision in decisions if decision.kept)

@@ -15,7 +15,6 @@ from sensorframe.workspace import materialize
 
 ROWS_PER_PARTITION = 500_000
 MIN_PARTITIONS = 8
-LABEL_STEPS = 4096
 SEED = 42
 
 
@@ -30,26 +29,30 @@ def in_fixed_order(rows: DataFrame, row_id: str) -> DataFrame:
 
 
 def boosted_importances(
-    rows: DataFrame, features: Sequence[str], label: str, trees: int = 10, depth: int = 4
+    rows: DataFrame, features: Sequence[str], label: str, rounds: int, depth: int
 ) -> dict[str, float]:
-    """Each feature's share of the gain in boosted trees. Without any gain, all share alike."""
+    """Each feature's share of the gain in boosted trees. Without any gain, all share alike.
+
+    A tree counts by the squared error that it takes away. MLlib's own importances ignore the step
+    size, so they drift towards the features that late trees fit noise with.
+    """
     if not features:
         return {}
     vectors = rows.select(label, array_to_vector(F.array(*features)).alias("features"))
-    booster = GBTRegressor(labelCol=label, maxIter=trees, maxDepth=depth, stepSize=0.3, seed=SEED)
-    shares = booster.fit(vectors).featureImportances.toArray()
-    if not shares.any():
+    booster = GBTRegressor(labelCol=label, maxIter=rounds, maxDepth=depth, seed=SEED)
+    model, variance = booster.fit(vectors), rows.agg(F.var_pop(label)).first()[0]
+    reductions = -np.diff([variance, *model.evaluateEachIteration(vectors, "squared")])
+    gains = reductions.clip(0) @ [tree.featureImportances.toArray() for tree in model.trees]
+    if not gains.any():
         return dict.fromkeys(features, 1 / len(features))
-    return dict(zip(features, shares.tolist(), strict=True))
+    return dict(zip(features, (gains / gains.sum()).tolist(), strict=True))
 
 
 @dataclass(frozen=True)
 class Forest:
     """A random forest on standardised features, or the mean label where there are no features.
 
-    Small nodes often tie between features, and a cluster adds up their statistics in any order. So
-    that rounding cannot break those ties, the label is learnt as a whole number of fine steps,
-    whose sums are exact, and the scaler is kept in single precision.
+    The scaler is kept in single precision, so the order in which its sums are taken does not show.
     """
 
     features: Sequence[str]
@@ -65,8 +68,10 @@ class Forest:
         training: DataFrame,
         features: Sequence[str],
         label: str,
-        trees: int = 100,
-        depth: int = 8,
+        trees: int,
+        depth: int,
+        leaf_rows: int,
+        bins: int,
     ) -> "Forest":
         """Fit to rows from ``in_fixed_order`` that have no missing values."""
         low, mean, high = training.agg(F.min(label), F.avg(label), F.max(label)).first()
@@ -75,15 +80,16 @@ class Forest:
         fitted = fit_standard(training, [], features).first().asDict()
         scaler = {name: float(np.float32(value)) for name, value in fitted.items()}
         forest = cls(features, scaler, low, mean, high)
-        steps = F.rint((F.col(label) - low) / (high - low) * LABEL_STEPS)
         regressor = RandomForestRegressor(
             numTrees=trees,
             maxDepth=depth,
-            minInstancesPerNode=5,
+            minInstancesPerNode=leaf_rows,
+            maxBins=bins,
             featureSubsetStrategy="all",
+            cacheNodeIds=True,
             seed=SEED,
         )
-        examples = forest._with_vectors(training).select("features", steps.alias("label"))
+        examples = forest._with_vectors(training).select("features", F.col(label).alias("label"))
         return replace(forest, trees=regressor.fit(examples))
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -91,7 +97,7 @@ class Forest:
         predicted, prediction = rows, F.lit(self.mean).cast("double")
         if self.trees is not None:
             predicted = self.trees.transform(self._with_vectors(rows))
-            prediction = F.col("prediction") / LABEL_STEPS * (self.high - self.low) + self.low
+            prediction = F.col("prediction")
         bounded = F.greatest(F.least(prediction, F.lit(self.high)), F.lit(self.low))
         return predicted.select(*rows.columns, bounded.alias("prediction"))
 

@@ -1,11 +1,14 @@
 """The jobs with a trained model: which rows they give, and their accuracy on held-out rows."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from sensorframe.models.training import Trainer
 from sensorframe.plans import (
+    anomalies,
     climate,
     climate_sql,
     effluent,
@@ -73,7 +76,8 @@ def test_saved_models_score_without_training(spark, data_dir, fitted, samples, m
     assert held_out.model.mean() < 0.6 * held_out["mean"].mean()
     assert report.validation_mae.mean() < 0.6 * report.baseline_mae.mean()
 
-    unscored = to_pandas(spark.read.csv(f"{out_dir}/reports/series_without_model", header=True))
+    report = f"{out_dir}/reports/series_without_saved_next_value"
+    unscored = to_pandas(spark.read.csv(report, header=True))
     assert len(unscored) and not unscored.device_id.astype(int).isin(scored.device_id).any()
 
 
@@ -108,7 +112,7 @@ def test_a_prediction_error_flags_a_spike_in_its_own_hour(spark, tmp_path):
     assert rows_of(flagged, "metric", "ts")[0] == ("soil_temperature", at(290))
 
 
-def test_autoencoders_are_saved_and_flag_a_planted_jump(spark, tmp_path):
+def test_autoencoders_flag_a_planted_jump_and_score_again_once_saved(spark, tmp_path, monkeypatch):
     soil = [(1, at(i), 5.0, np.sin(i / 4), np.cos(i / 4) + 9 * (i >= 110)) for i in range(120)]
     data_dir = write_tables(tmp_path, soil_hours=soil, mast_hours=[(2, at(), *[1.0] * 8)])
     out_dir = f"{tmp_path}/out"
@@ -116,7 +120,50 @@ def test_autoencoders_are_saved_and_flag_a_planted_jump(spark, tmp_path):
     flags = scored.groupby("metric").anomaly
     assert flags.size().tolist() == [24] * 3
     assert flags.get_group("soil_temperature")[-8:].all() and not flags.any()["soil_bulk_ec"]
-    assert spark.read.parquet(f"{tmp_path}/out/models/autoencoder").count() == 3
+    models = spark.read.parquet(f"{tmp_path}/out/models/autoencoder")
+    curves = [row.validation_mae for row in models.select("validation_mae").collect()]
+    assert len(curves) == len(set(map(len, curves))) == 3
+    assert all(len(curve) in (100, np.argmin(curve) + 11) for curve in curves)
+
+    monkeypatch.delattr(Trainer, "train")
+    again = to_pandas(sequences.autoencoder_saved_model_scoring(spark, data_dir, out_dir))
+    tested = again[again.is_test].drop(columns="is_test").reset_index(drop=True)
+    pd.testing.assert_frame_equal(tested, scored, rtol=0, atol=1e-6)
+    trained = again[~again.is_test]
+    assert len(trained) == 3 * 72 and not trained.anomaly.any()
+    assert (trained.groupby("metric").loss.transform("max") == trained.threshold).all()
+    report = f"{out_dir}/reports/series_without_saved_autoencoder"
+    assert spark.read.csv(report, header=True).count() == 8
+
+
+def test_without_a_folder_only_equal_runs_share_models(spark, tmp_path, monkeypatch):
+    def tables(name: str, last: float) -> str:
+        soil = [(1, at(i), 5.0, np.sin(i / 4), last * (i == 39)) for i in range(40)]
+        return write_tables(tmp_path / name, soil_hours=soil, mast_hours=[])
+
+    sequences.recurrent_autoencoder_anomalies(spark, tables("first", 1), window=6, epochs=2)
+    monkeypatch.delattr(Trainer, "train")
+    scoring = partial(sequences.autoencoder_saved_model_scoring, spark, window=6)
+    assert scoring(tables("same", 1), epochs=2).count() == 3 * 34
+    for last, epochs in ((2, 2), (1, 3)):
+        with pytest.raises(AttributeError, match="train"):
+            scoring(tables(f"other{last}", last), epochs=epochs)
+
+
+def test_jobs_that_share_a_folder_keep_their_findings_and_agree_on_the_window(spark, tmp_path):
+    soil = [(1, at(i), 5.0, 5.0, np.sin(i / 4) + 9 * (i >= 55)) for i in range(60)]
+    tables = {"soil_hours": soil, "mast_hours": [], "devices": [], "device_messages": []}
+    data_dir, out_dir = write_tables(tmp_path, **tables), f"{tmp_path}/out"
+    sequences.sequence_anomalies(spark, data_dir, out_dir, window=6)
+    scored = sequences.sequence_saved_model_scoring(spark, data_dir, out_dir, window=6)
+    assert scored.count() == 3 * 54
+    with pytest.raises(ValueError, match="window of 6"):
+        sequences.sequence_saved_model_scoring(spark, data_dir, out_dir)
+
+    anomalies.threshold_anomalies(spark, data_dir, out_dir)
+    anomalies.ingest_then_detect(spark, data_dir, out_dir)
+    folders = {path.parts[-4] for path in tmp_path.glob("out/anomalies/*/*/*/part-*")}
+    assert folders == {"next_value", "saved_next_value", "threshold", "ingested"}
 
 
 @pytest.fixture(scope="module")
@@ -222,6 +269,13 @@ def test_the_forest_predicts_samples_that_it_never_saw(spark, data_dir, complete
     again = to_pandas(effluent.forest_regression(spark, other_dir))
     np.testing.assert_allclose(again.prediction, result.prediction, rtol=1e-9)
 
+    is_outlier = complete_samples.sample_id == training.sample_id.iloc[0]
+    spoilt = complete_samples.assign(lab_cod=complete_samples.lab_cod.mask(is_outlier, 999_999))
+    other_dir = write_tables(tmp_path, effluent_samples=list(spoilt.itertuples(index=False)))
+    shaken = to_pandas(effluent.forest_regression(spark, other_dir))
+    errors = [(rows.prediction - rows.truth).abs().median() for rows in (shaken, result)]
+    assert errors[0] < 1.5 * errors[1]
+
 
 def test_a_constant_label_is_predicted_and_shares_importance_alike(spark, tmp_path):
     rows = [(i, 1, at(days=i).date(), float(i), float(i % 2), *[1.0] * 11, 7.0) for i in range(10)]
