@@ -20,9 +20,12 @@ Columns = Mapping[str, Sequence]
 VALUES_PER_BATCH, BLOCKS_PER_BATCH = 500_000, 256
 
 
-def deal_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spread blocks over all tasks, the many blocks of one long series included."""
-    return blocks.repartition(task_count(blocks.sparkSession), *keys, "start")
+def deal_blocks(blocks: DataFrame, keys: Sequence[str], waves: int = 1) -> DataFrame:
+    """Spread blocks over all tasks, the many blocks of one long series included.
+
+    Several ``waves`` of tasks even out blocks that take very different times.
+    """
+    return blocks.repartition(waves * task_count(blocks.sparkSession), *keys, "start")
 
 
 def map_blocks(
