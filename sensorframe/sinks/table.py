@@ -1,6 +1,7 @@
 """Keyed Parquet tables that can be upserted."""
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,12 +46,15 @@ class StoredTable:
         self._levels = {DAY: utc_date(time)}
         if buckets > 1:
             self._levels[f"bucket_of_{buckets}"] = F.pmod(F.xxhash64(keys[0]), F.lit(buckets))
-        if self.exists() and self._some_partition() is None:
-            raise ValueError(f"The table {path} is not divided into {buckets} buckets.")
+        expected = f"bucket_of_{buckets}=" if buckets > 1 else "part-"
+        for day in islice(self.folder.names(f"{DAY}=*"), 1):
+            found = (self.folder / day).names("{bucket_of_,part-}*")
+            if not all(name.startswith(expected) for name in found):
+                raise ValueError(f"The table {path} is not divided into {buckets} buckets.")
 
     def exists(self) -> bool:
         """Whether the table holds any day."""
-        return any(self.folder.names(f"{DAY}=*"))
+        return any(self._all_partitions())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows fall in. Calendar and buckets bound this list."""
@@ -100,10 +104,11 @@ class StoredTable:
         stays; batches may then come in any order. An empty or refused batch changes nothing.
         """
         self._publish_interrupted()
-        if not self.exists():
+        some_partition = next(self._all_partitions(), None)
+        if some_partition is None:
             self.append(require_unique(batch, self.keys))
             return
-        schema = self.spark.read.parquet(f"{self.folder.path}/{self._some_partition()}").schema
+        schema = self.spark.read.parquet(f"{self.folder.path}/{some_partition}").schema
         check_columns(batch.columns, schema.names, self.keys)
         with cached(batch), (self.folder / _STAGES).scratch() as stage:
             touched = self.partitions_of(batch)
@@ -128,12 +133,9 @@ class StoredTable:
         for day in self.folder.names(f"{DAY}=*"):
             if bucket:
                 yield from (f"{day}/{name}" for name in (self.folder / day).names(f"{bucket[0]}=*"))
-            elif not any((self.folder / day).names("*=*")):
+            else:
                 yield day
 
-    def _some_partition(self) -> str | None:
-        return next(self._all_partitions(), None)
-
     def _read_published(self, schema: StructType | str, names: Sequence[str] | None) -> DataFrame:
         if names is None:
             paths = [self.folder.path] if self.exists() else []
