@@ -13,7 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorframe.llm.arrays import GOLDEN, eight_bytes_at, flat_bytes, runs, text_slices
+from sensorframe.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    eight_bytes_at,
+    flat_bytes,
+    ranges,
+    runs,
+    text_slices,
+)
 from sensorframe.llm.buckets import Buckets, Records, reduce_buckets
 from sensorframe.llm.corpus import total_bytes
 
@@ -67,7 +75,10 @@ def merge_intervals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def possible_repeats(texts: DataFrame, width: int) -> DataFrame:
-    """Disjoint regions ``(doc_id, start, end)`` that hold every repeated string of ``width`` bytes.
+    """Regions ``(doc_id, start, end)`` that hold every repeated string of ``width`` bytes.
+
+    Where a text goes on repeating a short pattern, all but the first two turns form a region that
+    ``is_echo``. Each of its strings also stands twice in the other regions, which are disjoint.
 
     A slice of texts asks about no more than two stretches with one minimizer, as it knows that the
     others are repeats; those go by their document. So a frequent passage is no hot key.
@@ -76,6 +87,7 @@ def possible_repeats(texts: DataFrame, width: int) -> DataFrame:
         4 * total_bytes(texts) // width,
         fingerprint=pa.int32(),
         is_known=pa.bool_(),
+        is_echo=pa.bool_(),
         doc_id=pa.int64(),
         start=pa.int32(),
         length=pa.int32(),
@@ -84,12 +96,13 @@ def possible_repeats(texts: DataFrame, width: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
             found = [_stretches(part, width) for part in text_slices([batch])]
-            least, ids, starts, lengths = map(np.concatenate, zip(*found, strict=True))
+            least, ids, starts, lengths, is_echo = map(np.concatenate, zip(*found, strict=True))
             is_inner = pd.Index(least).duplicated("first") & pd.Index(least).duplicated("last")
             yield buckets.pack(
                 np.where(is_inner, ids, least),
                 fingerprint=least.astype(np.int32),
                 is_known=is_inner,
+                is_echo=is_echo,
                 doc_id=ids,
                 start=starts,
                 length=lengths,
@@ -97,27 +110,48 @@ def possible_repeats(texts: DataFrame, width: int) -> DataFrame:
 
     def keep_repeated(records: Records) -> Iterator[pa.RecordBatch]:
         kept = records["is_known"] | pd.Index(records["fingerprint"]).duplicated(keep=False)
-        ids, starts, lengths = (records[name][kept] for name in ("doc_id", "start", "length"))
-        yield pa.record_batch({"doc_id": ids, "start": starts, "end": starts + lengths})
+        found = {name: records[name][kept] for name in ("doc_id", "is_echo", "start")}
+        yield pa.record_batch(found | {"end": found["start"] + records["length"][kept]})
 
     # In a fixed order, a task that is run again cuts the same slices and sends the same records.
     sent = texts.sortWithinPartitions("doc_id").mapInArrow(send, buckets.schema)
-    repeated = reduce_buckets(sent, keep_repeated, "doc_id long, start int, end int")
-    return merge_intervals(repeated, ["doc_id"])
+    schema = "doc_id long, is_echo boolean, start int, end int"
+    return merge_intervals(reduce_buckets(sent, keep_repeated, schema), ["doc_id", "is_echo"])
 
 
 def _stretches(texts: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
-    """The minimizer, document, start and bytes of each stretch, without windows that cross texts."""
+    """Each stretch's minimizer, document, start, bytes, and whether it is an echo."""
     data, bounds = flat_bytes(texts["data"])
     least, counts = minimizers(data, width, width // 2)
     lasts = np.cumsum(counts) - 1
     text = np.searchsorted(bounds, lasts, "right") - 1
     starts = np.maximum(lasts - counts + 1, bounds[text])
     lengths = np.minimum(lasts + width, bounds[text + 1]) - starts
-    columns = least, texts["doc_id"].to_numpy()[text], starts - bounds[text], lengths
+
+    thirds, n_more = _third_turns(data, starts, lengths, runs(least, text, lengths), width)
+    lengths[thirds] += n_more * (lengths[thirds] - width + 1)
+    lengths[ranges(thirds + 1, n_more)] = 0
+    is_echo = np.isin(np.arange(len(least)), thirds)
+    columns = least, texts["doc_id"].to_numpy()[text], starts - bounds[text], lengths, is_echo
     return tuple(column[lengths >= width] for column in columns)
 
 
+def _third_turns(
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, alike: tuple, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where a run of ``alike`` stretches begins with equal ones: the third, and how many more."""
+    firsts, turns = alike
+    is_long = (turns > 3) & (lengths[firsts] >= width)
+    firsts, turns = firsts[is_long], turns[is_long]
+    periods = lengths[firsts] - width + 1
+    compared = (turns - 1) * periods + width - 1
+    differs = data[ranges(starts[firsts], compared)] != data[ranges(starts[firsts + 1], compared)]
+    begins, breaks = bounds_of(compared)[:-1], np.flatnonzero(np.append(differs, True))
+    agreeing = np.minimum(breaks[np.searchsorted(breaks, begins)] - begins, compared)
+    turns = 1 + (agreeing - width + 1) // periods
+    return firsts[turns > 3] + 2, turns[turns > 3] - 3
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorframe.functions.binding import let
-from sensorframe.llm.corpus import byte_texts, edit_texts, exact_copies, identified
+from sensorframe.llm.corpus import byte_texts, edit_texts, exact_copies, identified, join_back
 from sensorframe.llm.first_ranks import rank_seeds
 from sensorframe.llm.repeat_regions import merge_intervals, possible_repeats
 from sensorframe.workspace import end_phase, sized_for_join
@@ -22,7 +22,7 @@ from sensorframe.workspace import end_phase, sized_for_join
 # A rank is a name and an offset below this bound, which limits the different runs under one name.
 RANKS_PER_NAME = 4096
 # Runs of one document are paired within pages of this many positions.
-PAGE_BYTES = 2048
+PAGE_BYTES = 256
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = 200, seed_bytes: int = 50) -> DataFrame:
@@ -39,7 +39,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 200, seed_bytes: int = 50)
 
 
 def cut_repeats(docs: DataFrame, min_bytes: int = 200, seed_bytes: int = 50) -> DataFrame:
-    """Each ``doc_id`` with its ``n_bytes``, its ``repeated_spans`` in order and the ``kept`` bytes."""
+    """Each ``doc_id`` with its ``n_bytes``, its repeated ``spans`` and the ``kept`` bytes."""
     docs = identified(docs)
     rows = byte_texts(docs).join(_listed(_spans(docs, min_bytes, seed_bytes)), "doc_id", "left")
     data, spans = F.col("data"), F.col("edit")
@@ -78,16 +78,18 @@ def _spans(docs: DataFrame, min_bytes: int, seed_bytes: int) -> DataFrame:
     texts = byte_texts(docs)
     copies = exact_copies(docs).select("doc_id", "first_id")
     regions = end_phase(possible_repeats(texts, min_bytes).join(copies, "doc_id", "left"))
-    # The one region of an exact copy is its whole text. One copy stands for all in the ranking.
-    copied = regions.where("first_id IS NOT NULL").drop("first_id")
-    distinct = regions.where("first_id IS NULL OR first_id = doc_id").drop("first_id")
+    # Exact copies and echoes are repeats throughout. What they copy stands for them in the ranking.
+    place = ["doc_id", "start", "end"]
+    copied = regions.where("is_echo OR first_id IS NOT NULL").select(*place)
+    distinct = regions.where("NOT is_echo AND coalesce(first_id, doc_id) = doc_id").select(*place)
 
     content = F.expr("substring(data, start + 1, end - start)").alias("data")
     cut_out = texts.join(sized_for_join(distinct), "doc_id").select("doc_id", "start", content)
     ranks = end_phase(_named(rank_seeds(end_phase(cut_out), width)))
     while width < min_bytes and not ranks.isEmpty():
         offset = min(width, min_bytes - width)
-        ranks, width = end_phase(_rerank(_pair_ranks(ranks, offset))), width + offset
+        pairs = end_phase(_pair_ranks(ranks, offset))
+        ranks, width = end_phase(_rerank(pairs)), width + offset
 
     end = F.col("start") + F.col("length") + min_bytes - 1
     covered = ranks.select("doc_id", "start", end.alias("end"))
@@ -118,14 +120,18 @@ def _pair_ranks(ranks: DataFrame, offset: int) -> DataFrame:
 
     Along such a run both ranks rise together, so its pairs share two names and a ``rank_gap``.
     """
-    page = _pages(f"greatest(start - {offset}, 0)", "start + length - 1", PAGE_BYTES)
-    here = ranks.withColumn("page", page)
-    ahead = here.toDF("doc_id", *(f"next_{name}" for name in ranks.columns[1:]), "page")
+
+    def paged(moved_by: int) -> DataFrame:
+        first = f"start + {moved_by}"
+        return ranks.withColumn("page", _pages(first, f"{first} + length - 1", PAGE_BYTES))
+
+    here = paged(offset)
+    ahead = paged(0).toDF("doc_id", *(f"next_{name}" for name in ranks.columns[1:]), "page")
     start, shifted = F.col("start"), F.col("next_start") - offset
     low = F.greatest(start, shifted)
     high = F.least(start + F.col("length"), shifted + F.col("next_length"))
     overlapping = here.join(ahead, ["doc_id", "page"]).where(low < high)
-    return overlapping.where(F.floor(low / PAGE_BYTES) == F.col("page")).select(
+    return overlapping.where(F.floor((low + offset) / PAGE_BYTES) == F.col("page")).select(
         "doc_id",
         low.alias("position"),
         (high - low).alias("length"),
@@ -160,7 +166,7 @@ def _rerank(pairs: DataFrame) -> DataFrame:
 
     low, high = F.greatest(first, "start"), F.least(after, "end")
     return (
-        pairs.join(shared, key)
+        join_back(pairs, shared, key)
         .where(low < high)
         .select(
             "doc_id",

@@ -38,6 +38,8 @@ def test_cuts_match_counting_every_string(spark):
         *[prose(4, 80), "a short copy"] * 3,
         f"{prose(5, 50)} and {prose(6, 200_000)} and {prose(5, 50)}",
         "a line again\n" * 40,
+        *(f"{prose(at, at % 3)} {'spam ' * (39 + at)}{'eggs ' * 9 * at}" for at in range(12)),
+        *["=" * 900 + prose(7, 60)] * 2,
         seam[:150],
         seam[150:],
         seam,
