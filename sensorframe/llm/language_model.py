@@ -39,6 +39,8 @@ SLICE_BYTES = 2 << 20
 MAX_FILTER_BYTES = 256 << 20
 FETCH_BYTES = 32 << 20
 MAX_COMMON_WORDS = 1 << 21
+# Most words occur no more often than this. Joining them is cheaper than a copy for every worker.
+ALWAYS_RARE_COUNT = 2
 
 LevelLookup = Callable[[np.ndarray], np.ndarray]
 
@@ -230,8 +232,8 @@ def _highest_rare_count(vocabulary: DataFrame, max_common_words: int) -> int:
     for _, highest, n_words in sorted(steps.collect(), reverse=True):
         room -= n_words
         if room < 0:
-            return highest
-    return 0
+            return max(highest, ALWAYS_RARE_COUNT)
+    return ALWAYS_RARE_COUNT
 
 
 def _fetch_words(vocabulary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
