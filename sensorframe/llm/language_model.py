@@ -50,19 +50,16 @@ class BloomModel:
     """A trained model. ``parts`` has a row per ``bucket``.
 
     A row holds the ``cells`` of that part of the filter, and the bucket's ``words`` with their
-    exact ``counts``, from which the unigram baseline is computed.
+    exact ``counts``, from which the unigram baseline is computed. Those add up to ``n_tokens``, and
+    once quantised to ``n_quantised``.
     """
 
     parts: DataFrame
     n_buckets: int
     order: int
-    n_tokens: int
     n_distinct: int
-
-    @property
-    def unigram_total(self) -> float:
-        """The sum of all smoothed token counts, including one for the unknown token."""
-        return self.n_tokens + ADDED_COUNT * (self.n_distinct + 1)
+    n_tokens: int
+    n_quantised: float
 
 
 def train_model(docs: DataFrame, order: int = 2) -> BloomModel:
@@ -99,8 +96,11 @@ def train_model(docs: DataFrame, order: int = 2) -> BloomModel:
 
     schema = "bucket long, cells binary, words array<long>, counts array<long>"
     parts = end_phase(reduce_buckets(texts.mapInArrow(count, buckets.schema), build, schema))
-    n_tokens, n_distinct = _vocabulary(parts).agg(F.sum("count"), F.count("*")).first()
-    return BloomModel(parts, buckets.count, order, n_tokens or 0, n_distinct)
+    by_level = _vocabulary(parts).groupBy(F.length(F.bin("count")))
+    totals = by_level.agg(F.count("*"), F.sum("count")).toArrow()
+    levels, n_words, n_tokens = (column.to_numpy() for column in totals.columns)
+    sums = n_words.sum(), n_tokens.sum(), n_words @ bloom.expected_counts(levels)
+    return BloomModel(parts, buckets.count, order, *(total.item() for total in sums))
 
 
 def score_documents(
@@ -114,16 +114,17 @@ def score_documents(
     """Give each ``doc_id`` its ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the text's log10 probability under the model. A token's probability starts from
-    its count plus 0.1. Each longer context that was seen c times then mixes in its own relative
-    frequency with the weight ``context_weight * c / (c + context_prior)``. ``base_score`` is the
-    same sum for the first step alone, with exact counts; ``n_known`` tokens have a count.
+    its quantised count plus 0.1. Each longer context that was seen c times then mixes in its own
+    relative frequency with the weight ``context_weight * c / (c + context_prior)``. ``base_score``
+    is the same sum for the first step alone, with exact counts; ``n_known`` tokens have a count.
 
     A null or empty text is scored as one end token. Under an empty model all scores are 0. The
     last two arguments bound the broadcasts and never change the result. The package's docstring
     has the rules for ids, long texts, other columns and empty tables.
     """
     context, texts = docs.sparkSession.sparkContext, byte_texts(identified(docs))
-    order, total, n_buckets = model.order, model.unigram_total, model.n_buckets
+    order, n_buckets, added = model.order, model.n_buckets, ADDED_COUNT * (model.n_distinct + 1)
+    exact_total, total = model.n_tokens + added, model.n_quantised + added
     vocabulary = _vocabulary(model.parts)
     is_common = F.col("count") > _highest_rare_count(vocabulary, max_common_words)
     common = context.broadcast(_fetch_words(vocabulary.where(is_common)))
@@ -151,7 +152,7 @@ def score_documents(
             columns = {
                 "doc_id": batch["doc_id"],
                 "n_tokens": tokens.counts,
-                "base_score": tokens.sum(np.log10((exact + ADDED_COUNT) / total)),
+                "base_score": tokens.sum(np.log10((exact + ADDED_COUNT) / exact_total)),
                 "score": tokens.sum(np.log10(chances)),
                 "rare": list_array(tokens.grams[0][is_rare], tokens.sum(is_rare).astype(np.int64)),
             }

@@ -123,7 +123,8 @@ def model_scores(texts: Texts, training: Texts, order: int = 2) -> dict[int, tup
         return (3 * lowest - 1) / 2 if counts[gram] else 0
 
     counts = Counter((token,) for text in training.values() for token in tokens(text)[1:])
-    total = counts.total() + 0.1 * (len(counts) + 1)
+    exact_total = counts.total() + 0.1 * (len(counts) + 1)
+    total = sum(map(quantised, counts)) + 0.1 * (len(counts) + 1)
     for length in range(2, order + 1):
         counts.update(gram for text in training.values() for gram in windows(tokens(text), length))
     result = {}
@@ -138,6 +139,6 @@ def model_scores(texts: Texts, training: Texts, order: int = 2) -> dict[int, tup
                     chance = weight * frequency + (1 - weight) * chance
             score += math.log10(chance)
         exact = [counts[(token,)] for token in stream[1:]]
-        base = sum(math.log10((count + 0.1) / total) for count in exact)
+        base = sum(math.log10((count + 0.1) / exact_total) for count in exact)
         result[doc_id] = len(exact), sum(count > 0 for count in exact), base, score
     return result
