@@ -7,20 +7,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sensorframe.llm.arrays import binary_array, bounds_of, flat_bytes, text_slices
+from sensorframe.llm.arrays import binary_array, bounds_of, flat_bytes, portions, text_slices
 from sensorframe.llm.corpus import identified, whole_text
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 SLICE_BYTES = 4 << 20
-REMEMBERED_BYTES = 160 << 20
-# What Python takes for one entry of a dictionary of bytes, besides the bytes themselves.
-ENTRY_BYTES = 140
-WORDS_AT_ONCE = 256
+REMEMBERED_BYTES = 32 << 20
+BYTES_AT_ONCE = 4096
 
 # Which first bytes of a UTF-8 character rule out that it is white space.
 _STARTS_A_WORD = np.arange(256) > 0x20
@@ -65,8 +64,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._splits_at_words = _splits_at_words(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
-        self._room = REMEMBERED_BYTES
+        self._known_words = self._known_ids = pa.array([], pa.binary())
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -83,35 +81,35 @@ class Encoder:
         firsts = np.searchsorted(cuts, bounds)
 
         pieces = binary_array(data, cuts).dictionary_encode()
-        openings = pieces.take(firsts[~starts_a_word & (firsts < len(pieces))]).to_pylist()
-        ids = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False), set(openings))
-        packed, piece_bounds = flat_bytes(pa.array(ids, pa.large_binary()).take(pieces.indices))
+        is_word = np.ones(len(pieces.dictionary), bool)
+        is_word[pieces.indices.take(firsts[~starts_a_word & (firsts < len(pieces))])] = False
+        ids = self._ids_of(pieces.dictionary, is_word).cast(pa.large_binary())
+        packed, piece_bounds = flat_bytes(ids.take(pieces.indices))
         return packed.view(ID_TYPE), piece_bounds[firsts] // ID_TYPE.itemsize
 
-    def _ids_of(self, pieces: np.ndarray, openings: set[bytes]) -> list[bytes]:
-        """The packed ids of distinct pieces. All but the ``openings`` of texts are words."""
-        ids = list(map(self._remembered.get, pieces))
-        new_words = []
-        for at in [at for at, known in enumerate(ids) if known is None]:
-            if pieces[at] in openings:
-                ids[at] = self._tokenize(pieces[at]).tobytes()
-            else:
-                new_words.append(at)
-        words = pieces[new_words].tolist()
-        for at, word, found in zip(new_words, words, self._tokenize_words(words), strict=True):
-            ids[at] = found
-            if self._room > 0:
-                self._remembered[word] = found
-                self._room -= ENTRY_BYTES + len(word) + len(found)
-        return ids
-
-    def _tokenize_words(self, words: list[bytes]) -> np.ndarray:
+    def _ids_of(self, pieces: pa.Array, is_word: np.ndarray) -> pa.Array:
+        """The packed ids of distinct pieces. Those that are no words are the openings of texts."""
+        places = pc.index_in(self._known_words, pieces)
+        known, is_new = places.drop_null().to_numpy(), np.ones(len(pieces), bool)
+        is_new[known] = False
+        words, openings = np.flatnonzero(is_new & is_word), np.flatnonzero(is_new & ~is_word)
+        opening_ids = [self._tokenize(text).tobytes() for text in pieces.take(openings).to_pylist()]
+        word_ids = self._tokenize_words(pieces.take(words))
+        ids = [self._known_ids.filter(places.is_valid()), word_ids, pa.array(opening_ids, "binary")]
+
+        if self._known_words.nbytes + self._known_ids.nbytes < REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, pieces.take(words)])
+            self._known_ids = pa.concat_arrays([self._known_ids, word_ids])
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([known, words, openings])))
+
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
         """Encode words many at a time, and part their ids by the bytes that the tokens cover."""
-        lines = (words[at : at + WORDS_AT_ONCE] for at in range(0, len(words) + 1, WORDS_AT_ONCE))
-        ids = np.concatenate([self._tokenize(b"".join(line)) for line in lines])
-        word_bounds = bounds_of(np.fromiter(map(len, words), np.int64))
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds)
-        return binary_array(ids, bounds * ID_TYPE.itemsize).to_numpy(zero_copy_only=False)
+        data, bounds = flat_bytes(words)
+        parts = portions(np.diff(bounds), BYTES_AT_ONCE)
+        lines = np.split(data, bounds[[part.stop for part in parts]])
+        ids = np.concatenate([self._tokenize(line.tobytes()) for line in lines])
+        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        return binary_array(ids, id_bounds * ID_TYPE.itemsize)
 
     def _tokenize(self, text: bytes) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
