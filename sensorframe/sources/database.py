@@ -32,7 +32,8 @@ def read_sql_table(
     ends = f'(SELECT MIN({column}) AS "low", MAX({column}) AS "high" FROM {sql_name(table)}) ends'
     extent = _select(spark, url, ends, dict.fromkeys(["low", "high"], types[time]), "UTC")
     low, high = extent.select(F.unix_seconds("low"), F.unix_seconds("high")).first()
-    return _select(spark, url, sql_name(table), types, zone, _ranges(column, low, high, connections))
+    ranges = _ranges(column, low, high, connections)
+    return _select(spark, url, sql_name(table), types, zone, ranges)
 
 
 def sql_name(name: str) -> str:

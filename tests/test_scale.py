@@ -137,7 +137,8 @@ def test_large_exports_are_decoded_once_where_they_are_read(
 def test_only_repeated_messages_are_shuffled_to_flatten_them(spark, data_dir, many_splits, capsys):
     plan = plan_of(messages.payload_fields(spark, data_dir), capsys)
     assert len(shuffled_columns(plan)) == 1
-    assert re.search(r"(?s)LeftAnti.*- Exchange .*BroadcastHashJoin LeftSemi", plan.split("\n\n")[0])
+    tree, _, _ = plan.partition("\n\n")
+    assert re.search(r"(?s)LeftAnti.*- Exchange .*BroadcastHashJoin LeftSemi", tree)
 
 
 def test_the_look_back_reaches_the_scan(spark, data_dir, capsys):
