@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from sensorframe import cli, workspace
-from sensorframe.plans import daily
+from sensorframe.plans import daily, databases
 from sensorframe.plans.registry import all_jobs
 from tests.support.tables import utc
 
@@ -40,7 +40,9 @@ def test_one_failing_action_does_not_stop_the_others(spark):
 def test_every_job_is_a_command_with_typed_options():
     parser = cli.build_parser()
     for name, job in all_jobs().items():
-        assert parser.parse_args([name, "tables"]).job is job
+        inputs = ["url", "one", "two"] if job is databases.database_anomaly_report else ["tables"]
+        options = parser.parse_args([name, *inputs])
+        assert options.job is job and getattr(options, "tables", []) == inputs[1:]
     words = "daily_sensor_run in --as-of 2024-01-02T00:05+02:00 --lookback-hours 48".split()
     options = parser.parse_args(words)
     assert options.job is daily.daily_sensor_run
