@@ -9,6 +9,9 @@ from sensorframe.session import configure
 from sensorframe.workspace import Folder, as_lookup, end_phase
 
 SMALLEST_SPLIT_BYTES = 4 << 20
+# The JVM and the Python worker each hold a batch several times over, outside the heap, and they
+# keep that memory for later tasks.
+ARROW_BATCH_BYTES = 4 << 20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -38,9 +41,11 @@ def identified(docs: DataFrame) -> DataFrame:
     """One row for each ``doc_id`` that is not null.
 
     Of rows that share an id, the one with the greatest text stays; the other columns break a tie.
-    Repeated ids are found from that column alone, so a table without any is not shuffled.
+    Repeated ids are found from that column alone, so a table without any is not shuffled. Every
+    operator starts here, so this also limits the session's Arrow batches.
     """
-    configure(docs.sparkSession)
+    settings = configure(docs.sparkSession).conf
+    settings.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     docs = docs.where(F.col("doc_id").isNotNull())
     repeated = docs.select("doc_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if not repeated.count():
