@@ -46,6 +46,8 @@ def map_encoded(
         for batch in text_slices(batches, SLICE_BYTES):
             ids, bounds = shared.value["encoder"].encode(batch["data"])
             yield consume(batch["doc_id"].to_numpy(), ids, bounds)
+        # Arrow would keep what it has freed for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
     data = F.make_valid_utf8(whole_text()).cast("binary").alias("data")
     return identified(docs).select(F.col("doc_id").cast("long"), data).mapInArrow(encode, schema)
