@@ -2,88 +2,182 @@
 
 A corpus has a record for nearly every word. As a row of its own, each would cost several times its
 size and a microsecond. So a task sends one row per bucket, whose columns are arrays of its records'
-fields. A row may carry several kinds of record, in different columns.
+fields. Rows may carry different kinds of record, in different columns.
+
+The buckets grow in number with the corpus, but a task's slice of it does not. So a slice is never
+dealt into more than ``MAX_FAN_OUT`` rows. Where there are more buckets, a row stands for a span of
+them, and a relay gathers the rows of a span from many tasks and deals them out again.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from sensorframe.llm.arrays import list_array, mix, runs
+from sensorframe.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, mix, runs
 
 RECORDS_PER_BUCKET = 1 << 20
 FEWEST_BUCKETS = 256
+MAX_FAN_OUT = 1024
 WORKING_BYTES = 2 << 20
 
-Records = dict[str, np.ndarray | pa.Array]
+Values = np.ndarray | pa.Array
+Records = dict[str, Values]
+
+
+class Listed:
+    """A field whose values travel as a list."""
+
+    def __init__(self, kind: pa.DataType):
+        self.column_type = pa.list_(kind)
+
+    def pack(self, values: Values, counts: np.ndarray) -> pa.Array:
+        """One cell for each run of so many values."""
+        return list_array(pa.array(values, self.column_type.value_type), counts)
+
+    def unpack(self, cells: list[pa.Array]) -> Values:
+        """The values of all cells."""
+        values = pa.concat_arrays([column.flatten() for column in cells])
+        is_plain = pa.types.is_primitive(values.type)
+        return values.to_numpy(zero_copy_only=False) if is_plain else values
+
+
+class Lines:
+    """A field of byte strings that each begin with their only line feed.
+
+    They travel as compressed text, in a third of the bytes that a list of short strings takes.
+    """
+
+    column_type = pa.binary()
+
+    def pack(self, values: pa.Array, counts: np.ndarray) -> pa.Array:
+        """One cell for each run of so many values: the text's length, and then the text."""
+        (data, bounds), codec = flat_bytes(values), pa.Codec("zstd", 1)
+        texts = (data[start:end] for start, end in pairwise(bounds[bounds_of(counts)].tolist()))
+        cells = [len(text).to_bytes(4) + codec.compress(text, asbytes=True) for text in texts]
+        return pa.array(cells, self.column_type)
+
+    def unpack(self, cells: list[pa.Array]) -> pa.Array:
+        """The values of all cells."""
+        codec, packed = pa.Codec("zstd"), pa.concat_arrays(cells).drop_null().to_pylist()
+        text = b"".join(codec.decompress(cell[4:], int.from_bytes(cell[:4])) for cell in packed)
+        data = np.frombuffer(text, np.uint8)
+        return binary_array(data, np.append(np.flatnonzero(data == ord("\n")), len(data)))
 
 
 class Buckets:
     """The buckets of one shuffle, enough to keep each small, and the fields of its records."""
 
-    def __init__(self, n_records: int, **fields: pa.DataType):
+    def __init__(self, n_records: int, **fields: pa.DataType | Lines):
         self.count = max(FEWEST_BUCKETS, n_records // RECORDS_PER_BUCKET)
-        self.fields = fields
-        columns = {name: pa.list_(kind) for name, kind in fields.items()}
-        self._layout = pa.schema({"bucket": pa.int64(), **columns})
+        n_hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= self.count)
+        fan_out = math.ceil(self.count ** (1 / n_hops))
+        self._spans = [fan_out**left for left in reversed(range(n_hops))]
+        self._fields = {
+            name: Listed(kind) if isinstance(kind, pa.DataType) else kind
+            for name, kind in fields.items()
+        }
+        self._layout = pa.schema(
+            {"bucket": pa.int64(), "kind": pa.int32(), "homes": pa.list_(pa.int32())}
+            | {name: field.column_type for name, field in self._fields.items()}
+        )
 
     @property
     def schema(self) -> StructType:
         """The schema of the rows that ``pack`` makes."""
         return from_arrow_schema(self._layout)
 
-    def pack(self, keys: np.ndarray, **records: np.ndarray | pa.Array) -> pa.RecordBatch:
-        """One row for each bucket that the 64-bit keys of these records fall in."""
-        buckets = bucket_of(keys, self.count).astype(np.min_scalar_type(self.count))
-        order = np.argsort(buckets, kind="stable")
-        starts, counts = runs(buckets[order])
-        columns = [pa.array(buckets[order[starts]], pa.int64())]
-        for name, kind in self.fields.items():
-            if name in records:
-                columns.append(list_array(pa.array(records[name].take(order), kind), counts))
-            else:
-                columns.append(pa.nulls(len(starts), pa.list_(kind)))
-        return pa.record_batch(columns, self._layout)
-
-
-def bucket_of(keys: np.ndarray, count: int) -> np.ndarray:
-    """Which of ``count`` buckets each 64-bit key falls in."""
-    return ((mix(keys) >> 32) * np.uint64(count) >> 32).view(np.int64)
+    def pack(self, keys: np.ndarray, **records: Values) -> pa.RecordBatch:
+        """Rows that take these records to the buckets that their 64-bit keys fall in."""
+        return self._rows(bucket_of(keys, self.count), self._spans[0], records)
+
+    def deliver(self, packed: DataFrame) -> DataFrame:
+        """Relay packed rows until each holds records of one ``bucket`` only."""
+        for wide, narrow in pairwise(self._spans):
+            # A span is shared among as many relays as it has buckets, so none gets more than one.
+            dealt = packed.repartition("bucket", F.spark_partition_id() % wide)
+            ordered = dealt.sortWithinPartitions("bucket", "kind")
+            packed = ordered.mapInArrow(partial(self._relay, narrow), self.schema)
+        return packed
+
+    def reduce(
+        self,
+        packed: DataFrame,
+        reduce: Callable[[Records], Iterable[pa.RecordBatch]],
+        schema: StructType | str,
+    ) -> DataFrame:
+        """Shuffle packed rows, and call ``reduce`` on all records of a few buckets at a time."""
+
+        def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in _whole_buckets(batches):
+                yield from reduce(self.unpack(rows))
+
+        ordered = self.deliver(packed).repartition("bucket").sortWithinPartitions("bucket")
+        return ordered.mapInArrow(reduce_partition, schema)
+
+    def unpack(self, rows: list[pa.RecordBatch]) -> Records:
+        """All records of some packed rows."""
+        fields = self._fields.items()
+        return {name: field.unpack([batch[name] for batch in rows]) for name, field in fields}
+
+    def _rows(self, homes: np.ndarray, span: int, records: Records) -> pa.RecordBatch:
+        targets = homes // span
+        steps = targets - targets.min(initial=self.count)
+        order = np.argsort(steps.astype(np.min_scalar_type(steps.max(initial=0))), kind="stable")
+        starts, counts = runs(targets[order])
+        kind = sum(1 << bit for bit, name in enumerate(self._fields) if name in records)
+        columns = {"bucket": targets[order[starts]], "kind": np.full(len(starts), kind, np.int32)}
+        if span > 1:
+            columns["homes"] = list_array(homes[order].astype(np.int32), counts)
+        for name, values in records.items():
+            columns[name] = self._fields[name].pack(values.take(order), counts)
+        cells = [columns.get(f.name, pa.nulls(len(starts), f.type)) for f in self._layout]
+        return pa.record_batch(cells, self._layout)
+
+    def _relay(self, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _like_rows(batches):
+            homes = Listed(pa.int32()).unpack([batch["homes"] for batch in rows])
+            records = self.unpack(rows).items()
+            carried = {name: values for name, values in records if rows[0][name][0].is_valid}
+            yield self._rows(homes.astype(np.int64), span, carried)
+
+
+def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
+    """Which of so many buckets each 64-bit key falls in."""
+    return ((mix(keys) >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)
 
 
-def reduce_buckets(
-    packed: DataFrame,
-    reduce: Callable[[Records], Iterable[pa.RecordBatch]],
-    schema: StructType | str,
-) -> DataFrame:
-    """Shuffle packed rows, and call ``reduce`` on all records of one or a few buckets at a time."""
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Groups of rows that end only where a bucket does."""
+    return _grouped(batches, ["bucket"], lambda is_new, size: is_new and size >= WORKING_BYTES)
 
-    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_buckets(batches):
-            yield from reduce({name: _flat(rows, name) for name in rows[0].schema.names[1:]})
 
-    ordered = packed.repartition("bucket").sortWithinPartitions("bucket")
-    return ordered.mapInArrow(reduce_partition, schema)
+def _like_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Groups of bounded size whose rows have one span and one kind of record."""
+    limit = 4 * WORKING_BYTES
+    return _grouped(batches, ["bucket", "kind"], lambda is_new, size: is_new or size >= limit)
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+def _grouped(
+    batches: Iterator[pa.RecordBatch], keys: list[str], ends: Callable[[bool, int], bool]
+) -> Iterator[list[pa.RecordBatch]]:
+    """Gather sorted rows until ``ends``, given whether the keys change and the bytes held."""
     held, held_bytes, current = [], 0, None
     for batch in batches:
-        buckets = batch["bucket"].to_numpy()
-        for start, count in zip(*runs(buckets), strict=True):
-            if buckets[start] != current and held_bytes >= WORKING_BYTES:
+        columns = [batch[name].to_numpy() for name in keys]
+        for start, length in zip(*runs(*columns), strict=True):
+            key = [column[start] for column in columns]
+            if held and ends(key != current, held_bytes):
                 yield held
                 held, held_bytes = [], 0
-            held.append(batch.slice(start, count))
-            held_bytes, current = held_bytes + held[-1].nbytes, buckets[start]
+            held.append(batch.slice(start, length))
+            held_bytes, current = held_bytes + held[-1].nbytes, key
     if held:
         yield held
-
-
-def _flat(rows: list[pa.RecordBatch], name: str) -> np.ndarray | pa.Array:
-    values = pa.concat_arrays([batch[name].flatten() for batch in rows])
-    return values.to_numpy(zero_copy_only=False) if pa.types.is_primitive(values.type) else values

@@ -28,7 +28,7 @@ from sensorframe.llm.arrays import (
     runs,
     text_slices,
 )
-from sensorframe.llm.buckets import RECORDS_PER_BUCKET, Buckets, Records, reduce_buckets
+from sensorframe.llm.buckets import RECORDS_PER_BUCKET, Buckets, Records
 from sensorframe.llm.corpus import total_bytes
 from sensorframe.llm.repeat_regions import minimizers, window_hashes
 
@@ -80,8 +80,8 @@ def rank_seeds(regions: DataFrame, width: int, hot_seeds: int = RECORDS_PER_BUCK
         followed = _follow({name: records[name][is_forward] for name in _RUN}, ranks)
         yield from (pa.record_batch(found, pa.schema(_RUN)) for found in (ranks, followed))
 
-    ranked = reduce_buckets(regions.mapInArrow(send, by_seed.schema), rank, by_document.schema)
-    return reduce_buckets(ranked, resolve, RUNS_SCHEMA)
+    ranked = by_seed.reduce(regions.mapInArrow(send, by_seed.schema), rank, by_document.schema)
+    return by_document.reduce(ranked, resolve, RUNS_SCHEMA)
 
 
 class _Seeds:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe.llm.arrays import list_array, runs, text_slices
-from sensorframe.llm.buckets import Buckets, Records, reduce_buckets
+from sensorframe.llm.buckets import Buckets, Records
 from sensorframe.llm.components import smallest_reachable
 from sensorframe.llm.corpus import (
     byte_texts,
@@ -151,8 +151,8 @@ def _count_shared(texts: DataFrame, width: int) -> DataFrame:
 
     # In a fixed order, a task that is run again cuts the same slices and sends the same holders.
     sent = texts.sortWithinPartitions("doc_id").mapInArrow(send, by_shingle.schema)
-    shared = reduce_buckets(sent, find_shared, by_document.schema)
-    return reduce_buckets(shared, add_up, "doc_id long, n_shingles long, n_shared long")
+    shared = by_shingle.reduce(sent, find_shared, by_document.schema)
+    return by_document.reduce(shared, add_up, "doc_id long, n_shingles long, n_shared long")
 
 
 def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:

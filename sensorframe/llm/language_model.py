@@ -27,7 +27,7 @@ from sensorframe.llm.arrays import (
     ranges,
     text_slices,
 )
-from sensorframe.llm.buckets import Buckets, Records, bucket_of, reduce_buckets
+from sensorframe.llm.buckets import Buckets, Records, bucket_of
 from sensorframe.llm.corpus import byte_texts, identified, total_bytes
 from sensorframe.llm.words import NOT_SPACE, split_words
 from sensorframe.workspace import end_phase
@@ -95,7 +95,7 @@ def train_model(docs: DataFrame, order: int = 2) -> BloomModel:
             yield pa.record_batch(row, ["bucket", "cells", "words", "counts"])
 
     schema = "bucket long, cells binary, words array<long>, counts array<long>"
-    parts = end_phase(reduce_buckets(texts.mapInArrow(count, buckets.schema), build, schema))
+    parts = end_phase(buckets.reduce(texts.mapInArrow(count, buckets.schema), build, schema))
     by_level = _vocabulary(parts).groupBy(F.length(F.bin("count")))
     totals = by_level.agg(F.count("*"), F.sum("count")).toArrow()
     levels, n_words, n_tokens = (column.to_numpy() for column in totals.columns)

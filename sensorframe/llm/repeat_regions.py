@@ -22,7 +22,7 @@ from sensorframe.llm.arrays import (
     runs,
     text_slices,
 )
-from sensorframe.llm.buckets import Buckets, Records, reduce_buckets
+from sensorframe.llm.buckets import Buckets, Records
 from sensorframe.llm.corpus import total_bytes
 
 SLICE_BYTES = 8 << 20
@@ -116,7 +116,7 @@ def possible_repeats(texts: DataFrame, width: int) -> DataFrame:
     # In a fixed order, a task that is run again cuts the same slices and sends the same records.
     sent = texts.sortWithinPartitions("doc_id").mapInArrow(send, buckets.schema)
     schema = "doc_id long, is_echo boolean, start int, end int"
-    return merge_intervals(reduce_buckets(sent, keep_repeated, schema), ["doc_id", "is_echo"])
+    return merge_intervals(buckets.reduce(sent, keep_repeated, schema), ["doc_id", "is_echo"])
 
 
 def _stretches(texts: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
