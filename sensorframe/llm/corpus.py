@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorframe.operators.columns import quoted
 from sensorframe.session import configure
 from sensorframe.workspace import Folder, as_lookup, end_phase
 
@@ -19,7 +20,13 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     table = Folder(configure(spark), data_dir) / f"{name}.parquet"
     rows, cores = spark.read.parquet(table.path), spark.sparkContext.defaultParallelism
     is_small = table.size() < cores * SMALLEST_SPLIT_BYTES
-    return rows.repartition(cores, rows.columns[0]) if is_small else rows
+    return rows.repartition(cores, quoted(rows.columns[0])) if is_small else rows
+
+
+def limit_arrow_batches(spark: SparkSession) -> SparkSession:
+    """Configure a session so that tasks get texts a few megabytes at a time."""
+    configure(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    return spark
 
 
 def whole_text() -> Column:
@@ -44,8 +51,7 @@ def identified(docs: DataFrame) -> DataFrame:
     Repeated ids are found from that column alone, so a table without any is not shuffled. Every
     operator starts here, so this also limits the session's Arrow batches.
     """
-    settings = configure(docs.sparkSession).conf
-    settings.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    limit_arrow_batches(docs.sparkSession)
     docs = docs.where(F.col("doc_id").isNotNull())
     repeated = docs.select("doc_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if not repeated.count():

@@ -3,14 +3,15 @@
 import json
 import os
 from collections.abc import Callable, Iterator
+from itertools import starmap
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sensorframe.llm.arrays import binary_array, bounds_of, flat_bytes, portions, text_slices
 from sensorframe.llm.corpus import identified, whole_text
@@ -28,29 +29,50 @@ _STARTS_A_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 Consumer = Callable[[np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]
 
 
+class Encoded(NamedTuple):
+    """The document ``doc_ids[i]`` has the tokens ``ids[bounds[i] : bounds[i + 1]]``."""
+
+    doc_ids: np.ndarray
+    ids: np.ndarray
+    bounds: np.ndarray
+
+
 def map_encoded(
     docs: DataFrame, tokenizer_file: str | None, consume: Consumer, schema: str
 ) -> DataFrame:
-    """Call ``consume(doc_ids, token_ids, bounds)`` on slices of the encoded documents.
+    """Call ``consume(doc_ids, token_ids, bounds)`` on slices of the encoded documents."""
+    encode = slice_encoder(docs.sparkSession, tokenizer_file)
+    return encodable(docs).mapInArrow(lambda batches: starmap(consume, encode(batches)), schema)
+
+
+def encodable(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with its text as valid UTF-8 in ``data``."""
+    data = F.make_valid_utf8(whole_text()).cast("binary").alias("data")
+    return identified(docs).select(F.col("doc_id").cast("long"), data)
+
+
+def slice_encoder(
+    spark: SparkSession, tokenizer_file: str | None
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Encoded]]:
+    """A function by which a task encodes its ``encodable`` rows, a bounded slice at a time.
 
     No special tokens are added. The file, by default ``byte_bpe_50k.json`` in the folder that
     ``TOKENIZER_DIR`` names, is read where the job is submitted and is sent to the executors.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": path.read_text("utf-8")})
+    shared = spark.sparkContext.broadcast({"definition": path.read_text("utf-8")})
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Encoded]:
         # A worker keeps its copy of a broadcast from task to task, and with it the encoder.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
         for batch in text_slices(batches, SLICE_BYTES):
             ids, bounds = shared.value["encoder"].encode(batch["data"])
-            yield consume(batch["doc_id"].to_numpy(), ids, bounds)
+            yield Encoded(batch["doc_id"].to_numpy(), ids, bounds)
         # Arrow would keep what it has freed for as long as the worker lives.
         pa.default_memory_pool().release_unused()
 
-    data = F.make_valid_utf8(whole_text()).cast("binary").alias("data")
-    return identified(docs).select(F.col("doc_id").cast("long"), data).mapInArrow(encode, schema)
+    return encode
 
 
 class Encoder:
@@ -62,6 +84,9 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # Only the operators that encode need this package.
+        from tokenizers import Tokenizer
+
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
