@@ -7,8 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.llm.chat import format_chats
+from sensorframe.llm.collocations import top_collocations
 from sensorframe.llm.corpus import identified, read_corpus, text_bytes
+from sensorframe.llm.de_bruijn import build_graph
 from sensorframe.llm.decontamination import find_contamination
+from sensorframe.llm.filter_audit import (
+    STANDARD_FILTERS,
+    audit_filters,
+    standard_failures,
+    with_labels,
+)
 from sensorframe.llm.jaccard import near_duplicate_classes
 from sensorframe.llm.language_model import score_documents, train_model
 from sensorframe.llm.licenses import scan_licenses
@@ -17,6 +25,8 @@ from sensorframe.llm.quality import judge_quality
 from sensorframe.llm.sharding import assign_shards
 from sensorframe.llm.suffix_dedup import cut_repeats
 from sensorframe.llm.token_counts import length_histogram
+from sensorframe.llm.token_store import read_documents, write_token_store
+from sensorframe.workspace import output_folder
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +122,30 @@ def packed_pieces(
     """Pack the documents into sequences of 2048 tokens, and say where each piece goes."""
     pieces = cut_pieces(read_corpus(spark, data_dir), tokenizer_file)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def stored_token_ids(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tokenizer_file: str | None = None,
+) -> DataFrame:
+    """Write all token ids to a compressed store, ``tokens``, and report what it gives back."""
+    path = f"{output_folder(spark, out_dir)}/tokens"
+    write_token_store(read_corpus(spark, data_dir), path, tokenizer_file)
+    return read_documents(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2000 most cohesive phrases of two to four words, seen 30 times."""
+    best = top_collocations(build_graph(read_corpus(spark, data_dir)))
+    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per language what five filters remove in every order, and which labelled texts go."""
+    failures = standard_failures(read_corpus(spark, data_dir))
+    labelled = with_labels(failures, read_corpus(spark, data_dir, "labels"), ["quality", "toxic"])
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    filters = {name: F.col(name) for name in STANDARD_FILTERS}
+    return audit_filters(labelled, filters, F.col("part"), losses).drop("filter")

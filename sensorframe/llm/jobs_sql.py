@@ -115,3 +115,77 @@ SELECT doc_id, len(shingles) AS n_shingles,
        (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
 FROM sets
 """
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT lang, unnest(regexp_split_to_array({_LOWER}, '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents
+    )
+),
+counts AS (
+    SELECT lang, width, phrase, count(*) AS f FROM (
+        SELECT lang, width, unnest({_windows("width")}) AS phrase
+        FROM pieces, range(1, 5) AS widths(width)
+    ) GROUP BY ALL
+),
+candidates AS (
+    SELECT lang, width, phrase, string_split(phrase, ' ') AS words, f AS a
+    FROM counts WHERE width > 1 AND f >= 30
+),
+held AS (
+    SELECT lang, unnest({_windows("shorter")}) AS phrase, a AS longer
+    FROM candidates, range(2, 4) AS widths(shorter) WHERE shorter < width
+),
+weakest AS (
+    SELECT cuts.lang, cuts.phrase, a, head.f AS l, tail.f AS r,
+           (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, width)) AS k FROM candidates) AS cuts
+    JOIN counts AS head ON (head.lang, head.phrase) = (cuts.lang, array_to_string(words[:k], ' '))
+    JOIN counts AS tail
+      ON (tail.lang, tail.phrase) = (cuts.lang, array_to_string(words[k + 1:], ' '))
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+),
+kept AS (
+    FROM weakest ANTI JOIN held
+      ON held.lang = weakest.lang AND held.phrase = weakest.phrase AND 100 * longer >= 80 * a
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM kept JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE width = 1 GROUP BY lang)
+USING (lang) QUALIFY rank <= 2000
+"""
+
+FILTER_INTERACTIONS = f"""
+WITH judged AS (
+    SELECT coalesce(lang, '') AS part, quality, toxic, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '{_WORD}') AS words,
+           [if(len(words) < 200, 'A', NULL),
+            if(100 * len(list_distinct(words)) < 50 * len(words), 'B', NULL),
+            if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 3 * length(whole), 'C', NULL),
+            if(regexp_matches(whole, '[#$%&*|]'), 'D', NULL),
+            if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', NULL)] AS verdicts
+    FROM documents LEFT JOIN labels USING (doc_id)
+),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders AS (
+    SELECT [a.letter, b.letter, c.letter, d.letter, e.letter] AS filters
+    FROM letters AS a, letters AS b, letters AS c, letters AS d, letters AS e
+    WHERE list_unique(filters) = 5
+),
+fates AS (
+    SELECT part, quality, toxic, filters, step, list_unique(verdicts) AS n_failed,
+           list_has_any(verdicts, filters[:step - 1]) AS is_gone,
+           list_has_any(verdicts, [filters[step]]) AS fails, fails AND NOT is_gone AS goes
+    FROM judged, orders, range(1, 6) AS steps(step)
+)
+SELECT part, array_to_string(filters, '') AS filter_order, step::INTEGER AS step,
+       count(*) FILTER (NOT is_gone AND NOT fails) AS kept, count(*) FILTER (goes) AS removed,
+       count(*) FILTER (fails AND is_gone) AS redundant,
+       count(*) FILTER (fails AND n_failed = 1) AS unique_fails,
+       count(*) FILTER (goes AND quality = 1) AS good_lost,
+       count(*) FILTER (goes AND toxic = 1) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, filters[step]))::BIGINT AS shapley
+FROM fates GROUP BY part, filters, step
+"""

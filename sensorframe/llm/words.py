@@ -71,6 +71,12 @@ def split_words(texts: pa.Array, alphabet: bytes) -> Words:
     return Words(_hash_words(data, starts, lengths), np.searchsorted(starts, bounds))
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of all bytes of each binary string."""
+    data, bounds = flat_bytes(strings)
+    return _hash_words(data.tobytes() + bytes(8), bounds[:-1], np.diff(bounds))
+
+
 def _hash_words(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Sum the hashes of a word's chunks of eight bytes, each keyed by the bytes left from there."""
     chunks = eight_bytes_at(data)

@@ -22,7 +22,8 @@ ODD_TEXTS = [
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = (
     "row data edit new count size group shard slot start end length rank name block bucket words "
-    "n_words kept host line lines score ids offset sequence_id first_id n_copies component_id"
+    "n_words kept host line lines score ids offset sequence_id first_id n_copies component_id "
+    "part head phrase width digest mask cells A E quality toxic"
 ).split()
 
 

@@ -21,6 +21,8 @@ STATEMENTS = {
     jobs.quality_verdicts: jobs_sql.QUALITY_VERDICTS,
     jobs.benchmark_contamination: jobs_sql.BENCHMARK_CONTAMINATION,
     jobs.near_duplicates: jobs_sql.NEAR_DUPLICATES,
+    jobs.phrase_collocations: jobs_sql.PHRASE_COLLOCATIONS,
+    jobs.filter_interactions: jobs_sql.FILTER_INTERACTIONS,
 }
 
 
@@ -42,7 +44,7 @@ def texts(samples) -> dict[int, str]:
 @pytest.fixture
 def database(samples):
     connection = duckdb.connect()
-    for name in ("documents", "benchmark", "conversations"):
+    for name in ("documents", "benchmark", "conversations", "labels"):
         connection.read_parquet(f"{samples}/{name}.parquet").create_view(name)
     return connection
 
@@ -105,6 +107,15 @@ def test_token_lengths_and_checksums(spark, samples, texts):
     assert len({row.sequence_id for row in pieces}) == -(-n_tokens // 2048)
 
 
+def test_the_token_store_gives_every_document_back(spark, samples, texts):
+    expected, start = {}, 0
+    for doc_id, ids in sorted(by_hand.token_ids(texts).items()):
+        expected[doc_id] = start, len(ids) + 1, zlib.crc32(np.array([*ids, 0], "<u4"))
+        start += len(ids) + 1
+    stored = jobs.stored_token_ids(spark, samples)
+    assert by_id(stored, "start", "n_tokens", "ids_crc32") == expected
+
+
 def test_repeated_passages(spark, samples, texts):
     found = jobs.repeated_passages(spark, samples)
     assert by_id(found, "n_removed", "n_spans", "kept_sha256") == {
