@@ -1,64 +1,132 @@
 """A log-frequency Bloom filter, after Talbot and Osborne, "Smoothed Bloom filter language models".
 
-A count c is quantised to the level 1 + floor(log2 c), and its key is inserted once for each level
-up to that. A reader probes level after level until one is absent. So a level is never too low, and
-it is too high by d with a chance of about 0.02 to the power d.
+A value v is quantised to the level 1 + floor(log2 v), and its key is entered once for each level
+up to that. A reader probes level after level until one is absent, so a level is never too low. A
+value that is needed more finely also enters the binary digits that follow its leading one.
 
-All bits of one entry lie in one 64-bit cell, so a probe is one memory access. The filter consists
-of a part per bucket of keys, each sized for its own entries.
+All bits of one entry lie in one 64-bit cell, so a probe is one memory access. It errs with a chance
+of ``CELL_ERROR``, and every further copy of the entry multiplies that chance by the same. The
+filter consists of a part per bucket of keys, each sized for its own entries.
 """
 
+import math
+from typing import NamedTuple
+
 import numpy as np
 
 from sensorframe.llm.arrays import GOLDEN, mix, ranges
+from sensorframe.llm.buckets import bucket_of
 
 BITS_PER_ENTRY = 10
 BITS_SET = 5
+CELL_ERROR = 0.018
+COPIES, MOST_COPIES = 2, 16
 HIGHEST_LEVEL = 64
+# With these, a value is off by at most one part in 32.
+FINE_DIGITS = 4
 
 
-def build_part(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The cells of a filter that holds these distinct 64-bit keys with their positive counts."""
-    _, levels = np.frexp(counts)
-    entries = _entries(np.repeat(keys, levels), ranges(1, levels))
-    cells = np.zeros(1 + len(entries) * BITS_PER_ENTRY // 64, np.uint64)
-    np.bitwise_or.at(cells, _cell(entries, np.int64(len(cells))), _bits(entries))
-    return cells
+def copies_for(n_absent: int) -> int:
+    """How many copies let no more than about two of so many absent keys pass as present."""
+    return max(COPIES, math.ceil(math.log(2 / max(n_absent, 1), CELL_ERROR)))
 
 
-def probe_levels(
-    keys: np.ndarray, cells: np.ndarray, bounds: np.ndarray, parts: np.ndarray
-) -> np.ndarray:
-    """The level of each key, or 0. Part ``p`` is ``cells[bounds[p] : bounds[p + 1]]``."""
-    firsts = bounds[parts]
-    sizes = bounds[parts + 1] - firsts
-    levels, present = np.zeros(len(keys), np.int8), np.flatnonzero(sizes)
-    for level in range(1, HIGHEST_LEVEL):
-        entries = _entries(keys[present], np.array([level]))
-        bits = _bits(entries)
-        present = present[cells[firsts[present] + _cell(entries, sizes[present])] & bits == bits]
-        if not len(present):
-            break
-        levels[present] = level
-    return levels
-
-
-def expected_counts(levels: np.ndarray) -> np.ndarray:
-    """The middle of the counts that each level stands for."""
-    lowest = 2.0 ** np.arange(HIGHEST_LEVEL)
-    return np.append(0, (3 * lowest - 1) / 2)[levels]
+def entries(keys: np.ndarray, slots: np.ndarray | int = 1, copies: int = COPIES) -> np.ndarray:
+    """What says that these 64-bit keys are present in their ``slots``, such as a level."""
+    return np.concatenate([_entries(keys, slots, copy) for copy in range(copies)])
 
 
-def _entries(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    return mix(keys.view(np.uint64) + levels.view(np.uint64) * GOLDEN)
+def level_entries(keys: np.ndarray, values: np.ndarray, first_copies: int = COPIES) -> np.ndarray:
+    """The entries for values of 1 or more. Only the first level decides if a key is present."""
+    above_first = np.frexp(values)[1] - 1
+    higher = entries(np.repeat(keys, above_first), ranges(2, above_first))
+    return np.append(entries(keys, 1, first_copies), higher)
 
 
-def _cell(entries: np.ndarray, n_cells: np.ndarray) -> np.ndarray:
-    return (entries >> 33).view(np.int64) * n_cells >> 31
+def fine_entries(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The entries from which ``Filter.fine_values`` reads values of 1 or more."""
+    digits = (np.frexp(values)[0] * (2 << FINE_DIGITS)).astype(np.int64)
+    ones = (entries(keys[digits >> n & 1 > 0], HIGHEST_LEVEL + n) for n in range(FINE_DIGITS))
+    return np.concatenate([level_entries(keys, values), *ones])
 
 
-def _bits(entries: np.ndarray) -> np.ndarray:
-    bits = np.zeros_like(entries)
+def cells_for(n_entries: int) -> int:
+    """How many cells so many entries need."""
+    return 1 + n_entries * BITS_PER_ENTRY // 64
+
+
+def marks(some: np.ndarray, n_cells: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each entry in a part of ``n_cells``, and the bits that it sets there."""
+    bits = np.zeros_like(some)
     for number in range(BITS_SET):
-        bits |= np.uint64(1) << (entries >> 6 * number & 63)
-    return bits
+        bits |= np.uint64(1) << (some >> 6 * number & 63)
+    return (some >> 33).view(np.int64) * n_cells >> 31, bits
+
+
+def build_part(all_entries: np.ndarray) -> np.ndarray:
+    """The cells of a part that holds these entries."""
+    cells = np.zeros(cells_for(len(all_entries)), np.uint64)
+    np.bitwise_or.at(cells, *marks(all_entries, len(cells)))
+    return cells
+
+
+def quantised(values: np.ndarray) -> np.ndarray:
+    """The middle of the whole numbers that share the level of each value; 0 stays."""
+    return _middles(np.frexp(values)[1])
+
+
+class Filter(NamedTuple):
+    """The keys of bucket ``b`` are in the part ``cells[bounds[b] : bounds[b + 1]]``."""
+
+    cells: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of_part(cls, cells: np.ndarray) -> "Filter":
+        """A filter that looks for all keys in one part."""
+        return cls(cells, np.array([0, len(cells)]))
+
+    def holding(self, keys: np.ndarray, slot: int = 1, copies: int = COPIES) -> np.ndarray:
+        """The places of the keys that seem to be present in a slot."""
+        places = np.arange(len(keys))
+        for copy in range(copies):
+            parts = bucket_of(keys, len(self.bounds) - 1) if len(self.bounds) > 2 else 0
+            firsts, sizes = self.bounds[parts], self.bounds[parts + 1] - self.bounds[parts]
+            cell, bits = marks(_entries(keys, slot, copy), sizes)
+            found = self.cells.take(firsts + cell, mode="clip") if len(self.cells) else 0
+            passed = np.flatnonzero((found & bits == bits) & (sizes > 0))
+            keys, places = keys[passed], places[passed]
+        return places
+
+    def values(self, keys: np.ndarray, first_copies: int = COPIES) -> np.ndarray:
+        """The ``quantised`` value of each key, or 0."""
+        return _middles(self._levels(keys, first_copies))
+
+    def fine_values(self, keys: np.ndarray) -> np.ndarray:
+        """The value that ``fine_entries`` stored for each key, or 0."""
+        levels, values = self._levels(keys, COPIES), np.zeros(len(keys))
+        present = np.flatnonzero(levels)
+        digits = np.full(len(present), (1 << FINE_DIGITS) + 0.5)
+        for number in range(FINE_DIGITS):
+            digits[self.holding(keys[present], HIGHEST_LEVEL + number)] += 1 << number
+        values[present] = np.ldexp(digits, levels[present] - 1 - FINE_DIGITS)
+        return values
+
+    def _levels(self, keys: np.ndarray, first_copies: int) -> np.ndarray:
+        levels, present = np.zeros(len(keys), np.int32), self.holding(keys, 1, first_copies)
+        for level in range(1, HIGHEST_LEVEL - 1):
+            if not len(present):
+                break
+            levels[present] = level
+            present = present[self.holding(keys[present], level + 1)]
+        return levels
+
+
+def _middles(levels: np.ndarray) -> np.ndarray:
+    lowest = 2.0 ** np.arange(HIGHEST_LEVEL)
+    return np.append(0, (3 * lowest - 1) / 2)[levels]
+
+
+def _entries(keys: np.ndarray, slots: np.ndarray | int, copy: int) -> np.ndarray:
+    steps = np.atleast_1d(slots * MOST_COPIES + copy).astype(np.uint64)
+    return mix(keys.view(np.uint64) + steps * GOLDEN)

@@ -18,9 +18,10 @@ from sensorframe.llm.filter_audit import (
     with_labels,
 )
 from sensorframe.llm.jaccard import near_duplicate_classes
-from sensorframe.llm.language_model import score_documents, train_model
+from sensorframe.llm.language_model import score_documents
 from sensorframe.llm.licenses import scan_licenses
-from sensorframe.llm.packing import cut_pieces, pack_pieces
+from sensorframe.llm.ngram_filter import train_model
+from sensorframe.llm.packing import POOL_PIECES, STEPS_PER_PIECE, cut_pieces, pack_pieces
 from sensorframe.llm.quality import judge_quality
 from sensorframe.llm.sharding import assign_shards
 from sensorframe.llm.suffix_dedup import cut_repeats
@@ -117,11 +118,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(
-    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_file: str | None = None,
+    pool_pieces: int = POOL_PIECES,
+    steps_per_piece: float = STEPS_PER_PIECE,
 ) -> DataFrame:
-    """Pack the documents into sequences of 2048 tokens, and say where each piece goes."""
+    """Pack the documents into sequences of 2048 tokens, and say where each piece goes.
+
+    The last two arguments set how wide and how long the search is, as in ``pack_pieces``.
+    """
     pieces = cut_pieces(read_corpus(spark, data_dir), tokenizer_file)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(digests, pool_pieces=pool_pieces, steps_per_piece=steps_per_piece)
 
 
 def stored_token_ids(

@@ -1,15 +1,13 @@
 """Score documents with an n-gram model whose counts live in a log-frequency Bloom filter.
 
-Every n-gram of every training document is counted, and none is pruned. The filter takes about 12
-bits for each, so it grows with the corpus. It is measured, and broadcast if it is small enough;
-beyond that the probes travel to the filter's parts instead, which gives the same scores.
-
-Tokens are the words between ASCII white space, with A-Z in lower case, and then one end token.
-They are told apart by 64-bit hashes.
+A slice of texts asks the filter about each of its distinct words, n-grams and contexts. The filter
+grows with the corpus. It is measured, and broadcast if it is small enough. Beyond that no worker
+can hold it, so the same questions travel in packed arrays to the filter's parts, and the answers
+back to their slices. The scores are the same, and no text is shuffled either way.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,198 +16,216 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe.llm import bloom
-from sensorframe.llm.arrays import (
-    GOLDEN,
-    bounds_of,
-    list_array,
-    owners,
-    portions,
-    ranges,
-    text_slices,
+from sensorframe.llm.arrays import bounds_of, list_array, portions, runs
+from sensorframe.llm.buckets import Buckets, Records
+from sensorframe.llm.corpus import byte_texts, identified
+from sensorframe.llm.ngram_filter import (
+    GRAM,
+    MASS,
+    WORD,
+    BloomModel,
+    Tokens,
+    mass_keys,
+    read_values,
 )
-from sensorframe.llm.buckets import Buckets, Records, bucket_of
-from sensorframe.llm.corpus import byte_texts, identified, total_bytes
-from sensorframe.llm.words import NOT_SPACE, split_words
 from sensorframe.workspace import end_phase
 
-END_TOKEN = GOLDEN
 ADDED_COUNT = 0.1
-BYTES_PER_WORD = 6
-SLICE_BYTES = 2 << 20
 MAX_FILTER_BYTES = 256 << 20
-FETCH_BYTES = 32 << 20
+FETCH_BYTES = 16 << 20
 MAX_COMMON_WORDS = 1 << 21
 # Most words occur no more often than this. Joining them is cheaper than a copy for every worker.
 ALWAYS_RARE_COUNT = 2
+# Travelling questions are sent in so many waves, of which only one is on disk at a time.
+WAVES = 4
 
-LevelLookup = Callable[[np.ndarray], np.ndarray]
+_SCORED = "doc_id long, n_tokens long, base_score double, score double, rare array<long>"
+# A stored slice: its tokens are numbers in a list of its distinct words.
+_SLICE = {"doc_ids": pa.int64(), "counts": pa.int64(), "words": pa.int64(), "tokens": pa.int32()}
 
 
-@dataclass(frozen=True)
-class BloomModel:
-    """A trained model. ``parts`` has a row per ``bucket``.
+class Questions:
+    """The distinct ``keys`` that a slice needs from the filter, and their ``sorts``."""
 
-    A row holds the ``cells`` of that part of the filter, and the bucket's ``words`` with their
-    exact ``counts``, from which the unigram baseline is computed. Those add up to ``n_tokens``, and
-    once quantised to ``n_quantised``.
-    """
+    def __init__(self, tokens: Tokens, order: int):
+        self.tokens = tokens
+        numbers, grams = zip(*map(pd.factorize, tokens.grams(order)), strict=True)
+        asked = [*grams, *map(mass_keys, grams[:-1])]
+        sizes = list(map(len, asked))
+        self.keys = np.concatenate(asked)
+        self.sorts = np.repeat([WORD, *[GRAM] * (order - 1), *[MASS] * (order - 1)], sizes)
+        self._numbers, self._firsts = [*numbers, *numbers[:-1]], bounds_of(sizes)[:-1]
+
+    def by_position(self, answers: np.ndarray) -> list[np.ndarray]:
+        """The counts of the n-grams that end at each position, then the masses that follow them."""
+        return [answers[first + at] for first, at in zip(self._firsts, self._numbers, strict=True)]
 
-    parts: DataFrame
-    n_buckets: int
-    order: int
-    n_distinct: int
-    n_tokens: int
-    n_quantised: float
 
+Scorer = Callable[[Questions, np.ndarray], pa.RecordBatch]
 
-def train_model(docs: DataFrame, order: int = 2) -> BloomModel:
-    """Count all n-grams of up to ``order`` tokens, and store the counts in a filter.
 
-    A slice of texts adds up its own counts first, so a frequent word is no hot key. A null or
-    empty text is one end token. No documents give a model that knows nothing.
+def token_chances(
+    model: BloomModel, back_off_share: float = 0.6, back_off_prior: float = 30.0
+) -> Callable[[Questions, np.ndarray], np.ndarray]:
+    """The function that turns a slice's answers into the probability of each of its tokens.
+
+    A token's probability p starts from its quantised count plus 0.1; all unknown words are one
+    more word. Each longer context then makes it (g + b p) / (m + f + b). Here g is the n-gram's
+    discounted count and m the sum of those after the context, f is what false positives are
+    expected to add to that sum, and b is ``back_off_share`` of the context's count plus
+    ``back_off_prior``. So after any context the probabilities add up to 1, within about 3%.
     """
-    texts = byte_texts(identified(docs))
-    n_records = order * total_bytes(texts) // BYTES_PER_WORD
-    buckets = Buckets(
-        n_records, word=pa.int64(), word_count=pa.int32(), gram=pa.int64(), gram_count=pa.int32()
-    )
+    order, total = model.order, model.n_quantised + ADDED_COUNT * (model.n_distinct + 1)
+    false_mass = model.n_distinct * bloom.CELL_ERROR ** bloom.copies_for(model.n_distinct)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, SLICE_BYTES):
-            tokens = _Tokens(batch["data"], order)
-            for history, grams in enumerate(tokens.grams):
-                keys, counts = np.unique(grams[tokens.after(history)], return_counts=True)
-                kind = "gram" if history else "word"
-                yield buckets.pack(keys, **{kind: keys, f"{kind}_count": counts})
-
-    def build(records: Records) -> Iterator[pa.RecordBatch]:
-        words, word_counts = _summed(records["word"], records["word_count"])
-        grams, gram_counts = _summed(records["gram"], records["gram_count"])
-        keys, counts = np.append(words, grams), np.append(word_counts, gram_counts)
-        homes = bucket_of(keys, buckets.count)
-        for bucket in pd.unique(homes):
-            here = homes == bucket
-            cells = bloom.build_part(keys[here], counts[here])
-            is_word = here[: len(words)]
-            row = [[bucket], [cells.tobytes()], [words[is_word]], [word_counts[is_word]]]
-            yield pa.record_batch(row, ["bucket", "cells", "words", "counts"])
-
-    schema = "bucket long, cells binary, words array<long>, counts array<long>"
-    parts = end_phase(buckets.reduce(texts.mapInArrow(count, buckets.schema), build, schema))
-    by_level = _vocabulary(parts).groupBy(F.length(F.bin("count")))
-    totals = by_level.agg(F.count("*"), F.sum("count")).toArrow()
-    levels, n_words, n_tokens = (column.to_numpy() for column in totals.columns)
-    sums = n_words.sum(), n_tokens.sum(), n_words @ bloom.expected_counts(levels)
-    return BloomModel(parts, buckets.count, order, *(total.item() for total in sums))
+    def chances_of(questions: Questions, answers: np.ndarray) -> np.ndarray:
+        values = questions.by_position(answers)
+        counts, masses = values[:order], values[order:]
+        chances = np.minimum(1, (counts[0] + ADDED_COUNT) / total)
+        for history in range(1, order):
+            at = np.flatnonzero(np.roll(masses[history - 1], 1) * questions.tokens.after(history))
+            back_off = back_off_share * counts[history - 1][at - 1] + back_off_prior
+            whole = masses[history - 1][at - 1] + false_mass + back_off
+            chances[at] = np.minimum(1, (counts[history][at] + back_off * chances[at]) / whole)
+        return chances
+
+    return chances_of
 
 
 def score_documents(
     docs: DataFrame,
     model: BloomModel,
-    context_weight: float = 0.4,
-    context_prior: float = 100.0,
     max_filter_bytes: int = MAX_FILTER_BYTES,
     max_common_words: int = MAX_COMMON_WORDS,
+    **smoothing: float,
 ) -> DataFrame:
     """Give each ``doc_id`` its ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
-    ``score`` is the text's log10 probability under the model. A token's probability starts from
-    its quantised count plus 0.1. Each longer context that was seen c times then mixes in its own
-    relative frequency with the weight ``context_weight * c / (c + context_prior)``. ``base_score``
-    is the same sum for the first step alone, with exact counts; ``n_known`` tokens have a count.
+    ``score`` is the text's log10 probability by ``token_chances``, which takes the ``smoothing``.
+    ``base_score`` is the same sum for the first step alone, with exact counts; ``n_known`` tokens
+    have a count.
 
-    A null or empty text is scored as one end token. Under an empty model all scores are 0. The
-    last two arguments bound the broadcasts and never change the result. The package's docstring
-    has the rules for ids, long texts, other columns and empty tables.
-    """
-    context, texts = docs.sparkSession.sparkContext, byte_texts(identified(docs))
-    order, n_buckets, added = model.order, model.n_buckets, ADDED_COUNT * (model.n_distinct + 1)
-    exact_total, total = model.n_tokens + added, model.n_quantised + added
-    vocabulary = _vocabulary(model.parts)
-    is_common = F.col("count") > _highest_rare_count(vocabulary, max_common_words)
-    common = context.broadcast(_fetch_words(vocabulary.where(is_common)))
-    filter_bytes = model.parts.agg(F.sum(F.octet_length("cells"))).first()[0] or 0
-    if filter_bytes <= max_filter_bytes:
-        whole_filter = context.broadcast(_fetch_filter(model))
-    else:
-        whole_filter, texts = None, texts.join(_probe_parts(texts, model), "doc_id")
-
-    def levels_for(batch: pa.RecordBatch) -> LevelLookup:
-        if whole_filter is not None:
-            cells, bounds = whole_filter.value
-            return lambda keys: bloom.probe_levels(keys, cells, bounds, bucket_of(keys, n_buckets))
-        probed, first = np.unique(batch["keys"].flatten().to_numpy(), return_index=True)
-        levels = batch["levels"].flatten().to_numpy()[first]
-        return lambda keys: levels[np.searchsorted(probed, keys)]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = common.value
-        for batch in text_slices(batches, SLICE_BYTES):
-            tokens = _Tokens(batch["data"], order)
-            chances = _chances(tokens, levels_for(batch), total, context_weight, context_prior)
-            exact = _per_distinct(tokens.grams[0], lambda keys: _look_up(keys, words, counts))
-            is_rare = (exact == 0) & tokens.after(0)
-            columns = {
-                "doc_id": batch["doc_id"],
-                "n_tokens": tokens.counts,
-                "base_score": tokens.sum(np.log10((exact + ADDED_COUNT) / exact_total)),
-                "score": tokens.sum(np.log10(chances)),
-                "rare": list_array(tokens.grams[0][is_rare], tokens.sum(is_rare).astype(np.int64)),
-            }
-            yield pa.record_batch(columns)
-
-    schema = "doc_id long, n_tokens long, base_score double, score double, rare array<long>"
-    scored = end_phase(texts.mapInArrow(score, schema))
-    return _add_rare_words(scored, vocabulary.where(~is_common))
-
-
-class _Tokens:
-    """The tokens of a slice of texts. An end token also stands before each text, as its context.
-
-    ``grams[h]`` has, for each position, the key of the token there with the ``h`` before it.
+    A null or empty text is scored as one end token. Under an empty model all scores are 0. The two
+    limits bound the broadcasts and never change the result. The package's docstring has the rules
+    for ids, long texts, other columns and empty tables.
     """
+    exact_total = model.n_tokens + ADDED_COUNT * (model.n_distinct + 1)
+    is_common = F.col("count") > _highest_rare_count(model.vocabulary, max_common_words)
+    context, chances_of = docs.sparkSession.sparkContext, token_chances(model, **smoothing)
+    common = context.broadcast(_fetch_words(model.vocabulary.where(is_common)))
+
+    def score(questions: Questions, answers: np.ndarray) -> pa.RecordBatch:
+        tokens, (numbers, words) = questions.tokens, pd.factorize(questions.tokens.stream)
+        exact = _look_up(words, *common.value)[numbers]
+        is_rare = (exact == 0) & tokens.after(0)
+        columns = {
+            "doc_id": tokens.doc_ids,
+            "n_tokens": tokens.counts,
+            "base_score": tokens.sum(np.log10((exact + ADDED_COUNT) / exact_total)),
+            "score": tokens.sum(np.log10(chances_of(questions, answers))),
+            "rare": list_array(tokens.stream[is_rare], tokens.sum(is_rare).astype(np.int64)),
+        }
+        return pa.record_batch(columns)
 
-    def __init__(self, texts: pa.Array, order: int):
-        words = split_words(texts, NOT_SPACE)
-        self.counts = words.counts + 1
-        self.text, self._position = owners(self.counts + 1), ranges(0, self.counts + 1)
-        tokens = np.insert(words.hashes, np.repeat(words.bounds, 2)[1:-1], END_TOKEN)
-        grams = [tokens]
-        for _ in range(1, order):
-            grams.append(np.roll(grams[-1], 1) * GOLDEN + tokens)
-        self.grams = [keys.view(np.int64) for keys in grams]
-
-    def after(self, history: int) -> np.ndarray:
-        """Which positions hold a token of a text that has a context of this length."""
-        return self._position >= max(1, history)
-
-    def sum(self, values: np.ndarray) -> np.ndarray:
-        """Add up a value per position over the tokens of each text."""
-        return np.bincount(self.text, values * self.after(0))
-
-
-def _chances(
-    tokens: _Tokens, levels_of: LevelLookup, total: float, weight: float, prior: float
-) -> np.ndarray:
-    levels = _per_distinct(tokens.grams[0], levels_of)
-    chances = np.minimum(1, (bloom.expected_counts(levels) + ADDED_COUNT) / total)
-    for history, grams in enumerate(tokens.grams[1:], 1):
-        context_levels = np.roll(levels, 1) * tokens.after(history)
-        # No n-gram is more frequent than its parts, which undoes many false positives.
-        levels = np.minimum(_per_distinct(grams, levels_of), np.minimum(levels, context_levels))
-        seen = bloom.expected_counts(context_levels)
-        chances += weight * (bloom.expected_counts(levels) - seen * chances) / (seen + prior)
-    return chances
-
-
-def _per_distinct(keys: np.ndarray, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    numbers, distinct = pd.factorize(keys)
-    return function(distinct)[numbers]
+    filter_bytes = model.parts.agg(F.sum(F.octet_length("cells"))).first()[0] or 0
+    ask = _ask_a_broadcast if filter_bytes <= max_filter_bytes else _ask_the_parts
+    scored = ask(byte_texts(identified(docs)), model, score)
+    return _add_rare_words(scored, model.vocabulary.where(~is_common))
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    numbers, distinct = pd.factorize(keys)
-    return distinct, np.bincount(numbers, counts).astype(np.int64)
+def fetch_filter(model: BloomModel) -> bloom.Filter:
+    """All parts as one filter, fetched bit by bit. Measure them first."""
+    listed = model.parts.select("bucket", F.octet_length("cells")).toArrow()
+    sizes = np.zeros(Buckets(model.n_entries).count, np.int64)
+    sizes[listed[0].to_numpy()] = listed[1].to_numpy()
+    bounds = bounds_of(sizes // 8)
+    cells = np.empty(bounds[-1], np.uint64)
+    for portion in portions(sizes, FETCH_BYTES):
+        rows = model.parts.where(F.col("bucket").between(portion.start, portion.stop - 1))
+        for bucket, part in rows.collect():
+            cells[bounds[bucket] : bounds[bucket + 1]] = np.frombuffer(part, np.uint64)
+    return bloom.Filter(cells, bounds)
+
+
+def _ask_a_broadcast(texts: DataFrame, model: BloomModel, score: Scorer) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(tuple(fetch_filter(model)))
+    order, copies = model.order, bloom.copies_for(model.n_distinct)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = bloom.Filter(*shared.value)
+        for tokens in Tokens.of_texts(batches):
+            asked = Questions(tokens, order)
+            yield score(asked, read_values(held, asked.keys, asked.sorts, copies))
+
+    return end_phase(texts.mapInArrow(ask, _SCORED))
+
+
+def _ask_the_parts(texts: DataFrame, model: BloomModel, score: Scorer) -> DataFrame:
+    """Store the slices, so that each asks the same questions whenever it is read."""
+    order, copies = model.order, bloom.copies_for(model.n_distinct)
+    lists = {name: pa.list_(kind) for name, kind in _SLICE.items()}
+    schema = "doc_ids array<long>, counts array<long>, words array<long>, tokens array<int>"
+    slices = end_phase(texts.mapInArrow(_store_slices, schema))
+    n_tokens = slices.agg(F.sum(F.size("tokens"))).first()[0] or 0
+    address = {"slice": pa.int64(), "number": pa.int32()}
+    outward = Buckets(model.n_entries, key=pa.int64(), sort=pa.int8(), **address)
+    homeward = Buckets(order * n_tokens // WAVES, value=pa.float64(), **address, **lists)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in (tokens for batch in batches for tokens in _restore_slices(batch)):
+            asked = Questions(tokens, order)
+            numbers = np.arange(len(asked.keys))
+            sender = {"slice": np.full_like(numbers, tokens.doc_ids[0]), "number": numbers}
+            yield outward.pack(asked.keys, key=asked.keys, sort=asked.sorts, **sender)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A part is sorted before the questions for it, which stream past."""
+        bucket = part = None
+        for batch in batches:
+            for start, length in zip(*runs(batch["bucket"].to_numpy()), strict=True):
+                rows = batch.slice(start, length)
+                if cells := rows["cells"][0].as_py():
+                    bucket, part = rows["bucket"][0], np.frombuffer(cells, np.uint64)
+                if rows["bucket"][0] == bucket:
+                    asked, held = outward.unpack([rows]), bloom.Filter.of_part(part)
+                    asked["value"] = read_values(held, asked.pop("key"), asked.pop("sort"), copies)
+                    found = {name: column[asked["value"] > 0] for name, column in asked.items()}
+                    yield homeward.pack(found["slice"], **found)
+
+    def wait(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = np.array([ids[0].as_py() for ids in batch["doc_ids"]], np.int64)
+            yield homeward.pack(names, **{name: batch[name] for name in _SLICE})
+
+    def finish(records: Records) -> Iterator[pa.RecordBatch]:
+        for tokens in _restore_slices(records):
+            asked, own = Questions(tokens, order), records["slice"] == tokens.doc_ids[0]
+            answers = np.zeros(len(asked.keys))
+            answers[records["number"][own]] = records["value"][own]
+            yield score(asked, answers)
+
+    def scored(wave: int) -> DataFrame:
+        own = slices.where(F.pmod(F.xxhash64(F.col("doc_ids")[0]), F.lit(WAVES)) == wave)
+        questions = outward.deliver(own.mapInArrow(ask, outward.schema))
+        met = questions.unionByName(model.parts, allowMissingColumns=True).repartition("bucket")
+        answers = met.sortWithinPartitions("bucket", "kind").mapInArrow(answer, homeward.schema)
+        returned = answers.unionByName(own.mapInArrow(wait, homeward.schema))
+        return end_phase(homeward.reduce(returned, finish, _SCORED))
+
+    return reduce(DataFrame.unionByName, map(scored, range(WAVES)))
+
+
+def _store_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for doc_ids, counts, stream in Tokens.of_texts(batches):
+        numbers, words = pd.factorize(stream)
+        columns = (doc_ids, counts, words, numbers.astype(np.int32))
+        yield pa.record_batch([list_array(one, [len(one)]) for one in columns], list(_SLICE))
+
+
+def _restore_slices(rows: pa.RecordBatch | Records) -> Iterator[Tokens]:
+    for lists in zip(*(rows[name] for name in _SLICE), strict=True):
+        doc_ids, counts, words, numbers = (cell.values.to_numpy() for cell in lists)
+        yield Tokens(doc_ids, counts, words[numbers])
 
 
 def _look_up(keys: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -222,10 +238,6 @@ def _look_up(keys: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np.ndar
     return found
 
 
-def _vocabulary(parts: DataFrame) -> DataFrame:
-    return parts.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
-
-
 def _highest_rare_count(vocabulary: DataFrame, max_common_words: int) -> int:
     """A count that at most ``max_common_words`` exceed, found from a logarithmic histogram."""
     steps = vocabulary.groupBy(F.floor(4 * F.log2("count"))).agg(F.max("count"), F.count("*"))
@@ -262,44 +274,3 @@ def _add_rare_words(scored: DataFrame, vocabulary: DataFrame) -> DataFrame:
         (F.col("base_score") + F.coalesce("gain", F.lit(0))).alias("base_score"),
         "score",
     )
-
-
-def _fetch_filter(model: BloomModel) -> tuple[np.ndarray, np.ndarray]:
-    """The cells of all parts in one array, and the parts' bounds. It is fetched bit by bit."""
-    listed = model.parts.select("bucket", F.octet_length("cells")).toArrow()
-    sizes = np.zeros(model.n_buckets, np.int64)
-    sizes[listed[0].to_numpy()] = listed[1].to_numpy()
-    bounds = bounds_of(sizes // 8)
-    cells = np.empty(bounds[-1], np.uint64)
-    for portion in portions(sizes, FETCH_BYTES):
-        rows = model.parts.where(F.col("bucket").between(portion.start, portion.stop - 1))
-        for bucket, part in rows.select("bucket", "cells").collect():
-            cells[bounds[bucket] : bounds[bucket + 1]] = np.frombuffer(part, np.uint64)
-    return cells, bounds
-
-
-def _probe_parts(texts: DataFrame, model: BloomModel) -> DataFrame:
-    """Each document's ``keys`` with their ``levels``. A key is probed once, where its part is."""
-    order, n_buckets = model.order, model.n_buckets
-
-    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, SLICE_BYTES):
-            tokens = _Tokens(batch["data"], order)
-            ids = np.tile(batch["doc_id"].to_numpy()[tokens.text], order)
-            pairs = pd.DataFrame({"doc_id": ids, "key": np.hstack(tokens.grams)}).drop_duplicates()
-            pairs["bucket"] = bucket_of(pairs["key"].to_numpy(), n_buckets)
-            yield pa.RecordBatch.from_pandas(pairs, preserve_index=False)
-
-    def probe(asked: pa.Table, part: pa.Table) -> pa.Table:
-        keys = asked["key"].to_numpy()
-        cells = np.frombuffer(b"".join(part["cells"].to_pylist()), np.uint64)
-        levels = bloom.probe_levels(keys, cells, np.array([0, len(cells)]), np.zeros_like(keys))
-        return pa.table({"key": keys, "level": levels})
-
-    needed = texts.mapInArrow(list_keys, "doc_id long, key long, bucket long")
-    distinct = needed.select("bucket", "key").distinct().groupBy("bucket")
-    parts = model.parts.select("bucket", "cells").groupBy("bucket")
-    levels = distinct.cogroup(parts).applyInArrow(probe, "key long, level byte")
-    probes = needed.join(levels, "key").groupBy("doc_id")
-    probes = probes.agg(F.collect_list(F.struct("key", "level")).alias("probes"))
-    return probes.selectExpr("doc_id", "probes.key AS keys", "probes.level AS levels")

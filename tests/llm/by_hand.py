@@ -118,25 +118,26 @@ def model_scores(texts: Texts, training: Texts, order: int = 2) -> dict[int, tup
     def tokens(text):
         return [None, *lower_words(text), None]
 
-    def quantised(gram):
-        lowest = 2 ** (counts[gram].bit_length() - 1)
-        return (3 * lowest - 1) / 2 if counts[gram] else 0
+    def quantised(count):
+        return (3 * 2 ** (count.bit_length() - 1) - 1) / 2 if count else 0
 
     counts = Counter((token,) for text in training.values() for token in tokens(text)[1:])
-    exact_total = counts.total() + 0.1 * (len(counts) + 1)
-    total = sum(map(quantised, counts)) + 0.1 * (len(counts) + 1)
+    stored, masses = Counter({word: quantised(count) for word, count in counts.items()}), Counter()
+    exact_total, total = (sums.total() + 0.1 * (len(counts) + 1) for sums in (counts, stored))
     for length in range(2, order + 1):
-        counts.update(gram for text in training.values() for gram in windows(tokens(text), length))
+        grams = (gram for text in training.values() for gram in windows(tokens(text), length))
+        for gram, count in Counter(grams).items():
+            stored[gram] = quantised(count - 1)
+            masses[gram[:-1]] += stored[gram]
     result = {}
     for doc_id, text in texts.items():
         stream, score = tuple(tokens(text)), 0.0
         for at in range(1, len(stream)):
-            chance = min(1, (quantised(stream[at : at + 1]) + 0.1) / total)
+            chance = (stored[stream[at : at + 1]] + 0.1) / total
             for start in range(at - 1, max(-1, at - order), -1):
-                if seen := quantised(stream[start:at]):
-                    weight = 0.4 * seen / (seen + 100)
-                    frequency = quantised(stream[start : at + 1]) / seen
-                    chance = weight * frequency + (1 - weight) * chance
+                context, gram = stream[start:at], stream[start : at + 1]
+                back_off = 0.6 * stored[context] + 30
+                chance = (stored[gram] + back_off * chance) / (masses[context] + back_off)
             score += math.log10(chance)
         exact = [counts[(token,)] for token in stream[1:]]
         base = sum(math.log10((count + 0.1) / exact_total) for count in exact)

@@ -1,14 +1,17 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sensorframe.llm import bloom
-from sensorframe.llm.language_model import score_documents, train_model
+from sensorframe.llm.language_model import Questions, fetch_filter, score_documents, token_chances
+from sensorframe.llm.ngram_filter import Tokens, read_values, train_model
 from tests.llm import by_hand
 from tests.llm.corpora import ODD_TEXTS, awkward_documents, by_id, documents, numbered, prose
 
 SCORES = ("n_tokens", "n_known", "base_score", "score")
+TEXT_COLUMNS = ["doc_id", "data"]
 
 
 def chained(seed: int, n_words: int) -> str:
@@ -21,17 +24,38 @@ def chained(seed: int, n_words: int) -> str:
 
 def test_the_filter_never_undercounts_and_rarely_overcounts():
     draw = np.random.default_rng(1)
-    keys, absent = draw.integers(-(2**63), 2**63, (2, 50_000))
+    keys, fine_keys, absent = draw.integers(-(2**63), 2**63, (3, 50_000))
     counts = draw.zipf(1.8, len(keys))
-    cells = bloom.build_part(keys, counts)
+    entries = np.append(bloom.level_entries(keys, counts), bloom.fine_entries(fine_keys, counts))
+    held = bloom.Filter.of_part(bloom.build_part(entries))
 
-    def levels(asked):
-        return bloom.probe_levels(asked, cells, np.array([0, len(cells)]), np.zeros_like(asked))
-
-    excess = levels(keys) - np.array([int(count).bit_length() for count in counts])
+    excess = held.values(keys) - bloom.quantised(counts)
     assert excess.min() == 0
-    assert (excess > 0).mean() < 0.025 and (levels(absent) > 0).mean() < 0.025
-    assert bloom.expected_counts(np.arange(4)).tolist() == [0, 1, 2.5, 5.5]
+    assert (excess > 0).mean() < 0.001 and (held.values(absent) > 0).mean() < 0.001
+    assert (abs(held.fine_values(fine_keys) / counts - 1) > 1 / 32).mean() < 0.003
+    assert len(held.holding(absent, copies=1)) / len(absent) == pytest.approx(bloom.CELL_ERROR, 0.1)
+    assert bloom.quantised(np.arange(5)).tolist() == [0, 1, 2.5, 2.5, 5.5]
+
+
+def test_the_chances_of_all_words_after_any_context_add_up_to_one(spark):
+    draw, seen = np.random.default_rng(2), {"once": 1, "some": 9, "often": 100, "always": 10_000}
+    vocabulary = [f"w{number}" for number in range(300_000)]
+    texts = [" ".join(vocabulary[start::10]) for start in range(10)]
+    for word, count in seen.items():
+        texts.append(" ".join(f"{word} w{after}" for after in draw.zipf(1.5, count) % 999 // 2))
+    model = train_model(documents(spark, dict(enumerate(texts))))
+    held, copies = fetch_filter(model), bloom.copies_for(model.n_distinct)
+
+    outcomes = [*vocabulary, *seen, "unknown", ""]
+    for context in [*seen, "w0", "unknown"]:
+        pairs = pa.array([f"{context} {word}".encode() for word in outcomes])
+        total = 0
+        for tokens in Tokens.of_texts([pa.record_batch([range(len(pairs)), pairs], TEXT_COLUMNS)]):
+            asked = Questions(tokens, 2)
+            answers = read_values(held, asked.keys, asked.sorts, copies)
+            chances = token_chances(model)(asked, answers)
+            total += chances[tokens.after(2) & ~tokens.after(3)].sum()
+        assert total == pytest.approx(1, abs=0.04), context
 
 
 @pytest.mark.parametrize("order", [2, 3])
@@ -39,7 +63,8 @@ def test_scores_match_a_model_of_plain_counts_however_it_reaches_the_tasks(spark
     ordinary = [*(prose(at, 150) for at in range(40)), *(chained(at, 300) for at in range(40))]
     texts = numbered([*ODD_TEXTS, chained(50, 50_000), *ordinary])
     training = dict(list(texts.items())[::2])
-    docs, model = awkward_documents(spark, texts), train_model(documents(spark, training), order)
+    docs = awkward_documents(spark, texts)
+    model = train_model(awkward_documents(spark, training), order)
     found = by_id(score_documents(docs, model), *SCORES)
 
     expected = by_hand.model_scores(texts, training, order)
@@ -48,7 +73,7 @@ def test_scores_match_a_model_of_plain_counts_however_it_reaches_the_tasks(spark
     for doc_id, (n_tokens, n_known, base, _) in expected.items():
         assert found[doc_id][:3] == (n_tokens, n_known, pytest.approx(base))
     error = sum(abs(found[at][3] - row[3]) for at, row in expected.items())
-    assert error < 0.02 * sum(row[0] for row in expected.values())
+    assert error < 0.01 * sum(row[0] for row in expected.values())
 
     joined = score_documents(docs, model, max_filter_bytes=0, max_common_words=50)
     assert by_id(joined, *SCORES) == {at: pytest.approx(row) for at, row in found.items()}
