@@ -2,32 +2,78 @@
 
 The search branches on whole bins. The largest item left must go somewhere, so only the ways to
 fill its bin are tried, and of those only the ones that no other filling dominates.
+
+A search that is thousands of bins deep never gets back to its first choices. So it is first run on
+small sets of badly filled bins, where it can finish, and each bin saved there lowers the incumbent.
 """
 
 import heapq
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 
 from sensorframe.llm.best_fit import best_fit_decreasing
 
 # How many imperfect fillings are compared before the best of them is tried.
-LOOKAHEAD = 64
+LOOKAHEAD = 8
+# A set is searched if it wastes this many bins, for at most so many fillings for each item.
+SET_WASTE = 1.5
+SET_STEPS_PER_ITEM = 16
+# Full bins that join a set, to give its search more sizes to choose from.
+SET_EXTRAS = 4
+# After so many sets in a row without a gain, all bins are searched together.
+PATIENCE = 64
 
 Bin = tuple[int, ...]
 
 
-def pack_bins(sizes: Sequence[int], capacity: int, max_steps: int) -> list[Bin]:
+class Packing(NamedTuple):
+    """Filled bins, and a ``bound`` that no packing can beat. They meet unless a search was cut."""
+
+    bins: list[Bin]
+    bound: int
+
+
+def pack_bins(sizes: Sequence[int], capacity: int, max_steps: float = math.inf) -> Packing:
     """Pack positive sizes of at most ``capacity`` into few bins.
 
-    Best-fit-decreasing gives the first incumbent. The search then looks for a packing with a bin
-    less, and cuts each branch that wastes more than such a packing can. The result is optimal
-    unless ``max_steps`` fillings were looked at, and never worse than best fit.
+    Best-fit-decreasing gives the first incumbent. The result is optimal unless ``max_steps``
+    fillings were looked at, and never worse than best fit. It is the same in every run.
+    """
+    counts, rng = Counter(sizes), np.random.default_rng(0)
+    best, bound, failures = _best_fit(counts, capacity), lower_bound(counts, capacity), 0
+    while len(best) > bound and max_steps > 0 and failures < PATIENCE:
+        numbers = _wasteful_set(best, capacity, rng)
+        some = [best[number] for number in numbers]
+        allowed = min(max_steps, SET_STEPS_PER_ITEM * sum(map(len, some)))
+        better, steps_left = _search(some, capacity, allowed)
+        max_steps -= allowed - steps_left
+        failures = failures + 1 if len(better) == len(some) else 0
+        if not failures:
+            best = [items for number, items in enumerate(best) if number not in numbers] + better
+    best, steps_left = _search(best, capacity, max_steps)
+    return Packing(best, len(best) if steps_left > 0 else bound)
+
+
+def _wasteful_set(bins: list[Bin], capacity: int, rng: np.random.Generator) -> set[int]:
+    """Draw bins with chances in proportion to their waste, until one of them could be saved."""
+    wastes = capacity - np.fromiter(map(sum, bins), np.int64, len(bins))
+    order = np.argsort(-wastes / rng.exponential(size=len(bins)))[: np.count_nonzero(wastes)]
+    enough = 1 + np.searchsorted(np.cumsum(wastes[order]), SET_WASTE * capacity)
+    return {*order[:enough].tolist(), *rng.integers(len(bins), size=SET_EXTRAS).tolist()}
+
+
+def _search(best: list[Bin], capacity: int, max_steps: float) -> tuple[list[Bin], float]:
+    """Look for packings of a bin less than the incumbent; also returns the steps left over.
+
+    Each branch that wastes more than such a packing can is cut.
     """
-    counts, total = Counter(sizes), sum(sizes)
-    best, fewest = _best_fit(counts, capacity), lower_bound(counts, capacity)
-    stock = _Stock(counts, capacity, max_steps)
+    counts, total = Counter(chain(*best)), sum(map(sum, best))
+    fewest, stock = lower_bound(counts, capacity), _Stock(counts, capacity, max_steps)
     bins, waste, choices = [], 0, []
 
     def tolerated() -> int:
@@ -49,7 +95,7 @@ def pack_bins(sizes: Sequence[int], capacity: int, max_steps: int) -> list[Bin]:
             waste -= capacity - sum(bins.pop())
         else:
             break
-    return best
+    return best, stock.steps_left
 
 
 def lower_bound(counts: Counter, capacity: int) -> int:

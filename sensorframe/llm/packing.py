@@ -20,7 +20,7 @@ from sensorframe.workspace import materialize
 
 CONTEXT_TOKENS = 2048
 POOL_PIECES = 8192
-STEPS_PER_PIECE = 8
+STEPS_PER_PIECE = 16
 
 
 def cut_pieces(
@@ -61,14 +61,16 @@ def pack_pieces(
     pieces: DataFrame,
     context: int = CONTEXT_TOKENS,
     pool_pieces: int = POOL_PIECES,
-    steps_per_piece: int = STEPS_PER_PIECE,
+    steps_per_piece: float = STEPS_PER_PIECE,
 ) -> DataFrame:
     """Add a ``sequence_id`` and the ``offset`` in it to each ``(doc_id, piece, length)``.
 
     A sequence holds at most ``context`` tokens, without gaps. The search in a pool looks at up to
     ``steps_per_piece`` fillings per piece, and otherwise keeps its incumbent, so every piece is
-    always placed. Pieces of equal length go in the order of their ids; a rerun gives the same
-    result.
+    always placed. With ``math.inf`` it ends only when the pool is proved optimal, which can take
+    exponential time. Each piece also gets its ``pool``, and ``pool_bound``: the fewest sequences
+    that are not ruled out for it. Pieces of equal length go in the order of their ids; a rerun
+    gives the same result.
     """
 
     def pack_pool(pool: pa.Table) -> pa.Table:
@@ -76,20 +78,29 @@ def pack_pieces(
         lengths, waiting = pool["length"].to_pylist(), defaultdict(list)
         for row, length in enumerate(lengths):
             waiting[length].append(row)
-        sequences, offsets = np.empty((2, len(lengths)), np.int64)
-        for number, sizes in enumerate(pack_bins(lengths, context, steps_per_piece * len(lengths))):
+        bins, bound = pack_bins(lengths, context, steps_per_piece * len(lengths))
+        sequences, offsets, bounds = np.full((3, len(lengths)), bound)
+        for number, sizes in enumerate(bins):
             rows = [waiting[size].pop() for size in sizes]
             sequences[rows], offsets[rows] = number, bounds_of(sizes)[:-1]
         sequences += pool["pool"].to_numpy() << 32
-        return pa.table([pool["doc_id"], pool["piece"], sequences, offsets], placed_columns)
+        columns = [pool["doc_id"], pool["piece"], sequences, offsets, pool["pool"], bounds]
+        return pa.table(columns, ["doc_id", "piece", *added])
 
-    placed_columns = ["doc_id", "piece", "sequence_id", "offset"]
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    added = ["sequence_id", "offset", "pool", "pool_bound"]
+    pieces = materialize(pieces.drop(*added))
     pool = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(1 + pieces.count() // pool_pieces))
     pools = pieces.select("doc_id", "piece", "length", pool.alias("pool"))
     pools = pools.repartition(task_count(pieces.sparkSession), "pool").groupBy("pool")
-    placed = pools.applyInArrow(pack_pool, "doc_id long, piece int, sequence_id long, offset long")
-    return pieces.join(placed, ["doc_id", "piece"])
+    schema = ", ".join(["doc_id long, piece int", *(f"{name} long" for name in added)])
+    return pieces.join(pools.applyInArrow(pack_pool, schema), ["doc_id", "piece"])
+
+
+def pool_report(placed: DataFrame) -> DataFrame:
+    """Each ``pool`` with its ``pool_bound``, ``n_sequences``, and whether it ``was_stopped``."""
+    pools = placed.groupBy("pool", "pool_bound")
+    counted = pools.agg(F.count_if(F.col("offset") == 0).alias("n_sequences"))
+    return counted.withColumn("was_stopped", F.col("n_sequences") > F.col("pool_bound"))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
