@@ -1,16 +1,30 @@
-"""The wording by which documents commonly state their license."""
+"""The wording by which documents state their license: whole texts, notices and SPDX tags.
 
+The folder ``license_texts`` holds the unchanged public texts of the long licenses, each named by
+its SPDX identifier.
+"""
+
+from pathlib import Path
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One way to state a ``license``. The ``required`` words tell it from its look-alikes."""
+    """One way to state a ``license``. The ``required`` words tell it from its look-alikes.
+
+    Braces in the text mark a blank, such as ``{holder}``, which a few words of any kind may fill.
+    """
 
     license: str
     text: str
     required: str = ""
 
 
+def templates_in(folder: str | Path) -> list[Template]:
+    """A template for each file ``<license>.txt`` of a local folder."""
+    paths = sorted(Path(folder).glob("*.txt"))
+    return [Template(path.stem, path.read_text("utf-8")) for path in paths]
+
+
 def _gnu(prefix: str, title: str, version: str, mark: str) -> list[Template]:
     name, required = f"{prefix}-{float(version)}", f"{mark} {version}"
     notice = (
@@ -23,42 +37,96 @@ def _gnu(prefix: str, title: str, version: str, mark: str) -> list[Template]:
 
 
 def _creative_commons(code: str, title: str) -> list[Template]:
-    name = f"CC-{code}-4.0"
-    notice = f"licensed under a Creative Commons {title} 4.0 International License"
-    short = f"licensed under CC {code} 4.0"
-    return [Template(name, short, f"CC {code} 4"), Template(name, notice, f"{title} 4")]
+    templates = []
+    for version, reach in _CREATIVE_COMMONS_VERSIONS.items():
+        name, digits = f"CC-{code}-{version}", version.removesuffix(".0")
+        worded = title if version == "4.0" else title.replace("NoDerivatives", "NoDerivs")
+        notice = f"licensed under a Creative Commons {worded} {version} {reach} License"
+        templates += [
+            Template(name, f"licensed under CC {code} {version}", f"CC {code} {digits}"),
+            Template(name, notice, f"{worded} {digits}"),
+        ]
+    return templates
 
 
-# The public notices and opening clauses of widely used licenses, by SPDX identifier.
-TEMPLATES = (
+def _in_stages(name: str, *parts: str) -> list[Template]:
+    """A license, and each opening of it that is commonly quoted alone."""
+    return [Template(name, " ".join(parts[:count])) for count in range(1, len(parts) + 1)]
+
+
+def _tag(name: str) -> Template:
+    tag = f"SPDX-License-Identifier: {name}"
+    return Template(name, tag, tag)
+
+
+_CREATIVE_COMMONS_VERSIONS = {
+    "2.0": "Generic",
+    "2.5": "Generic",
+    "3.0": "Unported",
+    "4.0": "International",
+}
+
+# The public texts of the short licenses, paragraph by paragraph.
+_MIT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
+    'and associated documentation files (the "Software"), to deal in the Software without '
+    "restriction, including without limitation the rights to use, copy, modify, merge, publish, "
+    "distribute, sublicense, and/or sell copies of the Software,",
+    "and to permit persons to whom the Software is furnished to do so, subject to the following "
+    "conditions: The above copyright notice and this permission notice shall be included in all "
+    "copies or substantial portions of the Software.",
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING '
+    "BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+    "NONINFRINGEMENT. IN NO EVENT SHALL {the authors or copyright holders} BE LIABLE FOR ANY "
+    "CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, "
+    "ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE "
+    "SOFTWARE.",
+)
+_ISC = (
+    "Permission to use, copy, modify, {and/or} distribute this software for any purpose with or "
+    "without fee is hereby granted, provided that the above copyright notice and this permission "
+    "notice appear in all copies.",
+    'THE SOFTWARE IS PROVIDED "AS IS" AND {the author} DISCLAIMS ALL WARRANTIES WITH REGARD TO '
+    "THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT "
+    "SHALL {the author} BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR "
+    "ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF "
+    "CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE "
+    "OR PERFORMANCE OF THIS SOFTWARE.",
+)
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: {1.} Redistributions of source code "
+    "must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "{2.} Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
+)
+_BSD_THIRD_CONDITION = (
+    "{3.} Neither the name of {the copyright holder} nor the names of its contributors may be used "
+    "to endorse or promote products derived from this software without specific prior written "
+    "permission."
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY {the copyright holders and contributors} "AS IS" AND ANY EXPRESS '
+    "OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF "
+    "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL {the "
+    "copyright holder or contributors} BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, "
+    "EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+    "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED "
+    "AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING "
+    "NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED "
+    "OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+# The whole texts and the public notices of widely used licenses, by SPDX identifier.
+_LICENSES = (
+    *templates_in(Path(__file__).with_name("license_texts")),
+    *_in_stages("MIT", *_MIT),
+    *_in_stages("ISC", *_ISC),
+    *_in_stages("BSD-2-Clause", _BSD_CONDITIONS, _BSD_DISCLAIMER),
+    *_in_stages("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_THIRD_CONDITION}", _BSD_DISCLAIMER),
     Template("MIT", "released under the MIT License", "MIT License"),
-    Template(
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        'software and associated documentation files (the "Software"), to deal in the Software '
-        "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software",
-    ),
     Template("Apache-2.0", "licensed under the Apache License, Version 2.0", "Apache 2"),
-    Template(
-        "BSD-2-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met: Redistributions of source code "
-        "must retain the above copyright notice, this list of conditions and the following "
-        "disclaimer.",
-    ),
-    Template(
-        "BSD-3-Clause",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to "
-        "endorse or promote products derived from this software without specific prior written "
-        "permission.",
-    ),
-    Template(
-        "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted, provided that the above copyright notice and this "
-        "permission notice appear in all copies.",
-    ),
     Template(
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
@@ -69,8 +137,10 @@ TEMPLATES = (
         "This is free and unencumbered software released into the public domain.",
         "unencumbered",
     ),
+    Template("CC0-1.0", "CC0 1.0 Universal", "CC0"),
     *_gnu("GPL", "General Public License", "2", "GNU"),
     *_gnu("GPL", "General Public License", "3", "GNU"),
+    *_gnu("LGPL", "Library General Public License", "2", "Library"),
     *_gnu("LGPL", "Lesser General Public License", "2.1", "Lesser"),
     *_gnu("LGPL", "Lesser General Public License", "3", "Lesser"),
     *_gnu("AGPL", "Affero General Public License", "3", "Affero"),
@@ -80,5 +150,10 @@ TEMPLATES = (
     *_creative_commons("BY-NC", "Attribution-NonCommercial"),
     *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+
+TEMPLATES = (
+    *_LICENSES,
+    *map(_tag, sorted({template.license for template in _LICENSES})),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )

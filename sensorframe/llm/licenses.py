@@ -6,6 +6,7 @@ text the alignment. The scan needs no shuffle.
 """
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -16,20 +17,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sensorframe.llm.arrays import text_slices
+from sensorframe.llm.arrays import owners, ranges, text_slices
 from sensorframe.llm.corpus import byte_texts, identified
 from sensorframe.llm.license_templates import TEMPLATES, Template
 from sensorframe.llm.patience import align
-from sensorframe.llm.words import LETTERS_AND_DIGITS, split_words
+from sensorframe.llm.words import LETTERS_AND_DIGITS, Words, split_words
 
 # A notice may be this many times as long as its template. Words strewn wider are no notice.
 MAX_STRETCH = 2
+# So many words may fill a blank of a template without altering it.
+MAX_BLANK_WORDS = 12
 
+_BLANK = re.compile(r"\{[^}]*\}")
+_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _NOTICE = pa.struct(
     {
         "license": pa.string(),
         "coverage": pa.float64(),
         "n_aligned": pa.int64(),
+        "n_missing": pa.int64(),
+        "inserted": pa.list_(pa.string()),
         "first_word": pa.int64(),
         "last_word": pa.int64(),
     }
@@ -38,11 +45,13 @@ _SCANNED = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "notices": pa
 
 
 class Notice(NamedTuple):
-    """A passage that aligns with ``n_aligned`` words of a template, the share ``coverage``."""
+    """A passage with ``n_aligned`` words of a template, the share ``coverage``, and some others."""
 
     license: str
     coverage: float
     n_aligned: int
+    n_missing: int
+    inserted: list[str]
     first_word: int
     last_word: int
 
@@ -52,30 +61,33 @@ def scan_licenses(
 ) -> DataFrame:
     """Report each document's license notices.
 
-    Returns ``doc_id``, ``n_words``, the ``license`` and ``coverage`` of the best notice, and all
-    ``notices``, best first. A notice covers at least ``min_coverage`` of its template and all its
-    required words; case and punctuation do not count. Of notices that overlap, only the best is
-    listed. Ties go to more aligned words, then to the earlier notice, then to the license's name.
+    Returns ``doc_id``, ``n_words`` and all ``notices``, best first. Of the best it also gives the
+    ``license``, its ``coverage``, the words ``inserted`` into it, and whether it ``is_altered`` by
+    those or by missing ones. An altered notice may grant other rights than its license does.
+
+    A notice covers at least ``min_coverage`` of its template and all its required words; case and
+    punctuation do not count. The best one has the most aligned words less missing ones, so a whole
+    license wins over the shorter ones that it holds or mentions. Of notices that overlap, only the
+    best is listed. Ties go to fewer inserted words, the earlier notice, then the license's name.
 
     A document without a notice, such as a null or empty one, has a null license and coverage 0.
     The package's docstring has the rules for ids, long texts, other columns and empty tables.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must lie above 0 and not above 1.")
-    known = pd.unique(_hashes(" ".join(template.text for template in templates)))
-    matchers = [_Matcher(template, pd.Index(known), min_coverage) for template in templates]
+    known = pd.Index(pd.unique(_words([template.text for template in templates]).hashes))
+    matchers = [_Matcher(template, known, min_coverage) for template in templates]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = pd.Index(known)
         for batch in text_slices(batches):
             words = split_words(batch["data"], LETTERS_AND_DIGITS)
-            numbers = vocabulary.get_indexer(words.hashes)
-            counts = _word_counts(numbers, words.bounds, len(known))
+            numbers = known.get_indexer(words.hashes)
+            holders = _Holders.of(numbers, words.counts, len(known))
             notices = [[] for _ in range(len(batch))]
             for matcher in matchers:
-                for text in matcher.possible_texts(counts):
+                for text in matcher.possible_texts(holders):
                     start, end = words.bounds[text : text + 2]
-                    notices[text] += matcher.notices(numbers[start:end])
+                    notices[text] += matcher.notices(numbers[start:end], batch["data"][text])
             best = [_best_apart(found) for found in notices]
             yield pa.record_batch([batch["doc_id"], words.counts, best], _SCANNED)
 
@@ -86,36 +98,66 @@ def scan_licenses(
         "n_words",
         first["license"].alias("license"),
         F.coalesce(first["coverage"], F.lit(0.0)).alias("coverage"),
+        (F.zeroifnull(first["n_missing"] + F.size(first["inserted"])) > 0).alias("is_altered"),
+        F.array_join(first["inserted"], " ").alias("inserted"),
         "notices",
     )
 
 
+class _Holders(NamedTuple):
+    """The ``texts`` that hold word ``w``, and how often, lie in ``bounds[w] : bounds[w + 1]``."""
+
+    texts: np.ndarray
+    counts: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, numbers: np.ndarray, text_lengths: np.ndarray, n_known: int) -> "_Holders":
+        at = np.flatnonzero(numbers >= 0)
+        pairs, counts = np.unique(numbers[at] << 32 | owners(text_lengths)[at], return_counts=True)
+        return cls(pairs & 0xFFFFFFFF, counts, np.searchsorted(pairs >> 32, np.arange(n_known + 1)))
+
+
 class _Matcher:
     """A template, with its words as their numbers in the vocabulary of all templates."""
 
     def __init__(self, template: Template, vocabulary: pd.Index, min_coverage: float):
-        self.license = template.license
-        self.words = vocabulary.get_indexer(_hashes(template.text)).tolist()
-        self.required = set(vocabulary.get_indexer(_hashes(template.required)).tolist())
-        if not self.words or not self.required <= set(self.words):
+        stretches = _words(_BLANK.split(template.text))
+        self.license, self.blanks = template.license, stretches.bounds[1:-1]
+        self.words = vocabulary.get_indexer(stretches.hashes).astype(np.int32)
+        self.required = set(vocabulary.get_indexer(_words([template.required]).hashes).tolist())
+        if not len(self.words) or not self.required <= set(self.words.tolist()):
             raise ValueError(f"A template of {self.license} is empty or lacks a required word.")
         self.distinct, self.counts = np.unique(self.words, return_counts=True)
         self.needed = math.ceil(round(min_coverage * len(self.words), 9))
         self.reach = MAX_STRETCH * len(self.words)
 
-    def possible_texts(self, counts: np.ndarray) -> np.ndarray:
+    def possible_texts(self, holders: _Holders) -> np.ndarray:
         """The texts that hold enough of the template's words, in any order."""
-        shared = np.minimum(counts[:, self.distinct], self.counts).sum(axis=1)
-        return np.flatnonzero(shared >= self.needed)
+        firsts = holders.bounds[self.distinct]
+        sizes = holders.bounds[self.distinct + 1] - firsts
+        at = ranges(firsts, sizes)
+        shared = np.minimum(holders.counts[at], np.repeat(self.counts, sizes))
+        return np.flatnonzero(np.bincount(holders.texts[at], shared) >= self.needed)
 
-    def notices(self, text: np.ndarray) -> Iterator[Notice]:
+    def notices(self, text: np.ndarray, data: pa.Scalar) -> Iterator[Notice]:
         """Align the template with each passage in which its words lie close enough together."""
         for start, end in self._dense_passages(text):
-            aligned = start + np.array(align(text[start:end].tolist(), self.words))[:, 0]
-            counts = np.searchsorted(aligned, aligned + self.reach) - np.arange(len(aligned))
-            best = aligned[counts.argmax() :][: counts.max()]
-            if len(best) >= self.needed and self.required <= set(text[best].tolist()):
-                yield Notice(self.license, len(best) / len(self.words), len(best), *best[[0, -1]])
+            pairs = np.array(align(text[start:end].tolist(), self.words.tolist())) + [start, 0]
+            counts = np.searchsorted(pairs[:, 0], pairs[:, 0] + self.reach) - np.arange(len(pairs))
+            aligned, own = pairs[counts.argmax() :][: counts.max()].T
+            if len(aligned) >= self.needed and self.required <= set(text[aligned].tolist()):
+                sizes = len(aligned) / len(self.words), len(aligned), len(self.words) - len(aligned)
+                inserted = self._inserted(aligned, own, data)
+                yield Notice(self.license, *sizes, inserted, *aligned[[0, -1]])
+
+    def _inserted(self, aligned: np.ndarray, own: np.ndarray, data: pa.Scalar) -> list[str]:
+        """The words in the gaps of an alignment, but for those that fill a blank."""
+        gaps = np.diff(aligned) - 1
+        spans_a_blank = np.diff(np.searchsorted(self.blanks, own, "right")) > 0
+        places = ranges(aligned[:-1] + 1, gaps * ~(spans_a_blank & (gaps <= MAX_BLANK_WORDS)))
+        spelt = _WORD.findall(data.as_py()) if len(places) else []
+        return [spelt[place].decode(errors="replace") for place in places]
 
     def _dense_passages(self, text: np.ndarray) -> Iterator[tuple[int, int]]:
         at = np.flatnonzero(np.isin(text, self.distinct, kind="table"))
@@ -126,20 +168,14 @@ class _Matcher:
         return zip([*starts[:1], *starts[gaps + 1]], [*ends[gaps], *ends[-1:]], strict=True)
 
 
-def _hashes(text: str) -> np.ndarray:
-    return split_words(pa.array([text.encode()]), LETTERS_AND_DIGITS).hashes
-
-
-def _word_counts(numbers: np.ndarray, bounds: np.ndarray, n_known: int) -> np.ndarray:
-    """How often each text has each word of the templates."""
-    at, n_texts = np.flatnonzero(numbers >= 0), len(bounds) - 1
-    rows = np.repeat(np.arange(n_texts) * n_known, np.diff(np.searchsorted(at, bounds)))
-    return np.bincount(rows + numbers[at], minlength=n_texts * n_known).reshape(n_texts, n_known)
+def _words(texts: list[str]) -> Words:
+    return split_words(pa.array([text.encode() for text in texts], pa.binary()), LETTERS_AND_DIGITS)
 
 
 def _best_apart(notices: list[Notice]) -> list[Notice]:
     def rank(notice: Notice) -> tuple:
-        return -notice.coverage, -notice.n_aligned, notice.first_word, notice.license
+        unexplained = notice.n_missing - notice.n_aligned
+        return unexplained, len(notice.inserted), notice.first_word, notice.license
 
     kept = []
     for new in sorted(notices, key=rank):

@@ -1,3 +1,5 @@
+import random
+import re
 from itertools import combinations, pairwise
 
 import pytest
@@ -65,6 +67,61 @@ def test_reworded_scattered_doubled_and_distant_notices(spark):
     }
 
 
+def whole_text(license: str) -> str:
+    return max((template.text for template in TEMPLATES if template.license == license), key=len)
+
+
+def test_whole_licenses_and_tags_are_named_and_changed_terms_are_marked(spark):
+    # The holder and the changed terms are made up for the test.
+    bsd = re.sub(r"\{[^}]*\}", "Example Works Ltd", whole_text("BSD-3-Clause"))
+    opening = whole_text("MIT").partition(" and to permit")[0]
+    changed = opening.replace("without restriction", "for non-commercial purposes only")
+    texts = {
+        1: f"Copyright Example Works Ltd. All rights reserved.\n\n{bsd}",
+        2: whole_text("MPL-2.0"),
+        3: whole_text("LGPL-2.0"),
+        4: whole_text("GPL-2.0").partition("END OF TERMS")[0],
+        5: changed.replace("and/or sell", "but not to sell"),
+        6: "// SPDX-License-Identifier: GPL-3.0-only",
+        7: "Licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License.",
+    }
+    assert by_id(scan_licenses(documents(spark, texts)), "license", "is_altered", "inserted") == {
+        1: ("BSD-3-Clause", False, ""),
+        2: ("MPL-2.0", False, ""),
+        3: ("LGPL-2.0", False, ""),
+        4: ("GPL-2.0", True, ""),
+        5: ("MIT", True, "for non commercial purposes only but not to"),
+        6: ("GPL-3.0", False, ""),
+        7: ("CC-BY-NC-3.0", False, ""),
+    }
+
+
+def test_the_scan_equals_aligning_every_template_with_every_whole_text(spark):
+    def words(text: str) -> list[str]:
+        return re.findall("[a-z0-9]+", re.sub(r"\{[^}]*\}", " ", text).lower())
+
+    def best_notice(text: list[str]) -> tuple:
+        found = [(0, 0, 0, None, 0.0)]
+        for license, own, required in worded:
+            places = [at for at, _ in align(text, own)]
+            near = ([at for at in places if 0 <= at - first < 2 * len(own)] for first in places)
+            best = max(near, key=len, default=[])
+            if len(best) >= 0.8 * len(own) and set(required) <= {text[at] for at in best}:
+                rank = len(own) - 2 * len(best), best[-1] - best[0] - len(best), best[0]
+                found.append((*rank, license, len(best) / len(own)))
+        return min(found)[3:]
+
+    worded = [(one.license, words(one.text), words(one.required)) for one in TEMPLATES]
+    draw, texts = random.Random(2), {}
+    for at, (_, own, _) in enumerate(draw.choices([w for w in worded if len(w[1]) < 300], k=120)):
+        rate = draw.choice([0.05, 0.15, 0.3])
+        garbled = [draw.choice(["", "x", f"{w} x x x"]) if draw.random() < rate else w for w in own]
+        texts[at] = " ".join([prose(at, 9), *garbled, prose(at, 9)])
+    expected = {at: best_notice(words(text)) for at, text in texts.items()}
+    assert by_id(scan_licenses(documents(spark, texts)), "license", "coverage") == expected
+    assert 20 < sum(license is None for license, _ in expected.values()) < 100
+
+
 def test_own_templates_tie_by_name_and_are_checked(spark):
     docs = documents(spark, {1: "for house use only"})
     twins = [Template("B", "house use only"), Template("A", "House use, only!")]
