@@ -1,6 +1,7 @@
 """Reading text tables, and the steps that all operators on documents share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ SMALLEST_SPLIT_BYTES = 4 << 20
 # keep that memory for later tasks.
 ARROW_BATCH_BYTES = 4 << 20
 
+_IDENTIFIED: WeakSet[DataFrame] = WeakSet()
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read ``<name>.parquet``. A table too small to give every core a split is dealt out."""
@@ -23,6 +26,13 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return rows.repartition(cores, quoted(rows.columns[0])) if is_small else rows
 
 
+def files_digest(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A text that changes with the path, size or time of any file of these tables."""
+    paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in names]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def limit_arrow_batches(spark: SparkSession) -> SparkSession:
     """Configure a session so that tasks get texts a few megabytes at a time."""
     configure(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
@@ -48,11 +58,18 @@ def identified(docs: DataFrame) -> DataFrame:
     """One row for each ``doc_id`` that is not null.
 
     Of rows that share an id, the one with the greatest text stays; the other columns break a tie.
-    Repeated ids are found from that column alone, so a table without any is not shuffled. Every
-    operator starts here, so this also limits the session's Arrow batches.
+    Repeated ids are found from that column alone, so a table without any is not shuffled, and a
+    result of this function is not checked again. Every operator starts here, so this also limits
+    the session's Arrow batches.
     """
-    limit_arrow_batches(docs.sparkSession)
-    docs = docs.where(F.col("doc_id").isNotNull())
+    if docs not in _IDENTIFIED:
+        limit_arrow_batches(docs.sparkSession)
+        docs = _one_row_per_id(docs.where(F.col("doc_id").isNotNull()))
+        _IDENTIFIED.add(docs)
+    return docs
+
+
+def _one_row_per_id(docs: DataFrame) -> DataFrame:
     repeated = docs.select("doc_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if not repeated.count():
         return docs
