@@ -2,30 +2,33 @@
 
 Each window of an item is a set of word shingles, ordered by their rarity in the corpus. A document
 contains the window only if it has all of them, so the necessary prefix is the rarest one alone.
-Documents are joined to the windows on that shingle. The window's length and the shingle's position
-in it then leave one place where the window can stand, and the words there are compared one by one.
+The window's length and that shingle's position in it then leave one place where the window can
+stand. Documents are joined to the windows on the prefix, and on all the words at that place.
 
-The benchmark is joined in measured blocks, each of which is broadcast, so no text is shuffled.
+The corpus is scanned twice, however large the benchmark: to count the shingles, and to find the
+prefixes. Each scan has a Bloom filter of bounded size, so only likely matches are shuffled.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorframe.llm.arrays import bounds_of, list_array, portions, ranges, text_slices
-from sensorframe.llm.corpus import byte_texts, identified, text_bytes, total_bytes, without
+from sensorframe.llm import bloom
+from sensorframe.llm.arrays import binary_array, bounds_of, list_array, ranges, text_slices
+from sensorframe.llm.corpus import byte_texts, identified, text_bytes, without
 from sensorframe.llm.words import LETTERS_AND_DIGITS, Words, split_words
+from sensorframe.workspace import as_lookup, end_phase, sized_for_join
 
 SHINGLE_WORDS = 3
-BLOCK_BYTES = 16 << 20
-CANDIDATES_AT_ONCE = 1 << 17
+MAX_FILTER_BYTES = 64 << 20
+# While a filter is within its bytes, it lets six in a million other keys through.
+FILTER_COPIES = 3
 
-Arrays = dict[str, np.ndarray]
+_CANDIDATES = "doc_id long, n_words long, start long, prefix long, words binary"
 
 
 def find_contamination(
@@ -33,7 +36,7 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = 13,
     min_hit_percent: int = 5,
-    block_bytes: int = BLOCK_BYTES,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """Report for each document which words belong to windows of ``(item_id, text)`` items.
 
@@ -41,163 +44,150 @@ def find_contamination(
     window is ``window_words`` consecutive words of an item, or all words of a shorter item. Returns
     ``doc_id``, ``n_words``, ``n_hit``, the positions of those ``hit_words``, the sorted
     ``item_ids`` as strings, and whether the document is ``contaminated``: hit in at least
-    ``min_hit_percent`` of its words.
+    ``min_hit_percent`` of its words. ``max_filter_bytes`` never changes the result.
 
     Texts without words, on either side, match nothing. Repeated items count once. An item without
     an id hits words but is not listed. An empty benchmark leaves all documents clean. The package's
     docstring has the rules for ids, long texts, other columns and empty tables.
     """
     texts = byte_texts(identified(docs))
-    items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("data"))
-    found = [_join_block(texts, block, window_words) for block in _blocks(items, block_bytes)]
-    hits = reduce(DataFrame.unionByName, found).groupBy("doc_id", "n_words")
-    hits = hits.agg(
-        *(
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
-            for name in ("hit_words", "item_ids")
-        )
+    index = _prefix_index(texts, _windows(benchmark, window_words), max_filter_bytes)
+    windows = index.select("prefix", "words", "length", "item_id")
+    found = _candidates(texts, index, max_filter_bytes).join(
+        sized_for_join(windows, F.col("length")), ["prefix", "words"], "left"
+    )
+    hit = F.expr("if(length IS NULL, NULL, (start, start + length - 1 AS last))")
+    hits = found.groupBy("doc_id").agg(
+        F.max("n_words").alias("n_words"),
+        F.collect_set(hit).alias("spans"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
+    covered = F.flatten(F.transform("spans", lambda span: F.sequence(span["start"], span["last"])))
     n_hit = F.size("hit_words").cast("long")
-    return hits.select(
+    return hits.withColumn("hit_words", F.sort_array(F.array_distinct(covered))).select(
         "doc_id",
         "n_words",
         n_hit.alias("n_hit"),
         "hit_words",
-        F.array_compact("item_ids").alias("item_ids"),
+        "item_ids",
         ((n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words"))).alias("contaminated"),
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **limits: int) -> DataFrame:
     """The documents that ``find_contamination`` does not flag, with all their columns."""
-    found = find_contamination(docs, benchmark, **limits)
-    return without(identified(docs), found.where("contaminated"))
+    docs = identified(docs)
+    return without(docs, find_contamination(docs, benchmark, **limits).where("contaminated"))
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items in blocks of about ``block_bytes``; one block even if there are none."""
-    n_blocks = 1 + total_bytes(items) // block_bytes
-    block = F.pmod(F.xxhash64("item_id", "data"), F.lit(n_blocks))
-    return (items.where(block == number).distinct().toArrow() for number in range(n_blocks))
+def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each window's ``item_id``, ``length``, ``words``, and its ``shingles`` of ``width`` words."""
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 1 << 17):
+            words = split_words(batch["data"], LETTERS_AND_DIGITS)
+            item_lengths = np.minimum(words.counts, window_words)
+            for length in np.unique(item_lengths[item_lengths > 0]):
+                items, width = np.flatnonzero(item_lengths == length), min(length, SHINGLE_WORDS)
+                n_windows = words.counts[items] - length + 1
+                starts = ranges(words.bounds[items], n_windows)
+                sizes = np.full_like(starts, length - width + 1)
+                columns = {
+                    "item_id": batch["item_id"].take(np.repeat(items, n_windows)),
+                    "length": np.full_like(starts, length),
+                    "words": _spelt(words, starts, length),
+                    "shingles": list_array(_shingles(words, width)[ranges(starts, sizes)], sizes),
+                }
+                yield pa.record_batch(columns)
 
-def _join_block(texts: DataFrame, items: pa.Table, window_words: int) -> DataFrame:
-    index = _prefix_index(texts, items["data"].combine_chunks(), window_words)
-    shared = texts.sparkSession.sparkContext.broadcast((index, items["item_id"].combine_chunks()))
+    items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("data"))
+    rows = items.mapInArrow(cut, "item_id string, length long, words binary, shingles array<long>")
+    return end_phase(rows.withColumn("width", F.least("length", F.lit(SHINGLE_WORDS))))
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows, item_ids = shared.value
-        prefixes = pd.Index(windows["prefixes"])
-        for batch in text_slices(batches):
-            words = split_words(batch["data"], LETTERS_AND_DIGITS)
-            start, window = _occurrences(words, windows, prefixes)
-            hit_words = _hit_words(words, start, windows["lengths"][window])
-            hit_items = _hit_items(words, start, window, windows, item_ids)
-            columns = [batch["doc_id"], words.counts, hit_words, hit_items]
-            yield pa.record_batch(columns, ["doc_id", "n_words", "hit_words", "item_ids"])
-
-    schema = "doc_id long, n_words long, hit_words array<long>, item_ids array<string>"
-    return texts.mapInArrow(join, schema)
-
-
-def _prefix_index(texts: DataFrame, items: pa.Array, window_words: int) -> Arrays:
-    """The distinct windows of the items, listed under their rarest shingles."""
-    words = split_words(items, LETTERS_AND_DIGITS)
-    hashes, item = words.shingles(window_words)
-    _, first, window = np.unique(hashes, return_index=True, return_inverse=True)
-    starts = ranges(words.bounds[:-1], np.bincount(item, minlength=len(items)))[first]
-    lengths = np.minimum(words.counts, window_words)[item[first]]
-
-    item_widths = np.minimum(words.counts, min(SHINGLE_WORDS, window_words))
-    width_at = np.repeat(item_widths, words.counts)
-    widths, shingle_at = np.unique(width_at), np.zeros_like(words.hashes)
-    for width in widths:
-        np.copyto(shingle_at, words.grams(width), where=width_at == width)
-    shingles, number_at = np.unique(shingle_at, return_inverse=True)
-    frequency_at = _corpus_counts(texts, shingles, widths)[number_at]
-
-    rarest = starts.copy()
-    for step in range(1, window_words):
-        other = starts + np.minimum(step, lengths - width_at[starts])
-        rarest = np.where(frequency_at[other] < frequency_at[rarest], other, rarest)
-    prefixes, prefix = np.unique(shingle_at[rarest], return_inverse=True)
-    return {
-        "words": words.hashes,
-        "starts": starts,
-        "lengths": lengths,
-        "prefix_offsets": rarest - starts,
-        "widths": widths,
-        "prefixes": prefixes,
-        "prefix_bounds": bounds_of(np.bincount(prefix)),
-        "prefix_windows": np.argsort(prefix),
-        "item_bounds": bounds_of(np.bincount(window)),
-        "items": item[np.argsort(window)],
-    }
-
-
-def _corpus_counts(texts: DataFrame, shingles: np.ndarray, widths: np.ndarray) -> np.ndarray:
-    """How often each of a block's shingles occurs in all documents."""
-    shared = texts.sparkSession.sparkContext.broadcast(shingles)
+
+def _prefix_index(texts: DataFrame, windows: DataFrame, max_filter_bytes: int) -> DataFrame:
+    """The distinct windows of each item, with the rarest shingle as ``prefix`` at ``offset``."""
+    key = ["item_id", "length", "width", "words"]
+    listed = windows.select(*key, F.posexplode("shingles").alias("offset", "shingle"))
+    widths = [width for (width,) in windows.select("width").distinct().collect()]
+    shared = _broadcast_filter(listed.select("shingle").distinct(), max_filter_bytes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = pd.Index(shared.value)
-        counts = np.zeros(len(wanted), np.int64)
         for batch in text_slices(batches):
             words = split_words(batch["data"], LETTERS_AND_DIGITS)
-            _, found = _find_shingles(words, wanted, widths)
-            np.add.at(counts, found, 1)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch([seen, counts[seen]], ["shingle", "n"])
-
-    totals = texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").sum("n").toArrow()
-    frequencies = np.zeros(len(shingles), np.int64)
-    frequencies[totals[0].to_numpy()] = totals[1].to_numpy()
-    return frequencies
-
-
-def _find_shingles(words: Words, wanted: pd.Index, widths: np.ndarray) -> np.ndarray:
-    """Two rows: where a wanted shingle starts among the words, and its number."""
-    found = [np.empty((2, 0), np.int64)]
-    for width in widths:
-        numbers = wanted.get_indexer(words.grams(width))
-        at = np.flatnonzero(numbers >= 0)
-        found.append(np.stack([at, numbers[at]]))
-    return np.hstack(found)
-
-
-def _occurrences(words: Words, windows: Arrays, prefixes: pd.Index) -> np.ndarray:
-    """Two rows: where a whole window starts among the words, and its number."""
-    positions, prefix = _find_shingles(words, prefixes, windows["widths"])
-    firsts = windows["prefix_bounds"][prefix]
-    counts = windows["prefix_bounds"][prefix + 1] - firsts
-    found = [np.empty((2, 0), np.int64)]
-    for part in portions(counts, CANDIDATES_AT_ONCE):
-        window = windows["prefix_windows"][ranges(firsts[part], counts[part])]
-        at = np.repeat(positions[part], counts[part])
-        start, length = at - windows["prefix_offsets"][window], windows["lengths"][window]
-        text = words.text_at(at)
-        fits = (start >= words.bounds[text]) & (start + length <= words.bounds[text + 1])
-        start, length, window = start[fits], length[fits], window[fits]
-
-        expected = windows["words"][ranges(windows["starts"][window], length)]
-        agrees = words.hashes[ranges(start, length)] == expected
-        contained = np.logical_and.reduceat(agrees, bounds_of(length)[:-1])
-        found.append(np.stack([start[contained], window[contained]]))
-    return np.hstack(found)
-
-
-def _hit_words(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    hit = np.unique(ranges(starts, lengths))
-    counts = np.diff(np.searchsorted(hit, words.bounds))
-    return list_array(hit - np.repeat(words.bounds[:-1], counts), counts)
-
-
-def _hit_items(
-    words: Words, starts: np.ndarray, window: np.ndarray, windows: Arrays, item_ids: pa.Array
-) -> pa.Array:
-    text, window = np.unique(np.stack([words.text_at(starts), window]), axis=1)
-    firsts = windows["item_bounds"][window]
-    counts = windows["item_bounds"][window + 1] - firsts
-    pairs = np.stack([np.repeat(text, counts), windows["items"][ranges(firsts, counts)]])
-    text, item = np.unique(pairs, axis=1)
-    return list_array(item_ids.take(item), np.bincount(text, minlength=len(words.counts)))
+            for shingles in (_shingles(words, width) for width in widths):
+                counted = np.unique(shingles[_passing(shared, shingles)], return_counts=True)
+                yield pa.record_batch(list(counted), ["shingle", "n"])
+
+    counts = texts.mapInArrow(count, "shingle long, n long").groupBy("shingle")
+    rated = listed.join(as_lookup(counts.agg(F.sum("n").alias("n"))), "shingle", "left")
+    rarest = F.min(F.struct(F.zeroifnull("n"), "offset", F.col("shingle").alias("prefix")))
+    chosen = rated.groupBy(*key).agg(rarest.alias("rarest"))
+    return end_phase(chosen.select(*key, "rarest.offset", "rarest.prefix"))
+
+
+def _candidates(texts: DataFrame, index: DataFrame, max_filter_bytes: int) -> DataFrame:
+    """A row with each document's ``n_words``, and one for each place where a window may ``start``.
+
+    The filter holds each prefix alone, and marked with the length and offset of its window. There
+    are fewer such shapes than the square of the longest window.
+    """
+    shapes = index.select("width", "length", "offset").distinct().collect()
+    marked = F.col("prefix").bitwiseXOR(F.shiftleft("length", 32) + F.col("offset"))
+    keys = index.select(F.explode(F.array("prefix", marked))).distinct()
+    shared = _broadcast_filter(keys, max_filter_bytes)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words, doc_ids = split_words(batch["data"], LETTERS_AND_DIGITS), batch["doc_id"]
+            blanks = (pa.nulls(len(batch), kind) for kind in (pa.int64(), pa.int64(), pa.binary()))
+            yield _candidate_rows(doc_ids, words.counts, *blanks)
+            for width in {width for width, _, _ in shapes}:
+                shingles = _shingles(words, width)
+                places = _passing(shared, shingles)
+                for _, length, offset in (shape for shape in shapes if shape[0] == width):
+                    at = places[_passing(shared, shingles[places] ^ (length << 32) + offset)]
+                    text, start, end = words.text_at(at), at - offset, at - offset + length
+                    fits = (start >= words.bounds[text]) & (end <= words.bounds[text + 1])
+                    text, start = text[fits], start[fits]
+                    if len(text):
+                        place = doc_ids.take(text), words.counts[text], start - words.bounds[text]
+                        spelt = _spelt(words, start, length)
+                        yield _candidate_rows(*place, shingles[start + offset], spelt)
+
+    return texts.mapInArrow(find, _CANDIDATES)
+
+
+def _candidate_rows(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch(list(columns), ["doc_id", "n_words", "start", "prefix", "words"])
+
+
+def _shingles(words: Words, width: int) -> np.ndarray:
+    return words.grams(width).view(np.int64)
+
+
+def _spelt(words: Words, starts: np.ndarray, length: int) -> pa.Array:
+    """The hashes of ``length`` words from each start, as one value."""
+    lengths = np.full_like(starts, length)
+    return binary_array(words.hashes[ranges(starts, lengths)], 8 * bounds_of(lengths))
+
+
+def _broadcast_filter(keys: DataFrame, max_bytes: int) -> Broadcast:
+    """The cells of a Bloom filter of one column, sized for its rows but within ``max_bytes``."""
+    keys = end_phase(keys)
+    n_cells = min(bloom.cells_for(FILTER_COPIES * keys.count()), 1 + max_bytes // 8)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries = bloom.entries(batch[0].to_numpy(), copies=FILTER_COPIES)
+            cell, bits = bloom.marks(entries, n_cells)
+            yield pa.record_batch({"cell": cell, "bits": bits.view(np.int64)})
+
+    marks = keys.mapInArrow(mark, "cell long, bits long").groupBy("cell").agg(F.bit_or("bits"))
+    cells, (cell, bits) = np.zeros(n_cells, np.int64), marks.toArrow().columns
+    cells[cell.to_numpy()] = bits.to_numpy()
+    return keys.sparkSession.sparkContext.broadcast(cells.view(np.uint64))
+
+
+def _passing(shared: Broadcast, keys: np.ndarray) -> np.ndarray:
+    return bloom.Filter.of_part(shared.value).holding(keys, copies=FILTER_COPIES)
