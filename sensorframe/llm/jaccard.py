@@ -12,6 +12,10 @@ Bounds that follow from the sizes of the sets say which parts of it cannot hold
 
 None of these loses a link. Exact copies enter the product once. A large group of different near
 copies spans many blocks, and its tiles are spread over the cluster.
+
+Counting the links of such a group takes all its tiles, but its class does not. Where no counts are
+wanted, a few tiles on the diagonal connect it first, and rows are then multiplied only with blocks
+that hold a row of another class. The work then grows with the group, not with its square.
 """
 
 from collections.abc import Iterator
@@ -49,13 +53,14 @@ def near_duplicate_classes(
     shingle_words: int = 5,
     threshold: float = 0.75,
     block_entries: int = BLOCK_ENTRIES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
     Words are split at ASCII white space, with A-Z in lower case. A text of fewer words than a
     shingle is one shingle. Shingles are compared by 64-bit hashes. Returns for each ``doc_id`` its
-    ``n_shingles``, the smallest id that links connect it to as ``component_id``, and ``n_links``,
-    the number of documents it links with directly.
+    ``n_shingles``, the smallest id that links connect it to as ``component_id``, and with
+    ``count_links`` also ``n_links``, the number of documents it links with directly.
 
     A text that is null or has no words links with nothing, not even with its copies. A similarity
     of exactly the threshold links. The package's docstring has the rules for ids, long texts,
@@ -78,23 +83,25 @@ def near_duplicate_classes(
     chosen = texts.join(sized_for_join(rows.select("doc_id", "n_copies")), "doc_id")
     sets = end_phase(_shingle_sets(chosen, shingle_words))
     prefixes = end_phase(_rarest_shingles(sets, least))
-    tiles = end_phase(_wanted_tiles(prefixes, _blocks(prefixes, block_entries), least))
-    links = end_phase(_multiply(sets, tiles, least))
+    link = _all_links if count_links else _spanning_links
+    links = link(sets, prefixes, least, block_entries)
 
     roots = smallest_reachable(links.select("doc_id", "root")).toDF("first_id", "root")
     degrees = links.groupBy("doc_id").sum("n_links").toDF("first_id", "degree")
-    return join_back(sizes, degrees.join(roots, "first_id", "left"), "first_id", "left").select(
+    classes = join_back(sizes, degrees.join(roots, "first_id", "left"), "first_id", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "first_id").alias("component_id"),
         (F.coalesce("degree", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"),
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     """Of each class of ``near_duplicate_classes``, the document with the smallest id."""
-    classes = near_duplicate_classes(docs, **options)
-    return without(identified(docs), classes.where("doc_id != component_id"))
+    docs = identified(docs)
+    classes = near_duplicate_classes(docs, count_links=False, **options)
+    return without(docs, classes.where("doc_id != component_id"))
 
 
 def _least_overlap(size: str, threshold: Fraction) -> Column:
@@ -186,38 +193,85 @@ def _rarest_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return shared.where(length > 0).select("doc_id", "size", prefix.alias("prefix"))
 
 
-def _blocks(prefixes: DataFrame, block_entries: int) -> DataFrame:
-    """The ``block`` of each row.
+def _all_links(
+    sets: DataFrame, prefixes: DataFrame, threshold: Fraction, block_entries: int
+) -> DataFrame:
+    """Multiply every tile that may hold a link, so that each link is found exactly once."""
+    blocks = _blocks(_followers(prefixes), block_entries).select("doc_id", "block")
+    tokens = _tokens(prefixes.join(blocks, "doc_id"))
+    tiles = _wanted_tiles(tokens, tokens, threshold).distinct()
+    return end_phase(_multiply(sets, end_phase(tiles), threshold))
+
 
-    Rows follow the smallest id that shares a token with them, so most links fall inside a block.
-    The followers of one leader are salted into as many parts as their size needs.
-    """
-    rows = prefixes.withColumn("weight", F.col("size") + ROW_WEIGHT)
-    tokens = rows.select("doc_id", "weight", F.explode("prefix").alias("token"))
+def _spanning_links(
+    sets: DataFrame, prefixes: DataFrame, threshold: Fraction, block_entries: int
+) -> DataFrame:
+    """Links that connect exactly what all links would."""
+    # The followers of a leader meet it, and each other in two deals of half a block each.
+    followers = _followers(prefixes)
+    seats = "array((doc_id, block), (doc_id, second_block AS block), (leader AS doc_id, block))"
+    seated = _blocks(followers, block_entries // 2).select(F.inline(F.expr(seats))).distinct()
+    diagonal = end_phase(seated.withColumn("other", F.col("block")))
+    first_links = end_phase(_multiply(sets, diagonal, threshold))
+
+    # A class that fills a block gets blocks of its own, which gathers the rows that it left out.
+    roots = smallest_reachable(first_links.select("doc_id", "root")).toDF("doc_id", "root")
+    rows = followers.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    rows = join_back(rows, rows.groupBy("root").agg(F.sum("weight").alias("bulk")), "root")
+    leader = F.when(F.col("bulk") >= block_entries, F.xxhash64("root")).otherwise(F.col("leader"))
+    blocks = _blocks(end_phase(rows.withColumn("leader", leader)), block_entries)
+    tokens = _tokens(prefixes.join(blocks.select("doc_id", "block", "root", "bulk"), "doc_id"))
+
+    # Of the classes that share a token, the largest need not be multiplied with itself again.
+    largest = F.max(F.struct("bulk", "root"))["root"].alias("largest")
+    shared = tokens.groupBy("token").agg(largest, (F.min("root") < F.max("root")).alias("is_mixed"))
+    tokens = end_phase(join_back(tokens, shared.where("is_mixed"), "token"))
+    inside, outside = tokens.where("root = largest"), tokens.where("root != largest")
+    tiles = _wanted_tiles(outside, tokens, threshold)
+    tiles = tiles.union(_wanted_tiles(inside, outside, threshold))
+    more_links = _multiply(sets, end_phase(tiles.distinct()), threshold)
+    return end_phase(more_links.unionByName(roots, allowMissingColumns=True))
+
+
+def _tokens(prefixes: DataFrame) -> DataFrame:
+    return prefixes.withColumn("token", F.explode("prefix")).drop("prefix")
+
+
+def _followers(prefixes: DataFrame) -> DataFrame:
+    """Each row's ``weight``, and as its ``leader`` the smallest id that shares a token with it."""
+    tokens = _tokens(prefixes).withColumn("weight", F.col("size") + ROW_WEIGHT)
     leaders = tokens.groupBy("token").agg(F.min("doc_id").alias("leader"))
     rows = join_back(tokens, leaders, "token").groupBy("doc_id", "weight")
-    rows = end_phase(rows.agg(F.min("leader").alias("leader")))
+    return end_phase(rows.agg(F.min("leader").alias("leader")))
+
+
+def _blocks(rows: DataFrame, block_entries: int) -> DataFrame:
+    """Add the ``block`` of each row, and the ``second_block`` that another deal would give it.
+
+    Rows follow their leader, so most links fall inside a block. The followers of one leader are
+    salted into as many parts as their size needs.
+    """
+
+    def block(*salt: Column) -> Column:
+        part = F.pmod(F.xxhash64("doc_id", *salt), F.col("n_parts"))
+        return F.pmod(F.pmod(F.xxhash64("leader"), F.lit(n_blocks)) + part, F.lit(n_blocks))
 
     n_blocks = 1 + 2 * (rows.agg(F.sum("weight")).first()[0] or 0) // block_entries
     parts = rows.groupBy("leader").agg(F.ceil(F.sum("weight") / block_entries).alias("n_parts"))
-    part = F.pmod(F.xxhash64("doc_id"), F.col("n_parts"))
-    block = F.pmod(F.pmod(F.xxhash64("leader"), F.lit(n_blocks)) + part, F.lit(n_blocks))
-    return join_back(rows, parts, "leader").select("doc_id", block.alias("block"))
+    dealt = {"block": block(), "second_block": block(F.lit(1))}
+    return join_back(rows, parts, "leader").withColumns(dealt)
 
 
-def _wanted_tiles(prefixes: DataFrame, blocks: DataFrame, threshold: Fraction) -> DataFrame:
+def _wanted_tiles(tokens: DataFrame, partners: DataFrame, threshold: Fraction) -> DataFrame:
     """Each row with its ``block`` and each ``other``, or the same, that may hold a partner."""
-    rows = prefixes.join(blocks, "doc_id")
-    tokens = rows.select("doc_id", "size", "block", F.explode("prefix").alias("token"))
-    holders = tokens.groupBy("token", F.col("block").alias("other")).agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest")
+    holders = partners.groupBy("token", F.col("block").alias("other")).agg(
+        F.min("size").alias("least_size"), F.max("size").alias("most_size")
     )
     return (
         join_back(tokens, holders, "token")
-        .where(F.col("largest") >= _least_overlap("size", threshold))
-        .where(F.col("size") >= _least_overlap("smallest", threshold))
+        .where(F.col("most_size") >= _least_overlap("size", threshold))
+        .where(F.col("size") >= _least_overlap("least_size", threshold))
         .select("doc_id", "block", "other")
-        .distinct()
     )
 
 
