@@ -8,16 +8,19 @@ works on whole texts of any length, and gives an empty table for an empty one. O
 through unchanged, whatever their names, except that ``n_chars`` follows an edited text.
 """
 
+import hashlib
+from itertools import chain, count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorframe.llm.corpus import read_corpus
+from sensorframe.llm.corpus import files_digest, read_corpus
 from sensorframe.llm.decontamination import drop_contaminated
 from sensorframe.llm.jaccard import drop_near_duplicates
 from sensorframe.llm.packing import cut_pieces, pack_pieces
 from sensorframe.llm.quality import apply_quality_rules
 from sensorframe.llm.suffix_dedup import remove_repeats
-from sensorframe.workspace import output_folder
+from sensorframe.workspace import Folder, output_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,12 +52,13 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
-def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def packing(spark: SparkSession, docs: DataFrame, sf_dir: str, **search: float) -> DataFrame:
     """Encode the documents, and give each piece, with its token ids, a place in a sequence.
 
     A null or empty text is one piece with the end id alone. No other column is carried on.
+    ``search`` may hold the ``pool_pieces`` and ``steps_per_piece`` of ``pack_pieces``.
     """
-    return pack_pieces(cut_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(cut_pieces(docs), **search).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -69,10 +73,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents``, and return what the last one made.
 
-    Each stage writes a new table ``<name>.parquet`` in ``out_dir``, which the next one reads.
+    Each stage writes a new table ``<name>.parquet`` in ``out_dir``, which the next one reads. A
+    later run takes over the stages that were finished on the same input files. Nothing is ever
+    overwritten: beside an unfinished or outdated table it writes ``<name>-2.parquet``, and so on.
     """
-    folder, docs = output_folder(spark, out_dir), read_corpus(spark, sf_dir)
+    folder, docs = Folder(spark, output_folder(spark, out_dir)), read_corpus(spark, sf_dir)
+    origin = files_digest(spark, sf_dir, ["documents", "benchmark"])
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
-        docs = read_corpus(spark, folder, name)
+        finished = f"_MADE_FROM_{hashlib.sha256(origin.encode()).hexdigest()[:32]}"
+        for table in chain([name], (f"{name}-{attempt}" for attempt in count(2))):
+            target = folder / f"{table}.parquet"
+            if not folder.has(f"{table}.parquet"):
+                stage(spark, docs, sf_dir).write.parquet(target.path)
+                target.mark(finished)
+            if target.has(finished):
+                break
+        docs, origin = read_corpus(spark, folder.path, table), f"{origin} {table}"
     return docs
