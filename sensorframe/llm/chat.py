@@ -32,19 +32,28 @@ class ChatTemplate:
 
         return F.array_join(F.transform(turns, rendered), "")
 
+    def is_spelt_in(self, turns: Column) -> Column:
+        """Whether a role or text holds what opens or closes a turn."""
+        markers = [text.strip() for text in (self.before_role, self.after_text) if text.strip()]
+        written = F.concat(turns["role"], turns["text"])
+        listed = F.lit(markers).cast("array<string>")
+        return F.exists(written, lambda text: F.exists(listed, lambda mark: text.contains(mark)))
+
 
 def format_chats(log: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
     """Render each conversation of ``(conv_id, turn, role, text)`` that no other one continues.
 
     Returns ``conv_id``, ``n_turns``, ``n_copies``, the ``turns`` and their rendered ``text``. Only
     the order of the turns matters, not their numbers. Of equal conversations, which ``n_copies``
-    counts, the smallest id stays.
+    counts, the smallest id stays. Texts are not escaped, so a turn can forge others by spelling the
+    template's markers; ``spells_marker`` flags such conversations, to be left out or reviewed.
 
     Rows without a ``conv_id`` are left out, and a repeated row counts once. A null text is empty
     and a null role is ``unknown``. Turns without a number come last; equal numbers are ordered by
     role, then text. Texts are never cut, other columns are ignored, and no rows give no rows.
     """
     configure(log.sparkSession)
+    template = template or ChatTemplate()
     conversations = _conversations(log)
     prefixes = _prefix_hashes(conversations)
     distinct = (
@@ -60,7 +69,8 @@ def format_chats(log: DataFrame, template: ChatTemplate | None = None) -> DataFr
         F.size("turns").cast("long").alias("n_turns"),
         "n_copies",
         "turns",
-        (template or ChatTemplate()).render(F.col("turns")).alias("text"),
+        template.render(F.col("turns")).alias("text"),
+        template.is_spelt_in(F.col("turns")).alias("spells_marker"),
     )
 
 

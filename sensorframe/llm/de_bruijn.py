@@ -141,7 +141,8 @@ def _edges_and_piece_ends(texts: pa.Array, heads: pa.Array, longest: int) -> pa.
     cuts[1::2] += 1
     data, starts = np.frombuffer(lower, np.uint8), cuts[::2]
     data[starts] = ord(" ")
-    tokens = pa.concat_arrays([binary_array(data, np.append(cuts, len(data))), heads.cast("binary")])
+    words_and_gaps = binary_array(data, np.append(cuts, len(data)))
+    tokens = pa.concat_arrays([words_and_gaps, heads.cast("binary")])
 
     firsts, sizes = runs(np.searchsorted(piece_ends, starts, "right"))
     word = np.arange(len(starts))

@@ -20,11 +20,12 @@ WITH turns AS (
 logged AS (
     SELECT conv_id,
            list('<|im_start|>' || role || chr(10) || text || '<|im_end|>' || chr(10)
-                ORDER BY turn NULLS LAST, role, text) AS turns
+                ORDER BY turn NULLS LAST, role, text) AS turns,
+           bool_or(regexp_matches(role || ' ' || text, '<[|]im_(start|end)[|]>')) AS spells_marker
     FROM turns GROUP BY conv_id
 )
 SELECT min(conv_id) AS conv_id, len(turns) AS n_turns, count(*) AS n_copies,
-       array_to_string(turns, '') AS text
+       array_to_string(turns, '') AS text, bool_or(spells_marker) AS spells_marker
 FROM logged ANTI JOIN logged AS longer
   ON len(longer.turns) > len(logged.turns) AND longer.turns[1 : len(logged.turns)] = logged.turns
 GROUP BY turns

@@ -75,7 +75,10 @@ def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
 
 
 def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame:
-    """For each ``share``, the least ``length`` that so many of the documents do not exceed."""
+    """For each ``share``, the least ``length`` that so many of the documents do not exceed.
+
+    No documents give no rows.
+    """
 
     def ranked(share: float) -> Column:
         part, whole = Fraction(share).limit_denominator(1_000_000).as_integer_ratio()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sensorframe.llm.arrays import binary_array, bounds_of, eight_bytes_at
+from sensorframe.llm.arrays import binary_array, eight_bytes_at
 from sensorframe.llm.corpus import limit_arrow_batches
 from sensorframe.llm.encoding import ID_TYPE, Encoded, encodable, slice_encoder
 from sensorframe.llm.grammar import MIN_PAIR_COUNT, Grammar, compress

@@ -62,7 +62,8 @@ def awkward_documents(spark: SparkSession, texts: dict, sources: dict | None = N
     docs = documents(spark, texts, sources)
     for more in (repeated, outranked, nameless):
         docs = docs.unionByName(documents(spark, more, sources))
-    return docs.selectExpr("*", *(f"'{name}' AS `{name}`" for name in [*CLASHING_COLUMNS, "a.b"]))
+    clashing = (f"'{name}' AS `{name}`" for name in CLASHING_COLUMNS)
+    return docs.selectExpr("n_chars AS `a.b`", "*", *clashing)
 
 
 def by_id(rows: DataFrame, *columns: str) -> dict:

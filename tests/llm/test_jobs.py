@@ -13,9 +13,10 @@ import pytest
 import corpus_pipeline
 from sensorframe.llm import jobs, jobs_sql
 from tests.llm import by_hand
-from tests.llm.corpora import by_id
+from tests.llm.corpora import ODD_TEXTS, awkward_documents, by_id, numbered
 from tests.support.compare import assert_same_rows
 
+ALL_JOBS = [job for job in vars(jobs).values() if getattr(job, "__module__", None) == jobs.__name__]
 STATEMENTS = {
     jobs.formatted_chats: jobs_sql.FORMATTED_CHATS,
     jobs.quality_verdicts: jobs_sql.QUALITY_VERDICTS,
@@ -147,3 +148,20 @@ def test_each_stage_of_the_pipeline_works_on_what_the_last_kept(spark, samples,
     assert dict(pieces.groupBy("doc_id").sum("length").collect()) == {
         at: len(ids) + 1 for at, ids in by_hand.token_ids(clean).items()
     }
+
+
+@pytest.fixture(scope="module")
+def awkward_tables(spark, samples, tmp_path_factory) -> str:
+    """Odd documents, and tables whose first column has a dot in its name."""
+    folder = tmp_path_factory.mktemp("awkward")
+    docs = awkward_documents(spark, numbered([*ODD_TEXTS, "so it goes. " * 40]))
+    docs.withColumn("lang", docs.source).coalesce(1).write.parquet(f"{folder}/documents.parquet")
+    for name in ("benchmark", "conversations", "labels"):
+        rows = spark.read.parquet(f"{samples}/{name}.parquet")
+        rows.selectExpr("1 AS `a.b`", "*").write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", ALL_JOBS, ids=lambda job: job.__name__)
+def test_every_job_takes_awkward_tables(spark, awkward_tables, job):
+    assert job(spark, awkward_tables).collect()

@@ -1,4 +1,6 @@
-"""The whole pipeline on awkward and on empty tables."""
+"""The whole pipeline on awkward and on empty tables, and after a stop."""
+
+import pytest
 
 import corpus_pipeline
 from tests.llm import by_hand
@@ -36,3 +38,29 @@ def test_each_flaw_goes_in_its_stage_and_other_columns_pass_through(spark, tmp_p
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert run_on(spark, documents(spark, {}), tmp_path).count() == 0
+
+
+def test_a_stopped_run_resumes_at_its_stage_and_new_input_starts_anew(spark, tmp_path, monkeypatch):
+    def stand_in(number: int):
+        def stage(spark, docs, sf_dir):
+            begun.append(number)
+            fails = number == 3 and begun.count(3) == 1
+            return docs.where(f"doc_id != {number} AND assert_true(NOT {fails}) IS NULL")
+
+        return stage
+
+    *names, last = corpus_pipeline.STAGES
+    begun, stages = [], [(name, stand_in(number)) for number, (name, _) in enumerate(names)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages, last])
+    with pytest.raises(Exception, match="is not true"):
+        run_on(spark, documents(spark, {at: prose(at, 30) for at in range(9)}), tmp_path)
+    (tmp_path / "out/decontamination.parquet").mkdir(exist_ok=True)
+
+    def pieces(out_dir: str | None = f"{tmp_path}/out") -> list:
+        return sorted(corpus_pipeline.run(spark, str(tmp_path), out_dir).collect())
+
+    resumed = pieces()
+    assert pieces() == resumed and begun == [0, 1, 2, 3, 3]
+    assert pieces(None) == resumed and [piece.doc_id for piece in resumed] == [4, 5, 6, 7, 8]
+    documents(spark, {9: "more"}).write.parquet(f"{tmp_path}/documents.parquet", "append")
+    assert len(pieces()) == 6

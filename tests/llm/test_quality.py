@@ -1,3 +1,5 @@
+import random
+
 from sensorframe.llm.quality import QualityRules, apply_quality_rules, judge_quality
 from tests.llm import by_hand
 from tests.llm.corpora import ODD_TEXTS, awkward_documents, by_id, documents, numbered, prose
@@ -42,6 +44,29 @@ def test_lines_that_a_host_repeats_go_and_depleted_documents_with_them(spark):
     }
 
 
+def test_removed_lines_match_counting_each_line_in_every_text(spark):
+    def normal_lines(text: str | None) -> list[list[bytes]]:
+        return [line.lower().encode().split() for line in (text or "").split("\n")]
+
+    draw = random.Random(4)
+    pool = [prose(seed, 1 + seed % 9) for seed in range(40)] + ["", " "]
+    spellings = [str.upper, str, lambda line: f"\t{line.replace(' ', '  ')}\r"]
+    pages = [draw.choices(pool, range(len(pool)), k=draw.randint(1, 12)) for _ in range(90)]
+    pages = ["\n".join(draw.choice(spellings)(line) for line in lines) for lines in pages]
+    texts = numbered([*ODD_TEXTS, *pages, *pages[:30]])
+    hosts = {doc_id: draw.choice(["a", "a", "a", "b", None]) for doc_id in texts}
+
+    expected = {}
+    for doc_id, text in texts.items():
+        others = {texts[at] or "" for at in texts if hosts[at] == hosts[doc_id]}
+        others, limit = list(map(normal_lines, others)), max(5, 0.2 * len(others))
+        gone = [own for own in normal_lines(text) if own and sum(own in o for o in others) > limit]
+        expected[doc_id] = len(gone), sum(map(len, gone))
+    judged = judge_quality(awkward_documents(spark, texts, hosts), QualityRules(max_line_share=0.2))
+    assert by_id(judged, "n_removed_lines", "n_removed_words") == expected
+    assert 20 < sum(n_lines > 0 for n_lines, _ in expected.values()) < 110
+
+
 def test_a_line_must_pass_both_limits_and_copies_count_once(spark):
     texts = {at: f"{prose(at, 30)}\n{FOOTER}" for at in range(6)}
     docs = documents(spark, texts | dict.fromkeys(range(6, 30), prose(6, 30)))

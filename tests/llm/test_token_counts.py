@@ -69,3 +69,4 @@ def test_the_histogram_answers_what_the_lengths_themselves_do(spark):
 def test_no_documents_give_no_counts(spark):
     histogram = length_histogram(documents(spark, {}))
     assert histogram.count() == truncated_totals(histogram, [8]).count() == 0
+    assert length_quantiles(histogram, [0.5]).count() == 0

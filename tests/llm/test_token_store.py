@@ -109,8 +109,8 @@ def test_a_range_of_tokens_is_read_across_documents_and_shards(spark, store, exp
 def test_shards_are_bounded_and_smaller_than_plain_ids(spark, store, expected):
     shards = spark.read.parquet(f"{store}/shards")
     stored = sum(F.octet_length(name) for name in ("rules", "lengths", "symbols"))
-    before_last = F.element_at("token_bounds", -2)
-    size, n_tokens, fullest = shards.agg(F.sum(stored), F.sum("n_tokens"), F.max(before_last)).first()
+    before_last = F.max(F.element_at("token_bounds", -2))
+    size, n_tokens, fullest = shards.agg(F.sum(stored), F.sum("n_tokens"), before_last).first()
     assert size < 1.8 * n_tokens and fullest < 3000 and shards.count() > 8
 
 
