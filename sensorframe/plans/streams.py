@@ -4,8 +4,8 @@ In production, pass the ``landing_dir`` under which new Parquet files arrive, on
 and run the job as often as its output should be fresh. Without a ``landing_dir``, the job replays
 the stored tables of ``data_dir`` in a few increments, stopping and resuming after each.
 
-The hourly jobs divide each day of their tables into ``buckets`` of devices. Choose so many that one
-holds a few hundred megabytes of a day, and keep that number for the life of ``out_dir``.
+The hourly jobs divide each hour of their tables into ``buckets`` of devices. Choose so many that
+one holds a few hundred megabytes of an hour, and keep that number for the life of ``out_dir``.
 """
 
 from collections.abc import Callable, Sequence
@@ -30,7 +30,7 @@ from sensorframe.streaming.scoring import score_stream
 from sensorframe.workspace import Folder, output_folder
 
 REPLAY_INCREMENTS = 3
-DEVICE_BUCKETS = 4
+DEVICE_BUCKETS = 1
 
 # The order in which the rows of each table arrive.
 ARRIVAL_ORDER = {

@@ -1,19 +1,23 @@
 """Keyed Parquet tables that can be upserted."""
 
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorframe.functions.times import utc_date
+from sensorframe.functions.times import HOUR, tick_number, utc_date
 from sensorframe.operators.dedup import keep_last
 from sensorframe.operators.merge import check_columns, merge_by_key, require_unique
 from sensorframe.workspace import Folder, cached
 
 DAY = "day"
 
+# A partition is compacted once it has this many files more than its bytes call for.
+SPARE_FILES = 8
+FILE_BYTES = 16 << 20
+
 _STAGES = "_stages"
 _STAGED, _PUBLISHED, _SEEDED = "_STAGED", "_PUBLISHED", "_SEEDED"
 
@@ -21,13 +25,14 @@ _STAGED, _PUBLISHED, _SEEDED = "_STAGED", "_PUBLISHED", "_SEEDED"
 class StoredTable:
     """An ordinary Parquet folder, partitioned by the UTC ``day`` of a time column.
 
-    With several ``buckets``, each day is divided further by a hash of the first key. That number is
-    fixed for the life of the table.
+    With ``by_hour`` each day is divided by ``hour``, and with several ``buckets`` further by a hash
+    of the first key. That layout is fixed for the life of the table.
 
     An upsert reads and rewrites only the partitions that its batch touches, so the time column must
     be one of the keys. Overwriting a partition is not atomic, so the merged rows are first written
     to a stage. If a run stops while publishing them, readers take those partitions from the stage
-    and the next write publishes it again, so no row is lost. A table takes one writer at a time.
+    and the next write publishes it again, so no row is lost. A batch of new partitions alone has
+    nothing to lose, and is written only once. A table takes one writer at a time.
     """
 
     def __init__(
@@ -37,6 +42,7 @@ class StoredTable:
         keys: Sequence[str],
         time: str = "ts",
         buckets: int = 1,
+        by_hour: bool = False,
     ):
         if time not in keys:
             raise ValueError(f"The keys {list(keys)} must include the time column {time}.")
@@ -44,22 +50,31 @@ class StoredTable:
         self.folder = Folder(spark, path)
         self.keys = list(keys)
         self._levels = {DAY: utc_date(time)}
+        if by_hour:
+            self._levels["hour"] = F.pmod(tick_number(time, HOUR), F.lit(24))
         if buckets > 1:
             self._levels[f"bucket_of_{buckets}"] = F.pmod(F.xxhash64(keys[0]), F.lit(buckets))
-        expected = f"bucket_of_{buckets}=" if buckets > 1 else "part-"
-        for day in islice(self.folder.names(f"{DAY}=*"), 1):
-            found = (self.folder / day).names("{bucket_of_,part-}*")
-            if not all(name.startswith(expected) for name in found):
-                raise ValueError(f"The table {path} is not divided into {buckets} buckets.")
+        self._check_layout()
 
     def exists(self) -> bool:
-        """Whether the table holds any day."""
+        """Whether the table holds any partition."""
         return any(self._all_partitions())
 
+    def schema(self) -> StructType | None:
+        """The stored columns, unless the table is absent."""
+        some = next(self._all_partitions(), None)
+        return some and self.spark.read.parquet(f"{self.folder.path}/{some}").schema
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the rows fall in. Calendar and buckets bound this list."""
         return [name for (name,) in rows.select(self._partition()).distinct().collect()]
 
+    def partitions_between(self, first: datetime, last: datetime) -> list[str]:
+        """The partitions of the days from one instant to another; no other day is looked at."""
+        first_day, last_day = (moment.astimezone(UTC).date() for moment in (first, last))
+        days = (first_day + timedelta(n) for n in range((last_day - first_day).days + 1))
+        return [name for day in days for name in self._all_partitions(f"{DAY}={day}")]
+
     def read(self, schema: StructType | str, partitions: Sequence[str] | None = None) -> DataFrame:
         """The declared columns of all rows, or of some partitions. An absent table is empty."""
         rows = self._read_published(schema, partitions)
@@ -85,56 +100,86 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at their keys, for logs whose readers ignore copies."""
+        self._publish_interrupted()
         self._write(rows, "append")
 
     def insert_new(self, batch: DataFrame) -> None:
         """Append the rows whose key is not stored yet. Nothing is rewritten."""
         self._publish_interrupted()
         if not self.exists():
-            self.append(batch)
+            self._write(batch, "append")
             return
         with cached(batch):
             stored = self.read(batch.select(*self.keys).schema, self.partitions_of(batch))
-            self.append(batch.join(stored, self.keys, "left_anti").select(*batch.columns))
+            self._write(batch.join(stored, self.keys, "left_anti").select(*batch.columns), "append")
 
-    def upsert(self, batch: DataFrame, recency: Sequence[str] = ()) -> None:
+    def upsert(
+        self, batch: DataFrame, recency: Sequence[str] = (), withdrawn: DataFrame | None = None
+    ) -> None:
         """Merge a batch as ``merge_by_key`` does, creating the table if it is absent.
 
         With ``recency``, whole rows are merged, and a stored row that is greater in those columns
-        stays; batches may then come in any order. An empty or refused batch changes nothing.
+        stays; batches may then come in any order. Stored rows whose keys are in ``withdrawn`` are
+        left out of the merge. An empty or refused batch changes nothing.
         """
         self._publish_interrupted()
-        some_partition = next(self._all_partitions(), None)
-        if some_partition is None:
-            self.append(require_unique(batch, self.keys))
+        if not (schema := self.schema()):
+            self._write(require_unique(batch, self.keys), "append")
             return
-        schema = self.spark.read.parquet(f"{self.folder.path}/{some_partition}").schema
         check_columns(batch.columns, schema.names, self.keys)
         with cached(batch), (self.folder / _STAGES).scratch() as stage:
-            touched = self.partitions_of(batch)
-            if not touched:
-                return
-            stored = self._read_published(schema, touched)
+            touched = set(self.partitions_of(batch))
+            thinned = set() if withdrawn is None else set(self.partitions_of(withdrawn))
+            present = set(filter(self.folder.has, touched | thinned))
+            stored = self._read_published(schema, sorted(present))
+            if thinned:
+                stored = stored.join(withdrawn, self.keys, "left_anti")
             if recency:
-                merged = keep_last(stored.unionByName(batch), self.keys, recency)
+                merged = keep_last(stored.unionByName(batch), self.keys, recency).to(schema)
             else:
-                merged = merge_by_key(stored, batch, self.keys)
-            merged.to(schema).write.parquet(stage.path)
-            stage.mark(_STAGED)
-            self._publish(stage, self.spark.read.schema(schema).parquet(stage.path))
+                merged = merge_by_key(stored, batch, self.keys).to(schema)
+            if present:
+                staged = self._overwrite(stage, merged)
+                if may_be_empty := present - touched:
+                    self._empty(may_be_empty.difference(self.partitions_of(staged)), schema)
+            elif touched:
+                self._write(merged, "append")
+
+    def compact(self, partitions: Sequence[str]) -> None:
+        """Rewrite those of the partitions that appends have crowded with small files."""
+
+        def is_crowded(name: str) -> bool:
+            n_files, n_bytes = self.folder.usage(name)
+            return n_files > SPARE_FILES + n_bytes // FILE_BYTES
+
+        self._publish_interrupted()
+        if crowded := [name for name in partitions if self.folder.has(name) and is_crowded(name)]:
+            with (self.folder / _STAGES).scratch() as stage:
+                self._overwrite(stage, self._read_published(self.schema(), crowded))
+
+    def _check_layout(self) -> None:
+        """Follow one path down the stored folders. A stop may have left it unfinished."""
+        folder = self.folder
+        for expected in [*(f"{level}=" for level in self._levels), "part-"]:
+            name = next(folder.names("{*=,part-}*"), None)
+            if name is None:
+                return
+            if not name.startswith(expected):
+                raise ValueError(f"The table {self.folder.path} has other hours or buckets.")
+            folder = folder / name
 
     def _partition(self) -> Column:
         """The folder of a row, relative to the table."""
         levels = (F.concat(F.lit(f"{name}="), value) for name, value in self._levels.items())
         return F.concat_ws("/", *levels)
 
-    def _all_partitions(self) -> Iterator[str]:
-        _, *bucket = self._levels
-        for day in self.folder.names(f"{DAY}=*"):
-            if bucket:
-                yield from (f"{day}/{name}" for name in (self.folder / day).names(f"{bucket[0]}=*"))
-            else:
-                yield day
+    def _all_partitions(self, *above: str) -> Iterator[str]:
+        if len(above) == len(self._levels):
+            yield "/".join(above)
+            return
+        level = list(self._levels)[len(above)]
+        for name in self.folder.names("/".join([*above, f"{level}=*"])):
+            yield from self._all_partitions(*above, name)
 
     def _read_published(self, schema: StructType | str, names: Sequence[str] | None) -> DataFrame:
         if names is None:
@@ -145,17 +190,31 @@ class StoredTable:
 
     def _interrupted(self) -> list[Folder]:
         """The complete stage that was not published, if any. There is never more than one."""
-        stages = (self.folder / _STAGES / name for name in (self.folder / _STAGES).names())
+        stages = (self.folder / _STAGES / name for name in self.folder.names(f"{_STAGES}/*"))
         return [stage for stage in stages if stage.has(_STAGED) and not stage.has(_PUBLISHED)]
 
     def _publish_interrupted(self) -> None:
         for stage in self._interrupted():
             self._publish(stage, self.spark.read.parquet(stage.path))
 
+    def _overwrite(self, stage: Folder, rows: DataFrame) -> DataFrame:
+        """Replace the partitions of some rows by way of a stage, and return the staged rows."""
+        rows.write.parquet(stage.path)
+        stage.mark(_STAGED)
+        staged = self.spark.read.schema(rows.schema).parquet(stage.path)
+        self._publish(stage, staged)
+        return staged
+
     def _publish(self, stage: Folder, rows: DataFrame) -> None:
         self._write(rows, "overwrite", "dynamic")
         stage.mark(_PUBLISHED)
 
+    def _empty(self, partitions: set[str], schema: StructType) -> None:
+        """A dynamic overwrite passes over the partitions for which it has no row."""
+        for name in partitions:
+            nothing = self._read_published(schema, [])
+            nothing.write.parquet(f"{self.folder.path}/{name}", "overwrite")
+
     def _write(self, rows: DataFrame, mode: str, scope: str = "static") -> None:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         levels = list(self._levels)

@@ -2,10 +2,13 @@
 
 A late or revised reading can change an hour of any age, and a state store would have to remember
 every reading for that. So each message is decoded once and its numbers go to a log, and an
-increment recomputes the hours that it touches from there. Log and table are partitioned by day and
-by a bucket of devices, so a late message costs one bucket of its day. The roll-ups ignore copies,
-which makes an increment that is delivered twice harmless. Filling a gap needs later hours, so the
-stored hours are unfilled and readers fill them.
+increment recomputes the hours that it touches from there. Log and table are partitioned by hour and
+by a bucket of devices, so an increment reads and writes only the hours that it brings, and a late
+message costs one bucket of its hour. Each increment adds a file to those hours of the log, which
+are compacted when they have gathered too many.
+
+The roll-ups ignore copies, which makes an increment that is delivered twice harmless. Filling a gap
+needs later hours, so the stored hours are unfilled and readers fill them.
 """
 
 from abc import ABC, abstractmethod
@@ -34,8 +37,8 @@ class _LoggedHours(ABC):
     """A table of hours, and the log that they are recomputed from."""
 
     def __init__(self, spark: SparkSession, folder: str, keys: list[str], buckets: int):
-        self.log = StoredTable(spark, f"{folder}/log", keys, buckets=buckets)
-        self.hours = StoredTable(spark, f"{folder}/hours", keys, buckets=buckets)
+        self.log = StoredTable(spark, f"{folder}/log", keys, buckets=buckets, by_hour=True)
+        self.hours = StoredTable(spark, f"{folder}/hours", keys, buckets=buckets, by_hour=True)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(lambda increment, _: self.absorb(increment))
@@ -52,6 +55,7 @@ class _LoggedHours(ABC):
         logged = self.log.read(new.schema, partitions)
         affected = logged.select("*", hour).join(touched, ["device_id", "hour"], "left_semi")
         self.hours.upsert(self._to_hours(affected.drop("hour")))
+        self.log.compact(partitions)
 
     @abstractmethod
     def _to_log(self, increment: DataFrame) -> DataFrame:

@@ -120,6 +120,16 @@ class Folder:
         """The bytes of all files at or below this path."""
         return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
 
+    def usage(self, name: str) -> tuple[int, int]:
+        """How many files and bytes lie below a name."""
+        summary = self._files.getContentSummary(self._hadoop_path(self.path, name))
+        return summary.getFileCount(), summary.getLength()
+
+    def file_stamp(self, name: str) -> tuple[int, int] | None:
+        """When a file was last changed and how long it is; nothing for a folder."""
+        status = self._files.getFileStatus(self._hadoop_path(self.path, name))
+        return (status.getModificationTime(), status.getLen()) if status.isFile() else None
+
     def mark(self, name: str) -> None:
         """Leave an empty marker file."""
         self._files.create(self._hadoop_path(self.path, name)).close()

@@ -111,6 +111,42 @@ def test_a_table_keeps_its_number_of_buckets(spark, tmp_path):
             opened(other)
 
 
+def test_a_table_by_hour_rewrites_one_hour_and_keeps_that_layout(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ["id", "ts"], by_hour=True)
+    table.upsert(frame(spark, [(1, at(hour), 1.0) for hour in (-1, 0, 0.5, 1)], PARTIAL))
+    before = files_in(tmp_path)
+    table.upsert(frame(spark, [(1, at(0.5), 2.0)], PARTIAL))
+    assert [path.parts[-3:-1] for path in before - files_in(tmp_path)] == [
+        ("day=2023-10-01", "hour=0")
+    ]
+    first_day = table.read(PARTIAL, table.partitions_between(at(5), at(6)))
+    assert rows_of(first_day, "ts", "a") == [(at(0), 1), (at(0.5), 2), (at(1), 1)]
+    with pytest.raises(ValueError, match="hours"):
+        StoredTable(spark, str(tmp_path), ["id", "ts"])
+
+
+def test_withdrawn_keys_go_even_if_that_empties_a_day(spark, table):
+    withdrawn = frame(spark, [(1, at(0)), (1, at(24)), (1, at(96))], "id bigint, ts timestamp")
+    for _ in range(2):
+        table.upsert(frame(spark, BATCH, PARTIAL), withdrawn=withdrawn)
+        assert rows_of(table.read(SCHEMA)) == MERGED[2:]
+
+
+def test_a_stop_while_compacting_loses_neither_old_rows_nor_later_ones(spark, table, monkeypatch):
+    def lose_rows_and_stop(self, rows, *arguments):
+        write(self, rows.limit(1), *arguments)
+        raise InterruptedError
+
+    write, more = StoredTable._write, [(8, at(0), 8.0, 8.0), (9, at(0), 9.0, 9.0)]
+    monkeypatch.setattr("sensorframe.sinks.table.SPARE_FILES", 1)
+    table.append(frame(spark, more[:1], SCHEMA))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "_write", lose_rows_and_stop)
+        table.compact(["day=2023-10-01", "day=2023-10-02"])
+    table.append(frame(spark, more[1:], SCHEMA))
+    assert rows_of(table.read(SCHEMA)) == sorted(STORED + more)
+
+
 def test_an_absent_table_reads_as_empty(spark, tmp_path):
     assert StoredTable(spark, f"{tmp_path}/absent", ["id", "ts"]).read(SCHEMA).isEmpty()
 

@@ -1,6 +1,7 @@
 """Streams end up like a batch, whatever the increments, repeats, lateness and failures."""
 
 import json
+import os
 from itertools import count
 
 import numpy as np
@@ -11,8 +12,10 @@ from pyspark.errors import StreamingQueryException
 from sensorframe.feeds import SOIL_PROBE, WATER_CHANNELS, WEATHER_MAST
 from sensorframe.plans import sequences, streams
 from sensorframe.sinks.table import StoredTable
+from sensorframe.sources.device_feeds import FeedDecoder
+from sensorframe.streaming.hourly import HourlyTotals
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import arrow_table, at, catalogue_rows, message, write_tables
+from tests.support.tables import arrow_table, at, catalogue_rows, frame, message, write_tables
 
 
 class Site:
@@ -61,7 +64,7 @@ def test_totals_count_each_message_once_despite_copies_and_a_failure(spark, tmp_
     assert rows_of(totals, "ts", "readings", "value") == [(at(0), 2, 15), (at(5000), 1, 1)]
 
 
-def test_a_very_late_message_counts_and_rewrites_only_its_bucket_of_its_day(spark, tmp_path):
+def test_a_very_late_message_counts_and_rewrites_only_its_bucket_of_its_hour(spark, tmp_path):
     site, table = Site(spark, tmp_path), tmp_path / "out" / "streams" / "hourly_totals" / "hours"
     far_future = moisture(3, 500_000, 1)
     site.land("device_messages", moisture(1, 0, 10), acidity(2, 0, 7), far_future)
@@ -75,6 +78,52 @@ def test_a_very_late_message_counts_and_rewrites_only_its_bucket_of_its_day(spar
     assert "payload" not in spark.read.parquet(str(table.parent / "log")).columns
 
 
+class Fleet:
+    """Fifty probes whose messages go straight into hourly totals."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.numbers = spark, count()
+        devices = frame(spark, [(device, SOIL_PROBE.name) for device in range(50)], "devices")
+        self.totals = HourlyTotals(str(folder), devices, FeedDecoder([SOIL_PROBE]), buckets=2)
+
+    def report(self, hour: float) -> None:
+        text = json.dumps({"soil-moisture0-%": 10})
+        sent = [message(next(self.numbers), device, at(hour), text) for device in range(50)]
+        self.totals.absorb(frame(self.spark, sent, "device_messages"))
+
+
+def test_an_increment_reads_and_writes_only_its_own_hour_all_day_long(spark, tmp_path, monkeypatch):
+    def measured(self, *arguments):
+        rows = read(self, *arguments)
+        paths = [uri.removeprefix("file:") for uri in rows.inputFiles()]
+        bytes_read[-1] += sum(map(os.path.getsize, paths))
+        return rows
+
+    def folders_changed_by(hour: float) -> set[str]:
+        before = set(tmp_path.rglob("part-*"))
+        bytes_read.append(0)
+        fleet.report(hour)
+        return {path.parts[-3] for path in before ^ set(tmp_path.rglob("part-*"))}
+
+    fleet, bytes_read, read = Fleet(spark, tmp_path), [], StoredTable._read_published
+    monkeypatch.setattr(StoredTable, "_read_published", measured)
+    for hour in range(24):
+        assert folders_changed_by(hour) == {f"hour={hour}"}
+    assert 0 < max(bytes_read) < 1.05 * min(bytes_read)
+    assert folders_changed_by(3.5) == {"hour=3"}
+    assert rows_of(fleet.totals.read().groupBy("readings").count()) == [(1, 23 * 50), (2, 50)]
+
+
+def test_the_log_of_a_busy_hour_is_compacted_and_loses_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sensorframe.sinks.table.SPARE_FILES", 2)
+    fleet, n_files = Fleet(spark, tmp_path), []
+    for minute in range(5):
+        fleet.report(minute / 60)
+        n_files.append(len(list(tmp_path.glob("log/*/*/bucket_of_2=0/part-*"))))
+    assert n_files == [1, 2, 1, 2, 1]
+    assert rows_of(fleet.totals.read(), "readings") == [(5,)] * 50
+
+
 def test_late_and_revised_messages_reshape_the_filled_hours(spark, tmp_path):
     site = Site(spark, tmp_path)
 
