@@ -1,18 +1,22 @@
 """The daily ingestion job. Start it from any scheduler at five past midnight, local time."""
 
 from datetime import UTC, datetime, time, timedelta
+from functools import reduce
+from operator import or_
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorframe.feeds import SOIL_PROBE, STATION
-from sensorframe.functions.times import DAY, LOCAL_ZONE, shift
+from sensorframe.feeds import SOIL_PROBE, STATION, Feed
+from sensorframe.functions.times import DAY, HOUR, LOCAL_ZONE, shift, tick_number
 from sensorframe.operators.clean import before_midnight, drop_empty_rows, last_midnight, look_back
 from sensorframe.operators.columns import stack_measures
+from sensorframe.operators.dedup import keep_last
 from sensorframe.operators.resample import resample
-from sensorframe.plans.inputs import raw_messages, raw_responses, stored_hours
-from sensorframe.sinks.feed_outputs import hourly_table, publish_feeds
+from sensorframe.plans.inputs import raw_messages, stored_hours
+from sensorframe.sinks.feed_outputs import HOUR_KEY, hourly_table, publish_feeds
+from sensorframe.sinks.run_ledger import RunLedger
 from sensorframe.sources.device_feeds import FeedDecoder, valid_readings
 from sensorframe.sources.station_index import ResponseIndex
 from sensorframe.sources.station_xml import station_hours
@@ -25,8 +29,6 @@ RUNS_PER_SITTING = 7
 # A call without a run time is repeatable: it makes this run. The command line passes the present.
 DEFAULT_RUN = datetime(2023, 10, 31, 22, 5, tzinfo=UTC)
 
-_RUN_MARKER = "%Y%m%dT%H%M%z"
-
 
 def daily_sensor_run(
     spark: SparkSession,
@@ -42,8 +44,8 @@ def daily_sensor_run(
     to the last local midnight. A feed without input keeps its earlier output, and a run can be
     repeated at any point. Returns what was written, as one row per feed, device, hour and metric.
 
-    Runs that share an ``out_dir`` remember which instants each station response covers, so a run
-    parses only the new responses and those of its own day.
+    Runs that share an ``out_dir`` file what each station response reported by the day that it
+    covers, so a run parses only the new responses and reads only its own day.
     """
     out_dir, span = output_folder(spark, out_dir), timedelta(hours=lookback_hours)
     messages, devices = raw_messages(spark, data_dir)
@@ -57,7 +59,8 @@ def daily_sensor_run(
 
     def roll_up_stations() -> tuple[DataFrame, dict[str, DataFrame]]:
         index, end = ResponseIndex(spark, f"{out_dir}/indexes/responses"), last_midnight(as_of)
-        reported = index.reported_around(raw_responses(spark, data_dir), end - span, end)
+        index.update(data_dir)
+        reported = index.reported_around(end - span, end)
         hours = materialize(station_hours(before_midnight(reported, as_of, span)))
         labelled = hours.withColumn("feed", F.lit(STATION.name))
         rows = stack_measures(labelled, ["feed", "device_id", "ts"], STATION.metrics)
@@ -75,10 +78,13 @@ def daily_runs_resumed(
 ) -> DataFrame:
     """Bring the stored soil probe table up to date by making every daily run that is due.
 
-    The table starts as the stored history. Runs go on up to ``until``, or else to the last one
-    that sees a message. They are made in sittings, each of which starts from nothing but the
-    table and the record of finished runs, so the job can be stopped anywhere and started again.
-    A run is finished only once a later message has arrived; until then it is made again each time.
+    The table starts as the stored history. A run is due if a message that was read since the last
+    call falls in its 24 hours, however late or early that message is dated. So the table always
+    ends up as if all runs had been made afresh, in time order. Runs after ``until`` stay due.
+    Messages must land in the order of their ``seq``; a change of the register reopens nothing.
+
+    Runs are made in sittings, each of which starts from nothing but the table and the ledger of
+    runs, so the job can be stopped anywhere and started again.
     """
     out_dir = output_folder(spark, out_dir)
     history = stored_hours(spark, data_dir, SOIL_PROBE)
@@ -94,27 +100,37 @@ def make_due_runs(
 ) -> list[datetime]:
     """One sitting: decode the messages of the next due runs once, then upsert run after run.
 
-    Returns those of the runs that are now finished.
+    Returns the runs that it made.
     """
-    finished = Folder(spark, f"{out_dir}/finished_runs/{SOIL_PROBE.name}")
-    closed, still_open = _due_runs(read_table(spark, data_dir, "device_messages"), finished, until)
-    if not (runs := closed + still_open):
+    ledger = RunLedger(Folder(spark, f"{out_dir}/runs/{SOIL_PROBE.name}"))
+    messages, devices = raw_messages(spark, data_dir)
+    probes = devices.where(F.col("feed") == SOIL_PROBE.name)
+    _enter_new_messages(ledger, read_table(spark, data_dir, "device_messages"), probes)
+    runs = [run for run in ledger.due() if run <= (until or run)][:RUNS_PER_SITTING]
+    if not runs:
         return []
 
-    messages, devices = raw_messages(spark, data_dir)
+    # A run shares its first and last hours with its neighbours, which a repeated run must heed.
+    reached = ledger.reached()
+    repeated = [run for run in runs if reached and run <= reached]
+    neighbours = [other for run in repeated for other in _neighbours(run) if other <= reached]
     feed = read_catalogue(spark, data_dir).feed(SOIL_PROBE.name).only(*SOIL_PROBE.metrics)
-    seen = look_back(messages, runs[0], DAY, "arrived_at").where(F.col("arrived_at") <= runs[-1])
-    seeing = F.filter(F.lit(runs), lambda run: (F.col("ts") <= run) & (run < shift("ts", DAY)))
-    by_run = valid_readings(seen, devices, feed).withColumn("run", F.explode(seeing))
-    filled = resample(by_run, ["device_id", "run"], feed.rules)
-    hours = materialize(drop_empty_rows(filled, feed.metrics))
+    grids = materialize(_hours_by_run(messages, devices, feed, sorted({*runs, *neighbours})))
+    written = drop_empty_rows(grids, feed.metrics)
 
     table = hourly_table(spark, out_dir, SOIL_PROBE.name)
     for run in runs:
-        table.upsert(hours.where(F.col("run") == run).drop("run"))
-        if run in closed:
-            finished.mark(run.strftime(_RUN_MARKER))
-    return closed
+        ledger.begin(run)
+        if run in repeated:
+            own = grids.where(F.col("run") == run).select(*HOUR_KEY)
+            history = stored_hours(spark, data_dir, SOIL_PROBE)
+            history = history.where(F.col("ts").between(run - DAY - HOUR, run))
+            rows = _latest_versions(own, written.where(F.col("run") <= reached), history)
+            table.upsert(rows, withdrawn=own.join(rows, HOUR_KEY, "left_anti"))
+        else:
+            table.upsert(written.where(F.col("run") == run).drop("run"))
+        ledger.finish(run)
+    return runs
 
 
 def run_at_or_after(moment: datetime) -> datetime:
@@ -124,26 +140,49 @@ def run_at_or_after(moment: datetime) -> datetime:
     return next(run for run in runs if run >= moment)
 
 
-def _due_runs(
-    messages: DataFrame, finished: Folder, until: datetime | None
-) -> tuple[list[datetime], list[datetime]]:
-    """The next runs: those that a later message has closed, and those that are still open.
+def runs_that_see(moment: datetime) -> list[datetime]:
+    """The runs whose 24 hours hold a moment: one, or two or none where the clocks change."""
+    first = run_at_or_after(moment)
+    return [run for run in (first, _neighbours(first)[1]) if run - DAY < moment]
+
+
+def _neighbours(run: datetime) -> tuple[datetime, datetime]:
+    return run_at_or_after(run - DAY * 1.5), run_at_or_after(run + timedelta.resolution)
+
+
+def _enter_new_messages(ledger: RunLedger, messages: DataFrame, devices: DataFrame) -> None:
+    """Make due the runs that see the devices' messages above the mark. No payload is read.
+
+    A run that sees any message of a day also sees that day's first or last one.
+    """
+    if ledger.mark is not None:
+        messages = messages.where(F.col("seq") > ledger.mark)
+    timed = messages.where(F.isnotnull("arrived_at")).join(devices, "device_id", "left_semi")
+    ends = F.array(F.min("arrived_at"), F.max("arrived_at")).alias("ends")
+    days = timed.groupBy(tick_number("arrived_at", DAY)).agg(ends, F.max("seq").alias("seq"))
+    found = days.toArrow().to_pydict()
+    if found["seq"]:
+        runs = (run for ends in found["ends"] for end in ends for run in runs_that_see(end))
+        ledger.advance(max(found["seq"]), runs)
+
+
+def _hours_by_run(
+    messages: DataFrame, devices: DataFrame, feed: Feed, runs: list[datetime]
+) -> DataFrame:
+    """The filled hours of each ``run``, empty ones included. The scan skips all other days."""
+    arrival = F.col("arrived_at")
+    seen = messages.where(reduce(or_, ((arrival > run - DAY) & (arrival <= run) for run in runs)))
+    seeing = F.filter(F.lit(runs), lambda run: (F.col("ts") <= run) & (run < shift("ts", DAY)))
+    by_run = valid_readings(seen, devices, feed).withColumn("run", F.explode(seeing))
+    return resample(by_run, ["device_id", "run"], feed.rules)
+
+
+def _latest_versions(keys: DataFrame, written: DataFrame, history: DataFrame) -> DataFrame:
+    """For each key the row of the latest run that wrote one, or else that of the history.
 
-    Days without any message are passed over.
+    A late message can supersede an hour's only reading, and so take that hour out of its run.
     """
-    earliest = datetime.min.replace(tzinfo=UTC)
-    if marker := max(finished.names(), default=None):
-        last_run = datetime.strptime(marker, _RUN_MARKER)
-        earliest = run_at_or_after(last_run + timedelta.resolution)
-        messages = look_back(messages, earliest, DAY, "arrived_at")
-    span = messages.agg(F.unix_micros(F.min("arrived_at")), F.unix_micros(F.max("arrived_at")))
-    arrivals = [micros for micros in span.first() if micros is not None]
-    if not arrivals:
-        return [], []
-    first, last = (datetime.fromtimestamp(0, UTC) + timedelta(microseconds=at) for at in arrivals)
-
-    closed, still_open, run = [], [], max(run_at_or_after(first), earliest)
-    while run - DAY < last and run <= (until or run) and len(closed) < RUNS_PER_SITTING:
-        (closed if run < last else still_open).append(run)
-        run = run_at_or_after(run + timedelta.resolution)
-    return closed, still_open
+    before_all_runs = history.withColumn("run", F.lit(None)).select(*written.columns)
+    versions = written.unionByName(before_all_runs).join(keys, HOUR_KEY, "left_semi")
+    ranked = versions.withColumn("is_run", F.isnotnull("run"))
+    return materialize(keep_last(ranked, HOUR_KEY, ["is_run", "run"]).drop("is_run", "run"))

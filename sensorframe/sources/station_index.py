@@ -1,46 +1,53 @@
-"""Finding the station responses that hold a span of time, without parsing all the others.
+"""Finding the station readings of a span of time, without touching those of any other day.
 
 A response may be fetched at any time after its readings, so only its content tells what it covers.
+Each is therefore parsed once, when its file is new, and what it reported is filed by covered day.
 """
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from sensorframe.feeds import STATION
 from sensorframe.sinks.table import StoredTable
 from sensorframe.sources.station_xml import reported_rows
-from sensorframe.workspace import materialize, sized_for_join
+from sensorframe.sources.tables import spread, stream_table, table_version
+from sensorframe.streaming.landing import catch_up
+from sensorframe.workspace import sized_for_join
 
+RESPONSES = "station_responses"
 KEY = ["response_id", "fetched_at"]
-SCHEMA = "response_id bigint, fetched_at timestamp, span struct<first: timestamp, last: timestamp>"
+KEY_SCHEMA = "response_id bigint, fetched_at timestamp"
 
 
 class ResponseIndex:
-    """A stored table of the first and last instant of every response that was parsed before.
+    """The ``reported_rows`` of all responses, partitioned by the UTC day that they cover.
 
-    Responses never change, so the table is only appended to, and a row stored twice does no harm.
+    A checkpointed file source brings each input file once. Should files be rewritten, the ids that
+    were seen on their fetch days keep old responses from being parsed again. Responses never
+    change, so both tables are only appended to, and a row that a stop left twice does no harm.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, KEY, time="fetched_at")
-
-    def reported_around(self, responses: DataFrame, start: datetime, end: datetime) -> DataFrame:
-        """The ``reported_rows`` of at least all responses with a value in ``[start, end)``.
-
-        Only those and the new ones are parsed, and the new ones are added to the index.
-        """
-        is_new = F.isnull("span")
-        overlaps = (F.col("span.first") < end) & (F.col("span.last") >= start)
-        listed = responses.select(*KEY).join(self._table.read(SCHEMA), KEY, "left")
-        wanted = materialize(listed.where(is_new | overlaps).select(*KEY, is_new.alias("is_new")))
-        since, n_new = wanted.agg(F.unix_micros(F.min("fetched_at")), F.count_if("is_new")).first()
-
-        # The scan can skip all files that end before the oldest wanted response.
-        recent = responses.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(since)))
-        reported = materialize(reported_rows(recent.join(sized_for_join(wanted), KEY, "left_semi")))
-        if n_new:
-            ends = reported.groupBy(*KEY).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-            new = wanted.where("is_new").join(ends, KEY, "left")
-            self._table.append(new.select(*KEY, F.struct("first", "last").alias("span")))
-        return reported
+        self._spark, self._path = spark, path
+        self._reported = StoredTable(spark, f"{path}/reported", ["device_id", "ts"])
+        self._seen = StoredTable(spark, f"{path}/seen", KEY, time="fetched_at")
+
+    def update(self, data_dir: str) -> None:
+        """File the responses that have landed in the input table since the last update."""
+        landed = stream_table(self._spark, data_dir, RESPONSES)
+        writer = landed.writeStream.foreachBatch(lambda responses, _: self._file(responses))
+        version = table_version(self._spark, data_dir, RESPONSES)
+        catch_up(self._spark, writer, f"{self._path}/checkpoints/{version}")
+
+    def reported_around(self, start: datetime, end: datetime) -> DataFrame:
+        """The rows of the days that the span from ``start`` to ``end`` touches."""
+        days = self._reported.partitions_between(start, end)
+        return self._reported.read(f"{KEY_SCHEMA}, {STATION.hours_schema}", days)
+
+    def _file(self, responses: DataFrame) -> None:
+        if self._seen.exists():
+            seen = self._seen.read(KEY_SCHEMA, self._seen.partitions_of(responses))
+            responses = responses.join(sized_for_join(seen), KEY, "left_anti")
+        self._reported.append(reported_rows(spread(responses, "response_id")))
+        self._seen.append(responses.select(*KEY))

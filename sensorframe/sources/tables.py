@@ -1,5 +1,6 @@
 """The input tables and their declared schemas."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,15 @@ from sensorframe.feeds import SOIL_PROBE, WEATHER_MAST, Catalogue
 from sensorframe.session import configure
 from sensorframe.workspace import Folder
 
+# The formats of input tables in order of preference, with the options that make them strict.
+FORMATS = {
+    "parquet": {},
+    "csv": {"header": True, "enforceSchema": False, "mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST"},
+}
+# Bounds one increment when a stream has a backlog to catch up on.
+MAX_INCREMENT_BYTES = 64 << 30
+
 DAILY_WEATHER = ("max_temperature", "min_temperature", "wind_gust_speed", "wind_speed")
 CLIMATE_MEASURES = ("pressure", "temperature", "density", "humidity")
 EFFLUENT_FEATURES = (
@@ -75,16 +85,28 @@ def read_table(
     ``<name>.csv``, with a header, or ``<name>.json``, with one record per line. With
     ``keep_extra_columns``, a Parquet table is read with whatever columns it has.
     """
-    configure(spark)
-    folder, schema = Folder(spark, data_dir), SCHEMAS[name]
-    if folder.has(f"{name}.parquet"):
-        reader = spark.read if keep_extra_columns else spark.read.schema(schema)
-        return reader.parquet(f"{folder.path}/{name}.parquet")
-    if folder.has(f"{name}.csv"):
-        return read_csv(spark, f"{folder.path}/{name}.csv", schema)
-    if folder.has(f"{name}.json"):
-        return spark.read.json(f"{folder.path}/{name}.json", schema, mode="FAILFAST")
-    raise FileNotFoundError(f"{data_dir} holds no Parquet, CSV or JSON table named {name}.")
+    kind, reader = _format_of(spark, data_dir, name), configure(spark).read
+    if not (keep_extra_columns and kind == "parquet"):
+        reader = reader.schema(SCHEMAS[name])
+    return reader.load(f"{data_dir.rstrip('/')}/{name}.{kind}", kind, **FORMATS[kind])
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The files of an input table as a stream, which brings each of them once."""
+    kind, reader = _format_of(spark, data_dir, name), configure(spark).readStream
+    reader = reader.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_INCREMENT_BYTES)
+    # A stream's path must be a folder, unless it is a pattern.
+    return reader.load(f"{data_dir.rstrip('/')}/{{{name}.{kind}}}", kind, **FORMATS[kind])
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A name that stays while files are added to a table, and changes if its one file is replaced.
+
+    A stream knows files only by their paths, so it must start anew when this changes.
+    """
+    folder, file_name = Folder(spark, data_dir), f"{name}.{_format_of(spark, data_dir, name)}"
+    identity = f"{folder.path}/{file_name} {folder.file_stamp(file_name)}"
+    return hashlib.sha256(identity.encode()).hexdigest()[:16]
 
 
 def read_catalogue(spark: SparkSession, data_dir: str) -> Catalogue:
@@ -99,8 +121,7 @@ def read_csv(
 
     A header that disagrees with the schema, or a cell that does not parse, is an error.
     """
-    rows = spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
-    return rows.select(*columns)
+    return spark.read.csv(path, schema, **FORMATS["csv"]).select(*columns)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -111,3 +132,11 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def _format_of(spark: SparkSession, data_dir: str, name: str) -> str:
+    folder = Folder(spark, data_dir)
+    for kind in FORMATS:
+        if folder.has(f"{name}.{kind}"):
+            return kind
+    raise FileNotFoundError(f"{data_dir} holds no Parquet, CSV or JSON table named {name}.")

@@ -9,12 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from sensorframe.functions.numbers import bin_number
 from sensorframe.operators.columns import union_all
 from sensorframe.session import SHUFFLE_PARTITIONS, configure, setting, task_count
-from sensorframe.sources.tables import SCHEMAS
+from sensorframe.sources.tables import MAX_INCREMENT_BYTES, SCHEMAS
 from sensorframe.workspace import Folder
 
-# Bounds one increment when a stream has a backlog to catch up on.
-MAX_INCREMENT_BYTES = 64 << 30
-
 
 def read_landed(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     """The Parquet files that land anywhere under ``<landing_dir>/<name>``, as a stream."""

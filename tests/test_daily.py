@@ -1,18 +1,30 @@
 """The daily job: what a run sees, and how runs follow each other."""
 
 import json
+import random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
 from sensorframe.feeds import CHLORINE, SOIL_PROBE, STATION
 from sensorframe.plans import daily, daily_sql
 from sensorframe.sinks.database import DatabaseTable, embedded_database
+from sensorframe.sinks.run_ledger import RunLedger
 from sensorframe.sinks.table import StoredTable
+from sensorframe.workspace import Folder
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import catalogue_rows, message, read_rows, utc, write_tables
+from tests.support.tables import (
+    arrow_table,
+    at,
+    catalogue_rows,
+    message,
+    read_rows,
+    utc,
+    write_tables,
+)
 
 
 def test_one_run_covers_all_seven_feeds_and_can_be_repeated(spark, data_dir, sql, tmp_path):
@@ -73,11 +85,32 @@ def test_a_run_can_also_upsert_into_a_database(spark, soil_tables):
         assert rows_of(stored) == [(1, utc("2023-10-31 12:00"), None, 1, None)]
 
 
-def test_a_later_run_parses_only_new_responses_and_those_of_its_day(spark, soil_tables, tmp_path):
-    def response(number: int, fetched: int, day: int, value: int) -> tuple:
-        body = f'<response><node><v t="202310{day}T12:00:00">{value}</v></node></response>'
-        return number, number % 10, utc(f"2023-10-{fetched} 20:00"), body
+def response(number: int, fetched: int, day: int, value: int) -> tuple:
+    body = f'<response><node><v t="202310{day}T12:00:00">{value}</v></node></response>'
+    return number, number % 10, utc(f"2023-10-{fetched} 20:00"), body
+
+
+def test_a_run_opens_no_file_of_an_unrelated_day(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", feed_measures=[], devices=[], device_messages=[])
+    landed, index = tmp_path / "in/station_responses.parquet", tmp_path / "out/indexes/responses"
+    landed.mkdir()
 
+    def winds(day: int, *responses: tuple) -> list[tuple]:
+        pq.write_table(arrow_table(list(responses), "station_responses"), landed / f"{day}.parquet")
+        as_of = utc(f"2023-10-{day} 21:05")
+        hours = daily.daily_sensor_run(spark, data_dir, f"{tmp_path}/out", as_of)
+        return rows_of(hours.where("metric = 'wind_speed_100_hz'"), "device_id", "value")
+
+    assert winds(10, response(1, 11, 10, 1), response(2, 11, 20, 2)) == [(1, 1)]
+    # Reading any of these would now fail. The damage is made up for the test.
+    unrelated = [landed / "10.parquet", *index.glob("*/day=2023-10-1[01]/part-*")]
+    for path in unrelated:
+        path.write_bytes(b"no Parquet")
+    assert len(unrelated) == 3
+    assert winds(20, response(3, 21, 20, 3)) == [(2, 2), (3, 3)]
+
+
+def test_a_later_run_parses_only_the_new_responses_of_a_replaced_file(spark, soil_tables, tmp_path):
     def winds(day: int, *responses: tuple) -> list[tuple]:
         write_tables(tmp_path / "in", station_responses=list(responses))
         hours = daily.daily_sensor_run(spark, data_dir, out_dir, utc(f"2023-10-{day} 21:05"))
@@ -99,6 +132,60 @@ def test_a_resumed_run_sees_what_has_landed_in_its_window_since(spark, soil_tabl
     assert rows_of(resumed, "soil_moisture") == [(1,), (2,), (3,), (5,)]
 
 
+def test_late_and_future_dated_messages_reopen_only_their_own_runs(spark, soil_tables, tmp_path):
+    out = f"{tmp_path}/out"
+    sent = [moisture(1, "2023-10-10 12:00", 1), moisture(2, "2099-01-01 12:00", 2)]
+    sent += [moisture(3, "2023-10-14 12:00", 3)]
+    daily.daily_runs_resumed(spark, soil_tables(*sent), out)
+
+    sent += [moisture(4, "2023-10-11 12:00", 4), moisture(5, "2023-10-15 12:00", 6)]
+    data_dir = soil_tables(*sent, message(6, 99, utc("2023-10-10 12:00"), "{}"))
+    made = daily.make_due_runs(spark, data_dir, out)
+    assert made == [utc("2023-10-11 21:05"), utc("2023-10-15 21:05")]
+    resumed = daily.daily_runs_resumed(spark, data_dir, out)
+    assert rows_of(resumed, "soil_moisture") == [(1,), (2,), (3,), (4,), (5,), (6,)]
+
+
+def test_a_repeated_run_yields_to_the_next_and_withdraws_what_is_superseded(
+    spark, soil_tables, tmp_path
+):
+    times = ["2023-10-10 21:01", "2023-10-10 21:30", "2023-10-20 12:00", "2023-10-28 21:02"]
+    sent = [moisture(seq, time, 10 * seq) for seq, time in enumerate(times, 1)]
+    first = daily.daily_runs_resumed(spark, soil_tables(*sent), f"{tmp_path}/out")
+    assert rows_of(first, "soil_moisture") == [(20,), (30,), (40,)]
+
+    sent += [moisture(5, times[0], 11), moisture(6, times[2], 999), moisture(7, times[3], 999)]
+    assert rows_of(daily.daily_runs_resumed(spark, soil_tables(*sent), f"{tmp_path}/out")) == [
+        (1, utc("2023-10-10 21:00"), None, 20, None),
+        (1, utc("2023-10-28 21:00"), 5, 5, 5),
+    ]
+
+
+def test_resumed_runs_equal_fresh_ones_in_whatever_order_messages_are_read(
+    spark, soil_tables, tmp_path
+):
+    draw = random.Random(3)
+    times = [at(21, days=draw.randint(26, 28), minutes=draw.randint(-2, 9) * 2) for _ in range(45)]
+    sent = [moisture(seq, str(time), draw.choice([seq, 999])) for seq, time in enumerate(times)]
+    for count, until in [(15, utc("2023-10-29")), (30, None), (45, None)]:
+        data_dir = soil_tables(*sent[:count])
+        resumed = daily.daily_runs_resumed(spark, data_dir, f"{tmp_path}/out", until)
+    assert_same_rows(resumed, daily.daily_runs_resumed(spark, data_dir))
+
+
+def test_the_ledger_carries_open_runs_over_and_ignores_an_unfinished_page(spark, tmp_path):
+    one, two, three = (daily.run_at_or_after(at(days=day)) for day in range(3))
+    ledger = RunLedger(Folder(spark, str(tmp_path)))
+    assert (ledger.mark, ledger.due(), ledger.reached()) == (None, [], None)
+    ledger.advance(-9, [one, two])
+    ledger.begin(one)
+    ledger.finish(one)
+    ledger.advance(10, [three])
+    (tmp_path / "to11").mkdir()
+    again = RunLedger(Folder(spark, str(tmp_path)))
+    assert (again.mark, again.due(), again.reached()) == (10, [two, three], one)
+
+
 def test_the_last_run_is_the_last_that_sees_a_message(spark, soil_tables):
     data_dir = soil_tables(moisture(1, "2023-03-25 21:00", 1), moisture(2, "2023-03-25 21:30", 3))
     assert rows_of(daily.daily_runs_resumed(spark, data_dir), "soil_moisture") == [(3,), (5,)]
