@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorframe.workspace import as_lookup
+from sensorframe.operators.membership import might_be_among
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -24,12 +24,11 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     """Each row once, where rows that share ``key`` are copies.
 
-    The repeated keys are found from that column alone. As long as they are few enough for a
-    broadcast, only the repeated rows are shuffled.
+    The repeated keys are found from that column alone, and go into a Bloom filter. Only the rows
+    that it lets through are shuffled.
     """
-    repeated = as_lookup(rows.groupBy(key).count().where("count > 1").select(key))
-    single, copies = (rows.join(repeated, key, how) for how in ("left_anti", "left_semi"))
-    return single.unionByName(copies.distinct())
+    may_repeat = might_be_among(rows.groupBy(key).count().where("count > 1"), key)
+    return rows.where(~may_repeat).unionByName(rows.where(may_repeat).distinct())
 
 
 def _keep(

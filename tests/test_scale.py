@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from sensorframe import workspace
 from sensorframe.feeds import SOIL_PROBE
 from sensorframe.functions.times import DAY, HOUR
+from sensorframe.operators import membership
 from sensorframe.operators.clean import look_back
+from sensorframe.operators.dedup import drop_copies
 from sensorframe.operators.fill import backward_fill, interpolate
 from sensorframe.operators.grid import repair_gaps
 from sensorframe.operators.order import number_rows, validate
@@ -21,6 +23,7 @@ from sensorframe.plans.inputs import raw_messages
 from sensorframe.session import setting
 from sensorframe.sources import station_csv
 from sensorframe.sources.device_feeds import valid_readings
+from tests.support.compare import assert_same_rows
 from tests.support.tables import at
 
 HOURLY, RAW = Series(["key"], step=HOUR), Series(["key"], ties=["id"])
@@ -134,11 +137,26 @@ def test_large_exports_are_decoded_once_where_they_are_read(
     assert re.search(r"Exchange .*\n.*(\n.*)?Filter", resolving)
 
 
-def test_only_repeated_messages_are_shuffled_to_flatten_them(spark, data_dir, many_splits, capsys):
+def test_only_repeated_messages_are_shuffled_to_flatten_them(
+    spark, data_dir, many_splits, capsys, monkeypatch
+):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_CELLS", 0)
     plan = plan_of(messages.payload_fields(spark, data_dir), capsys)
-    assert len(shuffled_columns(plan)) == 1
+    assert len(shuffled_columns(plan)) == 1 and "Join" not in plan
     tree, _, _ = plan.partition("\n\n")
-    assert re.search(r"(?s)LeftAnti.*- Exchange .*BroadcastHashJoin LeftSemi", tree)
+    assert re.search(r"(?s)- Exchange .*Filter [^\n]*\n[^\n]*Scan parquet", tree)
+
+
+@pytest.mark.parametrize("max_cells, most_others", [(1 << 20, 0.01), (500, 0.4)])
+def test_the_filter_passes_all_its_keys_and_few_others(spark, monkeypatch, max_cells, most_others):
+    monkeypatch.setattr(membership, "MAX_CELLS", max_cells)
+    rows = spark.range(-50_000, 50_000).selectExpr("nullif(id * 4294967296, 0) AS key", "id")
+    repeated = rows.where("id % 10 = 0")
+    passed = rows.where(membership.might_be_among(repeated, "key"))
+    assert passed.where("id % 10 = 0").count() == 10_000
+    assert passed.count() - 10_000 < most_others * 90_000
+    assert_same_rows(drop_copies(rows.union(repeated), "key"), rows)
+    assert drop_copies(rows, "key").count() == 100_000
 
 
 def test_the_look_back_reaches_the_scan(spark, data_dir, capsys):
