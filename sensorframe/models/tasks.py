@@ -2,15 +2,18 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import chain, groupby
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sensorframe.session import task_count
+from sensorframe.workspace import materialize, sized_for_join
 
 # A row as a task sees it: arrays are NumPy views, all else is plain Python.
 Block = dict[str, Any]
@@ -18,6 +21,8 @@ Block = dict[str, Any]
 Columns = Mapping[str, Sequence]
 
 VALUES_PER_BATCH, BLOCKS_PER_BATCH = 500_000, 256
+# The blocks that start within so many rows of a series share one copy of its weights.
+RUN_ROWS = 65_536
 
 
 def deal_blocks(blocks: DataFrame, keys: Sequence[str], waves: int = 1) -> DataFrame:
@@ -40,6 +45,41 @@ def map_blocks(
     return blocks.mapInArrow(run, schema)
 
 
+def map_with_weights(
+    blocks: DataFrame,
+    models: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[Block], Columns],
+    keep: Sequence[str],
+    fields: str,
+) -> DataFrame:
+    """As ``map_blocks``, with each block seeing the ``weights`` of its series' model.
+
+    Weights can outweigh a block many times, so they are never joined to it. Each run of blocks is
+    sorted behind one copy of them, in the only shuffle that they take part in. A long series has
+    many runs, and so is shared among tasks. Blocks without a model are passed over.
+    """
+    schema, keys = _schema(blocks, keep, fields), list(keys)
+
+    def weighted(rows: Iterator[Block]) -> Iterator[Block]:
+        for _, group in groupby(rows, itemgetter(*keys, "run")):
+            model = next(group)
+            if model["start"] is None:
+                yield from (block | {"weights": model["weights"]} for block in group)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = ((block, compute(block)) for block in weighted(_to_blocks(batches)))
+        return _to_batches(results, schema)
+
+    in_runs = blocks.withColumn("run", F.expr(f"start DIV {RUN_ROWS}"))
+    later = in_runs.where("run > 0").groupBy(*keys).agg(F.collect_set("run").alias("later"))
+    listed = models.join(sized_for_join(materialize(later), F.size("later")), keys, "left")
+    each_run = F.expr("explode(array_append(coalesce(later, array()), 0L)) AS run")
+    both = in_runs.unionByName(listed.select(*keys, "weights", each_run), allowMissingColumns=True)
+    dealt = both.repartition(task_count(blocks.sparkSession), *keys, "run")
+    return dealt.sortWithinPartitions(*keys, "run", "start").mapInArrow(run, schema)
+
+
 def fold_blocks(
     parts: DataFrame,
     combine: Callable[[Iterator[Block]], Columns],
