@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorframe.functions.numbers import bin_number, finite
+from sensorframe.operators.quantiles import column_quantiles
 from sensorframe.workspace import run_together
 
 CORRELATION_LIMIT = 0.7
@@ -138,11 +139,9 @@ def select_features(
     For measuring information, the outer hundredths of the labels join the first and the last bin.
     One wild label would otherwise squeeze all others into a single bin.
     """
-    *varies, ends = complete.agg(
-        *(F.min(name) < F.max(name) for name in features), F.percentile_approx(label, [0.01, 0.99])
-    ).first()
+    varies = complete.agg(*(F.min(name) < F.max(name) for name in features)).first()
     varying = [feature for feature, flag in zip(features, varies, strict=True) if flag]
-    low, high = map(F.lit, ends or (None, None))
+    low, high = map(F.lit, column_quantiles(complete, label, [0.01, 0.99]))
     tamed = complete.withColumn(label, F.least(F.greatest(label, low), high))
     decisions = prune_correlated(tamed, varying, label, limit)
     return sorted(decision.feature for decision in decisions if decision.kept)

@@ -1,58 +1,123 @@
-"""Tree ensembles from MLlib, set up so that a rerun gives the same model."""
+"""Tree ensembles from MLlib, set up so that a rerun gives the same model on any cluster."""
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorframe.operators.quantiles import column_quantiles
 from sensorframe.operators.scaling import fit_standard, scaled
 from sensorframe.workspace import materialize
 
+# For each row and tree, MLlib caches a bagging weight and a node id: 8 bytes, or 80 MB a partition.
+ROW_TREES_PER_PARTITION = 10_000_000
 ROWS_PER_PARTITION = 500_000
-MIN_PARTITIONS = 8
 SEED = 42
 
+# A bootstrap sample holds a row more often than this with a chance of less than 1e-14.
+MOST_DRAWS = 16
+# A label is wild beyond this many times the span of the middle 98% from the median.
+WILD_SPANS = 8
 
-def in_fixed_order(rows: DataFrame, row_id: str) -> DataFrame:
-    """Materialise rows in a layout that depends only on the rows themselves.
+# One row in so many decides when boosting stops: once a round gains less than that share.
+VALIDATE_EVERY = 5
+LEAST_GAIN = 0.001
+
+
+def in_fixed_order(rows: DataFrame, row_id: str, trees: int = 1) -> DataFrame:
+    """Materialise rows in a layout that depends only on them and on the ``trees`` grown at once.
 
     MLlib samples partition by partition, so its models would otherwise change with the files and
-    the cluster.
+    the cluster. Each partition also sends the sums of every node, so there are no more than needed.
     """
-    partitions = max(MIN_PARTITIONS, math.ceil(rows.count() / ROWS_PER_PARTITION))
+    size = min(ROWS_PER_PARTITION, ROW_TREES_PER_PARTITION // trees)
+    partitions = max(1, math.ceil(rows.count() / size))
     return materialize(rows.repartition(partitions, row_id).sortWithinPartitions(row_id))
 
 
-def boosted_importances(
-    rows: DataFrame, features: Sequence[str], label: str, rounds: int, depth: int
-) -> dict[str, float]:
-    """Each feature's share of the gain in boosted trees. Without any gain, all share alike.
+class LabelGrid(NamedTuple):
+    """Labels as whole steps from their median, so that sums of them and their squares are exact.
+
+    MLlib adds up those sums in whatever order its tasks finish. With rounding errors, that order
+    would decide between splits that are equally good.
+
+    The step is the finest at which no sum passes the 53 bits of a double. Wild labels are moved in
+    to the grid's edge, as one of them would otherwise make it coarse for all the others.
+    """
+
+    centre: float
+    step: float
+    reach: int
+
+    @classmethod
+    def fit(cls, rows: DataFrame, label: str) -> "LabelGrid":
+        """The grid for these rows, whose labels must be finite and not all equal."""
+        count, least, most = rows.agg(F.count("*"), F.min(label), F.max(label)).first()
+        low, centre, high = column_quantiles(rows, label, [0.01, 0.5, 0.99])
+        width = min(max(most - centre, centre - least), WILD_SPANS * (high - low) or math.inf)
+        reach = math.isqrt((1 << 53) // (MOST_DRAWS * count))
+        return cls(centre, width / reach, reach)
+
+    def steps(self, label: str) -> Column:
+        """The point of the grid that is nearest to a label."""
+        nearest = F.rint((F.col(label) - self.centre) / self.step)
+        return F.greatest(F.least(nearest, F.lit(self.reach)), F.lit(-self.reach))
+
+    def restored(self, steps: Column) -> Column:
+        """A number of steps, whole or not, in the label's unit."""
+        return steps * self.step + self.centre
+
+
+class Boosting(NamedTuple):
+    """Each feature's share of the gain, and the held-out squared error after each round."""
 
-    A tree counts by the squared error that it takes away. MLlib's own importances ignore the step
-    size, so they drift towards the features that late trees fit noise with.
+    importances: dict[str, float]
+    validation_errors: Sequence[float] = ()
+
+
+def boost(
+    rows: DataFrame, features: Sequence[str], label: str, row_id: str, max_rounds: int, depth: int
+) -> Boosting:
+    """Add boosted trees for as long as they lower the error on a fifth of the rows, held out.
+
+    A hash of ``row_id`` picks those rows. A table too small to give both parts trains whole, for
+    all rounds. A tree counts by the squared error that it takes away in training; MLlib's own
+    importances ignore the step size. Without any gain, all features share alike.
     """
     if not features:
-        return {}
-    vectors = rows.select(label, array_to_vector(F.array(*features)).alias("features"))
-    booster = GBTRegressor(labelCol=label, maxIter=rounds, maxDepth=depth, seed=SEED)
-    model, variance = booster.fit(vectors), rows.agg(F.var_pop(label)).first()[0]
-    reductions = -np.diff([variance, *model.evaluateEachIteration(vectors, "squared")])
+        return Boosting({})
+    is_held_out = F.pmod(F.xxhash64(row_id), F.lit(VALIDATE_EVERY)) == 0
+    vector = array_to_vector(F.array(*features))
+    vectors = rows.select(label, vector.alias("features"), is_held_out.alias("is_held_out"))
+    training, held_out = vectors.where("NOT is_held_out"), vectors.where("is_held_out")
+    booster = GBTRegressor(
+        labelCol=label, maxIter=max_rounds, maxDepth=depth, validationTol=LEAST_GAIN, seed=SEED
+    )
+    if training.isEmpty() or held_out.isEmpty():
+        training, model, errors = vectors, booster.fit(vectors), []
+    else:
+        model = booster.setValidationIndicatorCol("is_held_out").fit(vectors)
+        errors = model.evaluateEachIteration(held_out, "squared")
+
+    variance = training.agg(F.var_pop(label)).first()[0]
+    reductions = -np.diff([variance, *model.evaluateEachIteration(training, "squared")])
     gains = reductions.clip(0) @ [tree.featureImportances.toArray() for tree in model.trees]
-    if not gains.any():
-        return dict.fromkeys(features, 1 / len(features))
-    return dict(zip(features, (gains / gains.sum()).tolist(), strict=True))
+    shares = gains / gains.sum() if gains.any() else np.full(len(features), 1 / len(features))
+    return Boosting(dict(zip(features, shares.tolist(), strict=True)), errors)
 
 
 @dataclass(frozen=True)
 class Forest:
     """A random forest on standardised features, or the mean label where there are no features.
 
-    The scaler is kept in single precision, so the order in which its sums are taken does not show.
+    The scaler is kept in single precision and the labels on a grid, so the order in which sums are
+    taken does not show.
     """
 
     features: Sequence[str]
@@ -60,6 +125,7 @@ class Forest:
     low: float | None
     mean: float | None
     high: float | None
+    grid: LabelGrid | None = None
     trees: RandomForestRegressionModel | None = None
 
     @classmethod
@@ -72,14 +138,18 @@ class Forest:
         depth: int,
         leaf_rows: int,
         bins: int,
+        memory_mb: int,
     ) -> "Forest":
-        """Fit to rows from ``in_fixed_order`` that have no missing values."""
+        """Fit to rows from ``in_fixed_order`` that have no missing values.
+
+        One pass over the rows splits as many nodes as have room for their sums in ``memory_mb``.
+        """
         low, mean, high = training.agg(F.min(label), F.avg(label), F.max(label)).first()
         if not features or low == high:
             return cls([], {}, low, mean, high)
         fitted = fit_standard(training, [], features).first().asDict()
         scaler = {name: float(np.float32(value)) for name, value in fitted.items()}
-        forest = cls(features, scaler, low, mean, high)
+        forest = cls(features, scaler, low, mean, high, LabelGrid.fit(training, label))
         regressor = RandomForestRegressor(
             numTrees=trees,
             maxDepth=depth,
@@ -87,17 +157,18 @@ class Forest:
             maxBins=bins,
             featureSubsetStrategy="all",
             cacheNodeIds=True,
+            maxMemoryInMB=memory_mb,
             seed=SEED,
         )
-        examples = forest._with_vectors(training).select("features", F.col(label).alias("label"))
-        return replace(forest, trees=regressor.fit(examples))
+        examples = forest._with_vectors(training).withColumn("label", forest.grid.steps(label))
+        return replace(forest, trees=regressor.fit(examples.select("features", "label")))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction`` that lies within the range of the training labels."""
         predicted, prediction = rows, F.lit(self.mean).cast("double")
         if self.trees is not None:
             predicted = self.trees.transform(self._with_vectors(rows))
-            prediction = F.col("prediction")
+            prediction = self.grid.restored(F.col("prediction"))
         bounded = F.greatest(F.least(prediction, F.lit(self.high)), F.lit(self.low))
         return predicted.select(*rows.columns, bounded.alias("prediction"))
 

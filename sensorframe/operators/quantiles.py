@@ -58,3 +58,10 @@ def narrow_for_quantiles(
 def exact_quantiles(measure: str, levels: Sequence[float]) -> Column:
     """Aggregate narrowed rows into an array of quantiles, interpolated at ``level * (n - 1)``."""
     return F.percentile(f"{measure}_narrow", list(levels))
+
+
+def column_quantiles(rows: DataFrame, measure: str, levels: Sequence[float]) -> list[float | None]:
+    """The exact quantiles of one column over all rows; nulls if it has no value."""
+    one_series = rows.select(measure, F.lit(True).alias("_all"))
+    narrowed = narrow_for_quantiles(one_series, ["_all"], [measure], levels)
+    return narrowed.agg(exact_quantiles(measure, levels)).first()[0] or [None] * len(levels)

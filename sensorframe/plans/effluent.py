@@ -14,7 +14,7 @@ from sensorframe.models.selection import (
     prune_correlated,
     select_features,
 )
-from sensorframe.models.trees import Forest, boosted_importances, in_fixed_order
+from sensorframe.models.trees import Forest, boost, in_fixed_order
 from sensorframe.operators.clean import drop_incomplete_rows
 from sensorframe.operators.order import held_out, last_rows, leading_share, number_rows
 from sensorframe.operators.series import Series
@@ -42,24 +42,31 @@ def correlated_feature_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the most informative of each set of correlated features, and say why others went."""
     decisions = prune_correlated(_samples(spark, data_dir), EFFLUENT_FEATURES, LABEL)
     schema = "feature string, kept boolean, round_no int, dropped_for string"
-    return _per_feature(spark, decisions, schema)
+    return _small_table(spark, decisions, schema)
 
 
 def feature_selection(
-    spark: SparkSession, data_dir: str, rounds: int = 40, depth: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_rounds: int = 200,
+    depth: int = 4,
 ) -> DataFrame:
     """Drop constant and redundant features, and rank the rest by their gain in boosted trees.
 
-    Each of the boosting ``rounds`` adds a tree of at most this ``depth``.
+    Each round adds a tree of at most this ``depth``, until the error on held-out samples stops
+    falling. That error is written as a report, round by round.
     """
     samples = in_fixed_order(_complete_samples(spark, data_dir), "sample_id")
     selected = select_features(samples, EFFLUENT_FEATURES, LABEL)
-    importance = boosted_importances(samples, selected, LABEL, rounds, depth)
+    importance, errors = boost(samples, selected, LABEL, "sample_id", max_rounds, depth)
+    curve = _small_table(spark, list(enumerate(errors, 1)), "round_no int, validation_mse double")
+    write_csv(curve.coalesce(1), f"{output_folder(spark, out_dir)}/reports/boosting_rounds")
     ranked = sorted(selected, key=lambda feature: (-importance[feature], feature))
     rank = {feature: number for number, feature in enumerate(ranked, 1)}
     rows = [(f, f in selected, importance.get(f), rank.get(f)) for f in EFFLUENT_FEATURES]
     schema = "feature string, selected boolean, importance double, importance_rank int"
-    return _per_feature(spark, rows, schema)
+    return _small_table(spark, rows, schema)
 
 
 def forest_regression(
@@ -70,6 +77,7 @@ def forest_regression(
     depth: int = 12,
     leaf_rows: int = 1,
     bins: int = 32,
+    memory_mb: int = 256,
 ) -> DataFrame:
     """Predict the label for the latest fifth of each site's samples with one random forest.
 
@@ -78,13 +86,14 @@ def forest_regression(
 
     A tree has at most this ``depth`` and at least ``leaf_rows`` rows in a leaf, and cuts a feature
     into ``bins``. A depth of 30 grows full trees, whose size has no bound. On held-out samples the
-    default came within a quarter of a percent of their error.
+    default came within a quarter of a percent of their error. ``memory_mb`` bounds the sums that a
+    task holds; more of it saves passes over the rows, and never changes the forest.
     """
     samples = number_rows(_complete_samples(spark, data_dir), SAMPLES)
     validates = held_out(leading_share(TRAINING_SHARE))
-    training = in_fixed_order(samples.where(~validates), "sample_id")
+    training = in_fixed_order(samples.where(~validates), "sample_id", trees)
     features = select_features(training, EFFLUENT_FEATURES, LABEL)
-    forest = Forest.fit(training, features, LABEL, trees, depth, leaf_rows, bins)
+    forest = Forest.fit(training, features, LABEL, trees, depth, leaf_rows, bins, memory_mb)
     predictions = materialize(
         forest.predict(samples.where(validates)).select(
             "sample_id", "site_id", "sampled_on", F.col(LABEL).alias("truth"), "prediction"
@@ -104,8 +113,8 @@ def _complete_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_incomplete_rows(dated, [*EFFLUENT_FEATURES, LABEL])
 
 
-def _per_feature(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A table of one row per feature. Handing it over as Arrow spares starting Python workers."""
+def _small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table of a few rows. Handing it over as Arrow spares starting Python workers."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, fields))

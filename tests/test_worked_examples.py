@@ -5,7 +5,16 @@ import math
 from functools import partial
 
 from sensorframe.feeds import CHLORINE, WATER_CHANNELS
-from sensorframe.plans import accuracy, anomalies, climate, messages, profiles, readings, sequences
+from sensorframe.plans import (
+    accuracy,
+    anomalies,
+    climate,
+    effluent,
+    messages,
+    profiles,
+    readings,
+    sequences,
+)
 from tests.support.compare import assert_same_rows
 from tests.support.tables import at, catalogue_rows, message, write_tables
 
@@ -171,3 +180,42 @@ def test_range_audit_and_key_census(spark, tmp_path):
             ("water_channels", "value", 1, 1, 1, at(9), at(9), True),
         ],
     )
+
+
+def plant(folder) -> str:
+    """Four samples of inflow, pump hours, energy, turbidity and the label; the rest is constant."""
+    listed = [(1, 1, 1, 0, 0), (2, 0, 1, 0, 0), (3, 0, math.nan, 0, 10), (4, 1, 3, 1, 10)]
+    rows = [(n, 1, None, *row[:4], *[1.0] * 9, row[4]) for n, row in enumerate(listed)]
+    return write_tables(folder, effluent_samples=rows)
+
+
+def test_correlations_with_the_label(spark, tmp_path):
+    pairs = effluent.feature_correlations(spark, plant(tmp_path))
+    chosen = "('energy', 'inflow', 'lab_cod', 'ph', 'pump_hours', 'turbidity')"
+    pairs = pairs.where(f"column_a IN {chosen} AND column_b IN {chosen}")
+    assert_same_rows(
+        pairs.where("'lab_cod' IN (column_a, column_b)"),
+        [
+            ("energy", "lab_cod", 3, 1.0, True),
+            ("inflow", "lab_cod", 4, 2 / math.sqrt(5), True),
+            ("lab_cod", "ph", 4, None, False),
+            ("lab_cod", "pump_hours", 4, 0.0, False),
+            ("lab_cod", "turbidity", 4, 1 / math.sqrt(3), False),
+        ],
+    )
+
+
+def test_information_about_the_label(spark, tmp_path):
+    # Three samples of which one differs leave this much doubt; four that split evenly leave ln 2.
+    one_in_three = math.log(3) - 2 / 3 * math.log(2)
+    information = effluent.feature_mutual_information(spark, plant(tmp_path))
+    assert_same_rows(
+        information.where("feature IN ('energy', 'inflow', 'ph', 'pump_hours', 'turbidity')"),
+        [
+            ("energy", 3, one_in_three),
+            ("inflow", 4, math.log(2)),
+            ("ph", 4, 0.0),
+            ("pump_hours", 4, 0.0),
+            ("turbidity", 4, math.log(2) - 3 / 4 * one_in_three),
+        ],
+    )
