@@ -39,13 +39,14 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--save-to", help="a new Parquet folder for the result")
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
+        count = "+" if get_origin(parameter.annotation) is Sequence else None
         if parameter.default is parameter.empty:
-            is_list = get_origin(parameter.annotation) is Sequence
-            command.add_argument(parameter.name, type=kind, nargs="+" if is_list else None)
+            command.add_argument(parameter.name, type=kind, nargs=count)
             continue
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type=_instant if kind is datetime else kind,
+            nargs=count,
             default="now" if isinstance(parameter.default, datetime) else parameter.default,
             help="default: %(default)s",
         )

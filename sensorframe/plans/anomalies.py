@@ -1,18 +1,23 @@
-"""Detectors that assess each stored reading by its value: limits, daily cycle and isolation."""
+"""Detectors that assess each stored reading by its value: limits, daily cycle and isolation.
 
+Given ``tables``, a detector works on those tables of ``data_dir``, which may then also be a JDBC
+URL, and its result starts with their ``table_name``.
+"""
+
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.feeds import WEATHER_MAST, Feed
-from sensorframe.functions.times import HOUR
-from sensorframe.models.isolation import IsolationForest
-from sensorframe.operators.grid import repair_gaps
 from sensorframe.operators.seasonal import off_season
-from sensorframe.operators.thresholds import beyond_limits, fit_limits, select_flagged
+from sensorframe.operators.series import Series
+from sensorframe.operators.thresholds import select_flagged
+from sensorframe.plans.detectors import FOREST, isolation_scores, near_extremes
 from sensorframe.plans.devices import device_hourly_backfill
-from sensorframe.plans.findings import report_findings
+from sensorframe.plans.findings import by_table, report_findings
 from sensorframe.plans.inputs import (
     BY_DEVICE,
     DEVICE_HOURS,
@@ -28,17 +33,18 @@ from sensorframe.plans.stations import station_hourly
 from sensorframe.sinks.feed_outputs import HOUR_KEY, hourly_table
 from sensorframe.sinks.files import write_csv
 from sensorframe.sources.device_feeds import FeedDecoder
-from sensorframe.workspace import as_lookup, materialize, output_folder, run_together
+from sensorframe.workspace import materialize, output_folder, run_together
 
-FOREST = IsolationForest(DEVICE_HOURS)
+# The same forests, for the pools of several tables at once.
+FORESTS = replace(FOREST, series=Series(["feed", *BY_DEVICE]))
 
 
 def threshold_anomalies(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tables: Sequence[str] = ()
 ) -> DataFrame:
     """Repair the gaps in the stored histories, and flag readings near their series' extremes."""
-    flagged = for_each(histories(spark, data_dir), _near_extremes)
-    return report_findings(flagged, out_dir, "threshold")
+    flagged = for_each(histories(spark, data_dir, tables), near_extremes)
+    return report_findings(flagged, out_dir, "threshold", tables=tables)
 
 
 def ingest_then_detect(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,7 +62,7 @@ def ingest_then_detect(spark: SparkSession, data_dir: str, out_dir: str | None =
         return feed, table.read(feed.hours_schema)
 
     merged = dict(run_together(spark, [partial(merge, feed) for feed in decoder.feeds]))
-    flagged = for_each(merged, _near_extremes)
+    flagged = for_each(merged, near_extremes)
     fresh = new_hours.select("feed", *HOUR_KEY, F.lit(True).alias("fresh"))
     marked = flagged.join(fresh, ["feed", *HOUR_KEY], "left").fillna({"fresh": False})
     return report_findings(marked, out_dir, "ingested")
@@ -69,13 +75,16 @@ def all_feeds_anomalies(
     out_dir = output_folder(spark, out_dir)
     builds = (device_hourly_backfill, station_hourly)
     run_together(spark, [partial(build, spark, data_dir, out_dir) for build in builds])
-    flagged = for_each(histories(spark, out_dir), _near_extremes)
+    flagged = for_each(histories(spark, out_dir), near_extremes)
     return report_findings(flagged, out_dir, "all_feeds")
 
 
-def seasonal_anomalies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def seasonal_anomalies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tables: Sequence[str] = ()
+) -> DataFrame:
     """Flag stored readings that lie far from their series' normal level for that hour of day."""
-    return report_findings(for_each(histories(spark, data_dir), _off_cycle), out_dir, "seasonal")
+    flagged = for_each(histories(spark, data_dir, tables), _off_cycle)
+    return report_findings(flagged, out_dir, "seasonal", tables=tables)
 
 
 def flagged_mast_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,39 +94,32 @@ def flagged_mast_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def isolation_score_curve(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tables: Sequence[str] = ()
 ) -> DataFrame:
     """Score evenly spaced values across each series' range, and export its histogram beside."""
-    write_csv(value_histogram(spark, data_dir), f"{output_folder(spark, out_dir)}/csv/histograms")
-    return FOREST.score_range(_pools(spark, data_dir))
+    histograms = value_histogram(spark, data_dir, tables=tables)
+    write_csv(histograms, f"{output_folder(spark, out_dir)}/csv/histograms")
+    return by_table(FORESTS.score_range(_pools(spark, data_dir, tables)), tables)
 
 
-def isolation_outlier_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def isolation_outlier_regions(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = ()
+) -> DataFrame:
     """Give the ranges of values that each series' isolation forest regards as outlying."""
-    return FOREST.outlier_regions(_pools(spark, data_dir))
+    return by_table(FORESTS.outlier_regions(_pools(spark, data_dir, tables)), tables)
 
 
 def isolation_reading_scores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tables: Sequence[str] = ()
 ) -> DataFrame:
     """Score every stored reading with its series' isolation forest, and report the outliers."""
-
-    def score(hours: DataFrame, measures: list[str]) -> DataFrame:
-        return FOREST.score_readings(hours, measures, FOREST.draw_pools(hours, measures))
-
-    scored = for_each(complete_histories(spark, data_dir), score)
-    return report_findings(scored, out_dir, "isolation", flag="outlier")
-
-
-def _near_extremes(hours: DataFrame, measures: list[str]) -> DataFrame:
-    repaired = materialize(repair_gaps(hours, DEVICE_HOURS, HOUR, measures).drop("inserted"))
-    limits = as_lookup(fit_limits(repaired, BY_DEVICE, measures))
-    return beyond_limits(repaired, limits, BY_DEVICE, measures)
+    scored = for_each(complete_histories(spark, data_dir, tables), isolation_scores)
+    return report_findings(scored, out_dir, "isolation", "outlier", tables)
 
 
 def _off_cycle(hours: DataFrame, measures: list[str]) -> DataFrame:
     return off_season(hours, DEVICE_HOURS, measures, HOURS_PER_DAY)
 
 
-def _pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    return for_each(complete_histories(spark, data_dir), FOREST.draw_pools).drop("feed")
+def _pools(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> DataFrame:
+    return for_each(complete_histories(spark, data_dir, tables), FOREST.draw_pools)

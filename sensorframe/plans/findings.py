@@ -1,5 +1,7 @@
 """What every detector job does with its result."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from sensorframe.operators.columns import lead_with
@@ -8,13 +10,22 @@ from sensorframe.workspace import materialize, output_folder
 
 
 def report_findings(
-    findings: DataFrame, out_dir: str | None, detector: str, flag: str | None = None
+    findings: DataFrame,
+    out_dir: str | None,
+    detector: str,
+    flag: str | None = None,
+    tables: Sequence[str] = (),
 ) -> DataFrame:
-    """Write the flagged rows to ``anomalies/<detector>``, and return all rows without ``feed``.
+    """Write the flagged rows to ``anomalies/<detector>``, and return all rows ``by_table``.
 
     Without the name of a ``flag`` column, every row counts as flagged.
     """
     findings = materialize(findings)
     path = f"{output_folder(findings.sparkSession, out_dir)}/anomalies/{detector}"
     write_flagged(findings.where(flag) if flag else findings, path)
-    return lead_with(findings.drop("feed"), "device_id", "metric", "ts")
+    return by_table(lead_with(findings, "feed", "device_id", "metric", "ts"), tables)
+
+
+def by_table(rows: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """Turn ``feed`` into ``table_name`` if the caller named tables, and drop it otherwise."""
+    return rows.withColumnRenamed("feed", "table_name") if tables else rows.drop("feed")

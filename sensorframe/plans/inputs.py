@@ -1,6 +1,6 @@
 """Inputs that several groups of jobs share."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from sensorframe.sinks.feed_outputs import TABLES, hourly_table
 from sensorframe.sinks.files import write_csv
 from sensorframe.sources import station_csv
 from sensorframe.sources.forecasts import Provider, screen
+from sensorframe.sources.stored import TableLayout, TableSource
 from sensorframe.sources.tables import read_table, spread
 from sensorframe.workspace import Folder, materialize, run_together
 
@@ -26,7 +27,7 @@ STATION_HISTORY = "station_history"
 BY_DEVICE = ["device_id"]
 DEVICE_HOURS = Series(BY_DEVICE, step=HOUR)
 
-Histories = Mapping[Feed, DataFrame]
+Histories = Mapping[Feed | TableLayout, DataFrame]
 
 
 def raw_messages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -75,33 +76,42 @@ def stored_hours(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return null_non_finite(read_table(spark, data_dir, HISTORY_TABLES[feed]), feed.metrics)
 
 
-def histories(spark: SparkSession, data_dir: str) -> Histories:
-    """All hourly histories in a folder, with non-finite values as null.
+def histories(spark: SparkSession, data_dir: str, tables: Sequence[str] = ()) -> Histories:
+    """Hourly histories, with non-finite values as null.
 
-    The folder holds the input tables, or else it is the ``out_dir`` of ingestion jobs, whose
-    stored tables cover up to seven feeds.
+    These are the named ``tables`` of a folder or a JDBC URL, as ``sources.stored`` reads them.
+    Without names they are the soil and mast tables of an input folder, or all stored tables in the
+    ``out_dir`` of ingestion jobs.
     """
-    found = _find_histories(spark, data_dir)
+    found = _find_histories(spark, data_dir, tables)
     return {feed: null_non_finite(hours, feed.metrics) for feed, hours in found.items()}
 
 
-def complete_histories(spark: SparkSession, data_dir: str) -> Histories:
+def complete_histories(spark: SparkSession, data_dir: str, tables: Sequence[str] = ()) -> Histories:
     """As ``histories``, with only the hours in which no measure is missing. Models use these."""
-    found = _find_histories(spark, data_dir)
+    found = _find_histories(spark, data_dir, tables)
     return {feed: drop_incomplete_rows(hours, feed.metrics) for feed, hours in found.items()}
 
 
 def for_each(hours: Histories, compute: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
-    """Apply a function to each feed's hours and measures; a leading ``feed`` tells rows apart."""
+    """Apply a function to each history's hours and measures; a leading ``feed`` tells rows apart.
 
-    def labelled(feed: Feed) -> DataFrame:
-        return compute(hours[feed], feed.metrics).select(F.lit(feed.name).alias("feed"), "*")
+    For a named table that is its name, and ``metric`` holds the names of its own columns.
+    """
+
+    def labelled(source: Feed | TableLayout) -> DataFrame:
+        rows = compute(hours[source], source.metrics)
+        if isinstance(source, TableLayout):
+            rows = rows.withColumn("metric", source.own_name(F.col("metric")))
+        return rows.select(F.lit(source.name).alias("feed"), "*")
 
     spark = next(iter(hours.values())).sparkSession
-    return union_all(run_together(spark, [partial(labelled, feed) for feed in hours]))
+    return union_all(run_together(spark, [partial(labelled, source) for source in hours]))
 
 
-def _find_histories(spark: SparkSession, data_dir: str) -> Histories:
+def _find_histories(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> Histories:
+    if tables:
+        return TableSource(spark, data_dir).read_all(tables)
     folder = Folder(configure(spark), data_dir)
     if any(folder.names("*_hours.*")) or not folder.has(TABLES):
         return {feed: read_table(spark, data_dir, name) for feed, name in HISTORY_TABLES.items()}

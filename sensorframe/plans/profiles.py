@@ -1,5 +1,7 @@
 """Jobs that describe the stored hourly histories: their values, gaps and daily cycle."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorframe.feeds import WEATHER_MAST
@@ -10,6 +12,7 @@ from sensorframe.operators.profile import describe, extent, histogram, pooled_qu
 from sensorframe.operators.resample import sample_asof
 from sensorframe.operators.seasonal import decompose
 from sensorframe.operators.series import Series
+from sensorframe.plans.findings import by_table
 from sensorframe.plans.inputs import (
     BY_DEVICE,
     DEVICE_HOURS,
@@ -22,27 +25,27 @@ from sensorframe.plans.inputs import (
 HOURS_PER_DAY = 24
 
 
-def series_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_describe(spark: SparkSession, data_dir: str, tables: Sequence[str] = ()) -> DataFrame:
     """Summarise every stored series: count, mean, deviation, extremes and exact quartiles."""
-    return for_each(
-        histories(spark, data_dir), lambda hours, measures: describe(hours, BY_DEVICE, measures)
-    ).drop("feed", "row_count")
+    stored = histories(spark, data_dir, tables)
+    summaries = for_each(stored, lambda hours, measures: describe(hours, BY_DEVICE, measures))
+    return by_table(summaries.drop("row_count"), tables)
 
 
-def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_extent(spark: SparkSession, data_dir: str, tables: Sequence[str] = ()) -> DataFrame:
     """Report every stored series' time span, size, null counts and value range."""
-    extents = for_each(
-        histories(spark, data_dir), lambda hours, measures: extent(hours, BY_DEVICE, measures)
-    )
-    return rename_columns(extents.drop("feed"), {"total_nulls": "device_nulls"})
+    stored = histories(spark, data_dir, tables)
+    extents = for_each(stored, lambda hours, measures: extent(hours, BY_DEVICE, measures))
+    return rename_columns(by_table(extents, tables), {"total_nulls": "device_nulls"})
 
 
-def value_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+def value_histogram(
+    spark: SparkSession, data_dir: str, bins: int = 10, tables: Sequence[str] = ()
+) -> DataFrame:
     """Give the value distribution of every stored series, over the rows that models see."""
-    return for_each(
-        complete_histories(spark, data_dir),
-        lambda hours, measures: histogram(hours, BY_DEVICE, measures, bins),
-    ).drop("feed")
+    stored = complete_histories(spark, data_dir, tables)
+    counts = for_each(stored, lambda hours, measures: histogram(hours, BY_DEVICE, measures, bins))
+    return by_table(counts, tables)
 
 
 def fleet_quantile_approx(spark: SparkSession, data_dir: str, level: float = 0.01) -> DataFrame:

@@ -18,6 +18,7 @@ from sensorframe.plans import (
     messages,
     profiles,
     readings,
+    screening,
     sequences,
     stations,
     storage,
@@ -41,6 +42,7 @@ JOB_MODULES = (
     accuracy,
     anomalies,
     sequences,
+    screening,
     climate,
     effluent,
 )

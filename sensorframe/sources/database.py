@@ -1,10 +1,12 @@
 """Reading time series from the tables of a SQL database, whatever software made them."""
 
+from bisect import bisect_left
 from datetime import datetime, timedelta
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorframe.operators.columns import quoted
 from sensorframe.session import configure
@@ -21,19 +23,21 @@ def read_sql_table(
 ) -> DataFrame:
     """A whole table with its own columns, read in parallel ranges of its ``time`` column.
 
-    Ranges of time stay even where one device has most of the rows. A SQL timestamp without a time
-    zone is read as a wall clock of ``zone``. JDBC would pass it through the JVM's zone, where it
-    may not exist, so the database hands over its fields instead.
+    The database first counts its rows by hour, and the ranges are cut so that they hold about as
+    many each, however unevenly the rows lie in time or among devices. A SQL timestamp without a
+    time zone is read as a wall clock of ``zone``. JDBC would pass it through the JVM's zone, where
+    it may not exist, so the database hands over its fields instead.
     """
-    types = dict(configure(spark).read.jdbc(url, sql_name(table), properties=_OPTIONS).dtypes)
+    types = {field.name: field.dataType.simpleString() for field in sql_schema(spark, url, table)}
     if not types.get(time, "").startswith("timestamp"):
         raise ValueError(f"The table {table} has no timestamp column {time}.")
-    column = sql_name(time)
-    ends = f'(SELECT MIN({column}) AS "low", MAX({column}) AS "high" FROM {sql_name(table)}) ends'
-    extent = _select(spark, url, ends, dict.fromkeys(["low", "high"], types[time]), "UTC")
-    low, high = extent.select(F.unix_seconds("low"), F.unix_seconds("high")).first()
-    ranges = _ranges(column, low, high, connections)
-    return _select(spark, url, sql_name(table), types, zone, ranges)
+    cuts = _even_cuts(spark, url, table, time, types[time], connections)
+    return _select(spark, url, sql_name(table), types, zone, _ranges(url, sql_name(time), cuts))
+
+
+def sql_schema(spark: SparkSession, url: str, table: str) -> StructType:
+    """The columns of a table. No row is read."""
+    return configure(spark).read.jdbc(url, sql_name(table), properties=_OPTIONS).schema
 
 
 def sql_name(name: str) -> str:
@@ -74,17 +78,33 @@ def _time_field(url: str, column: str, field: str) -> str:
     return f"EXTRACT({field} FROM {sql_name(column)})"
 
 
-def _ranges(column: str, low: int | None, high: int | None, count: int) -> list[str] | None:
+def _even_cuts(
+    spark: SparkSession, url: str, table: str, time: str, kind: str, count: int
+) -> list[int]:
+    """The epoch seconds at which a table falls into ``count`` parts of nearly equal rows."""
+    column, fields = sql_name(time), _TIME_FIELDS[:4]
+    hour = ", ".join(f"{_time_field(url, time, field)} AS {sql_name(field)}" for field in fields)
+    timed = f'SELECT {column} AS "time", {hour} FROM {sql_name(table)} WHERE {column} IS NOT NULL'
+    counted = (
+        f'(SELECT MIN("time") AS "start", COUNT(*) AS "size" FROM ({timed}) timed '
+        f"GROUP BY {', '.join(map(sql_name, fields))}) counted"
+    )
+    hours = _select(spark, url, counted, {"start": kind, "size": "bigint"}, "UTC")
+    # There is one row for each hour that the table covers.
+    histogram = sorted(hours.select(F.unix_seconds("start"), "size").collect())
+    before = list(accumulate((size for _, size in histogram), initial=0))
+    places = {bisect_left(before, before[-1] * part / count) for part in range(1, count)}
+    return [histogram[place][0] for place in sorted(places) if place < len(histogram)]
+
+
+def _ranges(url: str, column: str, seconds: list[int]) -> list[str] | None:
     """Conditions of which every row meets exactly one, those without a time included."""
-    if low == high or count == 1:
+    if not seconds:
         return None
-    cuts = [_literal(low + (high - low) * number // count) for number in range(1, count)]
+    epoch = datetime(1970, 1, 1)
+    cuts = [sql_timestamp(url, f"'{epoch + timedelta(seconds=second)}'") for second in seconds]
     return [
         f"{column} < {cuts[0]} OR {column} IS NULL",
         *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)),
         f"{column} >= {cuts[-1]}",
     ]
-
-
-def _literal(second: int) -> str:
-    return f"CAST('{datetime(1970, 1, 1) + timedelta(seconds=second)}' AS TIMESTAMP)"

@@ -42,7 +42,10 @@ def test_every_job_is_a_command_with_typed_options():
     for name, job in all_jobs().items():
         inputs = ["url", "one", "two"] if job is databases.database_anomaly_report else ["tables"]
         options = parser.parse_args([name, *inputs])
-        assert options.job is job and getattr(options, "tables", []) == inputs[1:]
+        assert options.job is job and (len(inputs) == 1 or options.tables == inputs[1:])
+    named = parser.parse_args("threshold_anomalies in --tables one two".split())
+    assert named.tables == ["one", "two"]
+    assert not parser.parse_args(["threshold_anomalies", "in"]).tables
     words = "daily_sensor_run in --as-of 2024-01-02T00:05+02:00 --lookback-hours 48".split()
     options = parser.parse_args(words)
     assert options.job is daily.daily_sensor_run
