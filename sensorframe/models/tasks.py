@@ -58,8 +58,12 @@ def map_with_weights(
     Weights can outweigh a block many times, so they are never joined to it. Each run of blocks is
     sorted behind one copy of them, in the only shuffle that they take part in. A long series has
     many runs, and so is shared among tasks. Blocks without a model are passed over.
+
+    A stream cannot be sorted, but it brings only a block of each series at a time, so it is joined.
     """
     schema, keys = _schema(blocks, keep, fields), list(keys)
+    if blocks.isStreaming:
+        return map_blocks(blocks.join(models.select(*keys, "weights"), keys), compute, keep, fields)
 
     def weighted(rows: Iterator[Block]) -> Iterator[Block]:
         for _, group in groupby(rows, itemgetter(*keys, "run")):
