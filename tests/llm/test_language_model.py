@@ -58,8 +58,11 @@ def test_the_chances_of_all_words_after_any_context_add_up_to_one(spark):
         assert total == pytest.approx(1, abs=0.04), context
 
 
-@pytest.mark.parametrize("order", [2, 3])
-def test_scores_match_a_model_of_plain_counts_however_it_reaches_the_tasks(spark, order):
+@pytest.mark.parametrize("order, fan_out", [(2, 1024), (3, 16)])
+def test_scores_match_a_model_of_plain_counts_however_it_reaches_the_tasks(
+    spark, monkeypatch, order, fan_out
+):
+    monkeypatch.setattr("sensorframe.llm.buckets.MAX_FAN_OUT", fan_out)
     ordinary = [*(prose(at, 150) for at in range(40)), *(chained(at, 300) for at in range(40))]
     texts = numbered([*ODD_TEXTS, chained(50, 50_000), *ordinary])
     training = dict(list(texts.items())[::2])

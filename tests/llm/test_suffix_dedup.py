@@ -48,7 +48,9 @@ def test_cuts_match_counting_every_string(spark):
     assert_cut_as_by_hand(awkward_documents(spark, texts), texts, 200)
 
 
-def test_many_passes_over_two_letters(spark):
+@pytest.mark.parametrize("fan_out", [1024, 16])
+def test_many_passes_over_two_letters(spark, monkeypatch, fan_out):
+    monkeypatch.setattr("sensorframe.llm.buckets.MAX_FAN_OUT", fan_out)
     texts = numbered([letters(at, 3 * at) for at in range(70)] + [letters(99, 9000)])
     assert_cut_as_by_hand(documents(spark, texts), texts, 19, seed_bytes=3)
 
