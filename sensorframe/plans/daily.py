@@ -1,7 +1,7 @@
 """The daily ingestion job. Start it from any scheduler at five past midnight, local time."""
 
 from datetime import UTC, datetime, time, timedelta
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 from zoneinfo import ZoneInfo
 
@@ -15,7 +15,7 @@ from sensorframe.operators.columns import stack_measures
 from sensorframe.operators.dedup import keep_last
 from sensorframe.operators.resample import resample
 from sensorframe.plans.inputs import raw_messages, stored_hours
-from sensorframe.sinks.feed_outputs import HOUR_KEY, hourly_table, publish_feeds
+from sensorframe.sinks.feed_outputs import HOUR_KEY, deliver_feeds, hourly_table, publish_feeds
 from sensorframe.sinks.run_ledger import RunLedger
 from sensorframe.sources.device_feeds import FeedDecoder, valid_readings
 from sensorframe.sources.station_index import ResponseIndex
@@ -48,28 +48,31 @@ def daily_sensor_run(
     covers, so a run parses only the new responses and reads only its own day.
     """
     out_dir, span = output_folder(spark, out_dir), timedelta(hours=lookback_hours)
-    messages, devices = raw_messages(spark, data_dir)
-    decoder = FeedDecoder(read_catalogue(spark, data_dir).device_feeds)
 
-    def roll_up_devices() -> tuple[DataFrame, dict[str, DataFrame]]:
+    def ingest_devices() -> tuple[DataFrame, dict[str, DataFrame]]:
+        messages, devices = raw_messages(spark, data_dir)
+        decoder = FeedDecoder(read_catalogue(spark, data_dir).device_feeds)
         hours = materialize(decoder.hours(look_back(messages, as_of, span, "arrived_at"), devices))
         active = {row.feed for row in hours.select("feed").distinct().collect()}
         tables = {f.name: decoder.wide(hours, f) for f in decoder.feeds if f.name in active}
+        publish_feeds(spark, out_dir, tables)
         return decoder.long(hours), tables
 
-    def roll_up_stations() -> tuple[DataFrame, dict[str, DataFrame]]:
+    def ingest_stations() -> tuple[DataFrame, dict[str, DataFrame]]:
         index, end = ResponseIndex(spark, f"{out_dir}/indexes/responses"), last_midnight(as_of)
         index.update(data_dir)
         reported = index.reported_around(end - span, end)
         hours = materialize(station_hours(before_midnight(reported, as_of, span)))
+        tables = {} if hours.isEmpty() else {STATION.name: hours}
+        publish_feeds(spark, out_dir, tables)
         labelled = hours.withColumn("feed", F.lit(STATION.name))
-        rows = stack_measures(labelled, ["feed", "device_id", "ts"], STATION.metrics)
-        return rows, {} if hours.isEmpty() else {STATION.name: hours}
+        return stack_measures(labelled, ["feed", *HOUR_KEY], STATION.metrics), tables
 
     (device_rows, device_tables), (station_rows, station_tables) = run_together(
-        spark, [roll_up_devices, roll_up_stations]
+        spark, [ingest_devices, ingest_stations]
     )
-    publish_feeds(spark, out_dir, device_tables | station_tables, database_url)
+    if database_url:
+        deliver_feeds(spark, database_url, device_tables | station_tables)
     return device_rows.unionByName(station_rows)
 
 
@@ -79,9 +82,10 @@ def daily_runs_resumed(
     """Bring the stored soil probe table up to date by making every daily run that is due.
 
     The table starts as the stored history. A run is due if a message that was read since the last
-    call falls in its 24 hours, however late or early that message is dated. So the table always
-    ends up as if all runs had been made afresh, in time order. Runs after ``until`` stay due.
-    Messages must land in the order of their ``seq``; a change of the register reopens nothing.
+    call falls in its 24 hours, however late or early that message is dated. So the result is
+    always as if all runs had been made afresh, in time order. Runs after ``until`` stay due.
+    Messages must land in the order of their ``seq``; a change of the register reopens nothing. An
+    hour whose readings late messages supersede stays in the table as nulls, and is not returned.
 
     Runs are made in sittings, each of which starts from nothing but the table and the ledger of
     runs, so the job can be stopped anywhere and started again.
@@ -92,7 +96,10 @@ def daily_runs_resumed(
     table.seed(history)
     while len(make_due_runs(spark, data_dir, out_dir, until)) == RUNS_PER_SITTING:
         pass
-    return table.read(history.schema)
+    rows = table.read(history.schema)
+    is_blank = F.coalesce(*SOIL_PROBE.metrics).isNull()
+    always_blank = rows.where(is_blank).join(history.where(is_blank), HOUR_KEY, "left_semi")
+    return rows.where(~is_blank).unionByName(always_blank)
 
 
 def make_due_runs(
@@ -125,8 +132,7 @@ def make_due_runs(
             own = grids.where(F.col("run") == run).select(*HOUR_KEY)
             history = stored_hours(spark, data_dir, SOIL_PROBE)
             history = history.where(F.col("ts").between(run - DAY - HOUR, run))
-            rows = _latest_versions(own, written.where(F.col("run") <= reached), history)
-            table.upsert(rows, withdrawn=own.join(rows, HOUR_KEY, "left_anti"))
+            table.upsert(_latest_versions(own, written.where(F.col("run") <= reached), history))
         else:
             table.upsert(written.where(F.col("run") == run).drop("run"))
         ledger.finish(run)
@@ -178,11 +184,15 @@ def _hours_by_run(
 
 
 def _latest_versions(keys: DataFrame, written: DataFrame, history: DataFrame) -> DataFrame:
-    """For each key the row of the latest run that wrote one, or else that of the history.
+    """For each key the row of the latest run that wrote one, else the history's, else nulls.
 
     A late message can supersede an hour's only reading, and so take that hour out of its run.
     """
-    before_all_runs = history.withColumn("run", F.lit(None)).select(*written.columns)
-    versions = written.unionByName(before_all_runs).join(keys, HOUR_KEY, "left_semi")
-    ranked = versions.withColumn("is_run", F.isnotnull("run"))
-    return materialize(keep_last(ranked, HOUR_KEY, ["is_run", "run"]).drop("is_run", "run"))
+    versions = [
+        keys.withColumn("rank", F.lit(0)),
+        history.withColumn("rank", F.lit(1)),
+        written.withColumn("rank", F.lit(2)),
+    ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), versions)
+    own = stacked.join(keys, HOUR_KEY, "left_semi")
+    return keep_last(own, HOUR_KEY, ["rank", "run"]).drop("rank", "run")

@@ -26,6 +26,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Jobs that repeat a plan per day, increment or epoch then compile it only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # An increment names some days of hourly folders, which are listed faster without a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

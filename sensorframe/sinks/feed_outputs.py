@@ -27,24 +27,12 @@ def publish_feed(hours: DataFrame, out_dir: str, feed: str) -> DataFrame:
     return hours
 
 
-def publish_feeds(
-    spark: SparkSession,
-    out_dir: str,
-    hours: Mapping[str, DataFrame],
-    database_url: str | None = None,
-) -> None:
+def publish_feeds(spark: SparkSession, out_dir: str, hours: Mapping[str, DataFrame]) -> None:
     """Export and upsert the hours of each named feed. Pass frames that are cheap to read again.
 
-    Leave out a feed without hours, so that its earlier exports stay. With a JDBC URL, each feed is
-    also upserted into the database table of its name.
+    Leave out a feed without hours, so that its earlier exports stay.
     """
-
-    def upsert_into_database() -> None:
-        # In turn, because databases lock their catalogue while tables are created and dropped.
-        for feed, rows in hours.items():
-            DatabaseTable(spark, database_url, feed, rows.schema, HOUR_KEY).upsert(rows)
-
-    actions = [upsert_into_database] if database_url else []
+    actions = []
     for feed, rows in hours.items():
         actions += [
             partial(hourly_table(spark, out_dir, feed).upsert, rows),
@@ -52,3 +40,10 @@ def publish_feeds(
             partial(write_json, rows, f"{out_dir}/json/{feed}"),
         ]
     run_together(spark, actions)
+
+
+def deliver_feeds(spark: SparkSession, url: str, hours: Mapping[str, DataFrame]) -> None:
+    """Upsert the hours of each named feed into the database table of its name."""
+    # In turn, because databases lock their catalogue while tables are created and dropped.
+    for feed, rows in hours.items():
+        DatabaseTable(spark, url, feed, rows.schema, HOUR_KEY).upsert(rows)

@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 from sensorframe.functions.times import HOUR, tick_number, utc_date
 from sensorframe.operators.dedup import keep_last
 from sensorframe.operators.merge import check_columns, merge_by_key, require_unique
+from sensorframe.session import task_count
 from sensorframe.workspace import Folder, cached
 
-DAY = "day"
+DAY, HOUR_OF_DAY = "day", "hour"
 
 # A partition is compacted once it has this many files more than its bytes call for.
 SPARE_FILES = 8
@@ -51,7 +52,7 @@ class StoredTable:
         self.keys = list(keys)
         self._levels = {DAY: utc_date(time)}
         if by_hour:
-            self._levels["hour"] = F.pmod(tick_number(time, HOUR), F.lit(24))
+            self._levels[HOUR_OF_DAY] = F.pmod(tick_number(time, HOUR), F.lit(24))
         if buckets > 1:
             self._levels[f"bucket_of_{buckets}"] = F.pmod(F.xxhash64(keys[0]), F.lit(buckets))
         self._check_layout()
@@ -101,7 +102,7 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at their keys, for logs whose readers ignore copies."""
         self._publish_interrupted()
-        self._write(rows, "append")
+        self._write(rows, "append", is_log=True)
 
     def insert_new(self, batch: DataFrame) -> None:
         """Append the rows whose key is not stored yet. Nothing is rewritten."""
@@ -113,37 +114,28 @@ class StoredTable:
             stored = self.read(batch.select(*self.keys).schema, self.partitions_of(batch))
             self._write(batch.join(stored, self.keys, "left_anti").select(*batch.columns), "append")
 
-    def upsert(
-        self, batch: DataFrame, recency: Sequence[str] = (), withdrawn: DataFrame | None = None
-    ) -> None:
+    def upsert(self, batch: DataFrame, recency: Sequence[str] = ()) -> None:
         """Merge a batch as ``merge_by_key`` does, creating the table if it is absent.
 
         With ``recency``, whole rows are merged, and a stored row that is greater in those columns
-        stays; batches may then come in any order. Stored rows whose keys are in ``withdrawn`` are
-        left out of the merge. An empty or refused batch changes nothing.
+        stays; batches may then come in any order. An empty or refused batch changes nothing.
         """
         self._publish_interrupted()
         if not (schema := self.schema()):
             self._write(require_unique(batch, self.keys), "append")
             return
         check_columns(batch.columns, schema.names, self.keys)
-        with cached(batch), (self.folder / _STAGES).scratch() as stage:
-            touched = set(self.partitions_of(batch))
-            thinned = set() if withdrawn is None else set(self.partitions_of(withdrawn))
-            present = set(filter(self.folder.has, touched | thinned))
-            stored = self._read_published(schema, sorted(present))
-            if thinned:
-                stored = stored.join(withdrawn, self.keys, "left_anti")
+        with cached(batch):
+            touched = self.partitions_of(batch)
+            stored = self._read_published(schema, touched)
             if recency:
-                merged = keep_last(stored.unionByName(batch), self.keys, recency).to(schema)
+                merged = keep_last(stored.unionByName(batch), self.keys, recency)
             else:
-                merged = merge_by_key(stored, batch, self.keys).to(schema)
-            if present:
-                staged = self._overwrite(stage, merged)
-                if may_be_empty := present - touched:
-                    self._empty(may_be_empty.difference(self.partitions_of(staged)), schema)
+                merged = merge_by_key(stored, batch, self.keys)
+            if any(map(self.folder.has, touched)):
+                self._overwrite(merged.to(schema))
             elif touched:
-                self._write(merged, "append")
+                self._write(merged.to(schema), "append")
 
     def compact(self, partitions: Sequence[str]) -> None:
         """Rewrite those of the partitions that appends have crowded with small files."""
@@ -154,8 +146,7 @@ class StoredTable:
 
         self._publish_interrupted()
         if crowded := [name for name in partitions if self.folder.has(name) and is_crowded(name)]:
-            with (self.folder / _STAGES).scratch() as stage:
-                self._overwrite(stage, self._read_published(self.schema(), crowded))
+            self._overwrite(self._read_published(self.schema(), crowded))
 
     def _check_layout(self) -> None:
         """Follow one path down the stored folders. A stop may have left it unfinished."""
@@ -197,27 +188,27 @@ class StoredTable:
         for stage in self._interrupted():
             self._publish(stage, self.spark.read.parquet(stage.path))
 
-    def _overwrite(self, stage: Folder, rows: DataFrame) -> DataFrame:
-        """Replace the partitions of some rows by way of a stage, and return the staged rows."""
-        rows.write.parquet(stage.path)
-        stage.mark(_STAGED)
-        staged = self.spark.read.schema(rows.schema).parquet(stage.path)
-        self._publish(stage, staged)
-        return staged
+    def _overwrite(self, rows: DataFrame) -> None:
+        """Replace the partitions that the rows fall in, by way of a stage."""
+        with (self.folder / _STAGES).scratch() as stage:
+            rows.write.parquet(stage.path)
+            stage.mark(_STAGED)
+            self._publish(stage, self.spark.read.schema(rows.schema).parquet(stage.path))
 
     def _publish(self, stage: Folder, rows: DataFrame) -> None:
         self._write(rows, "overwrite", "dynamic")
         stage.mark(_PUBLISHED)
 
-    def _empty(self, partitions: set[str], schema: StructType) -> None:
-        """A dynamic overwrite passes over the partitions for which it has no row."""
-        for name in partitions:
-            nothing = self._read_published(schema, [])
-            nothing.write.parquet(f"{self.folder.path}/{name}", "overwrite")
-
-    def _write(self, rows: DataFrame, mode: str, scope: str = "static") -> None:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+    def _write(
+        self, rows: DataFrame, mode: str, scope: str = "static", is_log: bool = False
+    ) -> None:
         levels = list(self._levels)
-        placed = rows.withColumns(self._levels).hint("rebalance", *levels)
+        placed = rows.withColumns(self._levels)
+        if HOUR_OF_DAY in levels and not is_log:
+            # These partitions are many and small, so opening their files is most of the work.
+            placed = placed.repartition(task_count(self.spark), *levels)
+        else:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            placed = placed.hint("rebalance", *levels)
         writer = placed.sortWithinPartitions(*levels, *self.keys).write.partitionBy(*levels)
         writer.option("partitionOverwriteMode", scope).parquet(self.folder.path, mode)

@@ -125,13 +125,6 @@ def test_a_table_by_hour_rewrites_one_hour_and_keeps_that_layout(spark, tmp_path
         StoredTable(spark, str(tmp_path), ["id", "ts"])
 
 
-def test_withdrawn_keys_go_even_if_that_empties_a_day(spark, table):
-    withdrawn = frame(spark, [(1, at(0)), (1, at(24)), (1, at(96))], "id bigint, ts timestamp")
-    for _ in range(2):
-        table.upsert(frame(spark, BATCH, PARTIAL), withdrawn=withdrawn)
-        assert rows_of(table.read(SCHEMA)) == MERGED[2:]
-
-
 def test_a_stop_while_compacting_loses_neither_old_rows_nor_later_ones(spark, table, monkeypatch):
     def lose_rows_and_stop(self, rows, *arguments):
         write(self, rows.limit(1), *arguments)
