@@ -76,10 +76,13 @@ def map_with_weights(
         return _to_batches(results, schema)
 
     in_runs = blocks.withColumn("run", F.expr(f"start DIV {RUN_ROWS}"))
-    later = in_runs.where("run > 0").groupBy(*keys).agg(F.collect_set("run").alias("later"))
-    listed = models.join(sized_for_join(materialize(later), F.size("later")), keys, "left")
-    each_run = F.expr("explode(array_append(coalesce(later, array()), 0L)) AS run")
-    both = in_runs.unionByName(listed.select(*keys, "weights", each_run), allowMissingColumns=True)
+    copies = models.select(*keys, "weights", F.array(F.lit(0)).alias("runs"))
+    if not in_runs.where("run > 0").isEmpty():
+        later = in_runs.where("run > 0").groupBy(*keys).agg(F.collect_set("run").alias("later"))
+        copies = copies.join(sized_for_join(materialize(later), F.size("later")), keys, "left")
+        copies = copies.withColumn("runs", F.coalesce(F.concat("runs", "later"), "runs"))
+    copies = copies.select(*keys, "weights", F.explode("runs").alias("run"))
+    both = in_runs.unionByName(copies, allowMissingColumns=True)
     dealt = both.repartition(task_count(blocks.sparkSession), *keys, "run")
     return dealt.sortWithinPartitions(*keys, "run", "start").mapInArrow(run, schema)
 

@@ -18,6 +18,8 @@ from sensorframe.workspace import materialize
 # For each row and tree, MLlib caches a bagging weight and a node id: 8 bytes, or 80 MB a partition.
 ROW_TREES_PER_PARTITION = 10_000_000
 ROWS_PER_PARTITION = 500_000
+# As many tasks as there are partitions also share the search for the best splits.
+MIN_PARTITIONS = 4
 SEED = 42
 
 # A bootstrap sample holds a row more often than this with a chance of less than 1e-14.
@@ -37,7 +39,7 @@ def in_fixed_order(rows: DataFrame, row_id: str, trees: int = 1) -> DataFrame:
     the cluster. Each partition also sends the sums of every node, so there are no more than needed.
     """
     size = min(ROWS_PER_PARTITION, ROW_TREES_PER_PARTITION // trees)
-    partitions = max(1, math.ceil(rows.count() / size))
+    partitions = max(MIN_PARTITIONS, math.ceil(rows.count() / size))
     return materialize(rows.repartition(partitions, row_id).sortWithinPartitions(row_id))
 
 
