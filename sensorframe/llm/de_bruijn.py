@@ -7,12 +7,14 @@ it. The nodes are in turn the edges of the graph one word shorter, and so on dow
 phrase, whose flow is the number of all words.
 
 Each step adds up equal phrases inside a task and then across tasks, by the whole phrase. A node
-with very many edges is therefore no hot key. Phrases are compared by their bytes.
+with very many edges is therefore no hot key. Phrases are compared by their bytes. A flow never
+changes a phrase's first word, so the graph is built in waves of first words, and only one wave's
+shuffles are on disk at a time.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,8 @@ from sensorframe.llm.words import hash_strings
 from sensorframe.workspace import end_phase
 
 UNKNOWN_LANGUAGE = "und"
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
+WAVES = 3
 # A phrase takes about four times the memory of the records that buckets are sized for, and the
 # texts have one for every six bytes.
 RECORDS_PER_BYTE = 4 / 6
@@ -98,15 +101,16 @@ def _frequent_phrases(docs: DataFrame, longest: int, min_count: int) -> DataFram
     lang = F.url_encode(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)))
     head = F.concat(F.lit("\n"), lang).cast("binary")
     texts = identified(docs).select(head.alias("head"), text_bytes().alias("data"))
-    buckets = Buckets(int(total_bytes(texts) * RECORDS_PER_BYTE), line=Lines(), count=pa.int64())
+    n_records = int(total_bytes(texts) * RECORDS_PER_BYTE / WAVES)
+    buckets = Buckets(n_records, line=Lines(), count=pa.int64())
 
     def send(lines: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
         lines, counts = _summed(lines, counts)
         return buckets.pack(hash_strings(lines), line=lines, count=counts)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
-            lines = _edges_and_piece_ends(batch["data"], batch["head"], longest)
+            lines = _edges_and_piece_ends(batch["data"], batch["head"], longest, wave)
             yield send(lines, np.ones(len(lines), np.int64))
 
     def pass_on(width: int, records: Records) -> Iterator[pa.RecordBatch]:
@@ -115,21 +119,24 @@ def _frequent_phrases(docs: DataFrame, longest: int, min_count: int) -> DataFram
     def finish(records: Records) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(_summed(*_flow(records, 1, min_count))), ["line", "count"])
 
-    packed = texts.mapInArrow(read, buckets.schema)
-    for width in range(longest, 1, -1):
-        packed = buckets.reduce(packed, partial(pass_on, width), buckets.schema)
-    parts = F.split(F.substring(F.col("line").cast("string"), 2, (1 << 31) - 1), " ")
-    rows = buckets.reduce(packed, finish, "line binary, count long").select(
-        F.url_decode(parts[0]).alias("lang"),
-        F.array_join(F.slice(parts, 2, F.size(parts)), " ").alias("phrase"),
-        (F.size(parts) - 1).alias("width"),
-        "count",
-    )
-    return end_phase(rows)
+    def counted(wave: int) -> DataFrame:
+        packed = texts.mapInArrow(partial(read, wave), buckets.schema)
+        for width in range(longest, 1, -1):
+            packed = buckets.reduce(packed, partial(pass_on, width), buckets.schema)
+        parts = F.split(F.substr(F.col("line").cast("string"), F.lit(2)), " ")
+        rows = buckets.reduce(packed, finish, "line binary, count long").select(
+            F.url_decode(parts[0]).alias("lang"),
+            F.array_join(F.slice(parts, 2, F.size(parts)), " ").alias("phrase"),
+            (F.size(parts) - 1).alias("width"),
+            "count",
+        )
+        return end_phase(rows.hint("rebalance"))
+
+    return reduce(DataFrame.unionByName, map(counted, range(WAVES)))
 
 
-def _edges_and_piece_ends(texts: pa.Array, heads: pa.Array, longest: int) -> pa.Array:
-    """A line for each word: the edge that starts there, or else the rest of its piece."""
+def _edges_and_piece_ends(texts: pa.Array, heads: pa.Array, longest: int, wave: int) -> pa.Array:
+    """A line for each word of a wave: the edge that starts there, or else the rest of its piece."""
     nothing, line_feed = pa.scalar(b"", texts.type), pa.scalar(b"\n", texts.type)
     joined, bounds = flat_bytes(pc.binary_join_element_wise(nothing, texts, line_feed))
     lower = bytearray(joined.tobytes().lower() + b"\n")
@@ -139,16 +146,16 @@ def _edges_and_piece_ends(texts: pa.Array, heads: pa.Array, longest: int) -> pa.
     # Even cuts are the byte before a word, which becomes its space, and odd ones its end.
     cuts = np.flatnonzero(in_word[1:] != in_word[:-1])
     cuts[1::2] += 1
-    data, starts = np.frombuffer(lower, np.uint8), cuts[::2]
+    data, starts, ends = np.frombuffer(lower, np.uint8), cuts[::2], cuts[1::2]
     data[starts] = ord(" ")
     words_and_gaps = binary_array(data, np.append(cuts, len(data)))
     tokens = pa.concat_arrays([words_and_gaps, heads.cast("binary")])
 
     firsts, sizes = runs(np.searchsorted(piece_ends, starts, "right"))
-    word = np.arange(len(starts))
-    n_tokens = 1 + np.minimum(np.repeat(firsts + sizes, sizes) - word, longest)
+    word = np.flatnonzero((ends - starts + data[starts + 1] + data[ends - 1]) % WAVES == wave)
+    n_tokens = 1 + np.minimum(np.repeat(firsts + sizes, sizes)[word] - word, longest)
     chosen, line_bounds = 2 * ranges(word - 1, n_tokens), bounds_of(n_tokens)
-    chosen[line_bounds[:-1]] = len(cuts) + np.searchsorted(bounds, starts, "right") - 1
+    chosen[line_bounds[:-1]] = len(cuts) + np.searchsorted(bounds, starts[word], "right") - 1
     spelt, token_bounds = flat_bytes(tokens.take(chosen))
     return binary_array(spelt, token_bounds[line_bounds])
 
