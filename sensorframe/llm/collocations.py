@@ -13,6 +13,8 @@ from sensorframe.workspace import as_lookup, end_phase
 
 # Up to this rank, Spark lets each task send only its own best rows of a group.
 PARTIAL_RANK_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+# Those rows first meet in so many heats, whose winners bound the final of a language.
+HEATS = 64
 
 
 def score_collocations(graph: PhraseGraph, absorbed_percent: int = 80) -> DataFrame:
@@ -46,11 +48,12 @@ def top_collocations(graph: PhraseGraph, top: int = 2000, absorbed_percent: int
     Ties go to the more frequent phrase, and then to the first in the order of UTF-8 bytes. A
     language without a frequent phrase has no rows.
     """
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    scored = score_collocations(graph, absorbed_percent)
-    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    with setting(scored.sparkSession, PARTIAL_RANK_LIMIT, top):
-        best = end_phase(ranked)
+    best = score_collocations(graph, absorbed_percent)
+    for group in (["lang", F.spark_partition_id() % HEATS], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    with setting(best.sparkSession, PARTIAL_RANK_LIMIT, top):
+        best = end_phase(best)
     return best.withColumn("rank", F.col("rank").cast("long")).join(as_lookup(graph.totals), "lang")
 
 
