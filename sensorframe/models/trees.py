@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -13,13 +14,15 @@ from pyspark.sql import functions as F
 
 from sensorframe.operators.quantiles import column_quantiles
 from sensorframe.operators.scaling import fit_standard, scaled
-from sensorframe.workspace import materialize
+from sensorframe.workspace import materialize, run_together
 
 # For each row and tree, MLlib caches a bagging weight and a node id: 8 bytes, or 80 MB a partition.
 ROW_TREES_PER_PARTITION = 10_000_000
 ROWS_PER_PARTITION = 500_000
 # As many tasks as there are partitions also share the search for the best splits.
 MIN_PARTITIONS = 4
+# A forest is grown in this many independent parts.
+GROVES = 8
 SEED = 42
 
 # A bootstrap sample holds a row more often than this with a chance of less than 1e-14.
@@ -32,17 +35,31 @@ VALIDATE_EVERY = 5
 LEAST_GAIN = 0.001
 
 
-def in_fixed_order(rows: DataFrame, row_id: str, trees: int = 1) -> DataFrame:
+def in_fixed_order(
+    rows: DataFrame, row_id: str, trees: int = 1, min_partitions: int = MIN_PARTITIONS
+) -> DataFrame:
     """Materialise rows in a layout that depends only on them and on the ``trees`` grown at once.
 
     MLlib samples partition by partition, so its models would otherwise change with the files and
     the cluster. Each partition also sends the sums of every node, so there are no more than needed.
     """
     size = min(ROWS_PER_PARTITION, ROW_TREES_PER_PARTITION // trees)
-    partitions = max(MIN_PARTITIONS, math.ceil(rows.count() / size))
+    partitions = max(min_partitions, math.ceil(rows.count() / size))
     return materialize(rows.repartition(partitions, row_id).sortWithinPartitions(row_id))
 
 
+def grove_sizes(trees: int) -> list[int]:
+    """The number of trees in each grove of a forest, the largest first."""
+    if trees < 1:
+        raise ValueError("A forest needs at least one tree.")
+    return [len(range(first, trees, GROVES)) for first in range(min(trees, GROVES))]
+
+
+def in_forest_order(rows: DataFrame, row_id: str, trees: int) -> DataFrame:
+    """``in_fixed_order`` for one grove at a time. Groves, not partitions, fill the spare cores."""
+    return in_fixed_order(rows, row_id, max(grove_sizes(trees)), min_partitions=1)
+
+
 class LabelGrid(NamedTuple):
     """Labels as whole steps from their median, so that sums of them and their squares are exact.
 
@@ -120,6 +137,11 @@ class Forest:
 
     The scaler is kept in single precision and the labels on a grid, so the order in which sums are
     taken does not show.
+
+    Its trees are independent, so they are grown in ``groves`` with a seed each. Where the rows
+    occupy all cores, one grove follows another, and only its weights and node ids are cached. Fewer
+    rows are not cut finer, as each partition would send all sums again; groves then run side by
+    side. The forest is the same either way.
     """
 
     features: Sequence[str]
@@ -128,7 +150,7 @@ class Forest:
     mean: float | None
     high: float | None
     grid: LabelGrid | None = None
-    trees: RandomForestRegressionModel | None = None
+    groves: Sequence[RandomForestRegressionModel] = ()
 
     @classmethod
     def fit(
@@ -142,7 +164,7 @@ class Forest:
         bins: int,
         memory_mb: int,
     ) -> "Forest":
-        """Fit to rows from ``in_fixed_order`` that have no missing values.
+        """Fit to rows from ``in_forest_order`` that have no missing values.
 
         One pass over the rows splits as many nodes as have room for their sums in ``memory_mb``.
         """
@@ -152,25 +174,36 @@ class Forest:
         fitted = fit_standard(training, [], features).first().asDict()
         scaler = {name: float(np.float32(value)) for name, value in fitted.items()}
         forest = cls(features, scaler, low, mean, high, LabelGrid.fit(training, label))
-        regressor = RandomForestRegressor(
-            numTrees=trees,
+        regressor = partial(
+            RandomForestRegressor,
             maxDepth=depth,
             minInstancesPerNode=leaf_rows,
             maxBins=bins,
             featureSubsetStrategy="all",
             cacheNodeIds=True,
             maxMemoryInMB=memory_mb,
-            seed=SEED,
         )
+        # MLlib adds a partition's number to the seed, so the seeds of the groves lie far apart.
+        growers = [
+            regressor(numTrees=size, seed=SEED + (number << 32), predictionCol=f"_grove_{number}")
+            for number, size in enumerate(grove_sizes(trees))
+        ]
         examples = forest._with_vectors(training).withColumn("label", forest.grid.steps(label))
-        return replace(forest, trees=regressor.fit(examples.select("features", "label")))
+        fits = [partial(grower.fit, examples.select("features", "label")) for grower in growers]
+        spark = training.sparkSession
+        at_once = math.ceil(spark.sparkContext.defaultParallelism / training.rdd.getNumPartitions())
+        return replace(forest, groves=run_together(spark, fits, at_once))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction`` that lies within the range of the training labels."""
         predicted, prediction = rows, F.lit(self.mean).cast("double")
-        if self.trees is not None:
-            predicted = self.trees.transform(self._with_vectors(rows))
-            prediction = self.grid.restored(F.col("prediction"))
+        if self.groves:
+            predicted = self._with_vectors(rows)
+            for grove in self.groves:
+                predicted = grove.transform(predicted)
+            sizes = {grove.getPredictionCol(): grove.getNumTrees for grove in self.groves}
+            total = sum(F.col(mean) * size for mean, size in sizes.items())
+            prediction = self.grid.restored(total / sum(sizes.values()))
         bounded = F.greatest(F.least(prediction, F.lit(self.high)), F.lit(self.low))
         return predicted.select(*rows.columns, bounded.alias("prediction"))
 

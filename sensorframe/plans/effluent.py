@@ -14,7 +14,7 @@ from sensorframe.models.selection import (
     prune_correlated,
     select_features,
 )
-from sensorframe.models.trees import Forest, boost, in_fixed_order
+from sensorframe.models.trees import Forest, boost, in_fixed_order, in_forest_order
 from sensorframe.operators.clean import drop_incomplete_rows
 from sensorframe.operators.order import held_out, last_rows, leading_share, number_rows
 from sensorframe.operators.series import Series
@@ -91,7 +91,7 @@ def forest_regression(
     """
     samples = number_rows(_complete_samples(spark, data_dir), SAMPLES)
     validates = held_out(leading_share(TRAINING_SHARE))
-    training = in_fixed_order(samples.where(~validates), "sample_id", trees)
+    training = in_forest_order(samples.where(~validates), "sample_id", trees)
     features = select_features(training, EFFLUENT_FEATURES, LABEL)
     forest = Forest.fit(training, features, LABEL, trees, depth, leaf_rows, bins, memory_mb)
     predictions = materialize(

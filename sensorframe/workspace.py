@@ -85,12 +85,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], object]], at_once: int = CONCURRENT_ACTIONS
+) -> list:
     """Run independent Spark actions side by side and return their results in order.
 
     One failure does not stop the others; it is raised once all have ended.
     """
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
