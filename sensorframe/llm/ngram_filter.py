@@ -11,6 +11,7 @@ They are told apart by 64-bit hashes.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,12 +25,15 @@ from sensorframe.llm.arrays import GOLDEN, list_array, owners, ranges, text_slic
 from sensorframe.llm.buckets import Buckets, Records, bucket_of
 from sensorframe.llm.corpus import byte_texts, identified, total_bytes
 from sensorframe.llm.words import NOT_SPACE, split_words
+from sensorframe.operators.columns import union_all
 from sensorframe.workspace import end_phase
 
 END_TOKEN = GOLDEN
 BYTES_PER_WORD = 6
 SLICE_BYTES = 2 << 20
 ENTRIES_PER_VALUE = 8
+# Keys are counted in so many waves, of which only one is on disk at a time.
+COUNTING_WAVES = 3
 
 WORD, GRAM, MASS = range(3)
 
@@ -127,15 +131,19 @@ def train_model(docs: DataFrame, order: int = 2) -> BloomModel:
 def _count(texts: DataFrame, order: int) -> DataFrame:
     """Rows with many ``keys`` and ``values`` of one ``sort``. A mass comes in several shares."""
     long, short = pa.int64(), pa.int32()
-    n_records = order * total_bytes(texts) // BYTES_PER_WORD
+    n_records = order * total_bytes(texts) // BYTES_PER_WORD // COUNTING_WAVES
     buckets = Buckets(n_records, word=long, word_count=short, context=long, last=long, count=short)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in Tokens.of_texts(batches):
-            words, counts = np.unique(tokens.stream[tokens.after(0)], return_counts=True)
+            grams = tokens.grams(order)
+            word_places, *gram_places = (
+                np.flatnonzero(tokens.after(history) & (keys % COUNTING_WAVES == wave))
+                for history, keys in enumerate(grams)
+            )
+            words, counts = np.unique(tokens.stream[word_places], return_counts=True)
             yield buckets.pack(words, word=words, word_count=counts)
-            for history, shorter in zip(range(1, order), tokens.grams(order - 1), strict=False):
-                at = np.flatnonzero(tokens.after(history))
+            for shorter, at in zip(grams, gram_places, strict=False):
                 contexts, last, counts = _summed_grams(shorter[at - 1], tokens.stream[at], None)
                 keys = gram_keys(contexts, last)
                 yield buckets.pack(keys, context=contexts, last=last, count=counts)
@@ -154,7 +162,8 @@ def _count(texts: DataFrame, order: int) -> DataFrame:
         yield pa.record_batch(columns, ["sort", "keys", "values"])
 
     schema = "sort long, keys array<long>, values array<double>"
-    return end_phase(buckets.reduce(texts.mapInArrow(send, buckets.schema), add_up, schema))
+    sent = (texts.mapInArrow(partial(send, wave), buckets.schema) for wave in range(COUNTING_WAVES))
+    return union_all(end_phase(buckets.reduce(wave, add_up, schema)) for wave in sent)
 
 
 def _build_parts(counted: DataFrame, n_entries: int, gram_copies: int) -> DataFrame:
