@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.llm import bloom
 from sensorframe.llm.arrays import bounds_of, list_array, portions, runs
-from sensorframe.llm.buckets import Buckets, Records
+from sensorframe.llm.buckets import Buckets, Records, bucket_of
 from sensorframe.llm.corpus import byte_texts, identified
 from sensorframe.llm.ngram_filter import (
     GRAM,
@@ -32,7 +32,8 @@ from sensorframe.workspace import end_phase
 
 ADDED_COUNT = 0.1
 MAX_FILTER_BYTES = 256 << 20
-FETCH_BYTES = 16 << 20
+# The filter is fetched and broadcast in portions of this size, so Python never assembles it.
+PORTION_BYTES = 8 << 20
 MAX_COMMON_WORDS = 1 << 21
 # Most words occur no more often than this. Joining them is cheaper than a copy for every worker.
 ALWAYS_RARE_COUNT = 2
@@ -60,6 +61,14 @@ class Questions:
         """The counts of the n-grams that end at each position, then the masses that follow them."""
         return [answers[first + at] for first, at in zip(self._firsts, self._numbers, strict=True)]
 
+    def answers(self, held: list[bloom.Filter], gram_copies: int) -> np.ndarray:
+        """Put each question to the one of all ``filter_portions`` that has its part."""
+        homes, answers = bucket_of(self.keys, len(held[0].bounds) - 1), np.zeros(len(self.keys))
+        for portion in held:
+            at = np.flatnonzero((np.diff(portion.bounds) > 0)[homes])
+            answers[at] = read_values(portion, self.keys[at], self.sorts[at], gram_copies)
+        return answers
+
 
 Scorer = Callable[[Questions, np.ndarray], pa.RecordBatch]
 
@@ -130,34 +139,39 @@ def score_documents(
     filter_bytes = model.parts.agg(F.sum(F.octet_length("cells"))).first()[0] or 0
     ask = _ask_a_broadcast if filter_bytes <= max_filter_bytes else _ask_the_parts
     scored = ask(byte_texts(identified(docs)), model, score)
+    common.destroy()
     return _add_rare_words(scored, model.vocabulary.where(~is_common))
 
 
-def fetch_filter(model: BloomModel) -> bloom.Filter:
-    """All parts as one filter, fetched bit by bit. Measure them first."""
+def filter_portions(model: BloomModel) -> Iterator[bloom.Filter]:
+    """Fetch a few consecutive parts at a time, as a filter in which all others are empty."""
     listed = model.parts.select("bucket", F.octet_length("cells")).toArrow()
     sizes = np.zeros(Buckets(model.n_entries).count, np.int64)
     sizes[listed[0].to_numpy()] = listed[1].to_numpy()
-    bounds = bounds_of(sizes // 8)
-    cells = np.empty(bounds[-1], np.uint64)
-    for portion in portions(sizes, FETCH_BYTES):
+    places = bounds_of(sizes // 8)
+    for portion in portions(sizes, PORTION_BYTES):
+        bounds = places.clip(places[portion.start], places[portion.stop]) - places[portion.start]
+        cells = np.empty(bounds[-1], np.uint64)
         rows = model.parts.where(F.col("bucket").between(portion.start, portion.stop - 1))
         for bucket, part in rows.collect():
             cells[bounds[bucket] : bounds[bucket + 1]] = np.frombuffer(part, np.uint64)
-    return bloom.Filter(cells, bounds)
+        yield bloom.Filter(cells, bounds)
 
 
 def _ask_a_broadcast(texts: DataFrame, model: BloomModel, score: Scorer) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(tuple(fetch_filter(model)))
+    shared = list(map(texts.sparkSession.sparkContext.broadcast, filter_portions(model)))
     order, copies = model.order, bloom.copies_for(model.n_distinct)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = bloom.Filter(*shared.value)
+        held = [portion.value for portion in shared]
         for tokens in Tokens.of_texts(batches):
             asked = Questions(tokens, order)
-            yield score(asked, read_values(held, asked.keys, asked.sorts, copies))
+            yield score(asked, asked.answers(held, copies))
 
-    return end_phase(texts.mapInArrow(ask, _SCORED))
+    scored = end_phase(texts.mapInArrow(ask, _SCORED))
+    for portion in shared:
+        portion.destroy()
+    return scored
 
 
 def _ask_the_parts(texts: DataFrame, model: BloomModel, score: Scorer) -> DataFrame:

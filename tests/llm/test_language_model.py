@@ -5,8 +5,13 @@ import pyarrow as pa
 import pytest
 
 from sensorframe.llm import bloom
-from sensorframe.llm.language_model import Questions, fetch_filter, score_documents, token_chances
-from sensorframe.llm.ngram_filter import Tokens, read_values, train_model
+from sensorframe.llm.language_model import (
+    Questions,
+    filter_portions,
+    score_documents,
+    token_chances,
+)
+from sensorframe.llm.ngram_filter import Tokens, train_model
 from tests.llm import by_hand
 from tests.llm.corpora import ODD_TEXTS, awkward_documents, by_id, documents, numbered, prose
 
@@ -44,7 +49,7 @@ def test_the_chances_of_all_words_after_any_context_add_up_to_one(spark):
     for word, count in seen.items():
         texts.append(" ".join(f"{word} w{after}" for after in draw.zipf(1.5, count) % 999 // 2))
     model = train_model(documents(spark, dict(enumerate(texts))))
-    held, copies = fetch_filter(model), bloom.copies_for(model.n_distinct)
+    held, copies = list(filter_portions(model)), bloom.copies_for(model.n_distinct)
 
     outcomes = [*vocabulary, *seen, "unknown", ""]
     for context in [*seen, "w0", "unknown"]:
@@ -52,8 +57,7 @@ def test_the_chances_of_all_words_after_any_context_add_up_to_one(spark):
         total = 0
         for tokens in Tokens.of_texts([pa.record_batch([range(len(pairs)), pairs], TEXT_COLUMNS)]):
             asked = Questions(tokens, 2)
-            answers = read_values(held, asked.keys, asked.sorts, copies)
-            chances = token_chances(model)(asked, answers)
+            chances = token_chances(model)(asked, asked.answers(held, copies))
             total += chances[tokens.after(2) & ~tokens.after(3)].sum()
         assert total == pytest.approx(1, abs=0.04), context
 
@@ -82,6 +86,21 @@ def test_scores_match_a_model_of_plain_counts_however_it_reaches_the_tasks(
     assert by_id(joined, *SCORES) == {at: pytest.approx(row) for at, row in found.items()}
 
 
+def test_neither_waves_nor_portions_change_a_score(spark, monkeypatch):
+    docs = documents(spark, {at: f"{prose(at, 100)} {chained(at, 200)}" for at in range(30)})
+    with monkeypatch.context() as patch:
+        patch.setattr("sensorframe.llm.ngram_filter.COUNTING_WAVES", 1)
+        at_once = train_model(docs)
+    (whole,) = filter_portions(at_once)
+    expected = by_id(score_documents(docs, at_once), "n_known", "score")
+
+    monkeypatch.setattr("sensorframe.llm.language_model.PORTION_BYTES", whole.cells.nbytes // 4)
+    in_waves = train_model(docs)
+    cells = [portion.cells for portion in filter_portions(in_waves)]
+    assert len(cells) >= 4 and np.array_equal(np.concatenate(cells), whole.cells)
+    assert by_id(score_documents(docs, in_waves), "n_known", "score") == expected
+
+
 def test_held_out_text_beats_the_baseline_and_its_own_shuffle(spark):
     model = train_model(documents(spark, {at: chained(at, 300) for at in range(100)}))
     words = chained(1000, 300).split()
