@@ -37,9 +37,9 @@ def near_extremes(hours: DataFrame, measures: list[str]) -> DataFrame:
     return beyond_own_limits(repaired(hours, measures), measures)
 
 
-def isolation_scores(hours: DataFrame, measures: list[str]) -> DataFrame:
+def isolation_scores(hours: DataFrame, measures: list[str], keep_all: bool = False) -> DataFrame:
     """Every reading of complete hours, scored by its series' isolation forest."""
-    return FOREST.score_readings(hours, measures, FOREST.draw_pools(hours, measures))
+    return FOREST.score_readings(hours, measures, FOREST.draw_pools(hours, measures), keep_all)
 
 
 def sequence_detector(
