@@ -13,6 +13,7 @@ import math
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from sensorframe.llm.arrays import GOLDEN, mix, ranges
 from sensorframe.llm.buckets import bucket_of
@@ -24,6 +25,7 @@ COPIES, MOST_COPIES = 2, 16
 HIGHEST_LEVEL = 64
 # With these, a value is off by at most one part in 32.
 FINE_DIGITS = 4
+CODE_TYPE = np.int16
 
 
 def copies_for(n_absent: int) -> int:
@@ -44,7 +46,7 @@ def level_entries(keys: np.ndarray, values: np.ndarray, first_copies: int = COPI
 
 
 def fine_entries(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The entries from which ``Filter.fine_values`` reads values of 1 or more."""
+    """The entries from which ``Filter.codes`` reads values of 1 or more finely."""
     digits = (np.frexp(values)[0] * (2 << FINE_DIGITS)).astype(np.int64)
     ones = (entries(keys[digits >> n & 1 > 0], HIGHEST_LEVEL + n) for n in range(FINE_DIGITS))
     return np.concatenate([level_entries(keys, values), *ones])
@@ -75,6 +77,13 @@ def quantised(values: np.ndarray) -> np.ndarray:
     return _middles(np.frexp(values)[1])
 
 
+def decoded(codes: np.ndarray) -> np.ndarray:
+    """The value that each of ``Filter.codes`` stands for."""
+    levels, digits = np.divmod(np.arange(HIGHEST_LEVEL << FINE_DIGITS), 1 << FINE_DIGITS)
+    fine = np.ldexp((1 << FINE_DIGITS) + digits + 0.5, levels - 1 - FINE_DIGITS)
+    return np.append(_middles(np.arange(HIGHEST_LEVEL)), fine)[codes]
+
+
 class Filter(NamedTuple):
     """The keys of bucket ``b`` are in the part ``cells[bounds[b] : bounds[b + 1]]``."""
 
@@ -98,28 +107,29 @@ class Filter(NamedTuple):
             keys, places = keys[passed], places[passed]
         return places
 
-    def values(self, keys: np.ndarray, first_copies: int = COPIES) -> np.ndarray:
-        """The ``quantised`` value of each key, or 0."""
-        return _middles(self._levels(keys, first_copies))
-
-    def fine_values(self, keys: np.ndarray) -> np.ndarray:
-        """The value that ``fine_entries`` stored for each key, or 0."""
-        levels, values = self._levels(keys, COPIES), np.zeros(len(keys))
-        present = np.flatnonzero(levels)
-        digits = np.full(len(present), (1 << FINE_DIGITS) + 0.5)
-        for number in range(FINE_DIGITS):
-            digits[self.holding(keys[present], HIGHEST_LEVEL + number)] += 1 << number
-        values[present] = np.ldexp(digits, levels[present] - 1 - FINE_DIGITS)
-        return values
-
-    def _levels(self, keys: np.ndarray, first_copies: int) -> np.ndarray:
-        levels, present = np.zeros(len(keys), np.int32), self.holding(keys, 1, first_copies)
-        for level in range(1, HIGHEST_LEVEL - 1):
+    def codes(
+        self, keys: np.ndarray, first_copies: ArrayLike = COPIES, is_fine: ArrayLike = False
+    ) -> np.ndarray:
+        """Two bytes for each key that say what is stored for it; 0 if nothing is.
+
+        A code is the key's level or, where it ``is_fine``, a number above all levels that holds its
+        level and digits. ``first_copies`` and ``is_fine`` may differ from key to key.
+        """
+        codes = np.zeros(len(keys), CODE_TYPE)
+        for copies in np.flatnonzero(np.bincount(np.atleast_1d(first_copies))):
+            alike = np.flatnonzero(np.broadcast_to(first_copies == copies, len(keys)))
+            codes[alike[self.holding(keys[alike], 1, copies)]] = 1
+        present = np.flatnonzero(codes)
+        for level in range(2, HIGHEST_LEVEL - 1):
             if not len(present):
                 break
-            levels[present] = level
-            present = present[self.holding(keys[present], level + 1)]
-        return levels
+            present = present[self.holding(keys[present], level)]
+            codes[present] = level
+        fine = np.flatnonzero((codes > 0) & is_fine)
+        codes[fine] = HIGHEST_LEVEL + (codes[fine] << FINE_DIGITS)
+        for number in range(FINE_DIGITS):
+            codes[fine[self.holding(keys[fine], HIGHEST_LEVEL + number)]] += 1 << number
+        return codes
 
 
 def _middles(levels: np.ndarray) -> np.ndarray:

@@ -16,6 +16,7 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -49,6 +50,64 @@ class Listed:
         return values.to_numpy(zero_copy_only=False) if is_plain else values
 
 
+class Raw:
+    """A field of numbers that travel as their bytes, which Spark copies without reading them."""
+
+    column_type = pa.binary()
+
+    def __init__(self, kind: DTypeLike):
+        self._kind = np.dtype(kind)
+
+    def pack(self, values: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """One cell for each run of so many values."""
+        data = np.ascontiguousarray(values, self._kind)
+        return binary_array(data, bounds_of(counts) * self._kind.itemsize)
+
+    def unpack(self, cells: list[pa.Array]) -> np.ndarray:
+        """The values of all cells."""
+        return flat_bytes(pa.concat_arrays(cells))[0].view(self._kind)
+
+
+class Steps:
+    """A field of 64-bit integers that mostly lie near the one before.
+
+    Each travels as that difference, seven bits to a byte, with its sign in the lowest bit.
+    """
+
+    column_type = pa.binary()
+
+    def pack(self, values: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """One cell for each run of so many values, whose first is a step from zero."""
+        values, bounds = values.astype(np.int64), bounds_of(counts)
+        steps = np.diff(values, prepend=0)
+        steps[bounds[:-1]] = values[bounds[:-1]]
+        rest = (steps << 1 ^ steps >> 63).view(np.uint64)
+        widths = np.ones(len(rest), np.uint8)
+        for bits in range(7, int(rest.max(initial=0)).bit_length(), 7):
+            widths += rest >= 1 << bits
+        places = bounds_of(widths)
+        data, at = np.empty(places[-1], np.uint8), places[:-1]
+        while len(rest):
+            goes_on = rest > 127
+            data[at] = rest.astype(np.uint8) | goes_on.view(np.uint8) << 7
+            longer = np.flatnonzero(goes_on)
+            rest, at = rest[longer] >> 7, at[longer] + 1
+        return binary_array(data, places[bounds])
+
+    def unpack(self, cells: list[pa.Array]) -> np.ndarray:
+        """The values of all cells."""
+        data, bounds = flat_bytes(pa.concat_arrays(cells))
+        places = np.append(0, np.flatnonzero(data < 128) + 1)
+        firsts, widths = places[:-1], np.diff(places)
+        coded = (data[firsts] & 127).astype(np.uint64)
+        for byte in range(1, widths.max(initial=0)):
+            longer = np.flatnonzero(widths > byte)
+            coded[longer] |= (data[firsts[longer] + byte] & 127).astype(np.uint64) << 7 * byte
+        totals = bounds_of((coded >> 1).view(np.int64) ^ -(coded & 1).view(np.int64))
+        starts = np.searchsorted(places, bounds)
+        return totals[1:] - np.repeat(totals[starts[:-1]], np.diff(starts))
+
+
 class Lines:
     """A field of byte strings that each begin with their only line feed.
 
@@ -75,17 +134,19 @@ class Lines:
 class Buckets:
     """The buckets of one shuffle, enough to keep each small, and the fields of its records."""
 
-    def __init__(self, n_records: int, **fields: pa.DataType | Lines):
+    def __init__(self, n_records: int, **fields: pa.DataType | Raw | Steps | Lines):
         self.count = max(FEWEST_BUCKETS, n_records // RECORDS_PER_BUCKET)
         n_hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= self.count)
         fan_out = math.ceil(self.count ** (1 / n_hops))
         self._spans = [fan_out**left for left in reversed(range(n_hops))]
+        # On its way to a relay, a record carries the place of its bucket within the span.
+        self._homes = Raw(np.min_scalar_type(self._spans[0] - 1))
         self._fields = {
             name: Listed(kind) if isinstance(kind, pa.DataType) else kind
             for name, kind in fields.items()
         }
         self._layout = pa.schema(
-            {"bucket": pa.int64(), "kind": pa.int32(), "homes": pa.list_(pa.int32())}
+            {"bucket": pa.int64(), "kind": pa.int32(), "homes": self._homes.column_type}
             | {name: field.column_type for name, field in self._fields.items()}
         )
 
@@ -98,13 +159,17 @@ class Buckets:
         """Rows that take these records to the buckets that their 64-bit keys fall in."""
         return self._rows(bucket_of(keys, self.count), self._spans[0], records)
 
+    def pack_delivered(self, keys: np.ndarray, **records: Values) -> pa.RecordBatch:
+        """As ``pack``, for records so large that they are worth a row each and need no relay."""
+        return self._rows(bucket_of(keys, self.count), 1, records)
+
     def deliver(self, packed: DataFrame) -> DataFrame:
         """Relay packed rows until each holds records of one ``bucket`` only."""
         for wide, narrow in pairwise(self._spans):
             # A span is shared among as many relays as it has buckets, so none gets more than one.
             dealt = packed.repartition("bucket", F.spark_partition_id() % wide)
             ordered = dealt.sortWithinPartitions("bucket", "kind")
-            packed = ordered.mapInArrow(partial(self._relay, narrow), self.schema)
+            packed = ordered.mapInArrow(partial(self._relay, wide, narrow), self.schema)
         return packed
 
     def reduce(
@@ -112,14 +177,21 @@ class Buckets:
         packed: DataFrame,
         reduce: Callable[[Records], Iterable[pa.RecordBatch]],
         schema: StructType | str,
+        delivered: DataFrame | None = None,
     ) -> DataFrame:
-        """Shuffle packed rows, and call ``reduce`` on all records of a few buckets at a time."""
+        """Shuffle packed rows, and call ``reduce`` on all records of a few buckets at a time.
+
+        ``delivered`` has further rows, from ``pack_delivered``.
+        """
 
         def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in _whole_buckets(batches):
                 yield from reduce(self.unpack(rows))
 
-        ordered = self.deliver(packed).repartition("bucket").sortWithinPartitions("bucket")
+        arrived = self.deliver(packed)
+        if delivered is not None:
+            arrived = arrived.unionByName(delivered)
+        ordered = arrived.repartition("bucket").sortWithinPartitions("bucket")
         return ordered.mapInArrow(reduce_partition, schema)
 
     def unpack(self, rows: list[pa.RecordBatch]) -> Records:
@@ -135,18 +207,20 @@ class Buckets:
         kind = sum(1 << bit for bit, name in enumerate(self._fields) if name in records)
         columns = {"bucket": targets[order[starts]], "kind": np.full(len(starts), kind, np.int32)}
         if span > 1:
-            columns["homes"] = list_array(homes[order].astype(np.int32), counts)
+            columns["homes"] = self._homes.pack((homes - targets * span)[order], counts)
         for name, values in records.items():
             columns[name] = self._fields[name].pack(values.take(order), counts)
         cells = [columns.get(f.name, pa.nulls(len(starts), f.type)) for f in self._layout]
         return pa.record_batch(cells, self._layout)
 
-    def _relay(self, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _relay(
+        self, wide: int, narrow: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         for rows in _like_rows(batches):
-            homes = Listed(pa.int32()).unpack([batch["homes"] for batch in rows])
+            within = self._homes.unpack([batch["homes"] for batch in rows]).astype(np.int64)
             records = self.unpack(rows).items()
             carried = {name: values for name, values in records if rows[0][name][0].is_valid}
-            yield self._rows(homes.astype(np.int64), span, carried)
+            yield self._rows(rows[0]["bucket"][0].as_py() * wide + within, narrow, carried)
 
 
 def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:

@@ -3,7 +3,7 @@
 A slice of texts asks the filter about each of its distinct words, n-grams and contexts. The filter
 grows with the corpus. It is measured, and broadcast if it is small enough. Beyond that no worker
 can hold it, so the same questions travel in packed arrays to the filter's parts, and the answers
-back to their slices. The scores are the same, and no text is shuffled either way.
+back to their slices as two-byte codes. The scores are the same, and no text is shuffled either way.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.llm import bloom
 from sensorframe.llm.arrays import bounds_of, list_array, portions, runs
-from sensorframe.llm.buckets import Buckets, Records, bucket_of
+from sensorframe.llm.buckets import Buckets, Raw, Records, Steps, bucket_of
 from sensorframe.llm.corpus import byte_texts, identified
 from sensorframe.llm.ngram_filter import (
     GRAM,
@@ -26,7 +26,7 @@ from sensorframe.llm.ngram_filter import (
     BloomModel,
     Tokens,
     mass_keys,
-    read_values,
+    read_codes,
 )
 from sensorframe.workspace import end_phase
 
@@ -41,8 +41,8 @@ ALWAYS_RARE_COUNT = 2
 WAVES = 4
 
 _SCORED = "doc_id long, n_tokens long, base_score double, score double, rare array<long>"
-# A stored slice: its tokens are numbers in a list of its distinct words.
-_SLICE = {"doc_ids": pa.int64(), "counts": pa.int64(), "words": pa.int64(), "tokens": pa.int32()}
+# A slice is named by its first document.
+_SLICES = "slice long, n_tokens long, stored binary"
 
 
 class Questions:
@@ -63,11 +63,12 @@ class Questions:
 
     def answers(self, held: list[bloom.Filter], gram_copies: int) -> np.ndarray:
         """Put each question to the one of all ``filter_portions`` that has its part."""
-        homes, answers = bucket_of(self.keys, len(held[0].bounds) - 1), np.zeros(len(self.keys))
+        homes = bucket_of(self.keys, len(held[0].bounds) - 1)
+        codes = np.zeros(len(self.keys), bloom.CODE_TYPE)
         for portion in held:
             at = np.flatnonzero((np.diff(portion.bounds) > 0)[homes])
-            answers[at] = read_values(portion, self.keys[at], self.sorts[at], gram_copies)
-        return answers
+            codes[at] = read_codes(portion, self.keys[at], self.sorts[at], gram_copies)
+        return bloom.decoded(codes)
 
 
 Scorer = Callable[[Questions, np.ndarray], pa.RecordBatch]
@@ -177,16 +178,16 @@ def _ask_a_broadcast(texts: DataFrame, model: BloomModel, score: Scorer) -> Data
 def _ask_the_parts(texts: DataFrame, model: BloomModel, score: Scorer) -> DataFrame:
     """Store the slices, so that each asks the same questions whenever it is read."""
     order, copies = model.order, bloom.copies_for(model.n_distinct)
-    lists = {name: pa.list_(kind) for name, kind in _SLICE.items()}
-    schema = "doc_ids array<long>, counts array<long>, words array<long>, tokens array<int>"
-    slices = end_phase(texts.mapInArrow(_store_slices, schema))
-    n_tokens = slices.agg(F.sum(F.size("tokens"))).first()[0] or 0
-    address = {"slice": pa.int64(), "number": pa.int32()}
-    outward = Buckets(model.n_entries, key=pa.int64(), sort=pa.int8(), **address)
-    homeward = Buckets(order * n_tokens // WAVES, value=pa.float64(), **address, **lists)
+    slices = end_phase(texts.mapInArrow(_store_slices, _SLICES))
+    n_tokens = slices.agg(F.sum("n_tokens")).first()[0] or 0
+    address = {"slice": Raw(np.int64), "number": Steps()}
+    outward = Buckets(model.n_entries, key=Raw(np.int64), sort=Raw(np.int8), **address)
+    homeward = Buckets(
+        order * n_tokens // WAVES, code=Raw(bloom.CODE_TYPE), stored=pa.binary(), **address
+    )
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in (tokens for batch in batches for tokens in _restore_slices(batch)):
+        for tokens in (_restored(cell) for batch in batches for cell in batch["stored"]):
             asked = Questions(tokens, order)
             numbers = np.arange(len(asked.keys))
             sender = {"slice": np.full_like(numbers, tokens.doc_ids[0]), "number": numbers}
@@ -202,44 +203,52 @@ def _ask_the_parts(texts: DataFrame, model: BloomModel, score: Scorer) -> DataFr
                     bucket, part = rows["bucket"][0], np.frombuffer(cells, np.uint64)
                 if rows["bucket"][0] == bucket:
                     asked, held = outward.unpack([rows]), bloom.Filter.of_part(part)
-                    asked["value"] = read_values(held, asked.pop("key"), asked.pop("sort"), copies)
-                    found = {name: column[asked["value"] > 0] for name, column in asked.items()}
+                    asked["code"] = read_codes(held, asked.pop("key"), asked.pop("sort"), copies)
+                    known = np.flatnonzero(asked["code"])
+                    found = {name: column[known] for name, column in asked.items()}
                     yield homeward.pack(found["slice"], **found)
 
     def wait(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = np.array([ids[0].as_py() for ids in batch["doc_ids"]], np.int64)
-            yield homeward.pack(names, **{name: batch[name] for name in _SLICE})
+            yield homeward.pack_delivered(batch["slice"].to_numpy(), stored=batch["stored"])
 
     def finish(records: Records) -> Iterator[pa.RecordBatch]:
-        for tokens in _restore_slices(records):
+        for tokens in map(_restored, records["stored"]):
             asked, own = Questions(tokens, order), records["slice"] == tokens.doc_ids[0]
-            answers = np.zeros(len(asked.keys))
-            answers[records["number"][own]] = records["value"][own]
-            yield score(asked, answers)
+            codes = np.zeros(len(asked.keys), bloom.CODE_TYPE)
+            codes[records["number"][own]] = records["code"][own]
+            yield score(asked, bloom.decoded(codes))
 
     def scored(wave: int) -> DataFrame:
-        own = slices.where(F.pmod(F.xxhash64(F.col("doc_ids")[0]), F.lit(WAVES)) == wave)
+        own = slices.where(F.pmod(F.xxhash64("slice"), F.lit(WAVES)) == wave)
         questions = outward.deliver(own.mapInArrow(ask, outward.schema))
         met = questions.unionByName(model.parts, allowMissingColumns=True).repartition("bucket")
         answers = met.sortWithinPartitions("bucket", "kind").mapInArrow(answer, homeward.schema)
-        returned = answers.unionByName(own.mapInArrow(wait, homeward.schema))
-        return end_phase(homeward.reduce(returned, finish, _SCORED))
+        waiting = own.mapInArrow(wait, homeward.schema)
+        return end_phase(homeward.reduce(answers, finish, _SCORED, delivered=waiting))
 
     return reduce(DataFrame.unionByName, map(scored, range(WAVES)))
 
 
 def _store_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each slice into one cell. Its tokens are numbers in a list of its distinct words."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for doc_ids, counts, stream in Tokens.of_texts(batches):
         numbers, words = pd.factorize(stream)
-        columns = (doc_ids, counts, words, numbers.astype(np.int32))
-        yield pa.record_batch([list_array(one, [len(one)]) for one in columns], list(_SLICE))
-
-
-def _restore_slices(rows: pa.RecordBatch | Records) -> Iterator[Tokens]:
-    for lists in zip(*(rows[name] for name in _SLICE), strict=True):
-        doc_ids, counts, words, numbers = (cell.values.to_numpy() for cell in lists)
-        yield Tokens(doc_ids, counts, words[numbers])
+        lists = [list_array(one, [len(one)]) for one in (doc_ids, counts, words, np.int32(numbers))]
+        row = pa.record_batch(lists, ["doc_ids", "counts", "words", "tokens"])
+        cell = pa.BufferOutputStream()
+        with pa.ipc.new_stream(cell, row.schema, options=options) as writer:
+            writer.write_batch(row)
+        stored = [cell.getvalue().to_pybytes()]
+        yield pa.record_batch({"slice": doc_ids[:1], "n_tokens": [len(stream)], "stored": stored})
+
+
+def _restored(cell: pa.BinaryScalar) -> Tokens:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    row = pa.ipc.open_stream(cell.as_py(), options=options).read_next_batch()
+    doc_ids, counts, words, numbers = (column.values.to_numpy() for column in row.columns)
+    return Tokens(doc_ids, counts, words[numbers])
 
 
 def _look_up(keys: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.llm import bloom
 from sensorframe.llm.arrays import GOLDEN, list_array, owners, ranges, text_slices
-from sensorframe.llm.buckets import Buckets, Records, bucket_of
+from sensorframe.llm.buckets import Buckets, Raw, Records, bucket_of
 from sensorframe.llm.corpus import byte_texts, identified, total_bytes
 from sensorframe.llm.words import NOT_SPACE, split_words
 from sensorframe.operators.columns import union_all
@@ -79,15 +79,11 @@ def mass_keys(contexts: np.ndarray) -> np.ndarray:
     return ~contexts
 
 
-def read_values(
+def read_codes(
     held: bloom.Filter, keys: np.ndarray, sorts: np.ndarray, gram_copies: int
 ) -> np.ndarray:
-    """What the filter holds for keys of the sorts ``WORD``, ``GRAM`` and ``MASS``, or 0."""
-    values = np.zeros(len(keys))
-    values[sorts == WORD] = held.values(keys[sorts == WORD])
-    values[sorts == GRAM] = held.values(keys[sorts == GRAM], gram_copies)
-    values[sorts == MASS] = held.fine_values(keys[sorts == MASS])
-    return values
+    """The filter's ``codes`` for keys of the sorts ``WORD``, ``GRAM`` and ``MASS``."""
+    return held.codes(keys, np.where(sorts == GRAM, gram_copies, bloom.COPIES), sorts == MASS)
 
 
 @dataclass(frozen=True)
@@ -130,7 +126,7 @@ def train_model(docs: DataFrame, order: int = 2) -> BloomModel:
 
 def _count(texts: DataFrame, order: int) -> DataFrame:
     """Rows with many ``keys`` and ``values`` of one ``sort``. A mass comes in several shares."""
-    long, short = pa.int64(), pa.int32()
+    long, short = Raw(np.int64), Raw(np.int32)
     n_records = order * total_bytes(texts) // BYTES_PER_WORD // COUNTING_WAVES
     buckets = Buckets(n_records, word=long, word_count=short, context=long, last=long, count=short)
 
@@ -167,7 +163,7 @@ def _count(texts: DataFrame, order: int) -> DataFrame:
 
 
 def _build_parts(counted: DataFrame, n_entries: int, gram_copies: int) -> DataFrame:
-    buckets = Buckets(n_entries, key=pa.int64(), sort=pa.int8(), value=pa.float64())
+    buckets = Buckets(n_entries, key=Raw(np.int64), sort=Raw(np.int8), value=Raw(np.float64))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,10 +3,31 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sensorframe.llm import buckets as routing
-from sensorframe.llm.buckets import RECORDS_PER_BUCKET, Buckets, Lines
+from sensorframe.llm.buckets import RECORDS_PER_BUCKET, Buckets, Lines, Raw, Steps
+
+LONGS = st.integers(-200, 200) | st.integers(-(2**63), 2**63 - 1)
+
+
+@pytest.mark.parametrize("field", [Raw(np.int64), Steps()])
+@settings(deadline=None)
+@given(st.lists(st.lists(LONGS, min_size=1)))
+@example([[-(2**63), 2**63 - 1, -(2**63)], [63, 127, 0]])
+def test_numbers_come_back_from_any_stretch_of_cells(field, lists):
+    values = np.array([value for one in lists for value in one], np.int64)
+    cells = field.pack(values, np.array([len(one) for one in lists], np.int64))
+    blank = pa.nulls(2, field.column_type)
+    assert field.unpack([blank, cells[:1], blank, cells[1:]]).tolist() == values.tolist()
+    assert field.unpack([cells[1:]]).tolist() == [value for one in lists[1:] for value in one]
+
+
+def test_near_numbers_take_a_byte_each():
+    (cell,) = Steps().pack(10**12 + np.arange(0, 60_000, 60), np.array([1000])).to_pylist()
+    assert len(cell) == 6 + 999
 
 
 @pytest.mark.parametrize("fan_out", [1024, 16, 7])
@@ -28,9 +49,14 @@ def test_equal_keys_meet_however_many_relays_they_pass(spark, monkeypatch, fan_o
             totals[int(line)] += int(weight)
         yield pa.record_batch({"key": list(totals), "total": list(totals.values())})
 
+    def send_straight(batches):
+        for keys in (batch["id"].to_numpy() for batch in batches):
+            yield buckets.pack_delivered(keys, number=keys)
+
     sent = spark.range(5000, numPartitions=3).mapInArrow(send, buckets.schema)
-    totals = buckets.reduce(sent, add_up, "key long, total long").collect()
-    assert sorted(totals) == [(key, 5 + 5 * key) for key in range(1000)]
+    straight = spark.range(1000, numPartitions=1).mapInArrow(send_straight, buckets.schema)
+    totals = buckets.reduce(sent, add_up, "key long, total long", straight).collect()
+    assert sorted(totals) == [(key, 6 + 5 * key) for key in range(1000)]
 
 
 def test_a_slice_is_dealt_into_few_rows_however_many_buckets_there_are():

@@ -34,10 +34,11 @@ def test_the_filter_never_undercounts_and_rarely_overcounts():
     entries = np.append(bloom.level_entries(keys, counts), bloom.fine_entries(fine_keys, counts))
     held = bloom.Filter.of_part(bloom.build_part(entries))
 
-    excess = held.values(keys) - bloom.quantised(counts)
+    excess = bloom.decoded(held.codes(keys)) - bloom.quantised(counts)
     assert excess.min() == 0
-    assert (excess > 0).mean() < 0.001 and (held.values(absent) > 0).mean() < 0.001
-    assert (abs(held.fine_values(fine_keys) / counts - 1) > 1 / 32).mean() < 0.003
+    assert (excess > 0).mean() < 0.001 and (held.codes(absent) > 0).mean() < 0.001
+    fine = bloom.decoded(held.codes(fine_keys, is_fine=True))
+    assert (abs(fine / counts - 1) > 1 / 32).mean() < 0.003
     assert len(held.holding(absent, copies=1)) / len(absent) == pytest.approx(bloom.CELL_ERROR, 0.1)
     assert bloom.quantised(np.arange(5)).tolist() == [0, 1, 2.5, 2.5, 5.5]
 
