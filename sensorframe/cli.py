@@ -43,8 +43,12 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         if parameter.default is parameter.empty:
             command.add_argument(parameter.name, type=kind, nargs=count)
             continue
+        option = f"--{parameter.name.replace('_', '-')}"
+        if parameter.default is False:
+            command.add_argument(option, action="store_true")
+            continue
         command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
+            option,
             type=_instant if kind is datetime else kind,
             nargs=count,
             default="now" if isinstance(parameter.default, datetime) else parameter.default,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.feeds import SOIL_PROBE, STATION, Feed
-from sensorframe.functions.times import DAY, HOUR, LOCAL_ZONE, shift, tick_number
+from sensorframe.functions.times import DAY, HOUR, LOCAL_ZONE, shift
 from sensorframe.operators.clean import before_midnight, drop_empty_rows, last_midnight, look_back
 from sensorframe.operators.columns import stack_measures
 from sensorframe.operators.dedup import keep_last
@@ -77,15 +77,21 @@ def daily_sensor_run(
 
 
 def daily_runs_resumed(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, until: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    until: datetime | None = None,
+    recount: bool = False,
 ) -> DataFrame:
     """Bring the stored soil probe table up to date by making every daily run that is due.
 
-    The table starts as the stored history. A run is due if a message that was read since the last
-    call falls in its 24 hours, however late or early that message is dated. So the result is
-    always as if all runs had been made afresh, in time order. Runs after ``until`` stay due.
-    Messages must land in the order of their ``seq``; a change of the register reopens nothing. An
-    hour whose readings late messages supersede stays in the table as nulls, and is not returned.
+    The table starts as the stored history. A run is due if a message that has landed since the last
+    call falls in its 24 hours, however that message is dated or numbered. So the result is always
+    as if all runs had been made afresh, in time order. Runs after ``until`` stay due. An hour whose
+    readings late messages supersede stays in the table as nulls, and is not returned.
+
+    Pass ``recount`` after registering probes that have sent messages already: the runs of the days
+    that gain messages are then due again. Stored hours outlive their messages and their probe.
 
     Runs are made in sittings, each of which starts from nothing but the table and the ledger of
     runs, so the job can be stopped anywhere and started again.
@@ -94,8 +100,8 @@ def daily_runs_resumed(
     history = stored_hours(spark, data_dir, SOIL_PROBE)
     table = hourly_table(spark, out_dir, SOIL_PROBE.name)
     table.seed(history)
-    while len(make_due_runs(spark, data_dir, out_dir, until)) == RUNS_PER_SITTING:
-        pass
+    while len(make_due_runs(spark, data_dir, out_dir, until, recount)) == RUNS_PER_SITTING:
+        recount = False
     rows = table.read(history.schema)
     is_blank = F.coalesce(*SOIL_PROBE.metrics).isNull()
     always_blank = rows.where(is_blank).join(history.where(is_blank), HOUR_KEY, "left_semi")
@@ -103,7 +109,11 @@ def daily_runs_resumed(
 
 
 def make_due_runs(
-    spark: SparkSession, data_dir: str, out_dir: str, until: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    until: datetime | None = None,
+    recount: bool = False,
 ) -> list[datetime]:
     """One sitting: decode the messages of the next due runs once, then upsert run after run.
 
@@ -112,7 +122,7 @@ def make_due_runs(
     ledger = RunLedger(Folder(spark, f"{out_dir}/runs/{SOIL_PROBE.name}"))
     messages, devices = raw_messages(spark, data_dir)
     probes = devices.where(F.col("feed") == SOIL_PROBE.name)
-    _enter_new_messages(ledger, read_table(spark, data_dir, "device_messages"), probes)
+    _enter_new_messages(ledger, read_table(spark, data_dir, "device_messages"), probes, recount)
     runs = [run for run in ledger.due() if run <= (until or run)][:RUNS_PER_SITTING]
     if not runs:
         return []
@@ -156,20 +166,16 @@ def _neighbours(run: datetime) -> tuple[datetime, datetime]:
     return run_at_or_after(run - DAY * 1.5), run_at_or_after(run + timedelta.resolution)
 
 
-def _enter_new_messages(ledger: RunLedger, messages: DataFrame, devices: DataFrame) -> None:
-    """Make due the runs that see the devices' messages above the mark. No payload is read.
+def _enter_new_messages(
+    ledger: RunLedger, messages: DataFrame, devices: DataFrame, recount: bool
+) -> None:
+    """Make due the runs that see the devices' new messages.
 
-    A run that sees any message of a day also sees that day's first or last one.
+    A run that sees anything between two times of one day also sees one of those two.
     """
-    if ledger.mark is not None:
-        messages = messages.where(F.col("seq") > ledger.mark)
-    timed = messages.where(F.isnotnull("arrived_at")).join(devices, "device_id", "left_semi")
-    ends = F.array(F.min("arrived_at"), F.max("arrived_at")).alias("ends")
-    days = timed.groupBy(tick_number("arrived_at", DAY)).agg(ends, F.max("seq").alias("seq"))
-    found = days.toArrow().to_pydict()
-    if found["seq"]:
-        runs = (run for ends in found["ends"] for end in ends for run in runs_that_see(end))
-        ledger.advance(max(found["seq"]), runs)
+    intake, ends = ledger.intake.updated(messages, devices, recount)
+    if intake != ledger.intake:
+        ledger.advance(intake, (run for end in ends for run in runs_that_see(end)))
 
 
 def _hours_by_run(

@@ -1,21 +1,17 @@
-"""The record of which daily runs are due, kept as marker files.
-
-Messages are numbered in the order in which they were read, whatever their time of arrival. So one
-high-water mark on that number tells the new ones from those that were seen before, however late or
-early they are dated.
-"""
+"""Which messages the daily job has seen and which runs are due, kept as small files."""
 
 from collections.abc import Iterable
 from datetime import datetime
 
+from sensorframe.sources.intake import Intake
 from sensorframe.workspace import Folder
 
-_OPENED = "_OPENED"
+_PAGE, _INTAKE, _OPENED = "page-", "intake.json", "_OPENED"
 _DUE, _MADE, _REACHED = "due-", "made-", "reached-"
 
 
 class RunLedger:
-    """A page for each high-water ``mark``, which lists the runs that were due then.
+    """A numbered page for each ``intake`` of messages, which lists the runs that were due then.
 
     A page counts only once it is complete, and takes over all that the page before it left open.
     So only the last one is ever read, and a stop at any point loses no run.
@@ -23,38 +19,41 @@ class RunLedger:
 
     def __init__(self, folder: Folder):
         self._folder = folder
-        marks = sorted((int(name.removeprefix("to")) for name in folder.names("to*")), reverse=True)
-        self.mark = next((mark for mark in marks if folder.has(f"to{mark}/{_OPENED}")), None)
+        numbers = (int(name.removeprefix(_PAGE)) for name in folder.names(f"{_PAGE}*"))
+        complete = (n for n in sorted(numbers, reverse=True) if folder.has(f"{_PAGE}{n}/{_OPENED}"))
+        self._number = next(complete, 0)
+        self.intake = Intake.from_json(self._page.read_text(_INTAKE)) if self._number else Intake()
 
     def due(self) -> list[datetime]:
-        """The runs that have yet to see all messages up to the mark, in time order."""
+        """The runs that have yet to see all messages of the intake, in time order."""
         return sorted(self._runs(_DUE) - self._runs(_MADE))
 
     def reached(self) -> datetime | None:
         """The latest run that may have written anything."""
         return max(self._runs(_REACHED), default=None)
 
-    def advance(self, mark: int, runs: Iterable[datetime]) -> None:
-        """Raise the mark, and make due the runs that the messages up to it fall in."""
-        page, reached = self._folder / f"to{mark}", self.reached()
+    def advance(self, intake: Intake, runs: Iterable[datetime]) -> None:
+        """Record a new intake, and make due the runs that its new messages fall in."""
+        page, reached = self._folder / f"{_PAGE}{self._number + 1}", self.reached()
+        page.write_text(_INTAKE, intake.to_json())
         for run in {*self.due(), *runs}:
             page.mark(_name(_DUE, run))
         if reached:
             page.mark(_name(_REACHED, reached))
         page.mark(_OPENED)
-        self.mark = mark
+        self._number, self.intake = self._number + 1, intake
 
     def begin(self, run: datetime) -> None:
         """Record that a run is about to write."""
         self._page.mark(_name(_REACHED, run))
 
     def finish(self, run: datetime) -> None:
-        """Record that a run has seen all messages up to the mark."""
+        """Record that a run has seen all messages of the intake."""
         self._page.mark(_name(_MADE, run))
 
     @property
     def _page(self) -> Folder:
-        return self._folder / f"to{self.mark}"
+        return self._folder / f"{_PAGE}{self._number}"
 
     def _runs(self, state: str) -> set[datetime]:
         names = self._page.names(f"{state}*")

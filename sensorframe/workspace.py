@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -136,6 +136,16 @@ class Folder:
         """Leave an empty marker file."""
         self._files.create(self._hadoop_path(self.path, name)).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file."""
+        with closing(self._files.create(self._hadoop_path(self.path, name))) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """Read a small file."""
+        with closing(self._files.open(self._hadoop_path(self.path, name))) as file:
+            return bytes(file.readAllBytes()).decode()
+
     @contextmanager
     def scratch(self) -> Iterator["Folder"]:
         """Make a new subfolder and remove it afterwards. After a failure it stays, for recovery."""

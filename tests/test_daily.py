@@ -13,6 +13,7 @@ from sensorframe.plans import daily, daily_sql
 from sensorframe.sinks.database import DatabaseTable, embedded_database
 from sensorframe.sinks.run_ledger import RunLedger
 from sensorframe.sinks.table import StoredTable
+from sensorframe.sources.intake import Intake
 from sensorframe.workspace import Folder
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of
@@ -146,6 +147,24 @@ def test_late_and_future_dated_messages_reopen_only_their_own_runs(spark, soil_t
     assert rows_of(resumed, "soil_moisture") == [(1,), (2,), (3,), (4,), (5,), (6,)]
 
 
+def test_a_message_that_lands_below_the_mark_is_not_lost(spark, soil_tables, tmp_path):
+    out, early = f"{tmp_path}/out", moisture(9, "2023-10-10 12:00", 1)
+    daily.make_due_runs(spark, soil_tables(early), out)
+    data_dir = soil_tables(early, moisture(4, "2023-10-14 12:00", 2))
+    assert daily.make_due_runs(spark, data_dir, out) == [utc("2023-10-14 21:05")]
+    resumed = daily.daily_runs_resumed(spark, data_dir, out)
+    assert rows_of(resumed, "soil_moisture") == [(1,), (2,), (5,)]
+
+
+def test_a_recount_brings_in_a_probe_that_was_registered_late(spark, soil_tables, tmp_path):
+    data_dir, out = soil_tables(moisture(1, "2023-10-10 12:00", 1)), f"{tmp_path}/out"
+    write_tables(tmp_path / "in", devices=[])
+    assert daily.make_due_runs(spark, data_dir, out) == []
+    write_tables(tmp_path / "in", devices=[(1, SOIL_PROBE.name)])
+    recounted = daily.daily_runs_resumed(spark, data_dir, out, recount=True)
+    assert rows_of(recounted, "soil_moisture") == [(1,), (5,)]
+
+
 def test_a_repeated_run_yields_to_the_next_and_withdraws_what_is_superseded(
     spark, soil_tables, tmp_path
 ):
@@ -176,14 +195,15 @@ def test_resumed_runs_equal_fresh_ones_in_whatever_order_messages_are_read(
 def test_the_ledger_carries_open_runs_over_and_ignores_an_unfinished_page(spark, tmp_path):
     one, two, three = (daily.run_at_or_after(at(days=day)) for day in range(3))
     ledger = RunLedger(Folder(spark, str(tmp_path)))
-    assert (ledger.mark, ledger.due(), ledger.reached()) == (None, [], None)
-    ledger.advance(-9, [one, two])
+    assert (ledger.intake, ledger.due(), ledger.reached()) == (Intake(), [], None)
+    ledger.advance(Intake(-9, 1), [one, two])
     ledger.begin(one)
     ledger.finish(one)
-    ledger.advance(10, [three])
-    (tmp_path / "to11").mkdir()
+    latest = Intake(2**62 + 1, 5, {"2023-10-01": 4})
+    ledger.advance(latest, [three])
+    (tmp_path / "page-3").mkdir()
     again = RunLedger(Folder(spark, str(tmp_path)))
-    assert (again.mark, again.due(), again.reached()) == (10, [two, three], one)
+    assert (again.intake, again.due(), again.reached()) == (latest, [two, three], one)
 
 
 def test_the_last_run_is_the_last_that_sees_a_message(spark, soil_tables):

@@ -51,6 +51,8 @@ def test_every_job_is_a_command_with_typed_options():
     assert options.job is daily.daily_sensor_run
     assert (options.as_of, options.lookback_hours) == (utc("2024-01-01 22:05"), 48)
     assert parser.parse_args(words[:2]).as_of > daily.DEFAULT_RUN
+    words = "daily_runs_resumed in --recount".split()
+    assert (parser.parse_args(words).recount, parser.parse_args(words[:2]).recount) == (True, False)
 
 
 def test_a_command_saves_its_result(spark, data_dir, tmp_path, monkeypatch):
