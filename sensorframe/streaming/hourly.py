@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sensorframe.feeds import STATION, Feed
 from sensorframe.functions.times import HOUR, floor_time
-from sensorframe.operators.columns import record
+from sensorframe.operators.columns import compile_apart, record
 from sensorframe.operators.resample import fill_buckets, roll_up
 from sensorframe.operators.series import Series
 from sensorframe.sinks.table import StoredTable
@@ -73,7 +73,8 @@ class _MessageHours(_LoggedHours):
         self.decoder = decoder
 
     def _to_log(self, increment: DataFrame) -> DataFrame:
-        return self.decoder.to_map(self.decoder.decode(spread(increment, "seq"), self.devices))
+        decoded = self.decoder.decode(spread(increment, "seq"), self.devices)
+        return self.decoder.to_map(compile_apart(decoded))
 
 
 class HourlyTotals(_MessageHours):

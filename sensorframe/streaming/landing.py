@@ -12,6 +12,10 @@ from sensorframe.session import SHUFFLE_PARTITIONS, configure, setting, task_cou
 from sensorframe.sources.tables import MAX_INCREMENT_BYTES, SCHEMAS
 from sensorframe.workspace import Folder
 
+# One task reads a row group whole, and a slice may come from a few tasks. With Parquet's usual
+# 128 MB, as few tasks would then parse it.
+ROW_GROUP_BYTES = 1 << 20
+
 
 def read_landed(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     """The Parquet files that land anywhere under ``<landing_dir>/<name>``, as a stream."""
@@ -51,8 +55,9 @@ def replay(
     pending = [number for number in range(increments) if not landing.has(f"_LANDED_{number}")]
     for number in pending:
         for name, rows in tables.items():
-            path = f"{landing.path}/{name}/{number}"
-            rows.where(slice_of_row == number).write.parquet(path, mode="overwrite")
+            writer = rows.where(slice_of_row == number).write.mode("overwrite")
+            writer = writer.option("parquet.block.size", ROW_GROUP_BYTES)
+            writer.parquet(f"{landing.path}/{name}/{number}")
         landing.mark(f"_LANDED_{number}")
         consume()
     if not pending:

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from itertools import count
 
 import numpy as np
@@ -9,11 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sensorframe.feeds import SOIL_PROBE, WATER_CHANNELS, WEATHER_MAST
+from sensorframe.feeds import SOIL_PROBE, STANDARD_FEEDS, STATION, WATER_CHANNELS, WEATHER_MAST
 from sensorframe.plans import sequences, streams
+from sensorframe.plans.inputs import raw_messages
+from sensorframe.session import setting
 from sensorframe.sinks.table import StoredTable
 from sensorframe.sources.device_feeds import FeedDecoder
 from sensorframe.streaming.hourly import HourlyTotals
+from sensorframe.streaming.landing import replay
+from sensorframe.workspace import Folder
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import arrow_table, at, catalogue_rows, frame, message, write_tables
 
@@ -180,3 +185,20 @@ def test_a_replay_that_is_run_again_changes_nothing(spark, tmp_path):
     for _ in range(2):
         totals = streams.stream_hourly(spark, site.data_dir, f"{tmp_path}/out")
         assert rows_of(totals, "readings", "value") == [(2, 15)]
+
+
+def test_a_slice_that_one_task_lands_can_be_read_by_many(spark, tmp_path):
+    rows = spark.range(60_000, numPartitions=1).selectExpr("id", "sha2(string(id), 512) AS text")
+    replay({"texts": rows}, "id", Folder(spark, str(tmp_path)), lambda: None, increments=1)
+    (landed,) = map(pq.read_metadata, tmp_path.rglob("part-*.parquet"))
+    assert landed.num_rows == 60_000 and landed.num_row_groups >= 4
+
+
+def test_decoding_for_the_log_stays_small_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    feeds = [feed for feed in STANDARD_FEEDS if feed != STATION]
+    site = Site(spark, tmp_path, device_messages=[moisture(1, 0, 10)])
+    sent, devices = raw_messages(spark, site.data_dir)
+    logged = HourlyTotals(f"{tmp_path}/out", devices, FeedDecoder(feeds), buckets=1)._to_log(sent)
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        logged.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
