@@ -28,7 +28,7 @@ from sensorframe.sinks.table import StoredTable
 from sensorframe.sources.device_feeds import DEVICE, FeedDecoder, read_last
 from sensorframe.sources.station_xml import latest_readings, reported_rows
 from sensorframe.sources.tables import spread
-from sensorframe.workspace import as_lookup, materialize, run_together
+from sensorframe.workspace import as_lookup, materialize
 
 _DEVICE_HOUR = "device_id bigint, feed string, ts timestamp"
 
@@ -45,18 +45,24 @@ class _LoggedHours(ABC):
 
     def absorb(self, increment: DataFrame) -> None:
         """Log one increment, and upsert the hours that it touches."""
-        hour, new = floor_time("ts", HOUR).alias("hour"), materialize(self._to_log(increment))
-        actions = [
-            partial(as_lookup, new.select("device_id", hour).distinct()),
-            partial(self.log.partitions_of, new),
-            partial(self.log.append, new),
-        ]
-        touched, partitions, _ = run_together(new.sparkSession, actions)
-        logged = self.log.read(new.schema, partitions)
-        affected = logged.select("*", hour).join(touched, ["device_id", "hour"], "left_semi")
-        self.hours.upsert(self._to_hours(affected.drop("hour")))
+        new = materialize(self._to_log(increment))
+        partitions = self.log.partitions_of(new)
+        reopened = list(filter(self.log.folder.has, partitions))
+        self.log.append(new)
+        # A partition that the increment opens holds nothing else, so it needs no join.
+        affected = self.log.read(new.schema, sorted({*partitions} - {*reopened}))
+        if reopened:
+            affected = affected.unionByName(self._touched_by(new, reopened))
+        self.hours.upsert(self._to_hours(affected))
         self.log.compact(partitions)
 
+    def _touched_by(self, new: DataFrame, partitions: list[str]) -> DataFrame:
+        """The logged rows of some partitions that share their device and hour with a new row."""
+        hour = floor_time("ts", HOUR).alias("hour")
+        touched = as_lookup(self.log.rows_in(new, partitions).select("device_id", hour).distinct())
+        logged = self.log.read(new.schema, partitions).select("*", hour)
+        return logged.join(touched, ["device_id", "hour"], "left_semi").drop("hour")
+
     @abstractmethod
     def _to_log(self, increment: DataFrame) -> DataFrame:
         """The rows that the log keeps of an increment."""

@@ -202,3 +202,17 @@ def test_decoding_for_the_log_stays_small_enough_for_the_jvm_to_compile(spark, t
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
         logged.explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_only_the_devices_of_reopened_hours_are_looked_up_in_the_log(spark, tmp_path, monkeypatch):
+    def noted(touched):
+        looked_up.extend(rows_of(touched))
+        return touched
+
+    site, looked_up = Site(spark, tmp_path), []
+    monkeypatch.setattr("sensorframe.streaming.hourly.as_lookup", noted)
+    for rows in ([acidity(1, 0, 2), moisture(2, 0, 10)], [acidity(3, 0.5, 4), acidity(4, 1, 7)]):
+        site.land("device_messages", *rows)
+        hours = site.run(streams.stream_hourly_upsert).where("value IS NOT NULL")
+    assert looked_up == [(2, at(0))]
+    assert rows_of(hours, "ts", "value") == [(at(0), 3), (at(0), 10), (at(1), 7)]
