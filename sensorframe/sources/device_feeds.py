@@ -20,6 +20,7 @@ from sensorframe.sources.messages import channel_of, usable_messages, with_feed
 from sensorframe.workspace import materialize
 
 DEVICE = ["device_id", "feed"]
+MESSAGES_PER_TASK = 125_000
 
 _MEASURE_TYPE = "struct<metric: string, raw_key: string, valid_min: double, valid_max: double>"
 
@@ -50,13 +51,19 @@ class FeedDecoder:
         A channel message fills only its channel's slot. ``has_value`` is false if it carries no
         signed value; it then still supersedes earlier messages.
         """
-        register = devices.where(F.col("feed").isin(list(self._slots)))
-        texts = self._pick_texts(usable_messages(with_feed(messages, register)))
-        return self._to_numbers(compile_apart(texts))
+        return self._decode(self._registered(messages, devices))
 
     def latest(self, messages: DataFrame, devices: DataFrame) -> DataFrame:
-        """As ``decode``, keeping only the message read last per device, instant and channel."""
-        return read_last(self.decode(messages, devices))
+        """As ``decode``, keeping only the message read last per device, instant and channel.
+
+        Few messages are superseded, so choosing holds nearly all of a task's rows in memory. They
+        are therefore dealt into ranges of device and time of bounded size, where they are decoded
+        and chosen. A device stays together, so later aggregates have little left to shuffle.
+        """
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, -(-messages.count() // MESSAGES_PER_TASK))
+        own = self._registered(messages, devices)
+        return read_last(self._decode(own.repartitionByRange(tasks, "device_id", "arrived_at")))
 
     def validate(self, rows: DataFrame) -> DataFrame:
         """Null the slots that lie outside their measure's valid range."""
@@ -135,6 +142,13 @@ class FeedDecoder:
         described = rows.withColumn("measures", self._measures)
         return described.withColumns(slots).drop("by_metric", "measures")
 
+    def _registered(self, messages: DataFrame, devices: DataFrame) -> DataFrame:
+        return with_feed(messages, devices.where(F.col("feed").isin(list(self._slots))))
+
+    def _decode(self, registered: DataFrame) -> DataFrame:
+        texts = self._pick_texts(usable_messages(registered))
+        return self._to_numbers(compile_apart(texts, ["device_id", "ts"]))
+
     def _pick_texts(self, usable: DataFrame) -> DataFrame:
         """Take from each payload the text of every slot, or else its channel, sign and value."""
         channelled = [feed.name for feed in self.feeds if feed.channelled]

@@ -21,10 +21,10 @@ from sensorframe.operators.windows import cut_sliding_windows
 from sensorframe.plans import forecasts, messages, profiles, readings, stations, storage
 from sensorframe.plans.inputs import raw_messages
 from sensorframe.session import setting
-from sensorframe.sources import station_csv
+from sensorframe.sources import device_feeds, station_csv
 from sensorframe.sources.device_feeds import valid_readings
-from tests.support.compare import assert_same_rows
-from tests.support.tables import at
+from tests.support.compare import assert_same_rows, rows_of
+from tests.support.tables import at, catalogue_rows, message, write_tables
 
 HOURLY, RAW = Series(["key"], step=HOUR), Series(["key"], ties=["id"])
 
@@ -173,3 +173,23 @@ def test_finding_gaps_reads_no_measure(spark, data_dir, capsys):
 
 def test_the_latest_rows_are_cut_before_the_shuffle(spark, data_dir, capsys):
     assert "row_number(), 10, Partial" in plan_of(storage.latest_hours(spark, data_dir), capsys)
+
+
+@pytest.fixture
+def busy_probe(tmp_path, monkeypatch) -> str:
+    """One probe that revises each of its 2000 messages, which makes ten tasks' worth of them."""
+    monkeypatch.setattr(device_feeds, "MESSAGES_PER_TASK", 400)
+    sent = [
+        message(seq, 1, at(seq % 2000), f'{{"soil-moisture0-%": {10 + seq // 2000}}}')
+        for seq in range(4000)
+    ]
+    tables = {"feed_measures": catalogue_rows(SOIL_PROBE), "devices": [(1, SOIL_PROBE.name)]}
+    return write_tables(tmp_path / "in", device_messages=sent, **tables)
+
+
+def test_raw_series_are_sketched_in_the_ranges_that_decode_them(spark, busy_probe, capsys):
+    summary = readings.raw_describe_approx(spark, busy_probe)
+    plan = plan_of(summary, capsys)
+    assert re.search(r"rangepartitioning\(device_id.*arrived_at.*, 10\)", plan)
+    assert not any("ts" in columns for columns in shuffled_columns(plan))
+    assert rows_of(summary, "n", "min_value", "median", "max_value") == [(2000, 11, 11, 11)]
