@@ -193,3 +193,9 @@ def test_raw_series_are_sketched_in_the_ranges_that_decode_them(spark, busy_prob
     assert re.search(r"rangepartitioning\(device_id.*arrived_at.*, 10\)", plan)
     assert not any("ts" in columns for columns in shuffled_columns(plan))
     assert rows_of(summary, "n", "min_value", "median", "max_value") == [(2000, 11, 11, 11)]
+
+
+def test_the_readings_of_one_device_come_from_tasks_of_bounded_size(spark, busy_probe):
+    found = readings.device_readings(spark, busy_probe)
+    assert largest_share(found) < 0.2
+    assert rows_of(found.where("metric = 'soil_moisture'"), "value") == [(11,)] * 2000
