@@ -16,6 +16,7 @@ from sensorframe.sources.documents import (
     number_text,
     with_document,
 )
+from sensorframe.workspace import sized_for_join
 
 CHANNEL_FIELDS = ("channel", "sign", "value")
 
@@ -43,9 +44,12 @@ def unusable_messages(messages: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def with_feed(messages: DataFrame, devices: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the ``feed`` under which each message's device is registered."""
+    """Add the ``feed`` under which each message's device is registered.
+
+    The register is broadcast while it is small, so that no task sorts a busy device's messages.
+    """
     register = devices.select("device_id", "feed").where(F.isnotnull("feed"))
-    return messages.join(register, "device_id", how)
+    return messages.join(sized_for_join(register), "device_id", how)
 
 
 def channel_of(channelled_feeds: Sequence[str]) -> Column:

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -199,3 +200,25 @@ def test_the_readings_of_one_device_come_from_tasks_of_bounded_size(spark, busy_
     found = readings.device_readings(spark, busy_probe)
     assert largest_share(found) < 0.2
     assert rows_of(found.where("metric = 'soil_moisture'"), "value") == [(11,)] * 2000
+
+
+def test_a_large_message_table_is_read_in_small_splits(spark, busy_probe, monkeypatch, capsys):
+    path = f"{busy_probe}/device_messages.parquet"
+    pq.write_table(pq.read_table(path), path, row_group_size=100)
+    split_bytes = workspace.Folder(spark, path).size() // 20
+    monkeypatch.setattr("sensorframe.sources.tables.SMALL_SPLIT_BYTES", split_bytes, raising=False)
+    with setting(spark, "spark.sql.files.openCostInBytes", 1):
+        settings = spark.conf.getAll
+        sent, _ = raw_messages(spark, busy_probe)
+        assert largest_share(sent) < 0.1
+        assert sent.sparkSession is spark and spark.conf.getAll == settings
+        recent = look_back(sent, at(), DAY, "arrived_at")
+        assert re.search(r"PushedFilters: .*GreaterThan\(arrived_at", plan_of(recent, capsys))
+        found = readings.device_readings(spark, busy_probe)
+        assert rows_of(found.where("metric = 'soil_moisture'"), "value") == [(11,)] * 2000
+
+
+def test_no_task_gathers_a_device_to_look_up_its_feed(spark, busy_probe, capsys):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", 1):
+        plan = plan_of(readings.device_readings(spark, busy_probe), capsys)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
